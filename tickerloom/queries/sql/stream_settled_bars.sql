@@ -1,0 +1,3 @@
+-- Holds as long as no message is more than four days late.
+-- uses: stream_daily_bars, feed_messages
+SELECT * FROM stream_daily_bars WHERE date < (SELECT max(date) - 4 FROM feed_messages)
