@@ -4,9 +4,12 @@ from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from tickerloom.queries.sql import statement
+
 
 def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process connection in which every export in the folder is a view."""
@@ -21,6 +24,17 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
     return duckdb_over(data_dir).sql(sql).to_arrow_table()
 
 
+def sql_frame(name: str, data_dir: str) -> pd.DataFrame:
+    """The result of one of the library's statements."""
+    return run_sql(statement(name), data_dir).to_pandas()
+
+
+def return_matrix(data_dir: str) -> pd.DataFrame:
+    """Returns by date, with a column for each symbol that moved at least 60 times."""
+    matrix = sql_frame("daily_returns", data_dir).pivot(index="date", columns="symbol", values="ret").fillna(0)
+    return matrix.loc[:, (matrix != 0).sum() >= 60]
+
+
 def _in_order(rows: DataFrame | pa.Table) -> pa.Table:
     table = rows.toArrow() if isinstance(rows, DataFrame) else rows
     exact_first = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))

@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from tickerloom.jobs.common import bars_until
+from tickerloom.jobs.prices import ingest_intraday
 from tickerloom.operators.beta import rolling_beta
 from tickerloom.operators.indicators import affected_indicators, indicators
 from tickerloom.operators.macd import ema_macd
@@ -27,6 +28,11 @@ def refresh_indicators(warehouse: Warehouse, changed_bars: DataFrame) -> DataFra
     return warehouse.read(INDICATORS, periods).join(refreshed, list(INDICATORS.key), "left_semi")
 
 
+def incremental_indicators(warehouse: Warehouse, responses: DataFrame) -> DataFrame:
+    """Ingest landed sessions and refresh the indicator rows that they affect."""
+    return refresh_indicators(warehouse, ingest_intraday(warehouse, responses))
+
+
 def populate_macd(warehouse: Warehouse, as_of: date | None = None) -> None:
     """Store the exponential averages and MACD lines of every bar."""
     warehouse.upsert(INDICATORS, ema_macd(bars_until(warehouse, as_of)))

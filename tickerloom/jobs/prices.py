@@ -80,5 +80,6 @@ def rebuild_daily_bars(warehouse: Warehouse, responses: DataFrame) -> DataFrame:
 
 def archive_intraday_bars(warehouse: Warehouse, responses: DataFrame) -> None:
     """Keep every landed five-minute bar, superseded ones too, in a typed table split by session."""
-    parsed = materialize(five_minute_bars(responses.dropDuplicates(["kind", "response_id"])))
-    quarantine_and(warehouse, "archive_intraday_bars", parsed, lambda: warehouse.upsert(INTRADAY_ARCHIVE, accepted(parsed)))
+    parsed = materialize(five_minute_bars(responses))
+    bars = accepted(parsed).distinct()
+    quarantine_and(warehouse, "archive_intraday_bars", parsed, lambda: warehouse.upsert(INTRADAY_ARCHIVE, bars))

@@ -73,7 +73,7 @@ def predict_sectors(bars: DataFrame, symbols: DataFrame, block_size: int = 512)
     right = derive(
         _sector_sums(members),
         symbol_block=f"explode(sequence(0, {symbol_blocks - 1}))",
-        sector_block=f"pmod(hash(sector), {sector_blocks})",
+        sector_block=f"pmod(hash(candidate), {sector_blocks})",
     )
     tiles = left.groupBy("symbol_block", "sector_block").cogroup(right.groupBy("symbol_block", "sector_block"))
     matches = tiles.applyInArrow(

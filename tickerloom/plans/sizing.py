@@ -3,11 +3,10 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tickerloom.functions import derive
+from tickerloom.operators.browsing import browse
 from tickerloom.operators.indicators import latest_closes
-from tickerloom.operators.ordering import with_row_number
 from tickerloom.operators.risk import risk_bucket
 
 PLAN_KEY = ["symbol", "week_start"]
@@ -63,6 +62,6 @@ def sized_plans(picks: DataFrame, account: Account = Account()) -> DataFrame:
 def plans_with_scores(plans: DataFrame, ranking: DataFrame) -> DataFrame:
     """Stored plans beside their week's scores and rank, numbered from the newest week."""
     scored = plans.join(ranking, PLAN_KEY, "left").drop("notes", "rr_ratio")
-    return with_row_number(scored, "row_no", [F.desc("week_start"), "symbol"]).selectExpr(
+    return browse(scored).selectExpr(
         *PLAN_KEY, "row_no", *LEVELS, "position_sz", "thesis", "risk_score", "reward_score", "rr_rank"
     )

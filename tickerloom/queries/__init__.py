@@ -1,6 +1,6 @@
-"""Ready-made queries, each a function of a session and a folder of ``<table>.parquet`` exports.
+"""Ready-made queries, each a function of a session and a data folder.
 
-A query that runs a job gives it a fresh warehouse in the session's shared scratch folder, which
-starts from the exports and never changes them. To keep a job's tables, run it on a warehouse of your
-own.
+The folder holds ``<table>.parquet`` exports or is the root of a warehouse, and is never changed. A
+query that runs a job gives it a fresh warehouse in the session's shared scratch folder, which starts
+from that data. To keep a job's tables, run the job on a warehouse of your own.
 """

@@ -6,8 +6,8 @@ from tickerloom.functions.dates import week_start
 from tickerloom.jobs import breadth as jobs
 from tickerloom.queries.inputs import scratch_warehouse
 from tickerloom.research import estimates
-from tickerloom.sources.files import read_table
 from tickerloom.sources.tables import BREADTH, DAILY_BARS, ROTATION, SYMBOLS
+from tickerloom.sources.warehouse import read_table
 
 
 def breadth_rotation(spark: SparkSession, data_dir: str, as_written: bool = False) -> DataFrame:

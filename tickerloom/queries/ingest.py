@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from tickerloom.jobs import prices, setup, symbols
 from tickerloom.market import INDEX_SYMBOL
 from tickerloom.operators import fetches
+from tickerloom.operators.browsing import browse
 from tickerloom.queries.inputs import RUN_DATE, RUN_TIME, scratch_warehouse
 from tickerloom.session import scratch_folder
-from tickerloom.sources.files import read_table, table_path
+from tickerloom.sources.files import table_path
 from tickerloom.sources.responses import read_responses
 from tickerloom.sources.tables import DAILY_BARS, FUNDAMENTALS, RAW_FUNDAMENTALS, RAW_LISTINGS, RAW_PRICES, SYMBOLS
+from tickerloom.sources.warehouse import read_table
 
 
 def init_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,6 +37,11 @@ def sync_fundamentals(spark: SparkSession, data_dir: str, now: datetime = RUN_TI
     return warehouse.read(SYMBOLS).join(warehouse.read(FUNDAMENTALS), "symbol", "left")
 
 
+def browse_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All stored symbols, numbered in the order in which their prices are fetched."""
+    return browse(read_table(spark, data_dir, SYMBOLS))
+
+
 def symbol_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dated history of each symbol's name and sector."""
     warehouse = scratch_warehouse(spark)

@@ -10,8 +10,8 @@ from tickerloom.operators.ranking import ranking, top_picks
 from tickerloom.plans import commentary, digests, sizing, status
 from tickerloom.queries.inputs import RUN_TIME, scratch_warehouse
 from tickerloom.session import run_together
-from tickerloom.sources.files import read_table
 from tickerloom.sources.tables import DAILY_BARS, PLANS, RAW_REPLIES
+from tickerloom.sources.warehouse import read_table
 
 
 def weekly_plan(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,10 +8,10 @@ from tickerloom.operators.feed import feed_daily_bars, final_bars
 from tickerloom.quality import deliveries, history, tables
 from tickerloom.queries.inputs import scratch_warehouse
 from tickerloom.research.estimates import feed_delay
-from tickerloom.sources.files import read_table
 from tickerloom.sources.prices import latest_landed, session_bars
 from tickerloom.sources.responses import read_responses
 from tickerloom.sources.tables import DAILY_BARS, FEED, RAW_FUNDAMENTALS, RAW_LISTINGS, RAW_PRICES, SYMBOLS
+from tickerloom.sources.warehouse import read_table
 
 
 def table_stats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,8 +12,8 @@ from tickerloom.operators.reward import with_reward
 from tickerloom.queries.inputs import HOLDOUT_FROM, scratch_warehouse
 from tickerloom.research import comovement, factors
 from tickerloom.research.estimates import proposed_bounds
-from tickerloom.sources.files import read_table
 from tickerloom.sources.tables import DAILY_BARS, FUNDAMENTALS, NORM_BOUNDS, SYMBOLS
+from tickerloom.sources.warehouse import read_table
 
 
 def _closes_with_returns(spark: SparkSession, data_dir: str) -> DataFrame:

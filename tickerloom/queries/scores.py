@@ -15,7 +15,6 @@ from tickerloom.operators.reward import REWARD_NORMS, with_reward
 from tickerloom.operators.risk import with_risk_features
 from tickerloom.queries.inputs import scratch_warehouse
 from tickerloom.research import rescoring
-from tickerloom.sources.files import read_table
 from tickerloom.sources.responses import read_responses
 from tickerloom.sources.tables import (
     DAILY_BARS,
@@ -28,6 +27,7 @@ from tickerloom.sources.tables import (
     SYMBOLS,
     TRADES,
 )
+from tickerloom.sources.warehouse import read_table
 
 
 def weekly_risk(spark: SparkSession, data_dir: str) -> DataFrame:

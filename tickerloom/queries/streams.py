@@ -32,7 +32,12 @@ def stream_daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_settled_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily bars from the live feed, each appended once when the watermark has passed its day."""
-    warehouse = _caught_up(spark, data_dir, feed.stream_settled_bars, FEED)
+    # Spark never coalesces state partitions, so this stream gets one per core in a session of its own.
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
+    warehouse = scratch_warehouse(spark)
+    messages = replay(session, data_dir, FEED, _ARRIVAL[FEED], in_order=True)
+    feed.stream_settled_bars(warehouse, messages).awaitTermination()
     return read_files(spark, feed.SETTLED_BARS, [feed.settled_bars_path(warehouse)])
 
 

@@ -10,8 +10,8 @@ from tickerloom.plans import outcomes, tuning
 from tickerloom.queries.inputs import scratch_warehouse
 from tickerloom.research.feedback import replay_feedback_loop
 from tickerloom.research.optimal_weights import optimal_risk_weights
-from tickerloom.sources.files import read_table
 from tickerloom.sources.tables import DAILY_BARS, FEED, PLANS, SYMBOLS, TRADES
+from tickerloom.sources.warehouse import read_table
 
 
 def trade_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:

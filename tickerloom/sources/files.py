@@ -84,6 +84,6 @@ def read_files(spark: SparkSession, table: Table, paths: Sequence[str]) -> DataF
     return with_finite_doubles(reader.load(list(paths)), table)
 
 
-def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
+def read_export(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     """Read one table from a folder of exports."""
     return read_files(spark, table, [table_path(folder, table)])

@@ -10,7 +10,7 @@ from tickerloom.functions import derive
 from tickerloom.functions.dates import month_start
 from tickerloom.functions.documents import json_elements, with_document
 from tickerloom.market import INDEX_SYMBOL
-from tickerloom.sources.files import Location, read_table, table_path
+from tickerloom.sources.files import Location, read_export, table_path
 from tickerloom.sources.tables import Table
 
 # ``seq`` is an element's position in its response, from 1, and 0 for the response as a whole.
@@ -29,7 +29,7 @@ def read_responses(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     Bodies compress well and are costly to parse, so a landing too small to give every core a split
     is dealt out first. A large one is parsed where it is read.
     """
-    responses = read_table(spark, folder, table)
+    responses = read_export(spark, folder, table)
     cores = spark.sparkContext.defaultParallelism
     if Location(spark, table_path(folder, table)).size() < cores * _SMALLEST_SPLIT_BYTES:
         return responses.repartition(cores, "response_id")

@@ -40,9 +40,9 @@ class _Manifest:
 class Warehouse:
     """The tables under one root folder.
 
-    ``start_from`` names a folder of exports (``<table>.parquet``). A table that has not been
-    written yet starts with the rows of its export. The export is read in place and never changed,
-    so a job on a long history only pays for the periods that it writes.
+    ``start_from`` names a folder of exports (``<table>.parquet``) or another warehouse. A table that
+    has not been written yet starts with the rows that it has there. They are read in place and never
+    changed, so a job on a long history only pays for the periods that it writes.
     """
 
     def __init__(self, spark: SparkSession, root: str, start_from: str | None = None):
@@ -109,16 +109,25 @@ class Warehouse:
         return {period for (period,) in rows.selectExpr(table.period).distinct().collect()}
 
     def _manifest(self, table: Table) -> _Manifest:
-        latest = Location(self.spark, f"{self.root}/{table.name}/manifests/*.json").last_match()
-        if latest:
-            stored = json.loads(latest.read_text())
-            folders = {date.fromisoformat(period): folder for period, folder in stored["folders"].items()}
-            return _Manifest(stored["version"], stored["export"], folders)
-        if self.start_from:
-            export = Location(self.spark, table_path(self.start_from, table))
-            if export.exists():
-                return _Manifest(export=export.absolute())
-        return _Manifest()
+        return self._latest_manifest(f"{self.root}/{table.name}") or self._starting_manifest(table)
+
+    def _latest_manifest(self, table_folder: str) -> _Manifest | None:
+        latest = Location(self.spark, f"{table_folder}/manifests/*.json").last_match()
+        if latest is None:
+            return None
+        stored = json.loads(latest.read_text())
+        folders = {date.fromisoformat(period): folder for period, folder in stored["folders"].items()}
+        return _Manifest(stored["version"], stored["export"], folders)
+
+    def _starting_manifest(self, table: Table) -> _Manifest:
+        if self.start_from is None:
+            return _Manifest()
+        export = Location(self.spark, table_path(self.start_from, table))
+        origin = Location(self.spark, f"{self.start_from}/{table.name}").absolute()
+        if theirs := self._latest_manifest(origin):
+            folders = {period: folder and _resolve(origin, folder) for period, folder in theirs.folders.items()}
+            return _Manifest(0, theirs.export, folders)
+        return _Manifest(export=export.absolute() if export.exists() else None)
 
     def _commit(self, table: Table, manifest: _Manifest) -> None:
         content = {
@@ -132,7 +141,8 @@ class Warehouse:
         Location(self.spark, path).create_text(json.dumps(content, indent=1))
 
     def _folders(self, table: Table, manifest: _Manifest) -> dict[date, str]:
-        return {period: f"{self.root}/{table.name}/{folder}" for period, folder in manifest.folders.items() if folder}
+        home = f"{self.root}/{table.name}"
+        return {period: _resolve(home, folder) for period, folder in manifest.folders.items() if folder}
 
     def _read(self, table: Table, manifest: _Manifest, periods: Collection[date] | None = None) -> DataFrame:
         folders = self._folders(table, manifest)
@@ -166,5 +176,18 @@ class Warehouse:
         return {date.fromisoformat(name.removeprefix("period=")): f"{folder}/{name}" for name in names}
 
 
+def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
+    """Read a table that must exist, from a warehouse or from a folder of exports."""
+    source = Warehouse(spark, folder, start_from=folder)
+    if not source.exists(table):
+        raise FileNotFoundError(f"{folder} has no table {table.name}.")
+    return source.read(table)
+
+
+def _resolve(table_folder: str, folder: str) -> str:
+    """A table's own folders are recorded relative to it, so that a warehouse can be moved or copied."""
+    return f"{table_folder}/{folder}" if folder.startswith("data/") else folder
+
+
 def _is_filed_under(table: Table, periods: Collection[date]) -> str:
     return f"({table.period} IN ({', '.join(map(date_literal, sorted(periods)))}))"
