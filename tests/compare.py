@@ -44,7 +44,8 @@ def _in_order(rows: DataFrame | pa.Table) -> pa.Table:
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, tolerance: float = 1e-9) -> None:
     """Same columns, types and rows in any order; doubles may differ by the tolerance."""
     actual, expected = _in_order(actual), _in_order(expected)
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert actual.schema.names == expected.schema.names, f"{actual.schema.names} instead of {expected.schema.names}"
+    assert actual.schema.types == expected.schema.types, f"{actual.schema.types} instead of {expected.schema.types}"
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
     for name, left, right in zip(actual.column_names, actual.columns, expected.columns):
         if pa.types.is_floating(left.type):

@@ -33,7 +33,7 @@ def write_rough_copy(source: str, target: Path, seed: int = 1) -> str:
     for table in (*tables.STORED_TABLES, *_LANDED):
         rows = pq.read_table(f"{source}/{table.name}.parquet")
         # Repeats are added last, so that rows with one id remain exact copies.
-        rows = rows.group_by(table.columns, use_threads=False).aggregate([])
+        rows = rows.group_by(table.columns, use_threads=False).aggregate([]).combine_chunks()
         if table in (tables.FEED, tables.TRADES):
             rows = _changed(rows, "symbol", random.random(len(rows)) < 0.25, hot_symbol)
         if table == tables.FEED:

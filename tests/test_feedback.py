@@ -39,7 +39,8 @@ def r_multiples(pick, trades: list, low: float, high: float) -> list[float]:
 
 def replayed(data_dir: str) -> pa.Table:
     closes = sql_frame("weekly_closes", data_dir)[["symbol", "week_start", "close", "atr_14"]]
-    scored = sql_frame("risk_terms", data_dir).query("view == 'history'").merge(closes).merge(sql_frame("reward_history", data_dir))
+    scored = sql_frame("risk_terms", data_dir).query("view == 'history'")
+    scored = scored.merge(closes).merge(sql_frame("reward_history", data_dir))
     scored["entry_min"] = np.maximum(0.98 * scored.close, scored.close - scored.atr_14 / 2)
     scored["per_share"] = scored.entry_min - (scored.close - 1.5 * scored.atr_14)
     norms = scored.set_index(["symbol", "week_start"])[PARTS].round(10)
@@ -54,7 +55,9 @@ def replayed(data_dir: str) -> pa.Table:
         picks = ranked.sort_values(["reward_score", "risk", "symbol"], ascending=[False, True, True]).head(5)
         picks = picks[(picks.close * picks.atr_14).fillna(0) != 0]
         shares = 500_000 / picks.per_share.clip(0.01) * np.select([picks.risk < 0.3, picks.risk < 0.6], [1, 0.5], 0.3)
-        rows.append((week, *weights, note, n_samples, ",".join(picks.symbol), int(np.floor(shares.round(4) + 0.5).sum())))
+        rows.append(
+            (week, *weights, note, n_samples, ",".join(picks.symbol), int(np.floor(shares.round(4) + 0.5).sum()))
+        )
         for pick in picks.itertuples():
             if (key := (pick.symbol, week + WEEK)) in norms.index:
                 own = log[(log.symbol == pick.symbol) & log.opened.between(week + WEEK, week + timedelta(days=11))]
@@ -73,9 +76,14 @@ def tied_market(tmp_path_factory) -> str:
     for number in range(16):
         name = f"S{number:02}"
         surge = 500 if number < 3 else 100
-        bars += [(name, day(n), 100, 100 + random.uniform(1, 9 + number), 100, 100, surge if n % 7 == 4 else 100) for n in days]
+        bars += [
+            (name, day(n), 100, 100 + random.uniform(1, 9 + number), 100, 100, surge if n % 7 == 4 else 100)
+            for n in days
+        ]
         documents.append((name, f'{{"Highlights": {{"DebtEquity": {1.5 - number / 14 + random.uniform(0, 0.2)}}}}}'))
-        trades += [(1000 * number + n, name, at(n), None, 100, random.choice([None, 90, 97, 104, 115])) for n in days[::2]]
+        trades += [
+            (1000 * number + n, name, at(n), None, 100, random.choice([None, 90, 97, 104, 115])) for n in days[::2]
+        ]
     contents = {
         tables.DAILY_BARS: bars,
         tables.FUNDAMENTALS: documents,

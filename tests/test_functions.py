@@ -4,6 +4,8 @@ import pytest
 
 from tests.rows import frame, values
 from tickerloom.functions import codes, dates, documents, numbers, technical
+from tickerloom.sources.prices import history_bars
+from tickerloom.sources.tables import RAW_PRICES
 
 
 def applied(formula: str, kind: str, inputs: list) -> list:
@@ -52,7 +54,9 @@ def test_clamp_treats_unknown_as_zero():
 
 
 def test_two_decimals_round_halves_away_from_zero():
-    cases = {1.005: "1.01", -1.005: "-1.01", 2.674999999: "2.68", -0.001: "0.00", 12345678.0: "12345678.00", None: "0.00"}
+    cases = {
+        1.005: "1.01", -1.005: "-1.01", 2.674999999: "2.68", -0.001: "0.00", 12345678.0: "12345678.00", None: "0.00"
+    }
     assert applied(numbers.two_decimals("x"), "double", list(cases)) == list(cases.values())
 
 
@@ -107,4 +111,5 @@ def test_json_dates_must_be_real_and_fall_back_only_when_empty():
         '{"date": "2024-01-02 10:00"}': None,
         '{"date": 20240102}': None,
     }
-    assert parsed(documents.json_date("doc", "date", "Date"), list(cases)) == list(cases.values())
+    bars = history_bars(frame(RAW_PRICES, (1, "daily", "A", None, None, f"[{', '.join(cases)}]")))
+    assert [dated for _, dated in values(bars, "seq", "date")] == list(cases.values())

@@ -39,7 +39,9 @@ def test_indicators_take_one_shuffle_and_no_python(spark, tiny_data, capsys):
 
 def test_populating_keeps_the_columns_of_other_jobs(warehouse):
     warehouse.replace(DAILY_BARS, closes(A=[10, 20]))
-    warehouse.upsert(INDICATORS, frame("symbol string, date date, beta_1y double, sma_20 double", ("A", day(0), 1.2, 0)))
+    warehouse.upsert(
+        INDICATORS, frame("symbol string, date date, beta_1y double, sma_20 double", ("A", day(0), 1.2, 0))
+    )
     populate_indicators(warehouse)
     assert values(warehouse.read(INDICATORS), "sma_20", "beta_1y") == [(10, 1.2), (15, None)]
 
@@ -77,7 +79,9 @@ def test_beta_equals_a_regression_on_each_window_even_after_a_wild_print():
     betas = rolling_beta(closes(A=share.tolist(), INDEX=index.tolist()), "INDEX", window=10, min_pairs=4)
     x, y = index[1:] / index[:-1] - 1, share[1:] / share[:-1] - 1
     expected = [None] * 4 + [np.polyfit(x[:n][-10:], y[:n][-10:], 1)[0] for n in range(4, 45)]
-    assert [beta for _, beta in values(betas.where("symbol = 'A'"), "date", "beta_1y")] == pytest.approx(expected, abs=1e-8)
+    assert [beta for _, beta in values(betas.where("symbol = 'A'"), "date", "beta_1y")] == pytest.approx(
+        expected, abs=1e-8
+    )
 
 
 def test_there_is_no_beta_against_a_steady_or_absent_index():

@@ -110,7 +110,9 @@ def test_the_daily_sync_takes_the_last_value_given(stocked):
 
 
 def test_the_weekly_sync_trusts_documents_over_stored_sectors_over_listings(stocked):
-    listings = landed(RAW_LISTINGS, (listing(("A", "New", "Banking"), ("C.US", None, "Health"), ("C", None, "Retail")),))
+    listings = landed(
+        RAW_LISTINGS, (listing(("A", "New", "Banking"), ("C.US", None, "Health"), ("C", None, "Retail")),)
+    )
     document = '{"General": {"Sector": "Software"}}'
     documents = landed(RAW_FUNDAMENTALS, ("B", document), ("B", None), ("A", "<html>"), ("Z", document))
     for _ in range(2):

@@ -61,8 +61,8 @@ def test_range_forecasts_beat_the_atr_and_never_look_ahead(history, small_data):
     eligible = with_dependencies(f"""-- uses: weekly_closes, measured_bars
         SELECT symbol, week_start, 100 * next_range / close AS actual, 100 * atr_14 / close AS baseline
         FROM weekly_closes
-        JOIN (SELECT symbol, week_start - 7 AS week_start, median(true_range) AS next_range FROM measured_bars GROUP BY ALL)
-        USING (symbol, week_start)
+        JOIN (SELECT symbol, week_start - 7 AS week_start, median(true_range) AS next_range
+              FROM measured_bars GROUP BY ALL) USING (symbol, week_start)
         WHERE close > 0 AND atr_14 > 0 AND next_range IS NOT NULL AND week_start >= '{HOLDOUT_FROM}'""")
     scored = range_forecast.learn_range_forecast(history, HOLDOUT_FROM)
     assert_same_rows(scored.drop("forecast"), run_sql(eligible, small_data))
@@ -90,7 +90,9 @@ def test_segments_are_tight_and_everyone_is_nearest_to_their_own_centre(history,
     distances = np.linalg.norm(profiles.to_numpy()[:, None] - centres.to_numpy(), axis=2)
     assert list(centres.index) == [0, 1, 2, 3, 4] and np.allclose(found.distance, distances.min(axis=1))
     assert (found.distance**2).sum() <= 0.55 * ((profiles - profiles.mean()) ** 2).to_numpy().sum()
-    assert np.allclose(values(history.read(segments.SEGMENT_CENTRES), "segment", *segments.PROFILE), centres.reset_index())
+    assert np.allclose(
+        values(history.read(segments.SEGMENT_CENTRES), "segment", *segments.PROFILE), centres.reset_index()
+    )
 
 
 def test_sectors_are_mostly_recognised(history, small_data):
@@ -112,5 +114,6 @@ def test_a_symbols_own_label_and_the_block_size_have_no_say(history):
     relabelled = symbols.withColumn("sector", F.when(is_chosen, "Its own").otherwise(F.col("sector")))
     assert values(sectors.predict_sectors(bars, relabelled).where(is_chosen), "predicted_sector") == [before[chosen]]
 
-    only_label = dict(values(sectors.predict_sectors(bars, symbols.withColumn("sector", F.when(is_chosen, "Its own"))), "symbol", "predicted_sector"))
+    one_labelled = symbols.withColumn("sector", F.when(is_chosen, "Its own"))
+    only_label = dict(values(sectors.predict_sectors(bars, one_labelled), "symbol", "predicted_sector"))
     assert only_label == dict.fromkeys(before, "Its own") | {chosen: None}

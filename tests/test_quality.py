@@ -34,13 +34,15 @@ def test_violations_are_stored_by_key_and_counted_by_row(warehouse):
         ("primary_key", '{"id":null}', 1),
     ]
     with pytest.raises(integrity.BrokenKeyError, match="in trade_log"):
-        integrity.require_unique_keys(warehouse, [SYMBOLS, TRADES])
+        integrity.require_unique_keys(integrity.stored_tables(warehouse))
 
 
 def test_a_gap_runs_across_weekends_and_holidays_without_counting_them():
     days = {"MARKET": [0, 3, 4, 5, 7, 9, 10], "A": [3, 5, 9]}
     bars = frame(DAILY_BARS, *[(symbol, day(n)) for symbol, offsets in days.items() for n in offsets])
-    assert values(history.missing_sessions(bars), "symbol", "gap_start", "gap_end", "n_sessions") == [("A", day(4), day(7), 2)]
+    assert values(history.missing_sessions(bars), "symbol", "gap_start", "gap_end", "n_sessions") == [
+        ("A", day(4), day(7), 2)
+    ]
 
 
 def test_a_symbol_is_stale_without_a_bar_since_monday():
@@ -49,7 +51,9 @@ def test_a_symbol_is_stale_without_a_bar_since_monday():
 
 
 def test_a_bar_can_have_several_issues():
-    bars = frame(DAILY_BARS, ("A", day(0), 5, 6, 4, 5, 1), ("A", day(1), None, 6, 4, 10, -1), ("A", day(5), 0, 1, 2, 9, 1))
+    bars = frame(
+        DAILY_BARS, ("A", day(0), 5, 6, 4, 5, 1), ("A", day(1), None, 6, 4, 10, -1), ("A", day(5), 0, 1, 2, 9, 1)
+    )
     assert values(history.bar_issues(bars), "day(date)", "issue") == [
         *[(2, issue) for issue in ("jump", "missing_value", "negative_volume", "outside_range")],
         *[(6, issue) for issue in ("high_below_low", "non_positive_price", "weekend")],

@@ -36,7 +36,8 @@ def test_momentum_quantiles_are_within_their_rank_error(spark, rough_data):
 
 def test_delay_quantiles_are_within_their_rank_error(spark, rough_data):
     delays = """
-        SELECT DISTINCT msg_id, timezone('Asia/Jakarta', ts)::DATE AS date, epoch(received_at) - epoch(ts) - 300 AS delay
+        SELECT DISTINCT msg_id, timezone('Asia/Jakarta', ts)::DATE AS date,
+               epoch(received_at) - epoch(ts) - 300 AS delay
         FROM intraday_bars WHERE ts IS NOT NULL"""
     exact = dict(list(run_sql(delays, rough_data).to_pandas().groupby("date").delay))
     rows = quality.approx_feed_delay(spark, rough_data).collect()
@@ -72,7 +73,8 @@ def test_distinct_counts_from_sketches_are_close(spark, rough_data):
                      unnest([date_trunc('week', date), date_trunc('month', date), NULL])::DATE AS period
               FROM fact_daily_ohlcv LEFT JOIN dim_symbol USING (symbol) WHERE volume > 0)
         GROUP BY 1, 2, period"""
-    both = breadth.approx_active_symbols(spark, rough_data).toPandas().merge(run_sql(counts, rough_data).to_pandas(), "outer")
+    estimated = breadth.approx_active_symbols(spark, rough_data).toPandas()
+    both = estimated.merge(run_sql(counts, rough_data).to_pandas(), "outer")
     assert (both.n_bars == both.bars).all()
     assert ((both.n_symbols - both.symbols).abs() <= 0.05 * both.symbols).all()
 
@@ -85,8 +87,13 @@ def test_optimal_weights_beat_a_fine_grid():
         if quarter == 3:
             norms[:, 2:] = 0.5833333333333334
         quarters[day(92 * quarter).replace(day=1)] = (norms, norms @ effects + random.normal(size=200))
-    rows = [(start, *x, y) for start, (norms, outcomes) in quarters.items() for x, y in zip(norms.tolist(), outcomes.tolist())]
-    too_few, no_spread = [(day(400), 0.1, 0.2, 0.3, 0.4, n) for n in range(4)], [(day(500), n, 0, 0, 0, 0.1) for n in range(5)]
+    rows = [
+        (start, *x, y) for start, (norms, outcomes) in quarters.items() for x, y in zip(
+            norms.tolist(), outcomes.tolist()
+        )
+    ]
+    too_few = [(day(400), 0.1, 0.2, 0.3, 0.4, n) for n in range(4)]
+    no_spread = [(day(500), n, 0, 0, 0, 0.1) for n in range(5)]
     samples = frame(f"week_start date, {doubles(*RISK_NORMS, 'r_multiple')}", *rows, *too_few, *no_spread)
 
     *solved, undecided = sorted(optimal_risk_weights(samples).collect())
@@ -127,8 +134,11 @@ def test_groups_equal_those_from_all_pairs(spark, small_data, threshold, block_s
 @pytest.mark.parametrize(("threshold", "block_size"), [(0.8, 1024), (0.5, 8)])
 def test_found_pairs_are_true_and_few_are_missed(spark, small_data, threshold, block_size):
     correlations = return_matrix(small_data).drop(columns="^JKSE").corr()
-    true = {(a, b): correlations[a][b] for a, b in combinations(sorted(correlations), 2) if correlations[a][b] >= threshold}
-    found = comovement.correlated_pairs(read_table(spark, small_data, DAILY_BARS), threshold, block_size=block_size).collect()
+    true = {
+        (a, b): correlations[a][b] for a, b in combinations(sorted(correlations), 2) if correlations[a][b] >= threshold
+    }
+    bars = read_table(spark, small_data, DAILY_BARS)
+    found = comovement.correlated_pairs(bars, threshold, block_size=block_size).collect()
     assert len({row[:2] for row in found}) == len(found) >= 0.9 * len(true) > 0
     assert all(row.correlation == pytest.approx(true[row[:2]], abs=1e-8) for row in found)
 

@@ -4,8 +4,8 @@ import pytest
 
 from tests.compare import assert_same_rows, duckdb_over
 from tests.rows import frame, values
-from tickerloom.cli import main
 from tickerloom.jobs import runs, setup
+from tickerloom.jobs.indicators import populate_indicators
 from tickerloom.queries import indicators, plans
 from tickerloom.queries.sql import statement
 from tickerloom.sources import tables
@@ -18,21 +18,24 @@ def overwrite(database, name: str, select: str) -> None:
     database.from_arrow(database.sql(select).to_arrow_table()).create_view(name)
 
 
-def test_a_close_run_that_was_stopped_ends_as_if_it_never_was(spark, rough_data, tmp_path, monkeypatch):
+@pytest.mark.parametrize(("incremental", "stop_at"), [(False, tables.ROTATION), (True, tables.INDICATORS)])
+def test_a_stopped_close_run_ends_like_an_unbroken_one(spark, rough_data, tmp_path, monkeypatch, incremental, stop_at):
     warehouse = Warehouse(spark, tmp_path, start_from=rough_data)
+    if incremental:
+        populate_indicators(warehouse)
     create_text = Location.create_text
 
-    def stop_at_rotation(location, text):
-        if tables.ROTATION.name in location.absolute():
+    def stop_before_commit(location, text):
+        if stop_at.name in location.absolute():
             raise InterruptedError
         create_text(location, text)
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(Location, "create_text", stop_at_rotation)
+        patch.setattr(Location, "create_text", stop_before_commit)
         runs.daily_close_run(warehouse, rough_data)
-    assert warehouse.exists(tables.BREADTH) and not warehouse.exists(tables.REWARD_SCORES)
+    assert warehouse.exists(tables.BREADTH) != incremental and not warehouse.exists(tables.REWARD_SCORES)
 
-    summary = runs.daily_close_run(warehouse, rough_data)
+    summary = runs.daily_close_run(warehouse, rough_data, incremental=incremental)
 
     database = duckdb_over(rough_data)
     overwrite(database, "fact_daily_ohlcv", f"SELECT * EXCLUDE (action) FROM ({statement('ingest_intraday')})")
@@ -89,17 +92,3 @@ def test_setting_up_again_keeps_the_data_unless_reset(spark, warehouse, tiny_dat
     assert sizes(reset=True) == fresh
     assert values(spark.table("v_active_risk_weights"), "w_rsi", "w_der", "note") == [(0.3, 0.2, "seed")]
     assert values(spark.table("v_active_norm_params"), "rsi_low", "der_high", "note") == [(30, 1.5, None)]
-
-
-def test_jobs_started_by_name_can_be_queried_from_the_command_line(spark, tiny_data, tmp_path, capsys):
-    on_warehouse = ["--warehouse", str(tmp_path / "warehouse"), "--start-from", tiny_data, "--as-of", "2024-03-06"]
-    for job in ("weekly_risk", "weekly_reward", "weekly_plan"):
-        main(["job", job, *on_warehouse])
-    assert "Top-5 R/R auto" in capsys.readouterr().out
-
-    picked = "SELECT rr_rank FROM v_risk_reward_score NATURAL JOIN fact_weekly_plan WHERE notes = 'Top-5 R/R auto'"
-    main(["sql", f"{picked} AND week_start = '2024-03-04' AND rr_rank <= 5", *on_warehouse, "--output", str(tmp_path / "out")])
-    assert values(spark.read.parquet(str(tmp_path / "out")), "rr_rank") == [1, 2, 3, 4, 5]
-
-    with pytest.raises(SystemExit, match="--landing"):
-        main(["job", "sync_symbols", *on_warehouse])

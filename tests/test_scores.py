@@ -39,7 +39,9 @@ def bars():
 
 def scored(bars, effective_from=day(0)):
     weights = frame(tables.RISK_WEIGHTS, (effective_from, *WEIGHTS))
-    return with_scores(latest_closes(bars), frame(tables.FUNDAMENTALS), weights, frame(tables.NORM_BOUNDS, (day(0), *BOUNDS)))
+    return with_scores(
+        latest_closes(bars), frame(tables.FUNDAMENTALS), weights, frame(tables.NORM_BOUNDS, (day(0), *BOUNDS))
+    )
 
 
 def test_indicators_of_the_worked_example(bars):
@@ -54,10 +56,16 @@ def test_indicators_of_the_worked_example(bars):
 
 
 def test_scores_and_plan_of_the_worked_example(bars):
-    assert values(scored(bars), *RISK_NORMS, "risk_score", "bucket") == [near(1, 0.528724, 0.5, 0.583333, 0.675284, "HIGH")]
-    assert values(scored(bars), *REWARD_NORMS, "reward_score") == [near(0.675610, 0.333333, 0.828382, 0.5, 0.5, 0.567912)]
+    assert values(scored(bars), *RISK_NORMS, "risk_score", "bucket") == [
+        near(1, 0.528724, 0.5, 0.583333, 0.675284, "HIGH")
+    ]
+    assert values(scored(bars), *REWARD_NORMS, "reward_score") == [
+        near(0.675610, 0.333333, 0.828382, 0.5, 0.5, 0.567912)
+    ]
     plan = sized_plans(top_picks(scored(bars)))
-    assert values(plan, "rr_ratio", *LEVELS, "position_sz") == [near(0.840998, 111.72, 116.28, 103.75, 124.25, 134.5, 18821)]
+    assert values(plan, "rr_ratio", *LEVELS, "position_sz") == [
+        near(0.840998, 111.72, 116.28, 103.75, 124.25, 134.5, 18821)
+    ]
 
 
 def test_the_legacy_reward_ignores_momentum_and_volume(bars):
@@ -88,7 +96,13 @@ def test_a_configuration_holds_from_its_day_until_the_next_however_remote():
 
 @pytest.mark.parametrize(
     ("span", "offsets"),
-    [("today", [9]), ("so_far", range(10)), ("this_week", range(7, 14)), ("weekdays", range(7, 12)), ("last_week", range(7))],
+    [
+        ("today", [9]),
+        ("so_far", range(10)),
+        ("this_week", range(7, 14)),
+        ("weekdays", range(7, 12)),
+        ("last_week", range(7)),
+    ],
 )
 def test_calendar_slices(span, offsets):
     assert values(calendar_slice(closes(A=[1] * 21), span, day(9)), "date") == [day(n) for n in offsets]
@@ -96,7 +110,9 @@ def test_calendar_slices(span, offsets):
 
 def test_ranks_go_by_reward_then_risk_then_symbol():
     risks = {"A": 0.5, "B": 0.4, "C": 0.0, "D": 0.5, "a": 0.4}
-    risk = frame("symbol string, week_start date, score double", *[(name, day(0), risk) for name, risk in risks.items()])
+    risk = frame(
+        "symbol string, week_start date, score double", *[(name, day(0), risk) for name, risk in risks.items()]
+    )
     reward = frame("symbol string, week_start date, reward_score double", *[(name, day(0), 0.2) for name in "ABCa"])
     expected = [(1, "C", None), (2, "B", 0.5), (3, "a", 0.5), (4, "A", 0.4), (5, "D", 0)]
     assert values(ranking(risk_reward(risk, reward)), "rr_rank", "symbol", "rr_ratio") == expected
@@ -123,6 +139,16 @@ def test_the_risk_job_keeps_other_weeks_and_uses_a_stored_beta(warehouse, bars):
     assert stored == [(day(0), 0.25, 0.5), (day(7), 1, 0.75)]
 
 
+def test_the_reward_job_can_rate_sectors_by_the_stored_rotation(warehouse):
+    momentum = {"Banking": 0.02, "Mining": -0.01, "Health": None}
+    warehouse.replace(tables.DAILY_BARS, closes(A=[1], B=[1], C=[1], D=[1]))
+    warehouse.replace(tables.SYMBOLS, frame(tables.SYMBOLS, *zip("ABC", "abc", momentum)))
+    warehouse.replace(tables.ROTATION, frame(tables.ROTATION, *[(day(0), s, 0, 0, m) for s, m in momentum.items()]))
+    scores.weekly_reward(warehouse, rate_sectors=True)
+    norms = values(warehouse.read(tables.REWARD_SCORES), "symbol", "sector_norm")
+    assert norms == [("A", 1), ("B", 0), ("C", 0.5), ("D", 0.5)]
+
+
 @pytest.mark.parametrize(("as_written", "expected"), [(False, (2, 1, 1, 2)), (True, (0, 0, 0, None))])
 def test_breadth_counts_moves_against_the_preceding_close(as_written, expected):
     measured = with_indicators(closes(A=[1, 2], B=[1, 2], C=[2, 1], D=[1, 1], E=[None, 1])).where(f"date = '{day(1)}'")

@@ -5,8 +5,12 @@ from tickerloom.sources.tables import DAILY_BARS, FEED, TRADES
 
 def test_drawdown_is_measured_from_zero_until_there_is_a_peak():
     results = [("A", -5), ("B", 20), ("A", 8), ("A", -2), ("B", -30), ("A", 1)]
-    log = frame(TRADES, *[(n, name, at(0), at(1), 100, 100 + gain, 1) for n, (name, gain) in enumerate(results)], (9, "A"))
-    traced = values(trades.profit_drawdown(log), "id", "symbol_profit", "symbol_drawdown", "book_profit", "book_drawdown")
+    log = frame(
+        TRADES, *[(n, name, at(0), at(1), 100, 100 + gain, 1) for n, (name, gain) in enumerate(results)], (9, "A")
+    )
+    traced = values(
+        trades.profit_drawdown(log), "id", "symbol_profit", "symbol_drawdown", "book_profit", "book_drawdown"
+    )
     assert [row[1:] for row in traced] == [
         (-5, 5, -5, 5),
         (20, 0, 15, 0),
@@ -49,6 +53,10 @@ def test_the_quote_is_the_newest_bar_delivered_by_the_time_of_the_trade():
 
 
 def test_a_bar_covers_five_minutes_even_off_the_grid():
-    bars = frame("symbol string, ts timestamp, low double, high double", ("A", at(0, 0), 9, 11), ("A", at(0, 3), 11, 12))
+    bars = frame(
+        "symbol string, ts timestamp, low double, high double", ("A", at(0, 0), 9, 11), ("A", at(0, 3), 11, 12)
+    )
     log = frame(TRADES, *[(minute, "A", at(0, minute), None, 10) for minute in (0, 4, 5, 8)])
-    assert values(trades.fill_checks(log, bars), "id", "verdict") == [(0, "INSIDE"), (4, "BELOW"), (4, "INSIDE"), (5, "BELOW")]
+    assert values(trades.fill_checks(log, bars), "id", "verdict") == [
+        (0, "INSIDE"), (4, "BELOW"), (4, "INSIDE"), (5, "BELOW")
+    ]

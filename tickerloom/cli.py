@@ -18,15 +18,17 @@ from tickerloom.plans.sizing import Account
 from tickerloom.quality.tables import reconcile
 from tickerloom.research.feedback import replay_feedback_loop
 from tickerloom.session import build_session
-from tickerloom.sources.files import table_path
+from tickerloom.sources.files import read_files, table_path
 from tickerloom.sources.responses import read_responses
 from tickerloom.sources.tables import (
     DAILY_BARS,
+    DERIVED_TABLES,
     FEED,
     RAW_FUNDAMENTALS,
     RAW_LISTINGS,
     RAW_PRICES,
     RAW_REPLIES,
+    STORED_TABLES,
     TRADES,
     Table,
 )
@@ -71,7 +73,9 @@ class Call:
 
 JOBS: dict[str, Callable[[Call], DataFrame | None]] = {
     "init_warehouse": lambda c: setup.init_warehouse(c.warehouse, c.options.load_from, c.as_of, c.now, c.options.reset),
-    "daily_close_run": lambda c: runs.daily_close_run(c.warehouse, c.required("landing"), c.as_of, c.now),
+    "daily_close_run": lambda c: runs.daily_close_run(
+        c.warehouse, c.required("landing"), c.as_of, c.now, c.options.incremental
+    ),
     "morning_run": lambda c: runs.morning_run(c.warehouse, c.required("landing"), c.as_of, c.now, c.account),
     "sync_symbols": lambda c: symbols.sync_symbols(c.warehouse, c.landed(RAW_LISTINGS)),
     "sync_fundamentals": lambda c: symbols.sync_fundamentals(
@@ -89,7 +93,7 @@ JOBS: dict[str, Callable[[Call], DataFrame | None]] = {
     "populate_macd": lambda c: indicators.populate_macd(c.warehouse, c.as_of),
     "populate_beta": lambda c: indicators.populate_beta(c.warehouse, c.as_of),
     "weekly_risk": lambda c: scores.weekly_risk(c.warehouse, c.as_of),
-    "weekly_reward": lambda c: scores.weekly_reward(c.warehouse, c.as_of, c.options.as_written),
+    "weekly_reward": lambda c: scores.weekly_reward(c.warehouse, c.as_of, c.options.rate_sectors, c.options.as_written),
     "backfill_risk": lambda c: scores.backfill_risk(c.warehouse),
     "backfill_reward": lambda c: scores.backfill_reward(c.warehouse),
     "bootstrap_scores": lambda c: scores.bootstrap_scores(c.warehouse, c.as_of),
@@ -113,6 +117,8 @@ JOBS: dict[str, Callable[[Call], DataFrame | None]] = {
     "learn_missing_sectors": lambda c: sectors.learn_missing_sectors(c.warehouse),
 }
 
+TABLES = {table.name: table for table in (*STORED_TABLES, *DERIVED_TABLES)}
+
 # Each streaming job with the landed tables that it reads.
 STREAMS = {
     "daily_bars": (live_feed.stream_daily_bars, FEED),
@@ -165,6 +171,15 @@ def _browse(call: Call) -> DataFrame:
     return browse(call.spark.table(call.options.name), call.options.symbol).orderBy("row_no")
 
 
+def _load(call: Call) -> None:
+    table = TABLES[call.options.name]
+    setup.load_rows(call.warehouse, table, read_files(call.spark, table, [call.options.path]))
+
+
+def _truncate(call: Call) -> None:
+    call.warehouse.truncate(TABLES[call.options.name])
+
+
 def _compare(call: Call) -> DataFrame:
     other = Warehouse(call.spark, call.options.other, start_from=call.options.other)
     return reconcile(integrity.stored_tables(call.warehouse), integrity.stored_tables(other))
@@ -191,6 +206,8 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("--now", type=datetime.fromisoformat, help="time stamped on rows, with its UTC offset")
     job.add_argument("--load-from", help="init_warehouse: folder of exports to load")
     job.add_argument("--reset", action="store_true", help="init_warehouse: recreate existing tables too")
+    job.add_argument("--incremental", action="store_true", help="daily_close_run: refresh only affected indicators")
+    job.add_argument("--rate-sectors", action="store_true", help="weekly_reward: use the stored sector rotation")
     job.add_argument("--equity", type=float, default=Account.equity, help="equity that positions are sized for")
     job.add_argument("--risk-share", type=float, default=Account.risk_share, help="share of equity risked per plan")
     job.add_argument("--exclude", nargs="*", default=(), help="symbols to leave out of breadth or of the picks")
@@ -213,6 +230,12 @@ def _parser() -> argparse.ArgumentParser:
     listing.add_argument("name", metavar="TABLE")
     listing.add_argument("--symbol", help="list this symbol only")
 
+    loading = command("load", _load, "upsert Parquet files, such as new trades or plans, into a table")
+    loading.add_argument("name", choices=TABLES, metavar="TABLE")
+    loading.add_argument("path")
+
+    command("truncate", _truncate, "empty a table").add_argument("name", choices=TABLES, metavar="TABLE")
+
     comparison = command("compare", _compare, "compare the warehouse with a copy of it")
     comparison.add_argument("other", help="root of the other warehouse, or a folder of exports")
     return parser

@@ -4,7 +4,7 @@ from tickerloom.market import EXCHANGE
 
 
 def is_stock(instrument_type: str) -> str:
-    return f"contains(lower({instrument_type}), 'stock')"
+    return f"({instrument_type} RLIKE '(?i)stock')"
 
 
 def strip_suffix(code: str, exchange: str = EXCHANGE) -> str:

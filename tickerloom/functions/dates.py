@@ -1,6 +1,7 @@
 """Calendar formulas. None of them depends on the session's time zone or on the clock."""
 
-from datetime import date, datetime, timedelta
+from datetime import date, datetime, time, timedelta
+from zoneinfo import ZoneInfo
 
 from tickerloom.market import MARKET_ZONE
 
@@ -11,6 +12,11 @@ def monday_of(day: date) -> date:
     return day - timedelta(days=day.weekday())
 
 
+def market_midnight(day: date) -> datetime:
+    """The instant at which a date begins at the exchange."""
+    return datetime.combine(day, time.min, ZoneInfo(MARKET_ZONE))
+
+
 def date_literal(day: date) -> str:
     return f"DATE '{day.isoformat()}'"
 

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 
 from tickerloom.functions import derive
-from tickerloom.functions.numbers import finite
 
 # Spark stops reading after the first JSON value. A text is therefore parsed as the first element of
 # an array that must end with this marker, which exposes anything that trails the value.
@@ -35,11 +34,6 @@ def with_document(rows: DataFrame, text: str) -> DataFrame:
     ).drop("parsed")
 
 
-def json_elements(doc: str) -> str:
-    """The elements of an array as variants; null for any other document."""
-    return f"try_variant_get({doc}, '$', 'array<variant>')"
-
-
 def json_text(doc: str, path: str) -> str:
     """The string at a path; null if it is empty, absent or of another type."""
     return f"""
@@ -47,15 +41,29 @@ def json_text(doc: str, path: str) -> str:
              THEN nullif(try_variant_get({doc}, '$.{path}', 'string'), '') END"""
 
 
-def json_number(doc: str, path: str) -> str:
-    """The number at a path, given as a JSON number or as a string holding a plain decimal; else null."""
-    number = f"try_variant_get({doc}, '$.{path}', 'double')"
+def json_element(doc: str, index: str, member: str | None = None) -> str:
+    """An array's element at a computed index, or one member of it, as a variant; null if out of range."""
+    step = f".{member}" if member else ""
+    return f"try_variant_get({doc}, CASE WHEN {index} >= 0 THEN concat('$[', {index}, ']{step}') END)"
+
+
+def as_number(text: str, variant: str) -> str:
+    """A JSON number, or a string holding a plain decimal, as a double; anything else is null.
+
+    The value's text settles nearly every case. Its variant, which is costly to get, is only
+    consulted to tell a number with an exponent from a string that looks like one.
+    """
+    number = f"try_cast({text} AS double)"
     return f"""
-        CASE WHEN try_variant_get({doc}, '$.{path}', 'string') RLIKE r'{_PLAIN_DECIMAL}' THEN {number}
-             WHEN schema_of_variant(try_variant_get({doc}, '$.{path}')) = 'DOUBLE' THEN {finite(number)} END"""
+        CASE WHEN {text} RLIKE r'{_PLAIN_DECIMAL}' THEN {number}
+             WHEN contains({text}, 'E') AND schema_of_variant({variant}) = 'DOUBLE' THEN {number} END"""
+
+
+def json_number(doc: str, path: str) -> str:
+    """The number at a path, by the rule of ``as_number``."""
+    return as_number(f"try_variant_get({doc}, '$.{path}', 'string')", f"try_variant_get({doc}, '$.{path}')")
 
 
-def json_date(doc: str, *paths: str) -> str:
-    """The first non-empty value among the paths if it is a real yyyy-MM-dd date; else null."""
-    candidates = ", ".join(f"nullif(try_variant_get({doc}, '$.{path}', 'string'), '')" for path in paths)
-    return rf"try_cast(regexp_extract(coalesce({candidates}), r'^(?!0000)\d{{4}}-\d\d-\d\d\z', 0) AS date)"
+def as_date(text: str) -> str:
+    """A real date written as yyyy-MM-dd; anything else is null."""
+    return rf"try_cast(regexp_extract({text}, r'^(?!0000)\d{{4}}-\d\d-\d\d\z', 0) AS date)"

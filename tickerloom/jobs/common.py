@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from tickerloom.functions import derive
 from tickerloom.functions.dates import instant_literal
 from tickerloom.market import HISTORY_FLOOR
-from tickerloom.operators.calendar import calendar_slice, latest_date
+from tickerloom.operators.calendar import calendar_slice
 from tickerloom.session import run_together
 from tickerloom.sources.merge import PREFER_STORED, by_column
 from tickerloom.sources.responses import quarantine_table, rejected
@@ -18,7 +18,7 @@ from tickerloom.sources.warehouse import Warehouse
 
 def resolve_as_of(warehouse: Warehouse, as_of: date | None = None) -> date:
     """The given date, else the latest bar date, else the start of history."""
-    return as_of or latest_date(warehouse.read(DAILY_BARS)) or HISTORY_FLOOR
+    return as_of or warehouse.latest_date(DAILY_BARS) or HISTORY_FLOOR
 
 
 def bars_until(warehouse: Warehouse, as_of: date | None) -> DataFrame:

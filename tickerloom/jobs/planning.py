@@ -1,16 +1,16 @@
 """The weekly plan and the retuning of the risk weights, both from stored scores."""
 
 from collections.abc import Sequence
-from datetime import date, datetime, timedelta
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.functions.dates import monday_of
+from tickerloom.functions.dates import market_midnight, monday_of
 from tickerloom.jobs.common import bars_until, resolve_as_of, upsert_stamped
 from tickerloom.jobs.reports import publish_plan_digests
 from tickerloom.operators.bars import without_symbols
-from tickerloom.operators.calendar import calendar_slice
+from tickerloom.operators.calendar import span_of
 from tickerloom.operators.ranking import risk_reward, top_picks
 from tickerloom.plans.outcomes import trade_outcomes
 from tickerloom.plans.sizing import NOTES, THESIS, Account, sized_plans, with_last_prices
@@ -31,9 +31,9 @@ def weekly_plan(
     No stored plan is deleted, so a week that is planned again on fresh scores can hold more than five.
     """
     as_of = resolve_as_of(warehouse, as_of)
-    scores = risk_reward(warehouse.read(RISK_SCORES), warehouse.read(REWARD_SCORES))
-    scores = without_symbols(calendar_slice(scores, "this_week", as_of, "week_start"), exclude_symbols)
-    five_picks = F.broadcast(materialize(top_picks(scores)))
+    week = span_of("this_week", as_of)
+    scores = risk_reward(warehouse.read_between(RISK_SCORES, *week), warehouse.read_between(REWARD_SCORES, *week))
+    five_picks = F.broadcast(materialize(top_picks(without_symbols(scores, exclude_symbols))))
     plans = sized_plans(with_last_prices(five_picks, bars_until(warehouse, as_of)), account)
     plans = materialize(plans.withColumns({"thesis": F.lit(THESIS), "notes": F.lit(NOTES)}))
     run_together(
@@ -47,10 +47,12 @@ def weekly_plan(
 def retune_weights(warehouse: Warehouse, as_of: date | None = None, now: datetime | None = None) -> DataFrame:
     """Derive next week's risk weights from last week's outcomes; store and return that one row."""
     as_of = resolve_as_of(warehouse, as_of)
-    plans, risk = (calendar_slice(warehouse.read(table), "last_week", as_of, "week_start") for table in (PLANS, RISK_SCORES))
-    outcomes = trade_outcomes(plans, warehouse.read(TRADES), calendar_slice(warehouse.read(DAILY_BARS), "last_week", as_of))
+    monday, sunday = span_of("last_week", as_of)
+    plans, bars, risk = (warehouse.read_between(table, monday, sunday) for table in (PLANS, DAILY_BARS, RISK_SCORES))
+    trades = warehouse.read(TRADES).where(F.col("ts_open").between(market_midnight(monday), market_midnight(sunday)))
     # An unmatched outcome makes sure that a week without plans gets its row of default weights.
-    last_week = parameter_frame(warehouse.spark, [(monday_of(as_of) - timedelta(days=7),)], "week_start date")
-    weights = materialize(retune(outcomes.unionByName(last_week, allowMissingColumns=True), risk))
+    unmatched = parameter_frame(warehouse.spark, [(monday,)], "week_start date")
+    outcomes = trade_outcomes(plans, trades, bars).unionByName(unmatched, allowMissingColumns=True)
+    weights = materialize(retune(outcomes, risk))
     upsert_stamped(warehouse, RISK_WEIGHTS, weights, now)
     return weights

@@ -7,18 +7,18 @@ from tickerloom.functions import summarize
 from tickerloom.jobs.common import quarantine_and
 from tickerloom.market import INDEX_SYMBOL, OHLCV
 from tickerloom.operators.fetches import with_high_water
-from tickerloom.session import materialize, parameter_frame
+from tickerloom.session import broadcast_if_small, materialize, parameter_frame
 from tickerloom.sources.merge import insert_missing
 from tickerloom.sources.prices import five_minute_bars, history_bars, landed_bars, latest_landed, session_bars
 from tickerloom.sources.responses import LANDING_ORDER, accepted, reject_unknown_symbols
-from tickerloom.sources.tables import DAILY_BARS, OHLCV_DDL, SYMBOLS, Table
+from tickerloom.sources.tables import DAILY_BARS, OHLCV_DDL, SYMBOLS, Table, by_day
 from tickerloom.sources.warehouse import Warehouse
 
 INTRADAY_ARCHIVE = Table(
     "archive_intraday_bars",
     f"response_id bigint, seq bigint, symbol string, fetch_date date, ts timestamp, {OHLCV_DDL}",
     key=("response_id", "seq"),
-    period="fetch_date",
+    filing=by_day("fetch_date"),
 )
 
 BAR_KEY = list(DAILY_BARS.key)
@@ -49,9 +49,9 @@ def ingest_index(warehouse: Warehouse, responses: DataFrame, index_symbol: str =
 
 def with_action(after: DataFrame, before: DataFrame, upserted: DataFrame) -> DataFrame:
     """Mark each bar of a merged table as 'inserted', 'updated' or 'kept'."""
-    written = upserted.selectExpr(*BAR_KEY, "'inserted' AS if_new")
+    written = broadcast_if_small(upserted.selectExpr(*BAR_KEY, "'inserted' AS if_new"))
     replaced = before.join(written, BAR_KEY, "left_semi").selectExpr(*BAR_KEY, "'updated' AS if_stored")
-    marked = after.join(written, BAR_KEY, "left").join(replaced, BAR_KEY, "left")
+    marked = after.join(written, BAR_KEY, "left").join(broadcast_if_small(replaced), BAR_KEY, "left")
     return marked.selectExpr(*after.columns, "coalesce(if_stored, if_new, 'kept') AS action")
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from tickerloom.functions.dates import date_literal, monday_of
 from tickerloom.jobs.common import bars_until, resolve_as_of
+from tickerloom.operators.breadth import with_sector_strength
 from tickerloom.operators.config import pinned_config
 from tickerloom.operators.indicators import latest_closes, weekly_closes
 from tickerloom.operators.ranking import with_scores
@@ -20,6 +21,8 @@ from tickerloom.sources.tables import (
     REWARD_SCORES,
     RISK_SCORES,
     RISK_WEIGHTS,
+    ROTATION,
+    SYMBOLS,
 )
 from tickerloom.sources.warehouse import Warehouse
 
@@ -47,9 +50,16 @@ def weekly_risk(warehouse: Warehouse, as_of: date | None = None) -> None:
     warehouse.upsert(RISK_SCORES, _current_risk(warehouse, resolve_as_of(warehouse, as_of)))
 
 
-def weekly_reward(warehouse: Warehouse, as_of: date | None = None, as_written: bool = False) -> None:
-    """Score the reward of each symbol's last bar and store it under that bar's week."""
+def weekly_reward(
+    warehouse: Warehouse, as_of: date | None = None, rate_sectors: bool = False, as_written: bool = False
+) -> None:
+    """Score the reward of each symbol's last bar and store it under that bar's week.
+
+    All sectors count as neutral, unless ``rate_sectors`` asks for their standing in the stored rotation.
+    """
     closes = latest_closes(bars_until(warehouse, as_of))
+    if rate_sectors:
+        closes = with_sector_strength(closes, warehouse.read(ROTATION), warehouse.read(SYMBOLS))
     warehouse.upsert(REWARD_SCORES, reward_rows(with_reward(closes, as_written=as_written)))
 
 

@@ -69,7 +69,8 @@ def learn_range_forecast(warehouse: Warehouse, holdout_from: date) -> DataFrame:
         scored = derive(held_out, forecast="baseline")
     else:
         path = save_model(warehouse, MODEL_NAME, LinearRegression(solver="normal", regParam=1e-3).fit(training))
-        scored = derive(LinearRegressionModel.load(path).transform(held_out), forecast="baseline * greatest(prediction, 0D)")
+        multiples = LinearRegressionModel.load(path).transform(held_out)
+        scored = derive(multiples, forecast="baseline * greatest(prediction, 0D)")
 
     figures = scored.selectExpr(
         "count(*) AS n_held_out",

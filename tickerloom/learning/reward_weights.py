@@ -49,7 +49,8 @@ def expanding_ridge(rewards: DataFrame, penalty: float = 1.0, min_samples: int =
         rows, columns = np.triu_indices(len(_TERMS))
         sums[:, rows, columns] = sums[:, columns, rows] = np.stack(triangles)
         shrinkage = penalty * np.diag([0] + [1] * len(PRICE_NORMS))
-        return pd.DataFrame(np.linalg.solve(sums[:, :-1, :-1] + shrinkage, sums[:, :-1, -1:])[..., 0], columns=COEFFICIENTS)
+        solutions = np.linalg.solve(sums[:, :-1, :-1] + shrinkage, sums[:, :-1, -1:])
+        return pd.DataFrame(solutions[..., 0], columns=COEFFICIENTS)
 
     fitted = totals.withColumn("fit", F.pandas_udf(solve, doubles(*COEFFICIENTS))("products"))
     return fitted.select("week_start", "n_samples", "fit.*")

@@ -25,13 +25,6 @@ MODEL_NAME = "sector_inference"
 _MATCH = pa.schema({"symbol": pa.string(), "candidate": pa.string(), "likeness": pa.float64()})
 
 
-def _damped(series: DataFrame) -> DataFrame:
-    """Scale each series by its typical move and squash it, so that volatile symbols and splits count no more."""
-    scaled = derive(series, typical="aggregate(moves, 0D, (total, move) -> total + abs(move.ret)) / size(moves)")
-    squashed = "transform(moves, move -> struct(move.day_no AS day_no, tanh(move.ret / (2 * typical)) AS ret))"
-    return derive(scaled, moves=squashed).drop("typical")
-
-
 def _sector_sums(members: DataFrame) -> DataFrame:
     labelled = members.where("sector IS NOT NULL")
     days = summarize(labelled.selectExpr("sector", "inline(moves)"), ["sector", "day_no"], ret="sum(ret)")
@@ -60,8 +53,8 @@ def predict_sectors(bars: DataFrame, symbols: DataFrame, block_size: int = 512)
 
     Blocks of symbols meet blocks of sectors in tasks, so neither side has to fit on one machine.
     """
-    series, n_days = return_series(bars)
-    members = materialize(_damped(series).join(symbols.select("symbol", "sector"), "symbol"))
+    series, n_days = return_series(bars, damped=True)
+    members = materialize(series.join(symbols.select("symbol", "sector"), "symbol"))
     counts = members.selectExpr("count(*)", "count(DISTINCT sector)").first()
     symbol_blocks, sector_blocks = (max(1, math.ceil(count / block_size)) for count in counts)
 

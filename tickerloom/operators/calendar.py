@@ -13,23 +13,23 @@ from tickerloom.functions.technical import Series
 _WEEK_SPANS = {"this_week": (0, 6), "weekdays": (0, 4), "last_week": (-7, -1)}
 
 
-def latest_date(bars: DataFrame) -> date | None:
-    return bars.selectExpr("max(date)").first()[0]
-
-
 def trading_days(bars: DataFrame) -> DataFrame:
     """The distinct dates with a bar, numbered from 0 in ``day_no``. Small enough to broadcast."""
     return bars.selectExpr("sort_array(collect_set(date)) AS days").selectExpr("posexplode(days) AS (day_no, date)")
 
 
-def calendar_slice(rows: DataFrame, span: str, as_of: date, day: str = "date") -> DataFrame:
-    """Rows dated in a span around ``as_of``: 'today', 'so_far', 'this_week', 'weekdays' or 'last_week'."""
-    if span == "today":
-        return rows.where(f"{day} = {date_literal(as_of)}")
-    if span == "so_far":
-        return rows.where(f"{day} <= {date_literal(as_of)}")
+def span_of(span: str, as_of: date) -> tuple[date, date]:
+    """First and last day of a span around ``as_of``: 'today', 'so_far', 'this_week', 'weekdays' or 'last_week'."""
+    if span in ("today", "so_far"):
+        return as_of if span == "today" else date.min, as_of
     first, last = (monday_of(as_of) + timedelta(days=offset) for offset in _WEEK_SPANS[span])
-    return rows.where(f"{day} BETWEEN {date_literal(first)} AND {date_literal(last)}")
+    return first, last
+
+
+def calendar_slice(rows: DataFrame, span: str, as_of: date) -> DataFrame:
+    """The rows whose ``date`` lies in a span around ``as_of``."""
+    first, last = span_of(span, as_of)
+    return rows.where(f"date BETWEEN {date_literal(first)} AND {date_literal(last)}")
 
 
 def with_latest_known(rows: DataFrame, facts: DataFrame, values: Sequence[str]) -> DataFrame:

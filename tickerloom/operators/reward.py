@@ -20,13 +20,15 @@ PRICE_NORMS = tuple(_PRICE_FACTORS)
 REWARD_NORMS = (*PRICE_NORMS, "sector_norm")
 
 
-def with_reward(closes: DataFrame, sector_norm: str = NEUTRAL_SECTOR_NORM, as_written: bool = False) -> DataFrame:
+def with_reward(closes: DataFrame, as_written: bool = False) -> DataFrame:
     """Add the five norms and ``reward_score`` to bars with indicators.
 
-    ``sector_norm`` is a formula for the sector's strength. ``as_written`` gives the legacy score,
-    which saw no earlier bars and therefore rated momentum and volume as 0.
+    The sector counts as neutral unless a ``sector_strength`` column rates it. ``as_written`` gives
+    the legacy score, which saw no earlier bars and therefore rated momentum and volume as 0.
     """
-    norms = {name: unit_clamp(formula) for name, formula in _PRICE_FACTORS.items()} | {"sector_norm": sector_norm}
+    norms = {name: unit_clamp(formula) for name, formula in _PRICE_FACTORS.items()}
+    strength = "sector_strength" if "sector_strength" in closes.columns else "NULL"
+    norms["sector_norm"] = f"coalesce({strength}, {NEUTRAL_SECTOR_NORM})"
     if as_written:
         norms |= {"mom_norm": "0D", "vol_norm": "0D"}
     score = " + ".join(f"{weight} * {norms[name]}" for name, weight in REWARD_WEIGHTS.items())

@@ -9,6 +9,7 @@ from tickerloom.functions.technical import DAILY, Series
 from tickerloom.market import BAR_MINUTES
 from tickerloom.operators.calendar import trading_days
 from tickerloom.operators.feed import dated_messages
+from tickerloom.operators.joins import skew_safe_join
 from tickerloom.operators.ordering import in_slices, over_earlier_slices, with_running, with_slice_summary
 from tickerloom.operators.symbols import with_sector
 from tickerloom.session import materialize
@@ -132,7 +133,7 @@ def trade_slippage(trades: DataFrame, messages: DataFrame) -> DataFrame:
         "entry_price AS price",
     )
     traded_days = entries.select("symbol", "date").distinct()
-    quotes = quotes.join(traded_days, ["symbol", "date"], "left_semi").distinct()
+    quotes = skew_safe_join(quotes, traded_days, ["symbol", "date"], "left_semi").distinct()
     quoted = with_running(
         quotes.unionByName(entries, allowMissingColumns=True),
         within=["symbol", "date"],

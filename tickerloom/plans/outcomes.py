@@ -6,6 +6,7 @@ from tickerloom.functions import derive, summarize
 from tickerloom.functions.dates import is_weekday, market_date, week_start
 from tickerloom.functions.numbers import round_score
 from tickerloom.operators.bars import trading_weeks
+from tickerloom.operators.joins import skew_safe_join
 from tickerloom.operators.ordering import with_running
 from tickerloom.plans.sizing import PLAN_KEY
 
@@ -32,9 +33,9 @@ def trade_outcomes(plans: DataFrame, trades: DataFrame, bars: DataFrame) -> Data
     # very many trades in an inner join, but not on the optional side of an outer join.
     untraded = plans.select(*PLAN_KEY).join(entries.select(*PLAN_KEY).distinct(), PLAN_KEY, "left_anti")
     entries = entries.unionByName(untraded, allowMissingColumns=True)
-    matched = derive(plans.join(trading_weeks(bars), PLAN_KEY, "left").join(entries, PLAN_KEY), **_FILL)
+    matched = skew_safe_join(entries, plans.join(trading_weeks(bars), PLAN_KEY, "left"), PLAN_KEY)
     judged = derive(
-        matched,
+        derive(matched, **_FILL),
         basis="""
             CASE WHEN exit_price IS NOT NULL THEN 'EXIT'
                  WHEN fill_price IS NULL THEN 'NO_FILL'
@@ -49,12 +50,14 @@ def trade_outcomes(plans: DataFrame, trades: DataFrame, bars: DataFrame) -> Data
                    WHEN 'TP1' THEN try_divide(1.5D, risk_per_share)
                    WHEN 'SL' THEN try_divide(-1D, risk_per_share)
                    ELSE 0D END"""
-    return judged.selectExpr(*PLAN_KEY, "trade_id", *_FILL, "min_low", "max_high", "basis", f"{r_multiple} AS r_multiple")
+    return judged.selectExpr(
+        *PLAN_KEY, "trade_id", *_FILL, "min_low", "max_high", "basis", f"{r_multiple} AS r_multiple"
+    )
 
 
 def with_legacy_copies(outcomes: DataFrame) -> DataFrame:
     """Add ``n_copies``: how often the legacy tuner counted each outcome, namely once per trade of its plan."""
-    return outcomes.join(summarize(outcomes, PLAN_KEY, n_copies="count(*)"), PLAN_KEY)
+    return skew_safe_join(outcomes, summarize(outcomes, PLAN_KEY, n_copies="count(*)"), PLAN_KEY)
 
 
 def realised_r(trades: DataFrame, plans: DataFrame) -> DataFrame:

@@ -38,7 +38,8 @@ def factor_correlations(matched: DataFrame) -> DataFrame:
     correlations = {
         name: round_score(correlation(norm, "r_multiple", MIN_SAMPLES)) for name, norm in zip(CORRELATIONS, RISK_NORMS)
     }
-    return summarize(samples, ["week_start"], n_matched="count(is_matched)", n_samples="count(r_multiple)", **correlations)
+    counts = {"n_matched": "count(is_matched)", "n_samples": "count(r_multiple)"}
+    return summarize(samples, ["week_start"], **counts, **correlations)
 
 
 def tuned_weights(correlations: DataFrame) -> DataFrame:

@@ -49,7 +49,8 @@ def sector_momentum_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_sector_momentum(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated median and spread of weekly momentum per sector."""
-    return estimates.sector_momentum_spread(read_table(spark, data_dir, DAILY_BARS), read_table(spark, data_dir, SYMBOLS))
+    bars, symbols = read_table(spark, data_dir, DAILY_BARS), read_table(spark, data_dir, SYMBOLS)
+    return estimates.sector_momentum_spread(bars, symbols)
 
 
 def approx_active_symbols(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -76,7 +76,8 @@ def ingest_index(spark: SparkSession, data_dir: str) -> DataFrame:
     before = warehouse.read(DAILY_BARS).where(is_index)
     upserted = prices.ingest_index(warehouse, read_responses(spark, data_dir, RAW_PRICES))
     after = warehouse.read(DAILY_BARS).where(is_index)
-    return prices.with_action(after, before, upserted).withColumn("next_from", after.selectExpr("max(date) + 1").scalar())
+    next_from = after.selectExpr("max(date) + 1").scalar()
+    return prices.with_action(after, before, upserted).withColumn("next_from", next_from)
 
 
 def backfill_daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from tickerloom.functions import derive, summarize
 from tickerloom.market import INDEX_SYMBOL
 from tickerloom.operators.bars import without_symbols
+from tickerloom.operators.joins import skew_safe_join
 from tickerloom.research.components import connected_components
 from tickerloom.research.series import return_series, unit_series
 from tickerloom.session import broadcast_if_small, materialize, ship_with_tasks
@@ -74,15 +75,16 @@ def comovement_groups(
         roots = tile["symbol"].take(_lowest_connected(len(tile), left, right))
         return pa.table({"node": tile["symbol"], "root": roots, "n_links": n_links}).filter(n_links > 0)
 
-    links = materialize(_per_tile(members, "sector", block_size, summarize_links, "node string, root string, n_links long"))
+    schema = "node string, root string, n_links long"
+    links = materialize(_per_tile(members, "sector", block_size, summarize_links, schema))
     grouped = (
         members.selectExpr("symbol AS node", "sector")
         .join(connected_components(links.where("node != root")), "node", "left")
         .join(summarize(links, ["node"], n_links="sum(n_links)"), "node", "left")
         .selectExpr("node AS symbol", "sector", "coalesce(root, node) AS group_id", "coalesce(n_links, 0) AS n_links")
     )
-    sizes = summarize(grouped, ["group_id"], group_size="count(*)")
-    return grouped.join(sizes, "group_id").select("symbol", "sector", "group_id", "group_size", "n_links")
+    sized = skew_safe_join(grouped, summarize(grouped, ["group_id"], group_size="count(*)"), ["group_id"])
+    return sized.select("symbol", "sector", "group_id", "group_size", "n_links")
 
 
 def _hash_layout(n_series: int, threshold: float, miss_rate: float, block_size: int) -> tuple[int, int]:

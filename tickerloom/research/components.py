@@ -8,18 +8,19 @@ neighbours are gathered in one place.
 from pyspark.sql import DataFrame
 
 from tickerloom.functions import summarize
+from tickerloom.operators.joins import skew_safe_join
 from tickerloom.session import materialize
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Attach each node's larger neighbours to the smallest node that it knows."""
     smallest = summarize(edges, ["node"], smallest="min(root)").withColumnRenamed("node", "root")
-    return edges.join(smallest, "root", "left").selectExpr("node", "coalesce(smallest, root) AS root")
+    return skew_safe_join(edges, smallest, ["root"], "left").selectExpr("node", "coalesce(smallest, root) AS root")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Attach each node and its smaller neighbours to the smallest of them."""
-    known = edges.join(summarize(edges, ["node"], smallest="min(root)"), "node")
+    known = skew_safe_join(edges, summarize(edges, ["node"], smallest="min(root)"), ["node"])
     return known.selectExpr("CASE WHEN root = smallest THEN node ELSE root END AS node", "smallest AS root")
 
 

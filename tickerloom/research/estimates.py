@@ -28,7 +28,8 @@ def _quantiles(value: str, fractions: tuple[float, ...], rank_error: float) -> s
 def sector_momentum_spread(bars: DataFrame, symbols: DataFrame, rank_error: float = 0.01) -> DataFrame:
     """Per week and sector: the 10th, 50th and 90th percentile of one-week momentum."""
     values = sector_days(with_indicators(bars), symbols).where("momentum_1w IS NOT NULL")
-    spread = summarize(values, SECTOR_WEEK, n_values="count(*)", q=_quantiles("momentum_1w", (0.1, 0.5, 0.9), rank_error))
+    quantiles = _quantiles("momentum_1w", (0.1, 0.5, 0.9), rank_error)
+    spread = summarize(values, SECTOR_WEEK, n_values="count(*)", q=quantiles)
     return spread.selectExpr(*SECTOR_WEEK, "n_values", "q[0] AS p10", "q[1] AS p50", "q[2] AS p90")
 
 
@@ -47,7 +48,9 @@ def feed_delay(messages: DataFrame, rank_error: float = 0.001) -> DataFrame:
         q=_quantiles("delay", (0.5, 0.95, 0.99), rank_error),
         max_delay="max(delay)",
     )
-    return days.selectExpr("date", "n_messages", "n_over_hour", "q[0] AS p50", "q[1] AS p95", "q[2] AS p99", "max_delay")
+    return days.selectExpr(
+        "date", "n_messages", "n_over_hour", "q[0] AS p50", "q[1] AS p95", "q[2] AS p99", "max_delay"
+    )
 
 
 def proposed_bounds(
@@ -75,7 +78,8 @@ def proposed_bounds(
 def daily_activity(bars: DataFrame, symbols: DataFrame) -> DataFrame:
     """Per sector and date: the bars with volume, and a sketch of their symbols."""
     traded = with_sector(bars.where("volume > 0"), symbols)
-    return summarize(traded, ["sector", "date"], n_bars="count(*)", symbols=f"hll_sketch_agg(xxhash64(symbol), {_HLL_BITS})")
+    sketch = f"hll_sketch_agg(xxhash64(symbol), {_HLL_BITS})"
+    return summarize(traded, ["sector", "date"], n_bars="count(*)", symbols=sketch)
 
 
 def active_symbols(activity: DataFrame) -> DataFrame:

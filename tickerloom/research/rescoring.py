@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame
 
 from tickerloom.functions import derive, summarize
 from tickerloom.operators.beta import rolling_beta
-from tickerloom.operators.breadth import SECTOR_WEEK, sector_momentum_ranks
+from tickerloom.operators.breadth import sector_momentum, with_sector_strength
 from tickerloom.operators.calendar import with_latest_known
 from tickerloom.operators.indicators import with_indicators
 from tickerloom.operators.ordering import first_per_key
 from tickerloom.operators.ranking import PICKS_PER_WEEK, with_rank
-from tickerloom.operators.reward import NEUTRAL_SECTOR_NORM, with_reward
+from tickerloom.operators.reward import with_reward
 from tickerloom.operators.risk import rescore_risk
 from tickerloom.operators.symbols import with_sector
 from tickerloom.research.factors import next_week
@@ -35,24 +35,14 @@ def legacy_rank_comparison(scores: DataFrame) -> DataFrame:
 
 def extended_ranking(scores: DataFrame, bars: DataFrame, symbols: DataFrame) -> DataFrame:
     """Rescore and rerank weekly scores with measured beta and sector strength in place of the constants."""
-    strength = sector_momentum_ranks(with_indicators(bars), symbols, ["momentum_1w"])
+    momentum = sector_momentum(with_indicators(bars), symbols, ["momentum_1w"])
     rows = derive(scores, default_risk="risk_score", default_reward="reward_score")
-    rows = with_sector(with_latest_known(rows, rolling_beta(bars), ["beta_1y"]), symbols)
-    rows = rows.join(strength.selectExpr(*SECTOR_WEEK, "sector_norm AS strength"), SECTOR_WEEK, "left")
-    rows = rescore_risk(derive(rows, beta="coalesce(beta_1y, 1D)"))
-    rows = with_reward(rows, sector_norm=f"coalesce(strength, {NEUTRAL_SECTOR_NORM})").selectExpr(
-        "symbol",
-        "week_start",
-        "beta",
-        f"coalesce(strength, {NEUTRAL_SECTOR_NORM}) AS sector_norm",
-        "risk_score",
-        "bucket",
-        "reward_score",
-        "default_risk",
-        "default_reward",
-    )
-    ranked = with_rank(with_rank(materialize(rows)), "default_rank", reward="default_reward", risk="default_risk")
-    return ranked.drop("default_risk", "default_reward")
+    rows = derive(with_latest_known(rows, rolling_beta(bars), ["beta_1y"]), beta="coalesce(beta_1y, 1D)")
+    rows = with_reward(with_sector_strength(rescore_risk(rows), momentum, symbols))
+    shown = ("symbol", "week_start", "beta", "sector_norm", "risk_score", "bucket", "reward_score")
+    ranked = with_rank(materialize(rows.selectExpr(*shown, "default_risk", "default_reward")))
+    ranked = with_rank(ranked, "default_rank", reward="default_reward", risk="default_risk")
+    return ranked.selectExpr(*shown, "rr_rank", "default_rank")
 
 
 def point_in_time_risk(scores: DataFrame, responses: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.functions import summarize
+from tickerloom.functions import derive, summarize
 from tickerloom.operators.bars import daily_returns
 from tickerloom.operators.calendar import trading_days
 from tickerloom.session import materialize, ship_with_tasks
@@ -16,16 +16,19 @@ ship_with_tasks(__name__)
 MIN_MOVES = 60
 
 
-def return_series(bars: DataFrame, min_moves: int = MIN_MOVES) -> tuple[DataFrame, int]:
+def return_series(bars: DataFrame, damped: bool = False) -> tuple[DataFrame, int]:
     """The series of all symbols that moved often enough, and the number of dates that they span.
 
     A series has a value for every date on which any symbol has a bar. Only the non-zero ones are
-    kept, in ``moves`` as (``day_no``, ``ret``), so the calendar bounds the size of a row.
+    kept, in ``moves`` as (``day_no``, ``ret``), so the calendar bounds the size of a row. ``damped``
+    scales returns by the symbol's typical move and squashes them, so that splits cannot dominate.
     """
     days = materialize(trading_days(bars))
     moves = daily_returns(bars).where("ret != 0").join(F.broadcast(days), "date")
+    if damped:
+        moves = derive(moves, ret="tanh(ret / (2 * avg(abs(ret)) OVER (PARTITION BY symbol)))")
     series = summarize(moves, ["symbol"], moves="collect_list(struct(day_no, ret))")
-    return series.where(f"size(moves) >= {min_moves}"), days.count()
+    return series.where(f"size(moves) >= {MIN_MOVES}"), days.count()
 
 
 def dense_series(moves: pa.Array | pa.ChunkedArray, n_days: int) -> np.ndarray:

@@ -24,6 +24,9 @@ SESSION_DEFAULTS = {
     # Split a hot join key even where that costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Jobs and micro-batches repeat their plans, so keep compiled code and share it between them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -1,22 +1,55 @@
 """Declared schemas of the warehouse tables and of the inputs that land beside it."""
 
+from collections.abc import Collection
 from dataclasses import dataclass
+from datetime import date
 
-from tickerloom.functions.dates import month_start
+from tickerloom.functions.dates import date_literal, month_start
+
+
+@dataclass(frozen=True)
+class Filing:
+    """How rows are split into periods: by the day or the month of the formula ``dated_by``.
+
+    A period goes by its first day.
+    """
+
+    dated_by: str
+    monthly: bool
+
+    @property
+    def period(self) -> str:
+        return month_start(self.dated_by) if self.monthly else self.dated_by
+
+    def period_of(self, day: date) -> date:
+        return day.replace(day=1) if self.monthly else day
+
+    def is_in(self, periods: Collection[date]) -> str:
+        """Whether a row lies in one of the periods. The plain range lets a Parquet scan skip row groups."""
+        days = [date_literal(period) for period in sorted(periods)]
+        return f"({self.dated_by} BETWEEN {days[0]} AND last_day({days[-1]}) AND {self.period} IN ({', '.join(days)}))"
+
+
+def by_day(dated_by: str) -> Filing:
+    return Filing(dated_by, monthly=False)
+
+
+def by_month(dated_by: str) -> Filing:
+    return Filing(dated_by, monthly=True)
 
 
 @dataclass(frozen=True)
 class Table:
     """A table's name, columns and key.
 
-    ``period`` is a formula for the date under which a row is filed. Rows with equal keys must get
-    the same period, as a write replaces whole periods. Without one the table is written in one piece.
+    A write replaces whole periods, so ``filing`` must put rows with equal keys in the same one.
+    Without it the table is written in one piece.
     """
 
     name: str
     ddl: str
     key: tuple[str, ...]
-    period: str | None = None
+    filing: Filing | None = None
     format: str = "parquet"
 
     @property
@@ -44,14 +77,14 @@ DAILY_BARS = Table(
     "fact_daily_ohlcv",
     f"symbol string, date date, {OHLCV_DDL}",
     key=("symbol", "date"),
-    period=month_start("date"),
+    filing=by_month("date"),
 )
 PLANS = Table(
     "fact_weekly_plan",
     "symbol string, week_start date, thesis string, entry_min double, entry_max double, stop_loss double, "
     "target_1 double, target_2 double, position_sz bigint, notes string",
     key=("symbol", "week_start"),
-    period=month_start("week_start"),
+    filing=by_month("week_start"),
 )
 TRADES = Table(
     "trade_log",
@@ -77,21 +110,21 @@ INDICATORS = Table(
     "symbol string, date date, rsi_14 double, atr_14 double, sma_20 double, sma_50 double, ema_12 double, "
     "ema_26 double, macd double, macd_sig double, bb_mid double, bb_up double, bb_dn double, beta_1y double",
     key=("symbol", "date"),
-    period=month_start("date"),
+    filing=by_month("date"),
 )
 RISK_SCORES = Table(
     "fact_weekly_risk",
     "symbol string, week_start date, rsi_norm double, atrp_norm double, beta_norm double, der_norm double, "
     "score double, bucket string",
     key=("symbol", "week_start"),
-    period=month_start("week_start"),
+    filing=by_month("week_start"),
 )
 REWARD_SCORES = Table(
     "fact_weekly_reward",
     "symbol string, week_start date, mom_norm double, trend_norm double, bb_norm double, vol_norm double, "
     "sector_norm double, reward_score double",
     key=("symbol", "week_start"),
-    period=month_start("week_start"),
+    filing=by_month("week_start"),
 )
 BREADTH = Table(
     "fact_breadth_daily",

@@ -15,7 +15,7 @@ import json
 import uuid
 from collections.abc import Collection
 from dataclasses import dataclass, field
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -57,6 +57,18 @@ class Warehouse:
         """The table's current rows, or those of some periods, whose files alone are then opened."""
         return self._read(table, self._manifest(table), periods)
 
+    def read_between(self, table: Table, first: date, last: date) -> DataFrame:
+        """The rows dated from ``first`` to ``last``, without opening the files of other periods."""
+        periods = {table.filing.period_of(first + timedelta(days=days)) for days in range((last - first).days + 1)}
+        is_between = f"{table.filing.dated_by} BETWEEN {date_literal(first)} AND {date_literal(last)}"
+        return self.read(table, periods).where(is_between)
+
+    def latest_date(self, table: Table) -> date | None:
+        """The date of the table's latest row. Unless an export may hold it, only the last period is read."""
+        manifest = self._manifest(table)
+        periods = None if manifest.export else sorted(self._folders(table, manifest))[-1:]
+        return self._read(table, manifest, periods).selectExpr(f"max({table.filing.dated_by})").first()[0]
+
     def upsert(self, table: Table, rows: DataFrame, rule: MergeRule = overwrite) -> set[date]:
         """Merge rows into the table by key and return the periods that were rewritten.
 
@@ -64,7 +76,7 @@ class Warehouse:
         """
         manifest = self._manifest(table)
         rows = rows.selectExpr(*[name for name in table.columns if name in rows.columns])
-        if table.period is None or not (manifest.export or manifest.folders):
+        if table.filing is None or not (manifest.export or manifest.folders):
             written = self._write(table, rule(self._read(table, manifest), rows, list(table.key)))
             self._commit(table, _Manifest(manifest.version + 1, None, written))
             return set(written)
@@ -99,14 +111,14 @@ class Warehouse:
         """Folders with no current rows, which a retention policy may remove while no job is running."""
         data = f"{self.root}/{table.name}/data"
         written = [f"{data}/{name}" for name in Location(self.spark, data).children()]
-        if table.period:
+        if table.filing:
             written = [f"{write}/{name}" for write in written for name in Location(self.spark, write).children()]
         return sorted(set(written) - set(self.folders(table).values()))
 
     @staticmethod
     def periods_of(table: Table, rows: DataFrame) -> set[date]:
         """The periods under which the table would file these rows."""
-        return {period for (period,) in rows.selectExpr(table.period).distinct().collect()}
+        return {period for (period,) in rows.selectExpr(_checked_period(table)).distinct().collect()}
 
     def _manifest(self, table: Table) -> _Manifest:
         return self._latest_manifest(f"{self.root}/{table.name}") or self._starting_manifest(table)
@@ -152,9 +164,9 @@ class Warehouse:
             return written
         exported = read_files(self.spark, table, [manifest.export])
         if unwritten:
-            exported = exported.where(_is_filed_under(table, unwritten))
+            exported = exported.where(table.filing.is_in(unwritten))
         elif manifest.folders:
-            exported = exported.where(f"NOT {_is_filed_under(table, manifest.folders)}")
+            exported = exported.where(f"NOT {table.filing.is_in(manifest.folders)}")
         return exported.unionByName(written) if folders else exported
 
     def _replace_periods(self, table: Table, manifest: _Manifest, rows: DataFrame, periods: Collection[date]) -> None:
@@ -166,11 +178,16 @@ class Warehouse:
         folder = f"data/{uuid.uuid4().hex}"
         path = f"{self.root}/{table.name}/{folder}"
         typed = [f"CAST({name} AS {kind}) AS {name}" for name, kind in table.types.items()]
-        if table.period is None:
+        if table.filing is None:
             rows.selectExpr(*typed).write.save(path, table.format)
             return {WHOLE: folder}
-        # Rebalancing gives a small period one file and splits a large one over many tasks.
-        filed = rows.selectExpr(*typed, f"{table.period} AS period").hint("rebalance", "period")
+        filed = rows.selectExpr(*typed, f"{_checked_period(table)} AS period")
+        if table.format == "text":
+            # A text is one small file per period, so the work lies in creating files and not in bytes.
+            filed = filed.repartition(self.spark.sparkContext.defaultParallelism, "period")
+        else:
+            # Rebalancing gives a small period one file and splits a large one over many tasks.
+            filed = filed.hint("rebalance", "period")
         filed.sortWithinPartitions("period", *table.key).write.save(path, table.format, partitionBy="period")
         names = Location(self.spark, path).children()
         return {date.fromisoformat(name.removeprefix("period=")): f"{folder}/{name}" for name in names}
@@ -184,10 +201,10 @@ def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     return source.read(table)
 
 
+def _checked_period(table: Table) -> str:
+    return f"coalesce({table.filing.period}, raise_error('A row for {table.name} has no date to be filed under.'))"
+
+
 def _resolve(table_folder: str, folder: str) -> str:
     """A table's own folders are recorded relative to it, so that a warehouse can be moved or copied."""
     return f"{table_folder}/{folder}" if folder.startswith("data/") else folder
-
-
-def _is_filed_under(table: Table, periods: Collection[date]) -> str:
-    return f"({table.period} IN ({', '.join(map(date_literal, sorted(periods)))}))"

@@ -6,11 +6,10 @@ The plans are read anew for every batch, so a running stream follows each week's
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tickerloom.functions.dates import month_start
 from tickerloom.plans.outcomes import plan_results, realised_r
 from tickerloom.plans.status import level_touches, plan_status
 from tickerloom.sources.merge import keep_first
-from tickerloom.sources.tables import PLANS, Table
+from tickerloom.sources.tables import PLANS, Table, by_day, by_month
 from tickerloom.sources.warehouse import Warehouse
 from tickerloom.streaming.runner import start
 
@@ -18,23 +17,23 @@ PLAN_STATUS = Table(
     "live_plan_status",
     "symbol string, date date, week_start date, status string, pct_day double",
     key=("symbol", "date"),
-    period=month_start("date"),
+    filing=by_month("date"),
 )
 PLAN_ALERTS = Table(
     "live_plan_alerts",
     "symbol string, week_start date, alert string, msg_id bigint, ts timestamp, received_at timestamp",
     key=("symbol", "week_start", "alert"),
-    period="week_start",
+    filing=by_day("week_start"),
 )
 PLAN_RESULTS = Table(
     "live_plan_results",
     "symbol string, week_start date, n_trades bigint, n_realised bigint, n_wins bigint, mean_r double",
     key=PLANS.key,
-    period=PLANS.period,
+    filing=PLANS.filing,
 )
 
 _PLANNED_TRADES = Table(
-    "state_plan_results_trades", "symbol string, week_start date, id bigint, r double", ("id",), PLANS.period
+    "state_plan_results_trades", "symbol string, week_start date, id bigint, r double", ("id",), PLANS.filing
 )
 
 

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tickerloom.functions import summarize
-from tickerloom.functions.dates import month_start
 from tickerloom.jobs.common import quarantine_and
 from tickerloom.jobs.prices import BAR_KEY
 from tickerloom.market import OHLCV
@@ -14,7 +13,7 @@ from tickerloom.operators.reward import with_reward
 from tickerloom.session import materialize, run_together
 from tickerloom.sources.prices import landed_bars
 from tickerloom.sources.responses import LATEST_LANDED_FIRST, accepted, reject_unknown_symbols
-from tickerloom.sources.tables import DAILY_BARS, SYMBOLS, Table, doubles
+from tickerloom.sources.tables import DAILY_BARS, SYMBOLS, Table, by_month, doubles
 from tickerloom.sources.warehouse import Warehouse
 from tickerloom.streaming.runner import start
 
@@ -22,7 +21,7 @@ BAR_LINEAGE = Table(
     "live_bar_lineage",
     f"{DAILY_BARS.ddl}, fetched_at timestamp, response_id bigint, seq bigint",
     key=DAILY_BARS.key,
-    period=month_start("date"),
+    filing=by_month("date"),
 )
 LATEST_SCORES = Table(
     "live_latest_scores",
