@@ -48,7 +48,11 @@ class Call:
 
     @property
     def warehouse(self) -> Warehouse:
-        return Warehouse(self.spark, self.options.warehouse, self.options.start_from)
+        """The named warehouse. It must have been set up, so that a mistyped path is not taken for an empty one."""
+        warehouse = Warehouse(self.spark, self.options.warehouse, self.options.start_from)
+        if getattr(self.options, "name", None) != "init_warehouse" and not warehouse.exists(DAILY_BARS):
+            raise SystemExit(f"{warehouse.root} is not set up; run the job init_warehouse or give --start-from")
+        return warehouse
 
     @property
     def as_of(self) -> date | None:
@@ -185,6 +189,13 @@ def _compare(call: Call) -> DataFrame:
     return reconcile(integrity.stored_tables(call.warehouse), integrity.stored_tables(other))
 
 
+def _instant(text: str) -> datetime:
+    moment = datetime.fromisoformat(text)
+    if moment.tzinfo is None:
+        raise argparse.ArgumentTypeError("needs a UTC offset, as in 2024-06-17T08:00+07:00")
+    return moment
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tickerloom", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -203,7 +214,7 @@ def _parser() -> argparse.ArgumentParser:
     job = command("job", _job, "run one job, or one of the day's two runs")
     job.add_argument("name", choices=JOBS, metavar="NAME", help=", ".join(JOBS))
     job.add_argument("--landing", help="folder of landed responses")
-    job.add_argument("--now", type=datetime.fromisoformat, help="time stamped on rows, with its UTC offset")
+    job.add_argument("--now", type=_instant, help="time stamped on rows, with its UTC offset")
     job.add_argument("--load-from", help="init_warehouse: folder of exports to load")
     job.add_argument("--reset", action="store_true", help="init_warehouse: recreate existing tables too")
     job.add_argument("--incremental", action="store_true", help="daily_close_run: refresh only affected indicators")

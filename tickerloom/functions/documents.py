@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from tickerloom.functions import derive
+from tickerloom.session import apply_runtime_settings
 
 # Spark stops reading after the first JSON value. A text is therefore parsed as the first element of
 # an array that must end with this marker, which exposes anything that trails the value.
@@ -16,8 +17,7 @@ def with_document(rows: DataFrame, text: str) -> DataFrame:
 
     ``shape`` is 'array', 'object' or 'scalar' for valid JSON, else 'missing' or 'malformed'.
     """
-    # A repeated key is valid JSON, and its last value counts.
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    apply_runtime_settings(rows.sparkSession)
     # As the output of a generator, the parse is not copied into every filter that uses it.
     parse = f"""try_parse_json(concat('[', {text}, ',"{_END_MARKER}"]'))"""
     parsed = rows.selectExpr("*", f"explode(array({parse})) AS parsed")
@@ -34,36 +34,37 @@ def with_document(rows: DataFrame, text: str) -> DataFrame:
     ).drop("parsed")
 
 
-def json_text(doc: str, path: str) -> str:
-    """The string at a path; null if it is empty, absent or of another type."""
-    return f"""
-        CASE WHEN schema_of_variant(try_variant_get({doc}, '$.{path}')) = 'STRING'
-             THEN nullif(try_variant_get({doc}, '$.{path}', 'string'), '') END"""
+def json_elements(doc: str) -> str:
+    """The elements of an array, each as a variant of its own; null for any other document."""
+    return f"try_variant_get({doc}, '$', 'array<variant>')"
 
 
-def json_element(doc: str, index: str, member: str | None = None) -> str:
-    """An array's element at a computed index, or one member of it, as a variant; null if out of range."""
-    step = f".{member}" if member else ""
-    return f"try_variant_get({doc}, CASE WHEN {index} >= 0 THEN concat('$[', {index}, ']{step}') END)"
+def json_text(doc: str, *paths: str) -> str:
+    """The text of the first value among the paths that is neither absent, null nor empty."""
+    candidates = ", ".join(f"nullif(try_variant_get({doc}, '$.{path}', 'string'), '')" for path in paths)
+    return f"coalesce({candidates})"
 
 
-def as_number(text: str, variant: str) -> str:
-    """A JSON number, or a string holding a plain decimal, as a double; anything else is null.
+def json_string(doc: str, path: str) -> str:
+    """The string at a path; null if it is empty, absent or of another type."""
+    return f"CASE WHEN {_json_type(doc, path)} = 'STRING' THEN {json_text(doc, path)} END"
+
 
-    The value's text settles nearly every case. Its variant, which is costly to get, is only
-    consulted to tell a number with an exponent from a string that looks like one.
+def json_number(doc: str, path: str) -> str:
+    """The number at a path, given as a JSON number or as a string holding a plain decimal; else null.
+
+    Only text with an exponent needs its type checked, to tell a number from a string like it.
     """
-    number = f"try_cast({text} AS double)"
+    text, number = (f"try_variant_get({doc}, '$.{path}', '{kind}')" for kind in ("string", "double"))
     return f"""
-        CASE WHEN {text} RLIKE r'{_PLAIN_DECIMAL}' THEN {number}
-             WHEN contains({text}, 'E') AND schema_of_variant({variant}) = 'DOUBLE' THEN {number} END"""
+        CASE WHEN {text} RLIKE r'{_PLAIN_DECIMAL}' OR (contains({text}, 'E') AND {_json_type(doc, path)} = 'DOUBLE')
+             THEN {number} END"""
 
 
-def json_number(doc: str, path: str) -> str:
-    """The number at a path, by the rule of ``as_number``."""
-    return as_number(f"try_variant_get({doc}, '$.{path}', 'string')", f"try_variant_get({doc}, '$.{path}')")
+def json_date(doc: str, *paths: str) -> str:
+    """The first non-empty value among the paths if it is a real yyyy-MM-dd date; else null."""
+    return rf"try_cast(regexp_extract({json_text(doc, *paths)}, r'^(?!0000)\d{{4}}-\d\d-\d\d\z', 0) AS date)"
 
 
-def as_date(text: str) -> str:
-    """A real date written as yyyy-MM-dd; anything else is null."""
-    return rf"try_cast(regexp_extract({text}, r'^(?!0000)\d{{4}}-\d\d-\d\d\z', 0) AS date)"
+def _json_type(doc: str, path: str) -> str:
+    return f"schema_of_variant(try_variant_get({doc}, '$.{path}'))"

@@ -41,7 +41,7 @@ def weekly_plan(
         lambda: warehouse.upsert(PLANS, plans),
         lambda: publish_plan_digests(warehouse, plans, [monday_of(as_of)]),
     )
-    return plans
+    return plans.coalesce(1).sortWithinPartitions("rr_rank")
 
 
 def retune_weights(warehouse: Warehouse, as_of: date | None = None, now: datetime | None = None) -> DataFrame:

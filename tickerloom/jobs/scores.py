@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from tickerloom.functions.dates import date_literal, monday_of
 from tickerloom.jobs.common import bars_until, resolve_as_of
 from tickerloom.operators.breadth import with_sector_strength
+from tickerloom.operators.calendar import span_of
 from tickerloom.operators.config import pinned_config
 from tickerloom.operators.indicators import latest_closes, weekly_closes
 from tickerloom.operators.ranking import with_scores
@@ -77,14 +78,23 @@ def backfill_reward(warehouse: Warehouse) -> DataFrame:
     return history
 
 
+def _last_weeks_risk(warehouse: Warehouse, as_of: date) -> DataFrame:
+    monday, sunday = span_of("last_week", as_of)
+    closes = latest_closes(bars_until(warehouse, sunday)).where(f"week_start = {date_literal(monday)}")
+    return risk_rows(score_history(warehouse, closes))
+
+
+def backfill_last_weeks_risk(warehouse: Warehouse, as_of: date | None = None) -> None:
+    """Store just the week of risk history that retuning on ``as_of`` reads."""
+    warehouse.upsert(RISK_SCORES, _last_weeks_risk(warehouse, resolve_as_of(warehouse, as_of)))
+
+
 def bootstrap_scores(warehouse: Warehouse, as_of: date | None = None) -> None:
-    """Give a new warehouse what the morning run needs: past weeks' risk and this week's two scores."""
+    """Give a new warehouse what the morning run reads: last week's risk and this week's two scores."""
     as_of = resolve_as_of(warehouse, as_of)
-    this_week = date_literal(monday_of(as_of))
 
     def store_risk() -> None:
-        past = risk_rows(score_history(warehouse)).where(f"week_start < {this_week}")
-        current = _current_risk(warehouse, as_of).where(f"week_start = {this_week}")
-        warehouse.upsert(RISK_SCORES, past.unionByName(current))
+        this_week = _current_risk(warehouse, as_of).where(f"week_start = {date_literal(monday_of(as_of))}")
+        warehouse.upsert(RISK_SCORES, _last_weeks_risk(warehouse, as_of).unionByName(this_week))
 
     run_together(warehouse.spark, store_risk, lambda: weekly_reward(warehouse, as_of))

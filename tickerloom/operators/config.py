@@ -41,11 +41,10 @@ def with_config_in_force(
     Each row's span of validity is listed under the years that it covers, which turns the lookup
     into a hash join. A configuration has at most one row per date, so it is safe to broadcast.
     """
-    spans = config.coalesce(1).selectExpr(
-        *values,
-        "effective_from AS _first_day",
-        f"coalesce(date_sub(lead(effective_from) OVER (ORDER BY effective_from), 1), {date_literal(date.max)})"
-        " AS _last_day",
+    version = f"struct(effective_from AS _first_day, {', '.join(values)})"
+    ordered = config.coalesce(1).selectExpr(f"sort_array(collect_list({version})) AS versions")
+    spans = ordered.selectExpr("versions", "posexplode(versions) AS (n, version)").selectExpr(
+        "version.*", f"coalesce(get(versions, n + 1)._first_day - 1, {date_literal(date.max)}) AS _last_day"
     )
     by_year = derive(spans, _year=f"explode(sequence({_year_bucket('_first_day')}, {_year_bucket('_last_day')}))")
     in_force = F.expr(f"{_year_bucket('date')} = _year AND date BETWEEN _first_day AND _last_day")

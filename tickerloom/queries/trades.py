@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tickerloom.jobs import planning
-from tickerloom.jobs.scores import backfill_risk, score_history
+from tickerloom.jobs.common import resolve_as_of
+from tickerloom.jobs.scores import backfill_last_weeks_risk, score_history
 from tickerloom.operators import trades
 from tickerloom.operators.config import WEIGHTS
 from tickerloom.plans import outcomes, tuning
@@ -32,8 +33,9 @@ def tuning_samples(spark: SparkSession, data_dir: str) -> DataFrame:
 def retune_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next week's risk weights, tuned on last week's outcomes."""
     warehouse = scratch_warehouse(spark, data_dir)
-    backfill_risk(warehouse)
-    weights = planning.retune_weights(warehouse)
+    as_of = resolve_as_of(warehouse)
+    backfill_last_weeks_risk(warehouse, as_of)
+    weights = planning.retune_weights(warehouse, as_of)
     return weights.selectExpr("effective_from", "week_start", "n_matched", "n_samples", *WEIGHTS, "note")
 
 

@@ -95,7 +95,7 @@ def _hash_layout(n_series: int, threshold: float, miss_rate: float, block_size:
 
 
 def correlated_pairs(
-    bars: DataFrame, threshold: float = 0.8, miss_rate: float = 0.02, block_size: int = BLOCK_SIZE, seed: int = 7
+    bars: DataFrame, threshold: float = 0.8, miss_rate: float = 0.005, block_size: int = BLOCK_SIZE, seed: int = 7
 ) -> DataFrame:
     """Pairs of shares, across all sectors, whose correlation is at least ``threshold``.
 

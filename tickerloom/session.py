@@ -16,13 +16,21 @@ from pyspark.sql.types import StructType
 
 BROADCAST_ROW_LIMIT = 200_000
 
+# What the library relies on in any session that it is handed.
+RUNTIME_SETTINGS = {
+    # Split a hot join key even where that costs another shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Let a few cached rows take a few partitions.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # A repeated key is valid JSON, and its last value counts.
+    "spark.sql.variant.allowDuplicateKeys": "true",
+}
+
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Split a hot join key even where that costs another shuffle.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Jobs and micro-batches repeat their plans, so keep compiled code and share it between them.
     "spark.sql.codegen.cache.maxEntries": "2000",
@@ -38,6 +46,13 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def apply_runtime_settings(spark: SparkSession) -> None:
+    """Make those of the runtime settings that the session's owner has not chosen otherwise."""
+    for name, value in RUNTIME_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by ``spark.checkpoint.dir``.
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from tickerloom.functions import derive
-from tickerloom.functions.documents import json_number, json_text, with_document
+from tickerloom.functions.documents import json_number, json_string, with_document
 from tickerloom.sources.responses import with_outcome
 
 
@@ -20,7 +20,7 @@ def company_documents(responses: DataFrame) -> DataFrame:
         "response_id",
         "0L AS seq",
         "CASE WHEN shape = 'object' THEN body END AS payload",
-        f"{json_text('doc', 'General.Sector')} AS sector",
+        f"{json_string('doc', 'General.Sector')} AS sector",
         "CASE WHEN shape != 'object' THEN outcome END AS reason",
         "CASE WHEN shape != 'object' THEN body END AS content",
     )

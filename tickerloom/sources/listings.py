@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 
 from tickerloom.functions import derive
 from tickerloom.functions.codes import code_exchange, code_symbol, is_stock, strip_suffix, trimmed
-from tickerloom.sources.responses import ELEMENT_TEXT, array_elements, member_text, reject
+from tickerloom.functions.documents import json_text
+from tickerloom.sources.responses import array_elements, reject
 
 _MEMBERS = ("Code", "Name", "Type", "Sector")
 
@@ -20,17 +21,17 @@ def _entries(listings: DataFrame, member: Callable[[str], str]) -> DataFrame:
 
 
 def _shares(entries: DataFrame) -> DataFrame:
-    checked = reject(entries, "code IS NULL", "no_code", content=ELEMENT_TEXT)
-    return checked.where(f"reason IS NOT NULL OR {is_stock('type')}").drop("members", "doc")
+    checked = reject(entries, "code IS NULL", "no_code", content="to_json(element)")
+    return checked.where(f"reason IS NOT NULL OR {is_stock('type')}").drop("element")
 
 
 def listed_shares(listings: DataFrame) -> DataFrame:
     """Entries for the daily sync: keys may be in lower case, and only the home suffix is removed."""
-    entries = _entries(listings, lambda key: member_text(key, key.lower()))
+    entries = _entries(listings, lambda key: json_text("element", key, key.lower()))
     return derive(_shares(entries), symbol=strip_suffix("code"))
 
 
 def listed_tickers(listings: DataFrame) -> DataFrame:
     """Entries for the weekly sync: capitalised keys only, and codes split into symbol and exchange."""
-    entries = derive(_entries(listings, member_text), code=trimmed("code"))
+    entries = derive(_entries(listings, lambda key: json_text("element", key)), code=trimmed("code"))
     return derive(_shares(entries), symbol=code_symbol("code"), exchange=code_exchange("code"))

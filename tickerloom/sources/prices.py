@@ -3,18 +3,10 @@
 from pyspark.sql import DataFrame
 
 from tickerloom.functions import derive
-from tickerloom.functions.documents import as_date, as_number, json_element
+from tickerloom.functions.documents import json_date, json_elements, json_number
 from tickerloom.market import OHLCV
 from tickerloom.operators.ordering import first_per_key
-from tickerloom.sources.responses import (
-    ELEMENT_TEXT,
-    LATEST_LANDED_FIRST,
-    accepted,
-    array_elements,
-    member_text,
-    reject,
-    with_outcome,
-)
+from tickerloom.sources.responses import LATEST_LANDED_FIRST, accepted, array_elements, reject, with_outcome
 
 _LINEAGE = ("kind", "fetch_date", "fetched_at", "response_id")
 
@@ -23,13 +15,13 @@ _VALID_SECONDS = "BETWEEN -62135596800 AND 253402300799"
 
 
 def _numbers(*names: str) -> dict[str, str]:
-    return {name: as_number(f"members['{name}']", json_element("doc", "seq - 1", name)) for name in names}
+    return {name: json_number("element", name) for name in names}
 
 
 def five_minute_bars(responses: DataFrame) -> DataFrame:
     """One row per element of the 'intraday' responses. A bad value spoils nothing but itself."""
     elements = array_elements(responses.where("kind = 'intraday'"))
-    bars = derive(elements, **_numbers("ts", *OHLCV)).drop("members", "doc")
+    bars = derive(elements, **_numbers("ts", *OHLCV)).drop("element")
     return derive(bars, ts=f"CASE WHEN ts {_VALID_SECONDS} THEN timestamp_seconds(ts) END")
 
 
@@ -39,22 +31,18 @@ def session_bars(responses: DataFrame) -> DataFrame:
     A response holds its whole session in order, so it is rolled up within its row and the
     five-minute bars are never shuffled.
     """
-    as_texts = f"array<struct<{', '.join(f'{name}: string' for name in OHLCV)}>>"
-    judged = with_outcome(responses.where("kind = 'intraday'"), "array")
-
-    def value_at(index: str, name: str) -> str:
-        return as_number(f"get(bars, {index}).{name}", json_element("doc", index, name))
+    judged = derive(with_outcome(responses.where("kind = 'intraday'"), "array"), bars=json_elements("doc"))
 
     def all_values(name: str) -> str:
-        return f"transform(bars.{name}, (text, i) -> {as_number('text', json_element('doc', 'i', name))})"
+        return f"transform(bars, bar -> {json_number('bar', name)})"
 
-    return derive(judged, bars=f"try_variant_get(doc, '$', '{as_texts}')").selectExpr(
+    return judged.selectExpr(
         "symbol",
         "fetch_date AS date",
-        f"{value_at('0', 'open')} AS open",
+        f"{json_number('try_element_at(bars, 1)', 'open')} AS open",
         f"array_max({all_values('high')}) AS high",
         f"array_min({all_values('low')}) AS low",
-        f"{value_at('size(bars) - 1', 'close')} AS close",
+        f"{json_number('try_element_at(bars, -1)', 'close')} AS close",
         f"aggregate({all_values('volume')}, 0D, (total, shares) -> total + coalesce(shares, 0D)) AS volume",
         *_LINEAGE,
         "0L AS seq",
@@ -66,8 +54,8 @@ def session_bars(responses: DataFrame) -> DataFrame:
 def history_bars(responses: DataFrame) -> DataFrame:
     """One daily bar per element of the 'daily' responses; elements without a real date are rejected."""
     elements = array_elements(responses.where("kind = 'daily'"))
-    bars = derive(elements, date=as_date(member_text("date", "Date")), **_numbers(*OHLCV))
-    checked = reject(bars, "date IS NULL", "undated", content=ELEMENT_TEXT)
+    bars = derive(elements, date=json_date("element", "date", "Date"), **_numbers(*OHLCV))
+    checked = reject(bars, "date IS NULL", "undated", content="to_json(element)")
     return checked.selectExpr("symbol", "date", *OHLCV, *_LINEAGE, "seq", "reason", "content")
 
 

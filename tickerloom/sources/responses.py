@@ -7,7 +7,7 @@ null on good rows, so that a job parses once and sends the two kinds of rows the
 from pyspark.sql import DataFrame, SparkSession
 
 from tickerloom.functions import derive
-from tickerloom.functions.documents import json_element, with_document
+from tickerloom.functions.documents import json_elements, with_document
 from tickerloom.market import INDEX_SYMBOL
 from tickerloom.sources.files import Location, read_export, table_path
 from tickerloom.sources.tables import Table, by_month
@@ -18,9 +18,6 @@ LATEST_LANDED_FIRST = "fetched_at DESC, response_id DESC, seq DESC"
 
 QUARANTINE_COLUMNS = "fetch_date date, response_id bigint, seq bigint, symbol string, reason string, content string"
 
-# The JSON text of the element that a row of ``array_elements`` stands for.
-ELEMENT_TEXT = f"to_json({json_element('doc', 'seq - 1')})"
-
 # Spark packs files smaller than this into one task.
 _SMALLEST_SPLIT_BYTES = 4 << 20
 
@@ -34,7 +31,7 @@ def read_responses(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     responses = read_export(spark, folder, table)
     cores = spark.sparkContext.defaultParallelism
     if Location(spark, table_path(folder, table)).size() < cores * _SMALLEST_SPLIT_BYTES:
-        return responses.repartition(cores, "response_id")
+        return responses.repartition(cores)
     return responses
 
 
@@ -56,7 +53,7 @@ def with_outcome(responses: DataFrame, expected_shape: str) -> DataFrame:
 
 
 def array_elements(responses: DataFrame) -> DataFrame:
-    """One row per array element, with its position ``seq``, its ``members`` as text and the whole ``doc``.
+    """One row per array element, as the variant ``element`` at position ``seq``.
 
     A response that is not a non-empty array gives one rejected row, with its outcome as the reason.
     """
@@ -67,21 +64,11 @@ def array_elements(responses: DataFrame) -> DataFrame:
         content="CASE WHEN outcome != 'ok' THEN body END",
     )
     elements = judged.selectExpr(
-        *carried,
-        "doc",
-        "reason",
-        "content",
-        "posexplode_outer(try_variant_get(doc, '$', 'array<map<string, string>>')) AS (seq, members)",
+        *carried, "reason", "content", f"posexplode_outer({json_elements('doc')}) AS (seq, element)"
     )
     return derive(elements, seq="coalesce(seq + 1L, 0L)")
 
 
-def member_text(*keys: str) -> str:
-    """Of an element's members with these keys, the first that is neither null nor empty."""
-    candidates = ", ".join(f"nullif(members['{key}'], '')" for key in keys)
-    return f"coalesce({candidates})"
-
-
 def reject(parsed: DataFrame, condition: str, reason: str, content: str = "NULL") -> DataFrame:
     """Reject the rows that meet a condition, unless they already have a reason."""
     return derive(

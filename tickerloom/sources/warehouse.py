@@ -20,6 +20,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from tickerloom.functions.dates import date_literal
+from tickerloom.session import apply_runtime_settings
 from tickerloom.sources.files import Location, read_files, table_path
 from tickerloom.sources.merge import MergeRule, overwrite
 from tickerloom.sources.tables import Table
@@ -46,6 +47,9 @@ class Warehouse:
     """
 
     def __init__(self, spark: SparkSession, root: str, start_from: str | None = None):
+        if start_from is not None and not Location(spark, str(start_from)).exists():
+            raise FileNotFoundError(f"There is no folder {start_from}.")
+        apply_runtime_settings(spark)
         self.spark = spark
         self.root = str(root).rstrip("/")
         self.start_from = start_from

@@ -6,6 +6,7 @@ The plans are read anew for every batch, so a running stream follows each week's
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tickerloom.functions.dates import market_date, week_start
 from tickerloom.plans.outcomes import plan_results, realised_r
 from tickerloom.plans.status import level_touches, plan_status
 from tickerloom.sources.merge import keep_first
@@ -37,11 +38,17 @@ _PLANNED_TRADES = Table(
 )
 
 
+def _plans_for(warehouse: Warehouse, batch: DataFrame, dated_by: str) -> DataFrame:
+    """The plans of the periods that a batch touches, so that its cost does not grow with the history."""
+    weeks = batch.selectExpr(f"{week_start(dated_by)} AS week_start").dropna()
+    return warehouse.read(PLANS, warehouse.periods_of(PLANS, weeks))
+
+
 def stream_plan_status(warehouse: Warehouse, bars: DataFrame, every: str | None = None) -> StreamingQuery:
     """Store the status of each arriving daily bar that has a plan, once per symbol and date."""
 
     def apply(batch: DataFrame) -> None:
-        statuses = plan_status(batch, warehouse.read(PLANS))
+        statuses = plan_status(batch, _plans_for(warehouse, batch, "date"))
         warehouse.upsert(PLAN_STATUS, statuses.dropDuplicates(list(PLAN_STATUS.key)))
 
     return start(bars, warehouse, "plan_status", apply, every)
@@ -51,7 +58,8 @@ def stream_plan_alerts(warehouse: Warehouse, messages: DataFrame, every: str | N
     """Keep one alert per plan and level, from the first message that touched it. Alerts are never withdrawn."""
 
     def apply(batch: DataFrame) -> None:
-        warehouse.upsert(PLAN_ALERTS, level_touches(batch, warehouse.read(PLANS)), keep_first("received_at, msg_id"))
+        touches = level_touches(batch, _plans_for(warehouse, batch, market_date("ts")))
+        warehouse.upsert(PLAN_ALERTS, touches, keep_first("received_at, msg_id"))
 
     return start(messages, warehouse, "plan_alerts", apply, every)
 
@@ -60,7 +68,7 @@ def stream_plan_results(warehouse: Warehouse, trades: DataFrame, every: str | No
     """Keep each plan's trade count and mean realised R. A trade counts once, however often it is delivered."""
 
     def apply(batch: DataFrame) -> None:
-        planned = realised_r(batch.dropDuplicates(["id"]), warehouse.read(PLANS))
+        planned = realised_r(batch.dropDuplicates(["id"]), _plans_for(warehouse, batch, market_date("ts_open")))
         periods = warehouse.upsert(_PLANNED_TRADES, planned)
         warehouse.replace_periods(PLAN_RESULTS, plan_results(warehouse.read(_PLANNED_TRADES, periods)))
 
