@@ -1,7 +1,8 @@
 WITH texts AS (
     SELECT DISTINCT response_id, kind, fetch_date,
            [if(json_type(value) = 'VARCHAR', value ->> '$', '')
-            FOR value IN json_extract(try_cast(body AS JSON), ['$.data[0].message', '$.text', '$.choices[0].message.content'])] AS found,
+            FOR value IN json_extract(try_cast(body AS JSON),
+                ['$.data[0].message', '$.text', '$.choices[0].message.content'])] AS found,
            list_position([text != '' FOR text IN found], true) AS place
     FROM raw_replies WHERE kind IN ('eod', 'plan')
 )

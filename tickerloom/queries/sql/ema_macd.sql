@@ -5,7 +5,8 @@ WITH averages AS (
     FROM fact_daily_ohlcv WHERE close IS NOT NULL
 ), lines AS (
     SELECT symbol, date, fast, slow,
-           list_reduce(list(fast - slow) OVER (PARTITION BY symbol ORDER BY date), lambda mean, x: mean + 0.2 * (x - mean)) AS signal
+           list_reduce(list(fast - slow) OVER (PARTITION BY symbol ORDER BY date), lambda mean,
+               x: mean + 0.2 * (x - mean)) AS signal
     FROM averages
 )
 SELECT symbol, date, round(fast, 8) AS ema_12, round(slow, 8) AS ema_26, round(fast - slow, 8) AS macd,

@@ -2,10 +2,12 @@
 WITH rescored AS (
     SELECT r.symbol, r.week_start, coalesce(beta_1y, 1) AS beta, coalesce(m.sector_norm, 0.5) AS sector_norm,
            round(w_rsi * rsi_part + w_atr * atrp_part
-                 + w_beta * coalesce((coalesce(beta_1y, 1) - beta_low) / nullif(beta_high - beta_low, 0), 0).greatest(0).least(1)
+                 + w_beta * coalesce((coalesce(beta_1y, 1) - beta_low) / nullif(beta_high - beta_low, 0),
+                     0).greatest(0).least(1)
                  + w_der * der_part, 10) AS risk_score,
            CASE WHEN risk_score >= 0.6 THEN 'HIGH' WHEN risk_score >= 0.3 THEN 'MED' ELSE 'LOW' END AS bucket,
-           round(0.25 * mom + 0.25 * trend + 0.2 * band + 0.15 * coalesce(m.sector_norm, 0.5) + 0.15 * surge, 10) AS reward_score
+           round(0.25 * mom + 0.25 * trend + 0.2 * band + 0.15 * coalesce(m.sector_norm, 0.5) + 0.15 * surge,
+               10) AS reward_score
     FROM risk_terms r
     JOIN weekly_closes c ON c.symbol = r.symbol AND c.date = r.date
     ASOF LEFT JOIN rolling_beta b ON b.symbol = r.symbol AND b.date <= r.date

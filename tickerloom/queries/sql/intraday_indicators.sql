@@ -2,7 +2,8 @@
 SELECT symbol, ts,
        coalesce(100 - 100 / (1 + sum(if(close > prev, close - prev, 0)) OVER last_14
                                  / nullif(sum(if(close < prev, prev - close, 0)) OVER last_14, 0)), 100) AS rsi_14,
-       avg(greatest(high - low, abs(high - coalesce(prev, open)), abs(low - coalesce(prev, open)))) OVER last_14 AS atr_14,
+       avg(greatest(high - low, abs(high - coalesce(prev, open)), abs(low - coalesce(prev, open))))
+           OVER last_14 AS atr_14,
        avg(close) OVER last_20 AS sma_20, avg(close) OVER (history ROWS 49 PRECEDING) AS sma_50,
        sma_20 + 2 * list_stddev_samp(list(close) OVER last_20) AS bb_up,
        sma_20 - 2 * list_stddev_samp(list(close) OVER last_20) AS bb_dn,

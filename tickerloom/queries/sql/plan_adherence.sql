@@ -6,6 +6,7 @@ SELECT id, t.symbol, week_start,
             WHEN t.entry_price > entry_max THEN 'ABOVE'
             ELSE 'IN_BAND' END AS verdict,
        if(week_start IS NULL, NULL,
-          sum(coalesce(t.qty, 0)) OVER (PARTITION BY t.symbol, week_start ORDER BY t.ts_open, id))::BIGINT AS qty_so_far,
+          sum(coalesce(t.qty, 0)) OVER (PARTITION BY t.symbol, week_start ORDER BY t.ts_open, id))::BIGINT
+              AS qty_so_far,
        qty_so_far > position_sz AS oversized
 FROM trade_log t LEFT JOIN planned_trades USING (id)

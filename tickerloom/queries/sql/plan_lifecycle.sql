@@ -9,6 +9,7 @@ WITH days AS (
     FROM days GROUP BY ALL
 )
 SELECT symbol, week_start, coalesce(n_days, 0) AS n_bars, entry_date, exit_date,
-       coalesce(exit_status, CASE WHEN entry_date IS NOT NULL THEN 'OPEN' WHEN n_bars > 0 THEN 'MISSED' ELSE 'NO_BARS' END) AS outcome,
+       coalesce(exit_status, CASE WHEN entry_date IS NOT NULL THEN 'OPEN' WHEN n_bars > 0 THEN 'MISSED'
+           ELSE 'NO_BARS' END) AS outcome,
        CASE outcome WHEN 'TP2' THEN target_2 WHEN 'TP1' THEN target_1 WHEN 'SL' THEN stop_loss END AS exit_level
 FROM fact_weekly_plan LEFT JOIN weeks USING (symbol, week_start)

@@ -5,7 +5,8 @@ WITH elements AS (
     WHERE json_type(try_cast(body AS JSON)) = 'ARRAY'
 ), typed AS (
     SELECT * EXCLUDE (item), coalesce(nullif(item ->> 'date', ''), item ->> 'Date') AS day,
-           [if(json_type(value) = 'DOUBLE' OR regexp_full_match(value ->> '$', '-?\d+(\.\d+)?'), try_cast(value ->> '$' AS DOUBLE), NULL)
+           [if(json_type(value) = 'DOUBLE' OR regexp_full_match(value ->> '$', '-?\d+(\.\d+)?'),
+               try_cast(value ->> '$' AS DOUBLE), NULL)
             FOR value IN json_extract(item, ['$.open', '$.high', '$.low', '$.close', '$.volume', '$.ts'])] AS n
     FROM elements
 )

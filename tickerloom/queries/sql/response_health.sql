@@ -11,5 +11,6 @@ SELECT source, fetch_date,
        CASE WHEN regexp_full_match(coalesce(body, ''), '\s*') THEN 'missing' WHEN doc IS NULL THEN 'malformed'
             WHEN json_exists(doc, '$.error') THEN 'error' WHEN json_type(doc) != expected THEN 'wrong_shape'
             WHEN json(doc)::VARCHAR IN ('[]', '{}') THEN 'empty' ELSE 'ok' END AS outcome,
-       count(*) AS n_responses, sum(landings - 1)::BIGINT AS n_repeats, coalesce(sum(strlen(body)), 0)::BIGINT AS n_bytes
+       count(*) AS n_responses, sum(landings - 1)::BIGINT AS n_repeats,
+           coalesce(sum(strlen(body)), 0)::BIGINT AS n_bytes
 FROM responses GROUP BY ALL

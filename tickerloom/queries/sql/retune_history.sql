@@ -19,5 +19,6 @@ WITH matched AS (
 SELECT week_start, week_start + 14 AS effective_from, n_matched, n_samples,
        corrs[1] AS corr_rsi, corrs[2] AS corr_atr, corrs[3] AS corr_beta, corrs[4] AS corr_der,
        w[1] AS w_rsi, w[2] AS w_atr, w[3] AS w_beta, w[4] AS w_der,
-       CASE WHEN n_samples >= 5 THEN 'auto-tuned via tradelog' WHEN n_matched > 0 THEN 'few samples' ELSE 'no data' END AS note
+       CASE WHEN n_samples >= 5 THEN 'auto-tuned via tradelog' WHEN n_matched > 0 THEN 'few samples'
+           ELSE 'no data' END AS note
 FROM weighted

@@ -11,7 +11,8 @@ WITH known AS (
     FROM risk_terms r ASOF LEFT JOIN known k ON k.symbol = r.symbol AND fetch_date <= date
     WHERE view = 'history'
 )
-SELECT symbol, week_start, fetch_date AS known_since, known_der AS der, round(known_part, 10) AS der_norm, known_score AS score,
+SELECT symbol, week_start, fetch_date AS known_since, known_der AS der, round(known_part, 10) AS der_norm,
+       known_score AS score,
        CASE WHEN known_score >= 0.6 THEN 'HIGH' WHEN known_score >= 0.3 THEN 'MED' ELSE 'LOW' END AS bucket,
        rescored.score AS stored_score
 FROM rescored

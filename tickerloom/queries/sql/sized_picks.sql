@@ -10,6 +10,7 @@ SELECT ranked.*, close AS ref_close,
        greatest(0.98 * close, close - atr_14 / 2) AS entry_min, least(1.02 * close, close + atr_14 / 2) AS entry_max,
        close - 1.5 * atr_14 AS stop_loss, close + 1.5 * atr_14 AS target_1, close + 3 * atr_14 AS target_2,
        round(round(500000 / greatest(entry_min - stop_loss, 0.01)
-                   * CASE WHEN risk_score >= 0.6 THEN 0.3 WHEN risk_score >= 0.3 THEN 0.5 ELSE 1 END, 4))::BIGINT AS position_sz
+                   * CASE WHEN risk_score >= 0.6 THEN 0.3 WHEN risk_score >= 0.3 THEN 0.5 ELSE 1 END, 4))::BIGINT
+                       AS position_sz
 FROM ranked JOIN weekly_closes USING (symbol, week_start)
 WHERE rr_rank <= 5 AND close != 0 AND atr_14 != 0
