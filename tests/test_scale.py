@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from tickerloom.cli import named_queries
+from tickerloom.operators.ordering import with_row_number
 from tickerloom.plans.outcomes import trade_outcomes
 from tickerloom.session import materialize, run_together, scratch_folder, shared_folder
 from tickerloom.sources.tables import DAILY_BARS, PLANS
@@ -80,6 +81,13 @@ def test_intermediate_results_are_files_in_the_shared_folder(spark):
     assert checkpoints.is_relative_to(urlparse(shared_folder(spark)).path)
 
 
+def test_row_numbers_survive_the_loss_of_all_shuffle_output(spark):
+    numbered = with_row_number(spark.range(5000).selectExpr("id", "-id AS value"), "place", ["value"])
+    executor = spark._jvm.org.apache.spark.SparkEnv.get()
+    executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
+    assert numbered.where("place = 5000 - id").count() == 5000
+
+
 def test_a_cluster_must_name_its_shared_folder():
     def cluster(settings: dict):
         return SimpleNamespace(
