@@ -6,13 +6,13 @@ from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, return_matrix, run_sql, sql_frame
-from tests.rows import day, values
+from tests.rows import day, frame, values
 from tickerloom.functions import derive
 from tickerloom.learning import range_forecast, reward_weights, sectors, segments, target_hit
 from tickerloom.learning.registry import MODEL_QUALITY
 from tickerloom.operators.reward import PRICE_NORMS
 from tickerloom.queries.sql import with_dependencies
-from tickerloom.sources.tables import DAILY_BARS, SYMBOLS
+from tickerloom.sources.tables import DAILY_BARS, PLANS, SYMBOLS, doubles
 from tickerloom.sources.warehouse import Warehouse
 
 HOLDOUT_FROM = day(0)
@@ -95,6 +95,22 @@ def test_segments_are_tight_and_everyone_is_nearest_to_their_own_centre(history,
     )
 
 
+@pytest.mark.parametrize("distinct", [0, 1, 2, 5])
+def test_few_distinct_profiles_each_get_a_segment(distinct):
+    rows = [(f"S{n}-{copy}", *[0.1**n] * 7) for n in range(distinct) for copy in range(20)]
+    profiles = frame(f"symbol string, {doubles(*segments.PROFILE)}", *rows)
+    found = segments.with_segment(profiles, segments=5, seed=7)
+    assert values(found.groupBy("segment").count(), "segment", "count") == [(n, 20) for n in range(distinct)]
+
+
+@pytest.mark.parametrize("target", [1, 1000])
+def test_a_history_without_variety_still_gives_predictions(warehouse, target):
+    warehouse.replace(DAILY_BARS, frame(DAILY_BARS, *[("A", day(n), 10, 11, 9, 10, 1) for n in range(-21, 14)]))
+    warehouse.replace(PLANS, frame(PLANS, *[("A", day(n), None, 9, 11, 8, target) for n in (-14, -7, 0)]))
+    assert values(target_hit.learn_target_hit(warehouse, HOLDOUT_FROM), "probability") == [target == 1]
+    assert values(range_forecast.learn_range_forecast(warehouse, HOLDOUT_FROM), "forecast") == pytest.approx([20])
+
+
 def test_sectors_are_mostly_recognised(history, small_data):
     found = sectors.learn_missing_sectors(history).toPandas()
     assert set(found.symbol) == set(return_matrix(small_data)) & set(values(history.read(SYMBOLS), "symbol"))

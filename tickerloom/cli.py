@@ -98,6 +98,7 @@ JOBS: dict[str, Callable[[Call], DataFrame | None]] = {
     "populate_beta": lambda c: indicators.populate_beta(c.warehouse, c.as_of),
     "weekly_risk": lambda c: scores.weekly_risk(c.warehouse, c.as_of),
     "weekly_reward": lambda c: scores.weekly_reward(c.warehouse, c.as_of, c.options.rate_sectors, c.options.as_written),
+    "weekly_scores": lambda c: scores.weekly_scores(c.warehouse, c.as_of),
     "backfill_risk": lambda c: scores.backfill_risk(c.warehouse),
     "backfill_reward": lambda c: scores.backfill_reward(c.warehouse),
     "bootstrap_scores": lambda c: scores.bootstrap_scores(c.warehouse, c.as_of),

@@ -35,8 +35,7 @@ def score_history(warehouse: Warehouse, closes: DataFrame | None = None) -> Data
     return with_scores(closes, *map(warehouse.read, (FUNDAMENTALS, RISK_WEIGHTS, NORM_BOUNDS)))
 
 
-def _current_risk(warehouse: Warehouse, as_of: date) -> DataFrame:
-    closes = latest_closes(bars_until(warehouse, as_of))
+def _current_risk(warehouse: Warehouse, closes: DataFrame, as_of: date) -> DataFrame:
     betas = warehouse.read(INDICATORS).where("beta_1y IS NOT NULL").selectExpr("symbol", "date", "beta_1y")
     weights, bounds = (pinned_config(warehouse.read(table), as_of) for table in (RISK_WEIGHTS, NORM_BOUNDS))
     closes = closes.join(betas, ["symbol", "date"], "left")
@@ -48,7 +47,8 @@ def weekly_risk(warehouse: Warehouse, as_of: date | None = None) -> None:
 
     Beta counts as 1 unless one has been stored for the bar.
     """
-    warehouse.upsert(RISK_SCORES, _current_risk(warehouse, resolve_as_of(warehouse, as_of)))
+    as_of = resolve_as_of(warehouse, as_of)
+    warehouse.upsert(RISK_SCORES, _current_risk(warehouse, latest_closes(bars_until(warehouse, as_of)), as_of))
 
 
 def weekly_reward(
@@ -64,6 +64,17 @@ def weekly_reward(
     warehouse.upsert(REWARD_SCORES, reward_rows(with_reward(closes, as_written=as_written)))
 
 
+def weekly_scores(warehouse: Warehouse, as_of: date | None = None) -> None:
+    """Do the work of ``weekly_risk`` and ``weekly_reward`` with one pass over the bars."""
+    as_of = resolve_as_of(warehouse, as_of)
+    closes = materialize(latest_closes(bars_until(warehouse, as_of)))
+    run_together(
+        warehouse.spark,
+        lambda: warehouse.upsert(RISK_SCORES, _current_risk(warehouse, closes, as_of)),
+        lambda: warehouse.upsert(REWARD_SCORES, reward_rows(with_reward(closes))),
+    )
+
+
 def backfill_risk(warehouse: Warehouse) -> DataFrame:
     """Store and return the risk of all symbols and weeks."""
     history = materialize(risk_rows(score_history(warehouse)))
@@ -78,10 +89,14 @@ def backfill_reward(warehouse: Warehouse) -> DataFrame:
     return history
 
 
+def _week_closes(warehouse: Warehouse, day: date) -> DataFrame:
+    """The last bar up to a day of each symbol that has one in that day's week."""
+    return latest_closes(bars_until(warehouse, day)).where(f"week_start = {date_literal(monday_of(day))}")
+
+
 def _last_weeks_risk(warehouse: Warehouse, as_of: date) -> DataFrame:
-    monday, sunday = span_of("last_week", as_of)
-    closes = latest_closes(bars_until(warehouse, sunday)).where(f"week_start = {date_literal(monday)}")
-    return risk_rows(score_history(warehouse, closes))
+    _, sunday = span_of("last_week", as_of)
+    return risk_rows(score_history(warehouse, _week_closes(warehouse, sunday)))
 
 
 def backfill_last_weeks_risk(warehouse: Warehouse, as_of: date | None = None) -> None:
@@ -92,9 +107,10 @@ def backfill_last_weeks_risk(warehouse: Warehouse, as_of: date | None = None) ->
 def bootstrap_scores(warehouse: Warehouse, as_of: date | None = None) -> None:
     """Give a new warehouse what the morning run reads: last week's risk and this week's two scores."""
     as_of = resolve_as_of(warehouse, as_of)
-
-    def store_risk() -> None:
-        this_week = _current_risk(warehouse, as_of).where(f"week_start = {date_literal(monday_of(as_of))}")
-        warehouse.upsert(RISK_SCORES, _last_weeks_risk(warehouse, as_of).unionByName(this_week))
-
-    run_together(warehouse.spark, store_risk, lambda: weekly_reward(warehouse, as_of))
+    closes = materialize(_week_closes(warehouse, as_of))
+    risk = _last_weeks_risk(warehouse, as_of).unionByName(_current_risk(warehouse, closes, as_of))
+    run_together(
+        warehouse.spark,
+        lambda: warehouse.upsert(RISK_SCORES, risk),
+        lambda: warehouse.upsert(REWARD_SCORES, reward_rows(with_reward(closes))),
+    )

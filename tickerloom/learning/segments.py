@@ -4,7 +4,7 @@ from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.functions import derive, summarize
+from tickerloom.functions import summarize
 from tickerloom.jobs.scores import score_history
 from tickerloom.learning.registry import with_features
 from tickerloom.operators.reward import PRICE_NORMS
@@ -24,11 +24,12 @@ def symbol_profiles(scores: DataFrame, min_weeks: int = 8) -> DataFrame:
 
 
 def with_segment(profiles: DataFrame, segments: int, seed: int) -> DataFrame:
-    """Add each profile's ``segment``, numbered from 0."""
+    """Add each profile's ``segment``, numbered from 0. There are no more segments than distinct profiles."""
     points = with_features(materialize(profiles), list(PROFILE))
-    if points.isEmpty():
-        return derive(profiles, segment="0L")
-    model = KMeans(k=segments, seed=seed, maxIter=200, tol=1e-4).fit(points)
+    segments = points.select(*PROFILE).distinct().limit(segments).count()
+    if segments < 2:
+        return points.selectExpr(*profiles.columns, "0L AS segment")
+    model = KMeans(k=segments, initSteps=segments, maxIter=200, tol=1e-4, seed=seed).fit(points)
     return model.transform(points).selectExpr(*profiles.columns, "CAST(prediction AS bigint) AS segment")
 
 

@@ -9,7 +9,6 @@ from tickerloom.jobs.common import resolve_as_of
 from tickerloom.operators.ranking import ranking, top_picks
 from tickerloom.plans import commentary, digests, sizing, status
 from tickerloom.queries.inputs import RUN_TIME, scratch_warehouse
-from tickerloom.session import run_together
 from tickerloom.sources.tables import DAILY_BARS, PLANS, RAW_REPLIES
 from tickerloom.sources.warehouse import read_table
 
@@ -18,7 +17,7 @@ def weekly_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which five symbols to trade this week, at what levels and in what size."""
     warehouse = scratch_warehouse(spark, data_dir)
     as_of = resolve_as_of(warehouse)
-    run_together(spark, lambda: scores.weekly_risk(warehouse, as_of), lambda: scores.weekly_reward(warehouse, as_of))
+    scores.weekly_scores(warehouse, as_of)
     return planning.weekly_plan(warehouse, as_of).drop("ref_close")
 
 
