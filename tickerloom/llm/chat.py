@@ -109,7 +109,8 @@ def final_messages(events: DataFrame, part_turns: int = 1024) -> DataFrame:
     messages = derive(messages, abandoned=f"coalesce(written_at < max(forked_at) {_EARLIER_MESSAGES}, false)")
 
     restart = "array_max(transform(history, (event, i) -> if(event.kind = 'delta', 0, i)))"
-    attempt = let("first", restart, "slice(history.text, first + 1, if(history[first].kind = 'edit', 1, size(history)))")
+    n_pieces = "if(history[restart].kind = 'edit', 1, size(history))"
+    attempt = let("restart", restart, f"slice(history.text, restart + 1, {n_pieces})")
     return messages.where("turn IS NOT NULL AND NOT abandoned").selectExpr(
         "conv_id",
         "part",

@@ -87,8 +87,8 @@ def partition_widths(n_values: int, distance: int) -> list[int]:
     """The cheapest even split for so many random values: more values need fewer, wider partitions."""
 
     def cost(widths: list[int]) -> float:
-        probes = np.array([[_ball_size(width, radius) for radius in range(-1, distance + 1)] for width in widths], float)
-        costs = probes * (PROBE_COST + n_values / 2.0 ** np.array(widths))[:, None]
+        probes = [[_ball_size(width, radius) for radius in range(-1, distance + 1)] for width in widths]
+        costs = np.array(probes, float) * (PROBE_COST + n_values / 2.0 ** np.array(widths))[:, None]
         return np.take_along_axis(costs, allocate_thresholds(costs[..., None]) + 1, 1).sum()
 
     counts = range(1, min(distance + 1, BITS) + 1)
@@ -145,8 +145,8 @@ class SearchPlan:
         """One row for each bucket in which a value is filed or which it probes."""
 
         def rows(number: int, keys: np.ndarray, values: np.ndarray, probes: bool) -> pa.RecordBatch:
-            columns = [np.full(len(keys), number), keys.view(np.int64), values.view(np.int64), np.full(len(keys), probes)]
-            return pa.record_batch(columns, names=["part", "key", "value", "probes"])
+            columns = [np.full(len(keys), number), keys.view(np.int64), values.view(np.int64)]
+            return pa.record_batch([*columns, np.full(len(keys), probes)], names=["part", "key", "value", "probes"])
 
         for batch in batches:
             values = _unsigned(batch)
@@ -182,7 +182,8 @@ def plan_search(values: DataFrame, distance: int, widths: Sequence[int] | None =
     ends = np.cumsum([1 << len(field) for field in fields])
 
     def count_keys(bits: np.ndarray) -> np.ndarray:
-        return np.concatenate([np.bincount(_gather(bits, field).astype(int), None, 1 << len(field)) for field in fields])
+        counts = [np.bincount(_gather(bits, field).astype(int), minlength=1 << len(field)) for field in fields]
+        return np.concatenate(counts)
 
     histograms = iter(np.split(_total(values, count_keys, ends[-1]) / n_values, ends[:-1]))
     rings = [[_rings(next(histograms), distance) for _ in _fields(partition)] for partition in partitions]
@@ -203,7 +204,8 @@ def _in_cells(rows: DataFrame, tile_rows: int) -> DataFrame:
         "pmod(hash(value), coalesce(if(probes, probe_slices, entry_slices), 1)) AS own",
         "posexplode(array_repeat(0, coalesce(if(probes, entry_slices, probe_slices), 1))) AS (other, unused)",
     )
-    return copies.selectExpr("xxhash64(part, key, if(probes, own, other), if(probes, other, own)) AS cell", "value", "probes")
+    tile = "if(probes, own, other), if(probes, other, own)"
+    return copies.selectExpr(f"xxhash64(part, key, {tile}) AS cell", "value", "probes")
 
 
 def _whole_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:

@@ -33,7 +33,7 @@ _VECTORS_AT_ONCE = 255
 
 
 def _letter_codes(texts: list[bytes]) -> list[np.ndarray]:
-    """Each text's lower-cased code points, with one space for all that is no letter or mark; none if it has no letter."""
+    """Each text's lower-cased letters and marks as code points, with single spaces around its words."""
     decoded = [f" {text.decode(errors='replace').lower()} " for text in texts]
     decoded = [unicodedata.normalize("NFC", text) if any(map(str.isalpha, text)) else " " for text in decoded]
     codes = np.frombuffer("".join(decoded).encode("utf-32-le"), "<u4")

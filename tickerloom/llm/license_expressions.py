@@ -84,5 +84,6 @@ def evaluate(postfix: list[str], restrictions: Mapping[str, float] = RESTRICTION
         else:
             eased = left.restriction == COPYLEFT and right.expression.startswith(LINKING_EXCEPTIONS)
             restriction, right = WEAK_COPYLEFT if eased else left.restriction, right._replace(licenses=())
-        stack.append(Rated(f"({left.expression} {token} {right.expression})", restriction, left.licenses + right.licenses))
+        expression = f"({left.expression} {token} {right.expression})"
+        stack.append(Rated(expression, restriction, left.licenses + right.licenses))
     return stack.pop()

@@ -99,10 +99,8 @@ class LicenseScanner:
         tags = list(zip(self._read_tags(text, folded, tag_words), tag_words))
         # A notice inside an expression, as in "MIT OR CC-BY-NC-4.0", is one of its choices and binds no further.
         in_tags = {word + offset for tag, word in tags for offset in range(_count_words(f"{_TAG} {tag.expression}"))}
-        binding = {label for _, label, word in notices if word not in in_tags}
-        strictest = max(
-            [0.0, *[tag.restriction for tag, _ in tags], *[restriction_of(label, self._restrictions) for label in binding]]
-        )
+        binding = [restriction_of(label, self._restrictions) for _, label, word in notices if word not in in_tags]
+        strictest = max(binding + [tag.restriction for tag, _ in tags], default=0.0)
         labels = {label for _, label, _ in notices}.union(*[tag.licenses for tag, _ in tags])
         return len(words), notices, [(*tag[:2], word) for tag, word in tags], sorted(labels), strictest
 

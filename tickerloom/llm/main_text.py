@@ -15,7 +15,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.functions import summarize
-from tickerloom.llm.page_tokens import FURNITURE, INLINE, INSIDE, LINK_WORDS, OUTSIDE, UNMARKED, WORDS, Token, page_tokens
+from tickerloom.llm.page_tokens import (
+    FURNITURE,
+    INLINE,
+    INSIDE,
+    LINK_WORDS,
+    OUTSIDE,
+    UNMARKED,
+    WORDS,
+    Token,
+    page_tokens,
+)
 from tickerloom.llm.texts import as_bytes, bounded_sample, map_texts, text_chunks
 
 # How likely a token is content before any page was seen, and how many observations that belief is worth.
@@ -50,7 +60,7 @@ class TokenWeights:
 
 
 def best_region(scores: Iterable[float]) -> slice:
-    """The contiguous scores with the highest sum; the earliest and shortest if several tie, none if none is positive."""
+    """The contiguous scores with the highest positive sum; the earliest and shortest if several tie."""
     best, best_sum, start, running = slice(0, 0), 0.0, 0, 0.0
     for end, score in enumerate(scores, 1):
         running += score

@@ -49,8 +49,8 @@ class Mix:
 
     def allotments(self, budget: float) -> DataFrame:
         """Each document's ``size``, its source's size and ``target``, the words ``taken`` and its ``copies``."""
-        return self._with_threshold(self.sized, budget).selectExpr(
-            "doc_id", "size", "source_size", "target", f"size * ({_COPIES}) AS taken", f"{_COPIES} AS copies", "origin.*"
+        return derive(self._with_threshold(self.sized, budget), copies=_COPIES).selectExpr(
+            "doc_id", "size", "source_size", "target", "size * copies AS taken", "copies", "origin.source"
         )
 
     def documents(self, budget: float) -> DataFrame:

@@ -72,7 +72,8 @@ def fit_ratio_model(marked: DataFrame, buckets: int = 1 << 16, pseudo_count: flo
     text all ratios are 1, and only the plain rules reject documents.
     """
     grams = marked.selectExpr("trusted", f"explode({ngram_hashes('text')}) AS gram")
-    counts = summarize(derive(grams, bucket=f"pmod(gram, {buckets})"), ["bucket"], raw="count(*)", seen="count_if(trusted)")
+    hashed = derive(grams, bucket=f"pmod(gram, {buckets})")
+    counts = summarize(hashed, ["bucket"], raw="count(*)", seen="count_if(trusted)")
     expected = "raw * (sum(seen) OVER () / sum(raw) OVER ())"
     log_ratio = f"ln((seen + {pseudo_count}D) / ({expected} + {pseudo_count}D))"
     observed = dict(counts.selectExpr("bucket", f"CAST(round({_SCALE} * {log_ratio}) AS int)").collect())
@@ -139,4 +140,5 @@ def judge_quality(docs: DataFrame, model: RatioModel, rules: QualityRules = Qual
 def keep_good_documents(docs: DataFrame, model: RatioModel, rules: QualityRules = QualityRules()) -> DataFrame:
     """The rows that ``judge_quality`` keeps, unchanged."""
     failed = _fails_plain_rules("size(all_words)", repeated_words("all_words", rules.repeat_window), rules)
-    return docs.where(f"NOT {let('all_words', words('text'), failed)} AND {model.score('text')} >= {rules.min_log_ratio}D")
+    likely = f"{model.score('text')} >= {rules.min_log_ratio}D"
+    return docs.where(f"NOT {let('all_words', words('text'), failed)} AND {likely}")

@@ -165,7 +165,10 @@ def write_token_records(
     # With the input partition as the last key, even a flood of identical rows spreads over the tasks.
     order = [F.asc_nulls_last("doc_id"), "digest", "origin"]
     keyed = docs.selectExpr(
-        "CAST(doc_id AS bigint)", "xxhash64(text) AS digest", "spark_partition_id() AS origin", f"{as_bytes('text')} AS utf8"
+        "CAST(doc_id AS bigint)",
+        "xxhash64(text) AS digest",
+        "spark_partition_id() AS origin",
+        f"{as_bytes('text')} AS utf8",
     )
     ordered = keyed.repartitionByRange(*order).sortWithinPartitions(*order).select("doc_id", "utf8")
     shards = with_running(materialize(ordered.mapInArrow(write, _MANIFEST)), [], ["shard"], so_far=("sum", "n_tokens"))

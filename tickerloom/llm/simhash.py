@@ -68,8 +68,8 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
     Rows that tie on the id are told apart by their content, so every run keeps the same one.
     """
     grouped = _grouped(docs.selectExpr(f"{DOCUMENT_KEY} AS doc_id", "text"), shingle_words, max_distance)
-    keys = summarize(grouped.selectExpr("doc_id AS key", "doc_id = component_id AS leads"), ["key", "leads"], n="count(*)")
-    contested = materialize(keys.where("NOT leads OR n > 1"))
+    keys = grouped.selectExpr("doc_id AS key", "doc_id = component_id AS leads")
+    contested = materialize(summarize(keys, ["key", "leads"], n="count(*)").where("NOT leads OR n > 1"))
 
     keyed = docs.selectExpr("struct(*) AS doc", f"{DOCUMENT_KEY} AS key")
     kept = keyed.join(broadcast_if_small(contested.select("key")), "key", "left_anti")
