@@ -135,9 +135,10 @@ class _PageReader(HTMLParser):
 def page_tokens(html: str) -> list[Token]:
     """A page's visible tags and texts in order, with character references decoded."""
     reader = _PageReader()
-    # The added end finishes a comment or tag in which the page was cut off, and is itself a comment.
-    reader.feed(html + "<!---->")
-    reader.close()
+    reader.feed(html)
+    # A tag or comment in which the page was cut off is no text.
+    if not re.match("<[!/?A-Za-z]", reader.rawdata):
+        reader.close()
 
     elements = reader.elements[1:]
     for element in elements:
