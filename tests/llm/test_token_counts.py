@@ -48,7 +48,7 @@ def test_counts_equal_those_of_a_unigram_tokenizer_and_stay_near_the_files_own()
 def test_every_row_counts_and_totals_follow_any_column():
     docs = documents((None, "ab  a", None, "x"), (1, "é", None, None), (1, "é", None, None), (2, None, None, "y"))
     counted = values(count_tokens(docs, TOY), "doc_id", "n_tokens", "n_pre_tokens", "n_bytes")
-    assert counted == [(1, 2, 1, 2), (1, 2, 1, 2), (2, 0, 0, 0), (None, 4, 2, 5)]
+    assert counted == [(1, 2, 1, 2), (1, 2, 1, 2), (2, 0, 0, 0), (None, 4, 3, 5)]
     totals = values(token_totals(docs, TOY, ["source"]), "source", "n_documents", "n_tokens", "bytes_per_token")
     assert totals == [("x", 1, 4, 1.25), ("y", 1, 0, None), (None, 2, 4, 1)]
     assert count_tokens(documents(), TOY).count() == 0

@@ -1,14 +1,14 @@
 """Counting the tokens of a unigram tokenizer without producing them.
 
-Texts are cut into pre-tokens, a word with the spaces before it. Each task inserts its distinct
-pre-tokens into a trie. A node is a prefix, and its forward score, that of the best segmentation of
-the prefix, is computed once from the nodes above it, for all the words that begin so. A word's count
-is read at its last node. Nothing is shuffled.
+Texts are cut into pre-tokens wherever no piece could span the cut, which leaves mostly words with
+the space before them. Each task inserts its distinct pre-tokens into a trie. A node is a prefix, and
+its forward score, that of the best segmentation of the prefix, is computed once from the nodes above
+it, for all the words that begin so. A word's count is that of its last node. Nothing is shuffled.
 """
 
 import math
 from array import array
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -31,7 +31,7 @@ _COUNTS = "n_tokens bigint, n_pre_tokens bigint, n_bytes bigint"
 
 @dataclass(frozen=True)
 class UnigramModel:
-    """Pieces with their log probabilities. A piece may begin with spaces but has none after other characters.
+    """Pieces with their log probabilities.
 
     A character that no piece covers takes one token per byte. ``normalize`` prepares each text.
     """
@@ -105,10 +105,14 @@ class PrefixTrie:
         return len(scores) - 1
 
 
-def _pre_token_starts(data: np.ndarray) -> np.ndarray:
-    starts = data == 0x20
-    starts[1:] &= data[:-1] != 0x20
-    return starts
+def _pre_token_starts(pieces: Iterable[str]) -> Callable[[np.ndarray], np.ndarray]:
+    """Marks each character whose first byte follows the byte before it in no piece."""
+    parted = np.ones((256, 256), bool)
+    parted[:, 0x80:0xC0] = False
+    # UTF-8 never uses the byte 0xFF, so pairs that hold it match no text.
+    spelled = np.frombuffer(b"\xff".join(piece.encode() for piece in pieces), np.uint8)
+    parted[spelled[:-1], spelled[1:]] = False
+    return lambda data: parted[np.roll(data, 1), data]
 
 
 def count_tokens(
@@ -121,13 +125,13 @@ def count_tokens(
     """
 
     def prepare() -> ChunkFunction:
-        trie = PrefixTrie(model.log_probabilities)
+        trie, starts = PrefixTrie(model.log_probabilities), _pre_token_starts(model.log_probabilities)
 
         def count(texts: list[bytes]) -> list[tuple]:
             if len(trie) > trie_nodes:
                 trie.clear()
             normalized = [model.normalize(text.decode(errors="replace")).encode() for text in texts]
-            words, sequence, borders = distinct_pieces(normalized, _pre_token_starts)
+            words, sequence, borders = distinct_pieces(normalized, starts)
             counts = np.array(trie.token_counts(words), np.int64)
             n_tokens = np.diff(np.append(0, counts[sequence].cumsum())[borders])
             return list(zip(n_tokens.tolist(), np.diff(borders).tolist(), map(len, texts)))
