@@ -88,6 +88,7 @@ def test_json_must_be_valid_as_a_whole():
         "[1] trailing": "malformed",
         "[1]]": "malformed",
         "[1],[2]": "malformed",
+        '[1],"tickerloom: end of text"': "malformed",
         "['a']": "malformed",
         "[NaN]": "malformed",
         "<html>": "malformed",

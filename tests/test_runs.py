@@ -4,12 +4,14 @@ import pytest
 
 from tests.compare import assert_same_rows, duckdb_over
 from tests.rows import frame, values
-from tickerloom.jobs import runs, setup
-from tickerloom.jobs.indicators import populate_indicators
+from tests.watching import data_files, stopped_before_commit
+from tickerloom.jobs import reports, runs, scores, setup
+from tickerloom.jobs.common import resolve_as_of
+from tickerloom.jobs.recent import update_indicators
 from tickerloom.queries import indicators, plans
+from tickerloom.queries.inputs import RUN_TIME
 from tickerloom.queries.sql import statement
 from tickerloom.sources import tables
-from tickerloom.sources.files import Location
 from tickerloom.sources.warehouse import Warehouse
 
 
@@ -18,24 +20,16 @@ def overwrite(database, name: str, select: str) -> None:
     database.from_arrow(database.sql(select).to_arrow_table()).create_view(name)
 
 
-@pytest.mark.parametrize(("incremental", "stop_at"), [(False, tables.ROTATION), (True, tables.INDICATORS)])
-def test_a_stopped_close_run_ends_like_an_unbroken_one(spark, rough_data, tmp_path, monkeypatch, incremental, stop_at):
+@pytest.mark.parametrize(("filled", "stop_at"), [(False, tables.ROTATION), (True, tables.INDICATORS)])
+def test_a_stopped_close_run_ends_like_an_unbroken_one(spark, rough_data, tmp_path, filled, stop_at):
     warehouse = Warehouse(spark, tmp_path, start_from=rough_data)
-    if incremental:
-        populate_indicators(warehouse)
-    create_text = Location.create_text
-
-    def stop_before_commit(location, text):
-        if stop_at.name in location.absolute():
-            raise InterruptedError
-        create_text(location, text)
-
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(Location, "create_text", stop_before_commit)
+    if filled:
+        update_indicators(warehouse, resolve_as_of(warehouse))
+    with stopped_before_commit(stop_at.name):
         runs.daily_close_run(warehouse, rough_data)
-    assert warehouse.exists(tables.BREADTH) != incremental and not warehouse.exists(tables.REWARD_SCORES)
+    assert warehouse.exists(tables.BREADTH) != filled and not warehouse.exists(tables.REWARD_SCORES)
 
-    summary = runs.daily_close_run(warehouse, rough_data, incremental=incremental)
+    summary = runs.daily_close_run(warehouse, rough_data)
 
     database = duckdb_over(rough_data)
     overwrite(database, "fact_daily_ohlcv", f"SELECT * EXCLUDE (action) FROM ({statement('ingest_intraday')})")
@@ -54,9 +48,15 @@ def test_a_stopped_close_run_ends_like_an_unbroken_one(spark, rough_data, tmp_pa
     assert_same_rows(warehouse.read(tables.DAILY_BARS), database.sql("FROM fact_daily_ohlcv").to_arrow_table())
     rotation = warehouse.read(tables.ROTATION).drop("momentum_4w")
     assert_same_rows(rotation, database.sql(statement("breadth_rotation")).to_arrow_table().select(rotation.columns))
+    measured = database.sql(statement("populate_indicators")).to_arrow_table()
+    assert_same_rows(warehouse.read(tables.INDICATORS).select(*measured.column_names), measured)
+    if filled:
+        files = data_files(warehouse)
+        assert_same_rows(runs.daily_close_run(warehouse, rough_data), summary)
+        assert data_files(warehouse) == files
 
 
-def test_the_morning_run_adds_its_picks_to_the_weeks_plans(spark, rough_data):
+def test_the_morning_run_adds_its_picks_to_the_weeks_plans_even_after_a_stop(spark, rough_data, tmp_path):
     database = duckdb_over(rough_data)
     overwrite(database, "dim_symbol", statement("sync_symbols"))
     expected = database.sql(f"""
@@ -69,6 +69,21 @@ def test_the_morning_run_adds_its_picks_to_the_weeks_plans(spark, rough_data):
         ORDER BY origin DESC""")
     assert_same_rows(plans.morning_run(spark, rough_data), expected.to_arrow_table())
 
+    warehouse = Warehouse(spark, tmp_path, start_from=rough_data)
+    scores.bootstrap_scores(warehouse)
+    with stopped_before_commit(tables.PLANS.name):
+        runs.morning_run(warehouse, rough_data, now=RUN_TIME)
+    assert not warehouse.exists(reports.PLAN_MESSAGES)
+    assert_same_rows(runs.morning_run(warehouse, rough_data, now=RUN_TIME), expected.to_arrow_table())
+    assert warehouse.read(reports.PLAN_MESSAGES).count() == 1
+
+    synced = database.sql(statement("sync_fundamentals")).to_arrow_table()
+    assert_same_rows(warehouse.read(tables.SYMBOLS), synced.select(tables.SYMBOLS.columns))
+    assert_same_rows(warehouse.read(tables.REWARD_SCORES), database.sql(statement("weekly_reward")).to_arrow_table())
+    earlier = f"week_start + 6 < DATE '{resolve_as_of(warehouse)}'"
+    history = database.sql(f"SELECT * EXCLUDE (date) FROM ({statement('risk_history')}) WHERE {earlier}")
+    assert_same_rows(warehouse.read(tables.RISK_SCORES).where(earlier), history.to_arrow_table())
+
 
 def test_incremental_indicators_equal_a_full_pass_over_the_merged_bars(spark, rough_data):
     database = duckdb_over(rough_data)

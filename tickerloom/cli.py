@@ -11,15 +11,28 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tickerloom import queries
-from tickerloom.jobs import breadth, indicators, integrity, planning, prices, reports, runs, scores, setup, symbols
+from tickerloom.jobs import (
+    backups,
+    breadth,
+    indicators,
+    integrity,
+    loading,
+    planning,
+    prices,
+    reports,
+    runs,
+    scores,
+    setup,
+    symbols,
+)
 from tickerloom.learning import range_forecast, reward_weights, sectors, segments, target_hit
 from tickerloom.operators.browsing import browse
 from tickerloom.plans.sizing import Account
 from tickerloom.quality.tables import reconcile
 from tickerloom.research.feedback import replay_feedback_loop
-from tickerloom.session import build_session
-from tickerloom.sources.files import read_files, table_path
-from tickerloom.sources.responses import read_responses
+from tickerloom.session import build_session, parameter_frame
+from tickerloom.sources.files import table_path
+from tickerloom.sources.responses import read_replies, read_responses
 from tickerloom.sources.tables import (
     DAILY_BARS,
     DERIVED_TABLES,
@@ -66,27 +79,38 @@ class Call:
     def account(self) -> Account:
         return Account(self.options.equity, self.options.risk_share)
 
+    @property
+    def run_options(self) -> runs.RunOptions:
+        return runs.RunOptions(self.account, self.options.exclude, self.options.rate_sectors, self.options.as_written)
+
     def required(self, option: str):
         if (value := getattr(self.options, option)) is None:
             raise SystemExit(f"{self.options.name} needs --{option.replace('_', '-')}")
         return value
 
+    @property
+    def landing(self) -> str:
+        return self.required("landing")
+
     def landed(self, table: Table) -> DataFrame:
-        return read_responses(self.spark, self.required("landing"), table)
+        return read_responses(self.spark, self.landing, table)
 
 
 JOBS: dict[str, Callable[[Call], DataFrame | None]] = {
     "init_warehouse": lambda c: setup.init_warehouse(c.warehouse, c.options.load_from, c.as_of, c.now, c.options.reset),
-    "daily_close_run": lambda c: runs.daily_close_run(
-        c.warehouse, c.required("landing"), c.as_of, c.now, c.options.incremental
-    ),
-    "morning_run": lambda c: runs.morning_run(c.warehouse, c.required("landing"), c.as_of, c.now, c.account),
+    "daily_close_run": lambda c: runs.daily_close_run(c.warehouse, c.landing, c.as_of, c.now, c.run_options),
+    "morning_run": lambda c: runs.morning_run(c.warehouse, c.landing, c.as_of, c.now, c.run_options),
+    "catch_up_run": lambda c: runs.catch_up_run(c.warehouse, c.landing, c.as_of, c.now, c.run_options),
     "sync_symbols": lambda c: symbols.sync_symbols(c.warehouse, c.landed(RAW_LISTINGS)),
     "sync_fundamentals": lambda c: symbols.sync_fundamentals(
         c.warehouse, c.landed(RAW_LISTINGS), c.landed(RAW_FUNDAMENTALS), c.now
     ),
     "record_symbol_versions": lambda c: symbols.record_symbol_versions(c.warehouse, c.landed(RAW_LISTINGS)),
     "publish_requests": lambda c: symbols.publish_requests(c.warehouse, c.landed(RAW_LISTINGS), c.required("as_of")),
+    "record_quarterly_financials": lambda c: symbols.record_quarterly_financials(
+        c.warehouse, c.landed(RAW_FUNDAMENTALS)
+    ),
+    "publish_fetch_queue": lambda c: prices.publish_fetch_queue(c.warehouse, c.landed(RAW_PRICES), c.as_of),
     "ingest_intraday": lambda c: prices.ingest_intraday(c.warehouse, c.landed(RAW_PRICES)),
     "ingest_index": lambda c: prices.ingest_index(c.warehouse, c.landed(RAW_PRICES)),
     "backfill_daily_bars": lambda c: prices.backfill_daily_bars(c.warehouse, c.landed(RAW_PRICES)),
@@ -110,6 +134,9 @@ JOBS: dict[str, Callable[[Call], DataFrame | None]] = {
     "populate_sector_momentum": lambda c: breadth.populate_sector_momentum(c.warehouse),
     "summarize_activity": lambda c: breadth.summarize_activity(c.warehouse),
     "weekly_plan": lambda c: planning.weekly_plan(c.warehouse, c.as_of, c.account, c.options.exclude),
+    "publish_weekly_plan": lambda c: planning.publish_weekly_plan(
+        c.warehouse, read_replies(c.spark, c.landing), c.as_of, c.account, c.options.exclude
+    ),
     "retune_weights": lambda c: planning.retune_weights(c.warehouse, c.as_of, c.now),
     "eod_report": lambda c: reports.eod_report(c.warehouse, c.landed(RAW_REPLIES), c.as_of),
     "publish_messages": lambda c: reports.publish_messages(c.warehouse, c.landed(RAW_REPLIES)),
@@ -122,12 +149,18 @@ JOBS: dict[str, Callable[[Call], DataFrame | None]] = {
     "learn_missing_sectors": lambda c: sectors.learn_missing_sectors(c.warehouse),
 }
 
+# Options that change results, with the jobs that honour them. Any other job refuses them.
+_HONOURED_BY = {
+    "exclude": "breadth_rotation weekly_plan publish_weekly_plan morning_run daily_close_run catch_up_run".split(),
+    "rate_sectors": "weekly_reward daily_close_run catch_up_run".split(),
+    "as_written": "weekly_reward breadth_rotation daily_close_run catch_up_run".split(),
+}
+
 TABLES = {table.name: table for table in (*STORED_TABLES, *DERIVED_TABLES)}
 
 # Each streaming job with the landed tables that it reads.
 STREAMS = {
     "daily_bars": (live_feed.stream_daily_bars, FEED),
-    "settled_bars": (live_feed.stream_settled_bars, FEED),
     "intraday_breadth": (live_feed.stream_intraday_breadth, FEED),
     "feed_runs": (live_feed.stream_feed_runs, FEED),
     "fill_checks": (live_feed.stream_fill_checks, TRADES, FEED),
@@ -152,6 +185,9 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 
 def _job(call: Call) -> DataFrame | None:
+    for option, jobs in _HONOURED_BY.items():
+        if getattr(call.options, option) and call.options.name not in jobs:
+            raise SystemExit(f"{call.options.name} does not take --{option.replace('_', '-')}")
     return JOBS[call.options.name](call)
 
 
@@ -163,7 +199,12 @@ def _stream(call: Call) -> None:
 
 
 def _query(call: Call) -> DataFrame:
-    return named_queries()[call.options.name](call.spark, call.options.data)
+    query = named_queries()[call.options.name]
+    if call.as_of is None:
+        return query(call.spark, call.options.data)
+    if "as_of" not in inspect.signature(query).parameters:
+        raise SystemExit(f"{call.options.name} does not take --as-of")
+    return query(call.spark, call.options.data, as_of=call.as_of)
 
 
 def _sql(call: Call) -> DataFrame:
@@ -176,9 +217,26 @@ def _browse(call: Call) -> DataFrame:
     return browse(call.spark.table(call.options.name), call.options.symbol).orderBy("row_no")
 
 
-def _load(call: Call) -> None:
-    table = TABLES[call.options.name]
-    setup.load_rows(call.warehouse, table, read_files(call.spark, table, [call.options.path]))
+def _load(call: Call) -> DataFrame:
+    warehouse, table, rows = call.warehouse, TABLES[call.options.name], call.spark.read.parquet(call.options.path)
+    if table == TRADES and "id" not in rows.columns:
+        return loading.append_trades(warehouse, rows)
+    if table in setup.CONFIG_VIEWS.values():
+        loading.change_config(warehouse, {table: rows}, call.now)
+    else:
+        loading.load_rows(warehouse, table, rows, call.now)
+    return warehouse.read(loading.refused_rows(table))
+
+
+def _backup(call: Call) -> DataFrame:
+    backups.back_up(call.warehouse, call.options.folder, call.now)
+    states = backups.list_backups(call.spark, call.options.folder)
+    return parameter_frame(call.spark, states.items(), "backup string, state string")
+
+
+def _restore(call: Call) -> DataFrame:
+    backups.restore(Warehouse(call.spark, call.options.warehouse), call.options.backup, call.options.form, call.as_of)
+    return setup.object_sizes(call.spark)
 
 
 def _truncate(call: Call) -> None:
@@ -206,20 +264,19 @@ def _parser() -> argparse.ArgumentParser:
         sub.set_defaults(run=run)
         sub.add_argument("--output", help="new folder for the whole result as Parquet; without it, rows are shown")
         sub.add_argument("--show", type=int, default=20, help="number of rows to show (default: 20)")
+        sub.add_argument("--as-of", type=date.fromisoformat, help="market date (default: latest bar date)")
         if on_warehouse:
             sub.add_argument("--warehouse", required=True, help="root folder of the warehouse")
             sub.add_argument("--start-from", help="folder of exports that stand in for tables not yet written")
-            sub.add_argument("--as-of", type=date.fromisoformat, help="market date (default: latest bar date)")
+            sub.add_argument("--now", type=_instant, help="time stamped on rows, with its UTC offset")
         return sub
 
-    job = command("job", _job, "run one job, or one of the day's two runs")
+    job = command("job", _job, "run one job, or a whole run of them")
     job.add_argument("name", choices=JOBS, metavar="NAME", help=", ".join(JOBS))
     job.add_argument("--landing", help="folder of landed responses")
-    job.add_argument("--now", type=_instant, help="time stamped on rows, with its UTC offset")
     job.add_argument("--load-from", help="init_warehouse: folder of exports to load")
     job.add_argument("--reset", action="store_true", help="init_warehouse: recreate existing tables too")
-    job.add_argument("--incremental", action="store_true", help="daily_close_run: refresh only affected indicators")
-    job.add_argument("--rate-sectors", action="store_true", help="weekly_reward: use the stored sector rotation")
+    job.add_argument("--rate-sectors", action="store_true", help="reward sectors by the stored sector rotation")
     job.add_argument("--equity", type=float, default=Account.equity, help="equity that positions are sized for")
     job.add_argument("--risk-share", type=float, default=Account.risk_share, help="share of equity risked per plan")
     job.add_argument("--exclude", nargs="*", default=(), help="symbols to leave out of breadth or of the picks")
@@ -242,9 +299,15 @@ def _parser() -> argparse.ArgumentParser:
     listing.add_argument("name", metavar="TABLE")
     listing.add_argument("--symbol", help="list this symbol only")
 
-    loading = command("load", _load, "upsert Parquet files, such as new trades or plans, into a table")
-    loading.add_argument("name", choices=TABLES, metavar="TABLE")
-    loading.add_argument("path")
+    load = command("load", _load, "check and upsert Parquet files, such as trades, plans or settings")
+    load.add_argument("name", choices=TABLES, metavar="TABLE")
+    load.add_argument("path", help="trades with a source_id in place of their id are given one")
+
+    command("backup", _backup, "back up the tables in both forms").add_argument("folder", help="folder of backups")
+
+    restore = command("restore", _restore, "replace the warehouse's content with a backup")
+    restore.add_argument("backup", help="one backup's own folder")
+    restore.add_argument("--form", choices=backups.FORMS, default="compressed")
 
     command("truncate", _truncate, "empty a table").add_argument("name", choices=TABLES, metavar="TABLE")
 

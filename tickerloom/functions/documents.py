@@ -21,7 +21,8 @@ def with_document(rows: DataFrame, text: str) -> DataFrame:
     # As the output of a generator, the parse is not copied into every filter that uses it.
     parse = f"""try_parse_json(concat('[', {text}, ',"{_END_MARKER}"]'))"""
     parsed = rows.selectExpr("*", f"explode(array({parse})) AS parsed")
-    valid = f"try_variant_get(parsed, '$[1]', 'string') <=> '{_END_MARKER}'"
+    ends_there = "try_variant_get(parsed, '$[2]') IS NULL"
+    valid = f"(try_variant_get(parsed, '$[1]', 'string') <=> '{_END_MARKER}' AND {ends_there})"
     return derive(
         parsed,
         doc=f"CASE WHEN {valid} THEN try_variant_get(parsed, '$[0]') END",

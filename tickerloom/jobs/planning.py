@@ -7,11 +7,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.functions.dates import market_midnight, monday_of
-from tickerloom.jobs.common import bars_until, resolve_as_of, upsert_stamped
-from tickerloom.jobs.reports import publish_plan_digests
+from tickerloom.jobs.common import resolve_as_of, upsert_stamped
+from tickerloom.jobs.recent import bars_for_scoring
+from tickerloom.jobs.reports import PLAN_DIGESTS, publish_plan_message
 from tickerloom.operators.bars import without_symbols
 from tickerloom.operators.calendar import span_of
 from tickerloom.operators.ranking import risk_reward, top_picks
+from tickerloom.plans.digests import plan_digests
 from tickerloom.plans.outcomes import trade_outcomes
 from tickerloom.plans.sizing import NOTES, THESIS, Account, sized_plans, with_last_prices
 from tickerloom.plans.tuning import retune
@@ -34,16 +36,28 @@ def weekly_plan(
     week = span_of("this_week", as_of)
     scores = risk_reward(warehouse.read_between(RISK_SCORES, *week), warehouse.read_between(REWARD_SCORES, *week))
     five_picks = F.broadcast(materialize(top_picks(without_symbols(scores, exclude_symbols))))
-    plans = sized_plans(with_last_prices(five_picks, bars_until(warehouse, as_of)), account)
+    plans = sized_plans(with_last_prices(five_picks, bars_for_scoring(warehouse, as_of)), account)
     plans = materialize(plans.withColumns({"thesis": F.lit(THESIS), "notes": F.lit(NOTES)}))
     run_together(
         warehouse.spark,
         lambda: warehouse.upsert(PLANS, plans),
-        lambda: publish_plan_digests(warehouse, plans, [monday_of(as_of)]),
+        lambda: warehouse.refresh_period(PLAN_DIGESTS, plan_digests(plans), monday_of(as_of)),
     )
     return plans.coalesce(1).sortWithinPartitions("rr_rank")
 
 
+def publish_weekly_plan(
+    warehouse: Warehouse,
+    replies: DataFrame,
+    as_of: date | None = None,
+    account: Account = Account(),
+    exclude_symbols: Sequence[str] = (),
+) -> DataFrame:
+    """Plan the week, write the prompt for its commentary, and turn the landed reply into the plan message."""
+    as_of = resolve_as_of(warehouse, as_of)
+    return publish_plan_message(warehouse, weekly_plan(warehouse, as_of, account, exclude_symbols), replies, as_of)
+
+
 def retune_weights(warehouse: Warehouse, as_of: date | None = None, now: datetime | None = None) -> DataFrame:
     """Derive next week's risk weights from last week's outcomes; store and return that one row."""
     as_of = resolve_as_of(warehouse, as_of)

@@ -1,17 +1,20 @@
 """Getting landed price responses into the warehouse."""
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.functions import summarize
-from tickerloom.jobs.common import quarantine_and
+from tickerloom.functions.dates import instant_literal, market_date, market_midnight
+from tickerloom.jobs.common import quarantine_and, resolve_as_of
 from tickerloom.market import INDEX_SYMBOL, OHLCV
-from tickerloom.operators.fetches import with_high_water
+from tickerloom.operators.fetches import fetch_queue, with_high_water
 from tickerloom.session import broadcast_if_small, materialize, parameter_frame
 from tickerloom.sources.merge import insert_missing
 from tickerloom.sources.prices import five_minute_bars, history_bars, landed_bars, latest_landed, session_bars
 from tickerloom.sources.responses import LANDING_ORDER, accepted, reject_unknown_symbols
-from tickerloom.sources.tables import DAILY_BARS, OHLCV_DDL, SYMBOLS, Table, by_day
+from tickerloom.sources.tables import DAILY_BARS, OHLCV_DDL, SYMBOLS, Table, by_day, by_month
 from tickerloom.sources.warehouse import Warehouse
 
 INTRADAY_ARCHIVE = Table(
@@ -20,6 +23,19 @@ INTRADAY_ARCHIVE = Table(
     key=("response_id", "seq"),
     filing=by_day("fetch_date"),
 )
+FETCH_QUEUE = Table(
+    "fetch_queue",
+    "as_of date, kind string, symbol string, from_date date, to_date date, reason string, n_tries bigint",
+    key=("as_of", "kind", "symbol", "from_date"),
+    filing=by_day("as_of"),
+    format="json",
+)
+INGESTED_RESPONSES = Table(
+    "state_ingested_responses",
+    "response_id bigint, fetched_at timestamp",
+    key=("response_id",),
+    filing=by_month(market_date("fetched_at")),
+)
 
 BAR_KEY = list(DAILY_BARS.key)
 
@@ -47,6 +63,28 @@ def ingest_index(warehouse: Warehouse, responses: DataFrame, index_symbol: str =
     return bars
 
 
+def unprocessed_responses(warehouse: Warehouse, responses: DataFrame) -> DataFrame:
+    """The id, time and kind of the price responses that ``ingest_new_prices`` has not seen. No body is read."""
+    landed = responses.selectExpr("response_id", "fetched_at", "kind <=> 'intraday' AS is_session")
+    return landed.join(warehouse.read(INGESTED_RESPONSES), "response_id", "left_anti").distinct()
+
+
+def ingest_new_prices(warehouse: Warehouse, responses: DataFrame, fetched_by: date | None = None) -> None:
+    """Run both ingests on the responses not yet processed, of those fetched up to the end of ``fetched_by``.
+
+    A response that lands late is ingested together with all that were fetched after it, so that it
+    cannot displace them. Responses count as processed only once their bars are stored.
+    """
+    if fetched_by:
+        responses = responses.where(f"fetched_at < {instant_literal(market_midnight(fetched_by + timedelta(days=1)))}")
+    unseen = materialize(unprocessed_responses(warehouse, responses))
+    earliest = dict(summarize(unseen, ["is_session"], since="unix_micros(min(fetched_at))").collect())
+    for is_session, ingest in ((True, ingest_intraday), (False, ingest_index)):
+        if is_session in earliest:
+            ingest(warehouse, responses.where(f"fetched_at >= timestamp_micros({earliest[is_session]})"))
+            warehouse.upsert(INGESTED_RESPONSES, unseen.where(F.col("is_session") == is_session))
+
+
 def with_action(after: DataFrame, before: DataFrame, upserted: DataFrame) -> DataFrame:
     """Mark each bar of a merged table as 'inserted', 'updated' or 'kept'."""
     written = broadcast_if_small(upserted.selectExpr(*BAR_KEY, "'inserted' AS if_new"))
@@ -83,3 +121,14 @@ def archive_intraday_bars(warehouse: Warehouse, responses: DataFrame) -> None:
     parsed = materialize(five_minute_bars(responses))
     bars = accepted(parsed).distinct()
     quarantine_and(warehouse, "archive_intraday_bars", parsed, lambda: warehouse.upsert(INTRADAY_ARCHIVE, bars))
+
+
+def publish_fetch_queue(warehouse: Warehouse, responses: DataFrame, as_of: date | None = None) -> DataFrame:
+    """Write the day's open requests as JSON lines for the fetching client, and return them.
+
+    ``as_of`` defaults to the latest session that was asked for. A rerun replaces that day's requests.
+    """
+    as_of = resolve_as_of(warehouse, as_of or responses.selectExpr("max(fetch_date)").first()[0])
+    requests = fetch_queue(warehouse.read(DAILY_BARS), warehouse.read(SYMBOLS), responses, as_of)
+    warehouse.refresh_period(FETCH_QUEUE, materialize(requests.withColumn("as_of", F.lit(as_of))), as_of)
+    return warehouse.read(FETCH_QUEUE, [as_of]).drop("as_of")

@@ -4,12 +4,15 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
+from tickerloom.functions import derive
 from tickerloom.functions.dates import date_literal, monday_of
 from tickerloom.jobs.common import bars_until, resolve_as_of
+from tickerloom.jobs.recent import bars_for_scoring
 from tickerloom.operators.breadth import with_sector_strength
 from tickerloom.operators.calendar import span_of
 from tickerloom.operators.config import pinned_config
 from tickerloom.operators.indicators import latest_closes, weekly_closes
+from tickerloom.operators.ordering import first_per_key
 from tickerloom.operators.ranking import with_scores
 from tickerloom.operators.reward import reward_rows, with_reward
 from tickerloom.operators.risk import risk_rows, with_risk
@@ -42,23 +45,31 @@ def _current_risk(warehouse: Warehouse, closes: DataFrame, as_of: date) -> DataF
     return risk_rows(with_risk(closes, warehouse.read(FUNDAMENTALS), weights, bounds))
 
 
-def weekly_risk(warehouse: Warehouse, as_of: date | None = None) -> None:
+def weekly_risk(warehouse: Warehouse, as_of: date | None = None, closes: DataFrame | None = None) -> None:
     """Score each symbol's last bar by the configuration of ``as_of`` and store it under that bar's week.
 
-    Beta counts as 1 unless one has been stored for the bar.
+    Beta counts as 1 unless one has been stored for the bar. A caller that has measured the last bars
+    already gives them as ``closes``.
     """
     as_of = resolve_as_of(warehouse, as_of)
-    warehouse.upsert(RISK_SCORES, _current_risk(warehouse, latest_closes(bars_until(warehouse, as_of)), as_of))
+    if closes is None:
+        closes = latest_closes(bars_for_scoring(warehouse, as_of))
+    warehouse.upsert(RISK_SCORES, _current_risk(warehouse, closes, as_of))
 
 
 def weekly_reward(
-    warehouse: Warehouse, as_of: date | None = None, rate_sectors: bool = False, as_written: bool = False
+    warehouse: Warehouse,
+    as_of: date | None = None,
+    rate_sectors: bool = False,
+    as_written: bool = False,
+    closes: DataFrame | None = None,
 ) -> None:
-    """Score the reward of each symbol's last bar and store it under that bar's week.
+    """Score the reward of each symbol's last bar, or of ``closes``, and store it under that bar's week.
 
     All sectors count as neutral, unless ``rate_sectors`` asks for their standing in the stored rotation.
     """
-    closes = latest_closes(bars_until(warehouse, as_of))
+    if closes is None:
+        closes = latest_closes(bars_for_scoring(warehouse, resolve_as_of(warehouse, as_of)))
     if rate_sectors:
         closes = with_sector_strength(closes, warehouse.read(ROTATION), warehouse.read(SYMBOLS))
     warehouse.upsert(REWARD_SCORES, reward_rows(with_reward(closes, as_written=as_written)))
@@ -67,7 +78,7 @@ def weekly_reward(
 def weekly_scores(warehouse: Warehouse, as_of: date | None = None) -> None:
     """Do the work of ``weekly_risk`` and ``weekly_reward`` with one pass over the bars."""
     as_of = resolve_as_of(warehouse, as_of)
-    closes = materialize(latest_closes(bars_until(warehouse, as_of)))
+    closes = materialize(latest_closes(bars_for_scoring(warehouse, as_of)))
     run_together(
         warehouse.spark,
         lambda: warehouse.upsert(RISK_SCORES, _current_risk(warehouse, closes, as_of)),
@@ -89,28 +100,35 @@ def backfill_reward(warehouse: Warehouse) -> DataFrame:
     return history
 
 
-def _week_closes(warehouse: Warehouse, day: date) -> DataFrame:
-    """The last bar up to a day of each symbol that has one in that day's week."""
-    return latest_closes(bars_until(warehouse, day)).where(f"week_start = {date_literal(monday_of(day))}")
-
-
-def _last_weeks_risk(warehouse: Warehouse, as_of: date) -> DataFrame:
-    _, sunday = span_of("last_week", as_of)
-    return risk_rows(score_history(warehouse, _week_closes(warehouse, sunday)))
+def rescore_risk_from(warehouse: Warehouse, first_day: date) -> None:
+    """Store anew the risk of every weekly close from a day on, as after a change of the configuration."""
+    closes = weekly_closes(warehouse.read(DAILY_BARS)).where(f"date >= {date_literal(first_day)}")
+    warehouse.upsert(RISK_SCORES, risk_rows(score_history(warehouse, closes)))
 
 
 def backfill_last_weeks_risk(warehouse: Warehouse, as_of: date | None = None) -> None:
     """Store just the week of risk history that retuning on ``as_of`` reads."""
-    warehouse.upsert(RISK_SCORES, _last_weeks_risk(warehouse, resolve_as_of(warehouse, as_of)))
+    monday, sunday = span_of("last_week", resolve_as_of(warehouse, as_of))
+    closes = latest_closes(bars_for_scoring(warehouse, sunday)).where(f"week_start = {date_literal(monday)}")
+    warehouse.upsert(RISK_SCORES, risk_rows(score_history(warehouse, closes)))
 
 
 def bootstrap_scores(warehouse: Warehouse, as_of: date | None = None) -> None:
-    """Give a new warehouse what the morning run reads: last week's risk and this week's two scores."""
+    """Give a new warehouse the whole risk history and both scores of every symbol's last bar, in one pass.
+
+    Where both give a risk, the week of ``as_of`` is scored by that day's configuration, as
+    ``weekly_risk`` does, and earlier weeks by the one then in force.
+    """
     as_of = resolve_as_of(warehouse, as_of)
-    closes = materialize(_week_closes(warehouse, as_of))
-    risk = _last_weeks_risk(warehouse, as_of).unionByName(_current_risk(warehouse, closes, as_of))
+    closes = weekly_closes(bars_until(warehouse, as_of))
+    closes = materialize(derive(closes, is_latest="date = max(date) OVER (PARTITION BY symbol)"))
+    latest = closes.where("is_latest")
+    history = derive(risk_rows(score_history(warehouse, closes)), preference="1")
+    this_week = f"week_start = {date_literal(monday_of(as_of))}"
+    current = derive(_current_risk(warehouse, latest, as_of), preference=f"if({this_week}, 0, 2)")
+    risk = first_per_key(history.unionByName(current), RISK_SCORES.key, "preference")
     run_together(
         warehouse.spark,
         lambda: warehouse.upsert(RISK_SCORES, risk),
-        lambda: warehouse.upsert(REWARD_SCORES, reward_rows(with_reward(closes))),
+        lambda: warehouse.upsert(REWARD_SCORES, reward_rows(with_reward(latest))),
     )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from tickerloom.functions import derive, summarize
 from tickerloom.functions.dates import date_literal
+from tickerloom.functions.documents import with_document
 from tickerloom.market import BAR_MINUTES, EXCHANGE, HISTORY_FLOOR, INDEX_SYMBOL
 from tickerloom.operators.calendar import calendar_slice
 from tickerloom.operators.ordering import with_row_number
@@ -57,3 +58,28 @@ def request_manifest(
         "request_no",
         f"(request_no - 1) DIV {batch_size} + 1 AS batch_no",
     )
+
+
+def fetch_queue(bars: DataFrame, symbols: DataFrame, responses: DataFrame, as_of: date) -> DataFrame:
+    """What is still to be fetched on ``as_of``: the index past its high-water mark, and unanswered sessions.
+
+    A listed symbol's session is wanted for ``as_of`` and for every earlier day that was asked for. Any
+    JSON array answers it, even an empty one. Later bars and responses are ignored.
+    """
+    today = date_literal(as_of)
+    index = ingest_ranges(bars.where(f"symbol = '{INDEX_SYMBOL}'"), symbols.limit(0), as_of).where("n_days > 0")
+
+    asked = with_document(responses.where(f"kind = 'intraday' AND fetch_date <= {today}"), "body")
+    tries = asked.selectExpr("symbol", "fetch_date AS from_date", "response_id", "shape = 'array' AS answers")
+    due = symbols.selectExpr("symbol", f"{today} AS from_date", "false AS answers")
+    sessions = summarize(
+        tries.unionByName(due, allowMissingColumns=True),
+        ["symbol", "from_date"],
+        n_tries="count(DISTINCT response_id)",
+        answered="any(answers)",
+    )
+    wanted = sessions.where("NOT answered").join(symbols, "symbol", "left_semi")
+    reason = "if(n_tries = 0, 'new', 'retry') AS reason"
+    return wanted.selectExpr(
+        "'intraday' AS kind", "symbol", "from_date", "from_date AS to_date", reason, "n_tries"
+    ).union(index.selectExpr("'daily'", "symbol", "from_date", "to_date", "'index'", "0L"))

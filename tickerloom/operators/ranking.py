@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.functions import derive
+from tickerloom.functions import derive, summarize
 from tickerloom.operators.ordering import top_per_key, with_row_number
 from tickerloom.operators.reward import with_reward
 from tickerloom.operators.risk import with_risk
@@ -13,6 +13,7 @@ PICKS_PER_WEEK = 5
 
 RANKING_COLUMNS = ("symbol", "week_start", "risk_score", "reward_score", "rr_ratio")
 
+_BEST_FIRST = "reward_score DESC, risk_score NULLS LAST, symbol"
 _RATIO = "CASE WHEN risk_score > 0 THEN reward_score / risk_score END"
 
 
@@ -46,6 +47,18 @@ def ranking(scores: DataFrame) -> DataFrame:
     return with_rank(materialize(scores.selectExpr(*RANKING_COLUMNS)))
 
 
+def ranking_on_demand(scores: DataFrame, bands: int = 1024) -> DataFrame:
+    """The rows of ``ranking`` for a view: nothing runs until they are asked for, and a filter on weeks prunes the scan.
+
+    Rewards lie between 0 and 1, so a week is ranked in fixed ``bands`` of them, each in a task of its own.
+    """
+    banded = derive(scores, band=f"coalesce(floor(reward_score * {bands}), -1)")
+    sizes = summarize(banded, ["week_start", "band"], n="count(*)")
+    ahead = derive(sizes, ahead="sum(n) OVER (PARTITION BY week_start ORDER BY band DESC) - n")
+    place = f"row_number() OVER (PARTITION BY week_start, band ORDER BY {_BEST_FIRST})"
+    return banded.join(ahead, ["week_start", "band"]).selectExpr(*RANKING_COLUMNS, f"ahead + {place} AS rr_rank")
+
+
 def top_picks(scores: DataFrame, picks: int = PICKS_PER_WEEK) -> DataFrame:
     """Each week's best rows with their ``rr_rank``; the other rows are never ranked."""
-    return top_per_key(scores, ["week_start"], "reward_score DESC, risk_score NULLS LAST, symbol", picks, "rr_rank")
+    return top_per_key(scores, ["week_start"], _BEST_FIRST, picks, "rr_rank")

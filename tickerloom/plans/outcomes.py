@@ -9,6 +9,7 @@ from tickerloom.operators.bars import trading_weeks
 from tickerloom.operators.joins import skew_safe_join
 from tickerloom.operators.ordering import with_running
 from tickerloom.plans.sizing import PLAN_KEY
+from tickerloom.session import materialize
 
 _FILL = {
     "fill_price": "coalesce(entry_price, (entry_min + entry_max) / 2)",
@@ -80,19 +81,24 @@ def plan_results(planned_trades: DataFrame) -> DataFrame:
 
 def plan_adherence(trades: DataFrame, plans: DataFrame) -> DataFrame:
     """For every trade: was it planned, was it bought inside the band, and was the size already used up?"""
-    planned = trades_by_week(trades).join(plans, PLAN_KEY).selectExpr(
+    opened = market_date("ts_open")
+    dated = derive(trades, week_start=f"CASE WHEN {is_weekday(opened)} THEN {week_start(opened)} END")
+    judged = dated.join(derive(plans, is_planned="true"), PLAN_KEY, "left").selectExpr(
         "id",
         *PLAN_KEY,
         "ts_open",
         "qty",
         "position_sz",
-        """CASE WHEN entry_price IS NULL OR entry_min IS NULL OR entry_max IS NULL THEN 'UNPRICED'
+        """CASE WHEN is_planned IS NULL THEN 'UNPLANNED'
+                WHEN entry_price IS NULL OR entry_min IS NULL OR entry_max IS NULL THEN 'UNPRICED'
                 WHEN entry_price < entry_min THEN 'BELOW'
                 WHEN entry_price > entry_max THEN 'ABOVE'
                 ELSE 'IN_BAND' END AS verdict""",
     )
+    judged = materialize(judged)
+    planned = judged.where("verdict != 'UNPLANNED'")
     checked = with_running(planned, PLAN_KEY, ["ts_open", "id"], qty_so_far=("sum", "coalesce(qty, 0)")).selectExpr(
         "id", *PLAN_KEY, "verdict", "qty_so_far", "qty_so_far > position_sz AS oversized"
     )
-    unplanned = trades.join(planned, "id", "left_anti").selectExpr("id", "symbol", "'UNPLANNED' AS verdict")
+    unplanned = judged.where("verdict = 'UNPLANNED'").select("id", "symbol", "verdict")
     return checked.unionByName(unplanned, allowMissingColumns=True)

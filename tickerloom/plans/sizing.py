@@ -3,6 +3,7 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tickerloom.functions import derive
 from tickerloom.operators.browsing import browse
@@ -34,8 +35,9 @@ class Account:
 
 
 def with_last_prices(picks: DataFrame, bars: DataFrame) -> DataFrame:
-    """Add the close and ATR of each pick's last bar, measuring no other symbol."""
-    closes = latest_closes(bars.join(picks, "symbol", "left_semi"))
+    """Add the close and ATR of the last bar of one week's few picks, which are named to the scan of the bars."""
+    symbols = [symbol for (symbol,) in picks.select("symbol").collect()]
+    closes = latest_closes(bars.where(F.col("symbol").isin(symbols)))
     return picks.join(closes.selectExpr("symbol", "close", "atr_14"), "symbol")
 
 

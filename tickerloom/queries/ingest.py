@@ -5,7 +5,7 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickerloom.jobs import prices, setup, symbols
+from tickerloom.jobs import loading, prices, setup, symbols
 from tickerloom.market import INDEX_SYMBOL
 from tickerloom.operators import fetches
 from tickerloom.operators.browsing import browse
@@ -13,7 +13,15 @@ from tickerloom.queries.inputs import RUN_DATE, RUN_TIME, scratch_warehouse
 from tickerloom.session import scratch_folder
 from tickerloom.sources.files import table_path
 from tickerloom.sources.responses import read_responses
-from tickerloom.sources.tables import DAILY_BARS, FUNDAMENTALS, RAW_FUNDAMENTALS, RAW_LISTINGS, RAW_PRICES, SYMBOLS
+from tickerloom.sources.tables import (
+    DAILY_BARS,
+    FUNDAMENTALS,
+    RAW_FUNDAMENTALS,
+    RAW_LISTINGS,
+    RAW_PRICES,
+    STORED_TABLES,
+    SYMBOLS,
+)
 from tickerloom.sources.warehouse import read_table
 
 
@@ -22,6 +30,12 @@ def init_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     return setup.init_warehouse(scratch_warehouse(spark), load_from=data_dir)
 
 
+def load_with_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Offer all stored rows to an empty warehouse; count per table and symbol what is loaded and what is refused."""
+    offered = {table: read_table(spark, data_dir, table) for table in STORED_TABLES}
+    return loading.load_tables(scratch_warehouse(spark), offered)
+
+
 def sync_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     """The symbol table after the landed listings have been merged into it."""
     warehouse = scratch_warehouse(spark, data_dir)
@@ -49,6 +63,19 @@ def symbol_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(symbols.SYMBOL_VERSIONS)
 
 
+def quarterly_financials(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest quarterly figures in all company documents, with the periods that were restated."""
+    warehouse = scratch_warehouse(spark, data_dir)
+    symbols.record_quarterly_financials(warehouse, read_responses(spark, data_dir, RAW_FUNDAMENTALS))
+    return warehouse.read(symbols.QUARTERLY_FINANCIALS)
+
+
+def publish_fetch_queue(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
+    """The index range and the intraday sessions that the fetching client still has to get."""
+    responses = read_responses(spark, data_dir, RAW_PRICES)
+    return prices.publish_fetch_queue(scratch_warehouse(spark, data_dir), responses, as_of)
+
+
 def request_manifest(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:
     """The intraday and fundamentals fetches to make, numbered in batches."""
     warehouse = scratch_warehouse(spark, data_dir)

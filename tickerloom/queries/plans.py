@@ -9,6 +9,7 @@ from tickerloom.jobs.common import resolve_as_of
 from tickerloom.operators.ranking import ranking, top_picks
 from tickerloom.plans import commentary, digests, sizing, status
 from tickerloom.queries.inputs import RUN_TIME, scratch_warehouse
+from tickerloom.research import backtests
 from tickerloom.sources.tables import DAILY_BARS, PLANS, RAW_REPLIES
 from tickerloom.sources.warehouse import read_table
 
@@ -21,6 +22,14 @@ def weekly_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return planning.weekly_plan(warehouse, as_of).drop("ref_close")
 
 
+def publish_weekly_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """This week's picks with their prompt, and the plan message made from the week's landed reply."""
+    warehouse = scratch_warehouse(spark, data_dir)
+    as_of = resolve_as_of(warehouse)
+    scores.weekly_scores(warehouse, as_of)
+    return planning.publish_weekly_plan(warehouse, read_table(spark, data_dir, RAW_REPLIES), as_of)
+
+
 def plan_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sized top-five plan of every week of history."""
     return sizing.sized_plans(top_picks(scores.score_history(scratch_warehouse(spark, data_dir))))
@@ -31,6 +40,17 @@ def plan_walk_forward(spark: SparkSession, data_dir: str) -> DataFrame:
     return status.walk_forward(plan_history(spark, data_dir), read_table(spark, data_dir, DAILY_BARS))
 
 
+def strategy_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The equity and drawdown from trading every week's top-five plan, beside the index."""
+    return backtests.strategy_backtest(plan_history(spark, data_dir), read_table(spark, data_dir, DAILY_BARS))
+
+
+def stop_target_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How a grid of stop and target distances would have done on every symbol and week, by risk bucket."""
+    warehouse = scratch_warehouse(spark, data_dir)
+    return backtests.stop_target_search(scores.score_history(warehouse), warehouse.read(DAILY_BARS))
+
+
 def browse_plans(spark: SparkSession, data_dir: str) -> DataFrame:
     """All stored plans, numbered from the newest week, beside that week's scores."""
     warehouse = scratch_warehouse(spark, data_dir)
@@ -88,3 +108,8 @@ def morning_run(spark: SparkSession, data_dir: str, now: datetime = RUN_TIME) ->
     as_of = resolve_as_of(warehouse)
     scores.bootstrap_scores(warehouse, as_of)
     return runs.morning_run(warehouse, data_dir, as_of, now)
+
+
+def catch_up_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plan and close every day since the last stored bar; show each evening's bars, scores, statuses and picks."""
+    return runs.catch_up_run(scratch_warehouse(spark, data_dir), landing=data_dir)

@@ -1,13 +1,16 @@
 """Checks on the stored tables and on what the vendor delivers."""
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tickerloom.jobs import integrity
+from tickerloom.jobs import backups, integrity, setup
 from tickerloom.jobs.common import resolve_as_of
 from tickerloom.operators.feed import feed_daily_bars, final_bars
 from tickerloom.quality import deliveries, history, tables
-from tickerloom.queries.inputs import scratch_warehouse
+from tickerloom.queries.inputs import RUN_TIME, scratch_warehouse
 from tickerloom.research.estimates import feed_delay
+from tickerloom.session import run_together, scratch_folder
 from tickerloom.sources.prices import latest_landed, session_bars
 from tickerloom.sources.responses import read_responses
 from tickerloom.sources.tables import DAILY_BARS, FEED, RAW_FUNDAMENTALS, RAW_LISTINGS, RAW_PRICES, SYMBOLS
@@ -61,3 +64,17 @@ def feed_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_feed_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated lateness of feed messages per day, to choose how long a stream should wait."""
     return feed_delay(read_table(spark, data_dir, FEED))
+
+
+def backup_restore(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Back a loaded warehouse up in both forms, restore each elsewhere, and measure every restored column."""
+    source = scratch_warehouse(spark)
+    setup.create_tables(source, load_from=data_dir)
+    backup = backups.back_up(source, scratch_folder(spark, "backups"), RUN_TIME)
+
+    def restored(form: str) -> DataFrame:
+        copy = scratch_warehouse(spark)
+        backups.restore(copy, backup, form)
+        return tables.column_stats(integrity.stored_tables(copy)).selectExpr(f"'{form}' AS form", "*")
+
+    return reduce(DataFrame.union, run_together(spark, *[partial(restored, form) for form in backups.FORMS]))

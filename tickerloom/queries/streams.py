@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickerloom.jobs.prices import BAR_KEY
 from tickerloom.queries.inputs import scratch_warehouse
-from tickerloom.sources.files import read_files
 from tickerloom.sources.tables import DAILY_BARS, FEED, RAW_PRICES, TRADES, Table
 from tickerloom.sources.warehouse import Warehouse
 from tickerloom.streaming import feed, plans, prices
@@ -30,17 +29,6 @@ def stream_daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return _caught_up(spark, data_dir, feed.stream_daily_bars, FEED).read(feed.LIVE_DAILY_BARS)
 
 
-def stream_settled_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily bars from the live feed, each appended once when the watermark has passed its day."""
-    # Spark never coalesces state partitions, so this stream gets one per core in a session of its own.
-    session = spark.newSession()
-    session.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
-    warehouse = scratch_warehouse(spark)
-    messages = replay(session, data_dir, FEED, _ARRIVAL[FEED], in_order=True)
-    feed.stream_settled_bars(warehouse, messages).awaitTermination()
-    return read_files(spark, feed.SETTLED_BARS, [feed.settled_bars_path(warehouse)])
-
-
 def stream_intraday_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Advances and declines per sector for every five-minute slot of the live feed."""
     return _caught_up(spark, data_dir, feed.stream_intraday_breadth, FEED).read(feed.SLOT_BREADTH)

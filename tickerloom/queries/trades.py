@@ -11,6 +11,7 @@ from tickerloom.plans import outcomes, tuning
 from tickerloom.queries.inputs import scratch_warehouse
 from tickerloom.research.feedback import replay_feedback_loop
 from tickerloom.research.optimal_weights import optimal_risk_weights
+from tickerloom.research.value_at_risk import value_at_risk
 from tickerloom.sources.tables import DAILY_BARS, FEED, PLANS, SYMBOLS, TRADES
 from tickerloom.sources.warehouse import read_table
 
@@ -74,6 +75,12 @@ def open_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     return trades.open_exposure(read_table(spark, data_dir, TRADES), read_table(spark, data_dir, DAILY_BARS))
 
 
+def book_value_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each day's open positions could lose in a day, per sector and overall, by the past year's moves."""
+    bars, symbols = (read_table(spark, data_dir, table) for table in (DAILY_BARS, SYMBOLS))
+    return value_at_risk(open_exposure(spark, data_dir), bars, symbols)
+
+
 def trade_slippage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each trade's entry price against the latest price that the feed had delivered."""
     return trades.trade_slippage(read_table(spark, data_dir, TRADES), read_table(spark, data_dir, FEED))

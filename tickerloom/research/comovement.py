@@ -117,12 +117,13 @@ def correlated_pairs(
     def list_links(tile: pa.Table) -> pa.Table:
         """The tile's links, except those that an earlier hash has put in one bucket too."""
         left, right, correlations = _tile_links(tile, n_days, threshold)
-        for earlier in np.stack(tile["buckets"].to_numpy()).T[: tile["hash_no"][0].as_py()]:
+        for earlier in np.stack(tile["buckets"].to_numpy()).T:
             is_new = earlier[left] != earlier[right]
             left, right, correlations = left[is_new], right[is_new], correlations[is_new]
         return pa.table({"a": tile["symbol"].take(left), "b": tile["symbol"].take(right), "correlation": correlations})
 
     hashed = materialize(shares.mapInArrow(add_buckets, f"{shares.schema.toDDL()}, buckets array<long>"))
     bucketed = hashed.selectExpr("*", "posexplode(buckets) AS (hash_no, bucket)")
+    bucketed = derive(bucketed, buckets="slice(buckets, 1, hash_no)")
     found = _per_tile(bucketed, "bucket", block_size, list_links, "a string, b string, correlation double")
     return found.selectExpr("least(a, b) AS symbol_a", "greatest(a, b) AS symbol_b", "correlation")

@@ -34,11 +34,6 @@ class Location:
         names = (status.getPath().getName() for status in self._files.listStatus(self._path))
         return sorted(name for name in names if not name.startswith((".", "_")))
 
-    def last_match(self) -> "Location | None":
-        """Of the paths that match this one as a pattern, the last by name."""
-        matches = self._files.globStatus(self._path)
-        return Location(self._spark, matches[-1].getPath().toString()) if matches else None
-
     def read_text(self) -> str:
         stream = self._files.open(self._path)
         try:
@@ -57,9 +52,6 @@ class Location:
         if self.exists() or not self._files.rename(draft, self._path):
             raise FileExistsError(self.absolute())
 
-    def set_modified(self, epoch_millis: int) -> None:
-        self._files.setTimes(self._path, epoch_millis, -1)
-
 
 def table_path(folder: str, table: Table) -> str:
     """Where a folder of exports keeps a table, as one file or as a folder of files."""
@@ -81,9 +73,9 @@ def read_files(spark: SparkSession, table: Table, paths: Sequence[str]) -> DataF
     reader = spark.read.format(table.format).schema(table.ddl)
     if table.format != "parquet":
         reader = reader.options(mode="FAILFAST", wholetext=True)
-    return with_finite_doubles(reader.load(list(paths)), table)
+    return reader.load(list(paths))
 
 
 def read_export(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     """Read one table from a folder of exports."""
-    return read_files(spark, table, [table_path(folder, table)])
+    return with_finite_doubles(read_files(spark, table, [table_path(folder, table)]), table)

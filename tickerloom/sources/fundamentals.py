@@ -1,10 +1,10 @@
-"""Company documents, landed or stored, and the two values that are read from them."""
+"""Company documents, landed or stored, and the values that are read from them."""
 
 from pyspark.sql import DataFrame
 
-from tickerloom.functions import derive
+from tickerloom.functions import derive, summarize
 from tickerloom.functions.documents import json_number, json_string, with_document
-from tickerloom.sources.responses import with_outcome
+from tickerloom.sources.responses import LANDING_ORDER, with_outcome
 
 
 def company_documents(responses: DataFrame) -> DataFrame:
@@ -30,3 +30,31 @@ def debt_ratios(documents: DataFrame, text: str = "payload") -> DataFrame:
     """Replace the document in column ``text`` by ``der``, its debt-to-equity ratio or null."""
     parsed = with_document(documents, text)
     return derive(parsed, der=json_number("doc", "Highlights.DebtEquity")).drop(text, "doc", "shape")
+
+
+def quarterly_figures(stored: DataFrame, responses: DataFrame) -> DataFrame:
+    """Each symbol's last reported revenue and debt ratio per period, and whether its reports ever disagreed.
+
+    Reports are the entries of ``Financials.Quarterly`` that name a month. The stored document comes
+    before all landed ones, and has no ``response_id``.
+    """
+    landed = responses.select("symbol", "body", "fetched_at", "response_id")
+    documents = landed.unionByName(stored.selectExpr("symbol", "payload AS body"), allowMissingColumns=True)
+    entries = with_document(documents, "body").selectExpr(
+        "* EXCEPT (body, doc, shape)",
+        "posexplode(try_variant_get(doc, '$.Financials.Quarterly', 'array<variant>')) AS (seq, report)",
+    )
+    reports = derive(
+        entries,
+        period=json_string("report", "period"),
+        revenue=json_number("report", "revenue"),
+        debt_equity=json_number("report", "DebtEquity"),
+    ).where(r"period RLIKE r'^(?!0000)\d{4}-(0[1-9]|1[0-2])\z'")
+    periods = summarize(
+        reports.drop("report").distinct(),
+        ["symbol", "period"],
+        latest=f"max_by(struct(revenue, debt_equity, response_id), {LANDING_ORDER})",
+        n_reports="count(*)",
+        restated="min(struct(revenue, debt_equity)) != max(struct(revenue, debt_equity))",
+    )
+    return periods.select("symbol", "period", "latest.*", "n_reports", "restated")

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tickerloom.functions import derive
 from tickerloom.functions.documents import json_elements, with_document
 from tickerloom.market import INDEX_SYMBOL
-from tickerloom.sources.files import Location, read_export, table_path
-from tickerloom.sources.tables import Table, by_month
+from tickerloom.sources.files import Location, read_export, read_files, table_path
+from tickerloom.sources.tables import RAW_REPLIES, Table, by_month
 
 # ``seq`` is an element's position in its response, from 1, and 0 for the response as a whole.
 LANDING_ORDER = "struct(fetched_at, response_id, seq)"
@@ -35,6 +35,12 @@ def read_responses(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     return responses
 
 
+def read_replies(spark: SparkSession, folder: str) -> DataFrame:
+    """The language model's landed replies; none if it has not answered yet."""
+    path = table_path(folder, RAW_REPLIES)
+    return read_files(spark, RAW_REPLIES, [path] if Location(spark, path).exists() else [])
+
+
 def with_outcome(responses: DataFrame, expected_shape: str) -> DataFrame:
     """Parse ``body`` into ``doc`` and ``shape``, and add its ``outcome``.
 

@@ -30,6 +30,21 @@ class Filing:
         return f"({self.dated_by} BETWEEN {days[0]} AND last_day({days[-1]}) AND {self.period} IN ({', '.join(days)}))"
 
 
+@dataclass(frozen=True)
+class Slots:
+    """How rows without a date in their key are split: by the remainder of the formula ``numbered_by``."""
+
+    numbered_by: str
+    count: int
+
+    @property
+    def period(self) -> str:
+        return f"pmod({self.numbered_by}, {self.count})"
+
+    def is_in(self, periods: Collection[int]) -> str:
+        return f"({self.period} IN ({', '.join(map(str, sorted(periods)))}))"
+
+
 def by_day(dated_by: str) -> Filing:
     return Filing(dated_by, monthly=False)
 
@@ -49,7 +64,7 @@ class Table:
     name: str
     ddl: str
     key: tuple[str, ...]
-    filing: Filing | None = None
+    filing: Filing | Slots | None = None
     format: str = "parquet"
 
     @property
@@ -91,6 +106,7 @@ TRADES = Table(
     "id bigint, symbol string, ts_open timestamp, ts_close timestamp, entry_price double, exit_price double, "
     "qty bigint",
     key=("id",),
+    filing=Slots("id DIV 1000000", 1024),
 )
 RISK_WEIGHTS = Table(
     "model_config_risk_weights",
@@ -117,14 +133,14 @@ RISK_SCORES = Table(
     "symbol string, week_start date, rsi_norm double, atrp_norm double, beta_norm double, der_norm double, "
     "score double, bucket string",
     key=("symbol", "week_start"),
-    filing=by_month("week_start"),
+    filing=by_day("week_start"),
 )
 REWARD_SCORES = Table(
     "fact_weekly_reward",
     "symbol string, week_start date, mom_norm double, trend_norm double, bb_norm double, vol_norm double, "
     "sector_norm double, reward_score double",
     key=("symbol", "week_start"),
-    filing=by_month("week_start"),
+    filing=by_day("week_start"),
 )
 BREADTH = Table(
     "fact_breadth_daily",

@@ -1,6 +1,6 @@
 """Keyed tables on plain files, with upserts that a stop cannot damage.
 
-Parquet has no update, so an upsert rewrites the periods (usually months) that it touches. They go
+Parquet has no update, so an upsert rewrites the periods (usually months) that it changes. They go
 to a new folder, and a small manifest that names the current folder of each period is added last::
 
     <root>/<table>/data/<write id>/period=2024-06-01/*.parquet
@@ -13,29 +13,39 @@ at a time.
 
 import json
 import uuid
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from dataclasses import dataclass, field
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tickerloom.functions.dates import date_literal
-from tickerloom.session import apply_runtime_settings
-from tickerloom.sources.files import Location, read_files, table_path
+from tickerloom.functions.numbers import finite
+from tickerloom.session import apply_runtime_settings, cached
+from tickerloom.sources.files import Location, read_files, table_path, with_finite_doubles
 from tickerloom.sources.merge import MergeRule, overwrite
 from tickerloom.sources.tables import Table
 
+Period = date | int
+
 # The only period of a table that is written in one piece.
 WHOLE = date.min
 
+# Resets are counted like the writes to a table of this name.
+_RESETS = "_resets"
+
 
 @dataclass(frozen=True)
 class _Manifest:
-    """A table's current files: a folder per written period (none if emptied), and an export for the rest."""
+    """A table's current files: a folder per written period (none if emptied), and an export for the rest.
+
+    ``replaced_in`` is the last version that may have removed rows.
+    """
 
     version: int = 0
     export: str | None = None
-    folders: dict[date, str | None] = field(default_factory=dict)
+    folders: dict[Period, str | None] = field(default_factory=dict)
+    replaced_in: int = 0
 
 
 class Warehouse:
@@ -53,11 +63,13 @@ class Warehouse:
         self.spark = spark
         self.root = str(root).rstrip("/")
         self.start_from = start_from
+        self.after_write: Callable[[str], None] = lambda table_name: None
+        self._last_seen: dict[str, _Manifest] = {}
 
     def exists(self, table: Table) -> bool:
         return self._manifest(table) != _Manifest()
 
-    def read(self, table: Table, periods: Collection[date] | None = None) -> DataFrame:
+    def read(self, table: Table, periods: Collection[Period] | None = None) -> DataFrame:
         """The table's current rows, or those of some periods, whose files alone are then opened."""
         return self._read(table, self._manifest(table), periods)
 
@@ -73,41 +85,88 @@ class Warehouse:
         periods = None if manifest.export else sorted(self._folders(table, manifest))[-1:]
         return self._read(table, manifest, periods).selectExpr(f"max({table.filing.dated_by})").first()[0]
 
-    def upsert(self, table: Table, rows: DataFrame, rule: MergeRule = overwrite) -> set[date]:
-        """Merge rows into the table by key and return the periods that were rewritten.
+    def version(self, table: Table) -> int:
+        """A number that every write to the table raises."""
+        return self._manifest(table).version
+
+    def periods_written_since(self, table: Table, version: int) -> set[Period] | None:
+        """The periods that upserts have changed after a version; None if rows may also have been removed."""
+        manifest = self._manifest(table)
+        if not manifest.replaced_in <= version <= manifest.version:
+            return None
+        before = self._manifest_at(table, version).folders
+        return {period for period, folder in manifest.folders.items() if folder != before.get(period)}
+
+    def rows_written_since(self, table: Table, version: int) -> DataFrame | None:
+        """The rows that upserts have added or changed after a version; None if that can no longer be told."""
+        periods = self.periods_written_since(table, version)
+        if periods is None:
+            return None
+        before = self._manifest_at(table, version)
+        needed = [folder for period, folder in self._folders(table, before).items() if period in periods]
+        if not all(Location(self.spark, folder).exists() for folder in needed):
+            return None
+        return _not_among(self.read(table, periods), self._read(table, before, periods))
+
+    def upsert(self, table: Table, rows: DataFrame, rule: MergeRule = overwrite) -> set[Period]:
+        """Merge rows into the table by key and return their periods. Only periods that change are rewritten.
 
         Columns that the table lacks are ignored, and columns that the rows lack are left as stored.
         """
-        manifest = self._manifest(table)
-        rows = rows.selectExpr(*[name for name in table.columns if name in rows.columns])
-        if table.filing is None or not (manifest.export or manifest.folders):
-            written = self._write(table, rule(self._read(table, manifest), rows, list(table.key)))
-            self._commit(table, _Manifest(manifest.version + 1, None, written))
+        manifest, key = self._manifest(table), list(table.key)
+        rows = rows.selectExpr(*_typed(table, rows.columns))
+        if not (manifest.export or manifest.folders):
+            written = self._write(table, rule(self._read(table, manifest), rows, key))
+            self._commit(table.name, _Manifest(manifest.version + 1, None, written, manifest.replaced_in))
             return set(written)
-        rows.persist()
-        try:
-            periods = self.periods_of(table, rows)
-            if periods:
-                merged = rule(self._read(table, manifest, periods), rows, list(table.key))
-                self._replace_periods(table, manifest, merged, periods)
-            return periods
-        finally:
-            rows.unpersist()
+        with cached(rows):
+            periods = self.periods_of(table, rows) if table.filing else {WHOLE}
+            stored = self._read(table, manifest, periods)
+            settled = rows if rule is overwrite else rule(stored.join(rows, key, "left_semi"), rows, key)
+            if changed := periods and self.periods_of(table, _not_among(settled, stored)):
+                incoming = rows.where(table.filing.is_in(changed)) if table.filing else rows
+                merged = rule(self._read(table, manifest, changed), incoming, key)
+                folders = manifest.folders | self._write(table, merged)
+                export = manifest.export if table.filing else None
+                self._commit(table.name, _Manifest(manifest.version + 1, export, folders, manifest.replaced_in))
+        return periods
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make the rows the table's whole content."""
-        version = self._manifest(table).version
-        self._commit(table, _Manifest(version + 1, None, self._write(table, rows)))
+        version = self.version(table) + 1
+        self._commit(table.name, _Manifest(version, None, self._write(table, rows), version))
 
-    def replace_periods(self, table: Table, rows: DataFrame, periods: Collection[date] = ()) -> None:
+    def replace_periods(self, table: Table, rows: DataFrame, periods: Collection[Period] = ()) -> None:
         """Make the rows the whole content of their periods, and empty any other of ``periods``."""
-        self._replace_periods(table, self._manifest(table), rows, periods)
+        manifest = self._manifest(table)
+        folders = manifest.folders | dict.fromkeys(periods) | self._write(table, rows)
+        self._commit(table.name, _Manifest(manifest.version + 1, manifest.export, folders, manifest.version + 1))
+
+    def refresh_period(self, table: Table, rows: DataFrame, period: Period) -> None:
+        """Make the rows the whole content of their one period, unless they are that already."""
+        if period in self._manifest(table).folders:
+            stored, fresh = self.read(table, [period]), rows.selectExpr(*_typed(table, table.columns))
+            if table.format == "text":
+                fresh = fresh.selectExpr(*[rf"{name} || '\n' AS {name}" for name in table.columns])
+            if _not_among(fresh, stored).unionByName(_not_among(stored, fresh)).isEmpty():
+                return
+        self.replace_periods(table, rows, [period])
 
     def truncate(self, table: Table) -> None:
         """Empty the table, creating it if it is absent. It keeps its schema."""
-        self._commit(table, _Manifest(self._manifest(table).version + 1))
+        self._empty(table.name)
+
+    def reset(self) -> None:
+        """Empty every table, reports and the jobs' own state included, and let all streams start anew."""
+        for name in [*Location(self.spark, self.root).children(), _RESETS]:
+            if name == _RESETS or self._latest_manifest(f"{self.root}/{name}"):
+                self._empty(name)
+
+    def stream_folder(self, name: str) -> str:
+        """Where a stream keeps its progress. Every reset gives it a new place."""
+        return f"{self.root}/_streams/{self._resets()}/{name}"
 
-    def folders(self, table: Table) -> dict[date, str]:
+    def folders(self, table: Table) -> dict[Period, str]:
         """The current folder of each written period, for readers outside this library."""
         return self._folders(table, self._manifest(table))
 
@@ -120,23 +179,44 @@ class Warehouse:
         return sorted(set(written) - set(self.folders(table).values()))
 
     @staticmethod
-    def periods_of(table: Table, rows: DataFrame) -> set[date]:
+    def periods_of(table: Table, rows: DataFrame) -> set[Period]:
         """The periods under which the table would file these rows."""
+        if table.filing is None:
+            return set() if rows.isEmpty() else {WHOLE}
         return {period for (period,) in rows.selectExpr(_checked_period(table)).distinct().collect()}
 
+    def _resets(self) -> int:
+        return (self._latest_manifest(f"{self.root}/{_RESETS}") or _Manifest()).version
+
     def _manifest(self, table: Table) -> _Manifest:
         return self._latest_manifest(f"{self.root}/{table.name}") or self._starting_manifest(table)
 
+    def _manifest_at(self, table: Table, version: int) -> _Manifest:
+        return self._load(f"{self.root}/{table.name}", version) if version else self._starting_manifest(table)
+
+    def _manifest_file(self, table_folder: str, version: int) -> Location:
+        return Location(self.spark, f"{table_folder}/manifests/{version:08d}.json")
+
     def _latest_manifest(self, table_folder: str) -> _Manifest | None:
-        latest = Location(self.spark, f"{table_folder}/manifests/*.json").last_match()
-        if latest is None:
-            return None
-        stored = json.loads(latest.read_text())
-        folders = {date.fromisoformat(period): folder for period, folder in stored["folders"].items()}
-        return _Manifest(stored["version"], stored["export"], folders)
+        """Versions have no gaps, so the last is found in growing steps from the last one seen, without a listing."""
+        seen = self._last_seen.get(table_folder, _Manifest())
+        version, step = seen.version, 1
+        while step:
+            if self._manifest_file(table_folder, version + step).exists():
+                version, step = version + step, 2 * step
+            else:
+                step //= 2
+        if version > seen.version:
+            seen = self._last_seen[table_folder] = self._load(table_folder, version)
+        return seen if version else None
+
+    def _load(self, table_folder: str, version: int) -> _Manifest:
+        stored = json.loads(self._manifest_file(table_folder, version).read_text())
+        folders = {_parse_period(period): folder for period, folder in stored["folders"].items()}
+        return _Manifest(version, stored["export"], folders, stored["replaced_in"])
 
     def _starting_manifest(self, table: Table) -> _Manifest:
-        if self.start_from is None:
+        if self.start_from is None or self._resets():
             return _Manifest()
         export = Location(self.spark, table_path(self.start_from, table))
         origin = Location(self.spark, f"{self.start_from}/{table.name}").absolute()
@@ -145,43 +225,38 @@ class Warehouse:
             return _Manifest(0, theirs.export, folders)
         return _Manifest(export=export.absolute() if export.exists() else None)
 
-    def _commit(self, table: Table, manifest: _Manifest) -> None:
-        content = {
-            "schema": table.ddl,
-            "key": table.key,
-            "version": manifest.version,
-            "export": manifest.export,
-            "folders": {period.isoformat(): folder for period, folder in sorted(manifest.folders.items())},
-        }
-        path = f"{self.root}/{table.name}/manifests/{manifest.version:08d}.json"
-        Location(self.spark, path).create_text(json.dumps(content, indent=1))
-
-    def _folders(self, table: Table, manifest: _Manifest) -> dict[date, str]:
+    def _empty(self, table_name: str) -> None:
+        version = (self._latest_manifest(f"{self.root}/{table_name}") or _Manifest()).version + 1
+        self._commit(table_name, _Manifest(version, replaced_in=version))
+
+    def _commit(self, table_name: str, manifest: _Manifest) -> None:
+        folders = {str(period): folder for period, folder in sorted(manifest.folders.items())}
+        content = {"export": manifest.export, "replaced_in": manifest.replaced_in, "folders": folders}
+        self._manifest_file(f"{self.root}/{table_name}", manifest.version).create_text(json.dumps(content, indent=1))
+        self.after_write(table_name)
+
+    def _folders(self, table: Table, manifest: _Manifest) -> dict[Period, str]:
         home = f"{self.root}/{table.name}"
         return {period: _resolve(home, folder) for period, folder in manifest.folders.items() if folder}
 
-    def _read(self, table: Table, manifest: _Manifest, periods: Collection[date] | None = None) -> DataFrame:
+    def _read(self, table: Table, manifest: _Manifest, periods: Collection[Period] | None = None) -> DataFrame:
         folders = self._folders(table, manifest)
         written = read_files(self.spark, table, [folders[day] for day in folders if periods is None or day in periods])
         unwritten = None if periods is None else set(periods) - manifest.folders.keys()
         if manifest.export is None or unwritten == set():
             return written
-        exported = read_files(self.spark, table, [manifest.export])
-        if unwritten:
+        exported = with_finite_doubles(read_files(self.spark, table, [manifest.export]), table)
+        if unwritten and table.filing:
             exported = exported.where(table.filing.is_in(unwritten))
         elif manifest.folders:
             exported = exported.where(f"NOT {table.filing.is_in(manifest.folders)}")
         return exported.unionByName(written) if folders else exported
 
-    def _replace_periods(self, table: Table, manifest: _Manifest, rows: DataFrame, periods: Collection[date]) -> None:
-        folders = manifest.folders | dict.fromkeys(periods) | self._write(table, rows)
-        self._commit(table, _Manifest(manifest.version + 1, manifest.export, folders))
-
-    def _write(self, table: Table, rows: DataFrame) -> dict[date, str]:
+    def _write(self, table: Table, rows: DataFrame) -> dict[Period, str]:
         """Write rows to a new folder and return the folder of each period that got any."""
         folder = f"data/{uuid.uuid4().hex}"
         path = f"{self.root}/{table.name}/{folder}"
-        typed = [f"CAST({name} AS {kind}) AS {name}" for name, kind in table.types.items()]
+        typed = _typed(table, table.columns)
         if table.filing is None:
             rows.selectExpr(*typed).write.save(path, table.format)
             return {WHOLE: folder}
@@ -194,7 +269,7 @@ class Warehouse:
             filed = filed.hint("rebalance", "period")
         filed.sortWithinPartitions("period", *table.key).write.save(path, table.format, partitionBy="period")
         names = Location(self.spark, path).children()
-        return {date.fromisoformat(name.removeprefix("period=")): f"{folder}/{name}" for name in names}
+        return {_parse_period(name.removeprefix("period=")): f"{folder}/{name}" for name in names}
 
 
 def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
@@ -205,6 +280,22 @@ def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     return source.read(table)
 
 
+def _typed(table: Table, columns: Collection[str]) -> list[str]:
+    """Those of the table's columns as it stores them. Cleaning doubles here lets filters reach its scans."""
+    casts = {name: (f"CAST({name} AS {kind})", kind) for name, kind in table.types.items() if name in columns}
+    return [f"{finite(cast) if kind == 'double' else cast} AS {name}" for name, (cast, kind) in casts.items()]
+
+
+def _not_among(rows: DataFrame, others: DataFrame) -> DataFrame:
+    """The rows that no other one equals in all their columns."""
+    packed = f"struct({', '.join(rows.columns)}) AS whole"
+    return rows.selectExpr(packed).join(others.selectExpr(packed), "whole", "left_anti").selectExpr("whole.*")
+
+
+def _parse_period(text: str) -> Period:
+    return int(text) if text.isdigit() else date.fromisoformat(text)
+
+
 def _checked_period(table: Table) -> str:
     return f"coalesce({table.filing.period}, raise_error('A row for {table.name} has no date to be filed under.'))"
 

@@ -1,7 +1,7 @@
 """Structured Streaming jobs that keep warehouse tables current as files land.
 
 Corrections and late messages must count however late they come, so a watermark could never release
-these jobs' state. It is kept in dated warehouse tables instead, of which a batch opens only the
-periods that it touches. Every merge is idempotent, so a batch that is replayed after a stop changes
-nothing. ``feed.stream_settled_bars`` is the watermarked alternative for append-only consumers.
+these jobs' state. It is kept in dated files instead, of which a batch opens only the days that it
+touches, and only its own keys are worked out again. A batch that is replayed after a stop changes
+nothing.
 """

@@ -13,7 +13,7 @@ from tickerloom.operators.reward import with_reward
 from tickerloom.session import materialize, run_together
 from tickerloom.sources.prices import landed_bars
 from tickerloom.sources.responses import LATEST_LANDED_FIRST, accepted, reject_unknown_symbols
-from tickerloom.sources.tables import DAILY_BARS, SYMBOLS, Table, by_month, doubles
+from tickerloom.sources.tables import DAILY_BARS, SYMBOLS, Slots, Table, by_month, doubles
 from tickerloom.sources.warehouse import Warehouse
 from tickerloom.streaming.runner import start
 
@@ -30,7 +30,12 @@ LATEST_SCORES = Table(
 )
 
 _BAR_STRUCT = f"struct<date:date,{','.join(f'{name}:double' for name in OHLCV)}>"
-_RECENT_BARS = Table("state_latest_scores", f"symbol string, dates array<date>, tail array<{_BAR_STRUCT}>", ("symbol",))
+_RECENT_BARS = Table(
+    "state_latest_scores",
+    f"symbol string, dates array<date>, tail array<{_BAR_STRUCT}>",
+    key=("symbol",),
+    filing=Slots("hash(symbol)", 32),
+)
 
 
 def stream_upsert_bars(warehouse: Warehouse, responses: DataFrame, every: str | None = None) -> StreamingQuery:
