@@ -51,7 +51,7 @@ def folder(spark, tmp_path_factory):
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.text(st.sampled_from("    \n\t\r\x1c\x85\xa0  ’　'sta1.é漢😀")), min_size=1))
+@given(st.lists(st.text(st.sampled_from("    \n\t\r\x1c\x85\xa0  ’　'sta1.,é漢😀")), min_size=1))
 def test_encoding_word_by_word_equals_encoding_whole_texts(tokenizer, encoder, texts):
     encoded = [np.frombuffer(ids, "<u2").tolist() for ids in encoder([text.encode() for text in texts])]
     assert encoded == [tokenizer.encode(text, add_special_tokens=False).ids + [0] for text in texts]

@@ -33,7 +33,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerloom.llm.texts import as_bytes, run_starts, text_chunks
+from tickerloom.llm.texts import as_bytes, per_worker, run_starts, text_chunks
 from tickerloom.llm.token_ids import TextEncoder, splits_at_spaces
 from tickerloom.operators.ordering import with_running
 from tickerloom.session import materialize
@@ -158,9 +158,10 @@ def write_token_records(
         raise FileExistsError(f"{folder} already holds a data set.")
     definition = Path(tokenizer).read_text(encoding="utf-8")
     by_word = splits_at_spaces(definition)
+    encoder = per_worker(spark, lambda: TextEncoder(definition, by_word, end_id))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _write_shards(_payloads(batches, TextEncoder(definition, by_word, end_id)), folder, shard_bytes)
+        return _write_shards(_payloads(batches, encoder()), folder, shard_bytes)
 
     # With the input partition as the last key, even a flood of identical rows spreads over the tasks.
     order = [F.asc_nulls_last("doc_id"), "digest", "origin"]

@@ -1,11 +1,12 @@
 """What the corpus operators share: words as SQL formulas, samples, and Python work on batches of texts."""
 
 from collections.abc import Callable, Iterator, Sequence
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -15,6 +16,7 @@ CHUNK_BYTES = 1 << 20
 # Tells documents apart even where their ids are null or repeat, and sorts null ids last.
 DOCUMENT_KEY = "struct(doc_id IS NULL AS unnamed, doc_id, xxhash64(text) AS digest)"
 
+T = TypeVar("T")
 ChunkFunction = Callable[[list[bytes]], Sequence[tuple]]
 
 
@@ -80,6 +82,21 @@ def map_texts(
     return given.mapInArrow(derive_all, StructType([*given.schema.fields[:-1], *found.fields]))
 
 
+def per_worker(spark: SparkSession, make: Callable[[], T]) -> Callable[[], T]:
+    """For tasks to call: gives the object that ``make`` built in their Python worker, building it on first use.
+
+    A worker keeps a broadcast value from one task to the next, so a cache stored there stays warm.
+    """
+    slot = spark.sparkContext.broadcast([])
+
+    def get() -> T:
+        if not slot.value:
+            slot.value.append(make())
+        return slot.value[0]
+
+    return get
+
+
 def run_starts(values: np.ndarray) -> np.ndarray:
     """Where each run of equal values begins."""
     differs = np.ones(len(values), bool)

@@ -2,6 +2,8 @@
 
 import json
 import os
+import string
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -10,13 +12,13 @@ from tokenizers import Tokenizer
 
 from tickerloom.llm.texts import distinct_pieces
 
-CACHED_BYTES = 48 << 20
+CACHED_BYTES = 100 << 20
 _ENTRY_BYTES = 100
 _WORDS_PER_CALL = 256
 
 # First bytes of characters that are surely no white space: 0xC2 and 0xE1 to 0xE3 begin Unicode's spaces.
-_SOLID = np.array([byte > 0x20 and byte not in (0xC2, 0xE1, 0xE2, 0xE3) for byte in range(256)])
-_WORD_OPENINGS = frozenset(b" " + bytes([byte]) for byte in np.flatnonzero(_SOLID))
+_SOLID = bytes(byte for byte in range(0x21, 0x100) if byte not in (0xC2, 0xE1, 0xE2, 0xE3))
+_WORD_OPENINGS = frozenset(bytes([0x20, byte]) for byte in _SOLID)
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
@@ -38,9 +40,19 @@ def splits_at_spaces(definition: str) -> bool:
 
 
 def _word_starts(data: np.ndarray) -> np.ndarray:
-    starts = data == 0x20
-    starts[:-1] &= _SOLID[data[1:]]
-    starts[-1:] = False
+    """Where a byte-level tokenizer is sure to split, and neither side depends on the other.
+
+    That is before the last white space ahead of a word, also after it if it is a line break, and
+    between an ASCII letter and punctuation.
+    """
+
+    def among(members: bytes) -> np.ndarray:
+        return np.frombuffer(data.tobytes().translate(bytes(byte in members for byte in range(256))), bool)
+
+    starts, solid = np.zeros(len(data), bool), among(_SOLID)[1:]
+    starts[:-1] = among(b" \n")[:-1] & solid
+    starts[1:] |= (data[:-1] == 0x0A) & solid
+    starts[1:] |= among(string.ascii_letters.encode())[:-1] & among(string.punctuation.encode())[1:]
     return starts
 
 
@@ -65,18 +77,20 @@ class TextEncoder:
 
     def __call__(self, texts: list[bytes]) -> list[bytes]:
         if not self._by_word:
-            return [self._encode(text).tobytes() + self._end for text in texts]
-        # An empty line after each text keeps a trailing space from looking like the start of a word.
-        separated = [part for text in texts for part in (text.decode(errors="replace").encode(), b"\n")]
+            return [self._encode([text]).tobytes() + self._end for text in texts]
+        # A tab after each text keeps its trailing white space from looking like the start of a word.
+        separated = [part for text in texts for part in (text.decode(errors="replace").encode(), b"\t")]
         words, sequence, borders = distinct_pieces(separated, _word_starts)
         self._learn(words)
         _, offsets, ids = pa.array(map(self._known.get, words), pa.large_binary()).take(sequence).buffers()
         spans = np.frombuffer(offsets, np.int64)[borders[:-1]].reshape(-1, 2).tolist()
         return [ids[start:end].to_pybytes() + self._end for start, end in spans]
 
-    def _encode(self, text: bytes) -> np.ndarray:
-        encoded = self._tokenizer.encode_batch_fast([text.decode(errors="replace")], add_special_tokens=False)
-        return np.array(encoded[0].ids, self.id_type)
+    def _encode(self, texts: list[bytes]) -> np.ndarray:
+        """The ids of all the texts, one after the other."""
+        decoded = [text.decode(errors="replace") for text in texts]
+        encoded = self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
+        return np.fromiter(chain.from_iterable(encoding.ids for encoding in encoded), self.id_type)
 
     def _learn(self, words: list[bytes]) -> None:
         """Encode the words not yet known, many to a call, and part the ids again by their lengths in bytes."""
@@ -88,7 +102,7 @@ class TextEncoder:
         apart = [word for word in new if word[:2] not in _WORD_OPENINGS]
         joinable = [word for word in new if word[:2] in _WORD_OPENINGS]
         joined = [b"".join(joinable[at : at + _WORDS_PER_CALL]) for at in range(0, len(joinable), _WORDS_PER_CALL)]
-        ids = np.concatenate([self._encode(text) for text in apart + joined])
+        ids = np.concatenate([self._encode(apart), *[self._encode([text]) for text in joined]])
 
         word_ends = np.cumsum([len(word) for word in apart + joinable])
         ends = (np.searchsorted(np.cumsum(self._token_bytes[ids]), word_ends, "right") * ids.itemsize).tolist()
