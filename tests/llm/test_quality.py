@@ -14,7 +14,7 @@ from tickerloom.llm.quality import (
     judge_quality,
     keep_good_documents,
     mark_trusted,
-    ngram_hashes,
+    ngram_buckets,
 )
 
 NEUTRAL = RatioModel((0,))
@@ -38,8 +38,8 @@ def brute_statistics(text: str | None) -> dict:
 
 
 def test_statistics_equal_a_brute_force_count():
-    chance = random.Random(0)
-    noisy = ["".join(chance.choices(["a ", "b ", "a\n", " \n", "\r\n"], [9, 9, 2, 1, 1], k=k)) for k in range(0, 200, 5)]
+    chance, pieces = random.Random(0), ["a ", "b ", "a\n", " \n", "\r\n"]
+    noisy = ["".join(chance.choices(pieces, [9, 9, 2, 1, 1], k=k)) for k in range(0, 200, 5)]
     on_the_limit = [f"{prose(1, 9)} {prose(2, rest)} {prose(1, 9)}" for rest in (41, 42)]
     texts = [*ODD_TEXTS, *noisy, *on_the_limit, "a " * 8, "a " * 9, prose(3, 19), prose(3, 20)]
     judged = records(judge_quality(with_clashing_columns(numbered(texts)), NEUTRAL))
@@ -52,13 +52,14 @@ def test_statistics_equal_a_brute_force_count():
 def test_the_score_is_the_mean_log_ratio_of_the_two_multinomials():
     marked = frame("text string, trusted boolean", *[(prose(n, 40) + " ##" * (n % 2), n % 2 == 0) for n in range(8)])
     model = fit_ratio_model(marked, buckets=64, pseudo_count=2)
-    docs = marked.selectExpr("trusted", f"{ngram_hashes('text')} AS grams", f"{model.score('text')} AS score").collect()
-    raw = Counter(gram % 64 for doc in docs for gram in doc.grams)
-    seen = Counter(gram % 64 for doc in docs if doc.trusted for gram in doc.grams)
+    grams = ngram_buckets("text", 64)
+    docs = marked.selectExpr("trusted", f"{grams} AS grams", f"{model.score('text')} AS score").collect()
+    raw = Counter(gram for doc in docs for gram in doc.grams)
+    seen = Counter(gram for doc in docs if doc.trusted for gram in doc.grams)
     ratios = {bucket: math.log((seen[bucket] + 2) / (n * seen.total() / raw.total() + 2)) for bucket, n in raw.items()}
     assert len(docs[0].grams) == 40 + 39
     for doc in docs:
-        assert doc.score == pytest.approx(sum(ratios[gram % 64] for gram in doc.grams) / len(doc.grams), abs=1e-3)
+        assert doc.score == pytest.approx(sum(ratios[gram] for gram in doc.grams) / len(doc.grams), abs=1e-3)
 
 
 def test_junk_goes_and_good_rows_stay_unchanged_whatever_their_ids():

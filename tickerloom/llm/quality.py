@@ -40,21 +40,30 @@ class RatioModel:
 
     def score(self, text: str) -> str:
         """The mean log ratio of a text's n-grams; 0 if it has none."""
-        table = f"CAST(split('{','.join(map(str, self.log_ratios))}', ',') AS array<int>)"
-        total = f"aggregate(grams, 0L, (total, gram) -> total + ratios[pmod(gram, {len(self.log_ratios)})])"
-        mean = f"{total} / {_SCALE}D / greatest(size(grams), 1)"
-        return let("ratios", table, let("grams", ngram_hashes(text), mean))
+        table = f"CAST(split('{','.join(map(str, self.log_ratios))}', ',') AS array<bigint>)"
+        total = "aggregate({}, 0L, (total, bucket) -> total + ratios[bucket])".format
+        pairs = _pair_buckets("singles", len(self.log_ratios))
+        mean = f"({total('singles')} + {total(pairs)}) / {_SCALE}D / greatest(2 * size(singles) - 1, 1)"
+        return let("ratios", table, let("singles", _token_buckets(text, len(self.log_ratios)), mean))
 
 
-def ngram_hashes(text: str) -> str:
-    """Hashes of a text's tokens and token pairs.
-
-    Case is kept and runs of punctuation are tokens, since junk shows in both. All pairs of a token
-    with itself share one hash, so that stuttering is learned whichever words it repeats.
-    """
+def _token_buckets(text: str, buckets: int) -> str:
+    """Case is kept and runs of punctuation are tokens, since junk shows in both."""
+    if buckets.bit_count() != 1:
+        raise ValueError("The number of buckets must be a power of two.")
     tokens = rf"regexp_extract_all(coalesce({text}, ''), r'[^\s\p{{Punct}}]+|\p{{Punct}}+', 0)"
-    pairs = "transform(slice(singles, 2, size(singles)), (next, i) -> if(singles[i] = next, 0, hash(singles[i], next)))"
-    return let("singles", f"transform({tokens}, token -> hash(token))", f"concat(singles, {pairs})")
+    return f"transform({tokens}, token -> hash(token) & {buckets - 1})"
+
+
+def _pair_buckets(singles: str, buckets: int) -> str:
+    """The difference of its tokens' buckets is 0 for any repeated token, so stuttering is learned as one n-gram."""
+    firsts, seconds = (f"slice({singles}, {start}, greatest(size({singles}) - 1, 0))" for start in (1, 2))
+    return f"zip_with({firsts}, {seconds}, (earlier, later) -> (earlier - later) & {buckets - 1})"
+
+
+def ngram_buckets(text: str, buckets: int) -> str:
+    """The buckets of a text's tokens and token pairs."""
+    return let("singles", _token_buckets(text, buckets), f"concat(singles, {_pair_buckets('singles', buckets)})")
 
 
 def mark_trusted(docs: DataFrame, trusted_ids: DataFrame, max_trusted: int = 100_000) -> DataFrame:
@@ -71,9 +80,8 @@ def fit_ratio_model(marked: DataFrame, buckets: int = 1 << 16, pseudo_count: flo
     ``pseudo_count`` more, which draws thinly observed buckets to a ratio of 1. Without any trusted
     text all ratios are 1, and only the plain rules reject documents.
     """
-    grams = marked.selectExpr("trusted", f"explode({ngram_hashes('text')}) AS gram")
-    hashed = derive(grams, bucket=f"pmod(gram, {buckets})")
-    counts = summarize(hashed, ["bucket"], raw="count(*)", seen="count_if(trusted)")
+    grams = marked.selectExpr("trusted", f"explode({ngram_buckets('text', buckets)}) AS bucket")
+    counts = summarize(grams, ["bucket"], raw="count(*)", seen="count_if(trusted)")
     expected = "raw * (sum(seen) OVER () / sum(raw) OVER ())"
     log_ratio = f"ln((seen + {pseudo_count}D) / ({expected} + {pseudo_count}D))"
     observed = dict(counts.selectExpr("bucket", f"CAST(round({_SCALE} * {log_ratio}) AS int)").collect())
@@ -85,9 +93,9 @@ def _window_hashes(word_array: str, window: int) -> str:
     hashes, length = f"transform({word_array}, word -> xxhash64(word))", 1
     while length < window:
         step = min(length, window - length)
-        longer = f"transform(slice(runs, {step + 1}, size(runs)), (later, i) -> xxhash64(runs[i], later))"
+        longer = f"zip_with(runs, slice(runs, {step + 1}, size(runs)), (earlier, later) -> xxhash64(earlier, later))"
         hashes, length = let("runs", hashes, longer), length + step
-    return hashes
+    return f"slice({hashes}, 1, greatest(size({word_array}) - {window - 1}, 0))"
 
 
 def repeated_words(word_array: str, window: int) -> str:
