@@ -1,6 +1,8 @@
 """From raw documents to token records that are ready for training.
 
 Each stage takes the documents that the one before it kept, and its result is stored as Parquet.
+All but the last return whole rows, with any extra columns, and all turn an empty table into one.
+Texts are read to their end, however long, and no stage depends on ids being present or unique.
 
     spark-submit corpus_pipeline.py TABLES OUTPUT
 """
@@ -17,29 +19,41 @@ from tickerloom.session import apply_runtime_settings, build_session, scratch_fo
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are short, repetitive, or unlike those labelled good."""
+    """Drop documents that are short, repetitive, or unlike those labelled good.
+
+    Null and empty texts go. Repeated rows are judged alike, and null labels count for nothing.
+    """
     return keep_good_documents(docs, queries.quality_model(spark, docs, sf_dir))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
+    """Keep one document of each group of near duplicates: that with the smallest id, null last.
+
+    Of repeated or tied rows one stays, and so does one of all the texts without words.
+    """
     apply_runtime_settings(spark)
     return drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a benchmark item."""
+    """Drop documents that hold a benchmark item. Each row goes for its own text; null and empty ones stay."""
     return drop_contaminated(docs, queries.benchmark_items(spark, sf_dir))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat documents until every source has its share."""
+    """Leave out or repeat documents until every source, null included, has its share.
+
+    Rows that share an id are treated alike, and null and empty texts weigh nothing.
+    """
     apply_runtime_settings(spark)
     return queries.training_mix(docs).documents(queries.MIX_BUDGET)
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str, folder: str | None = None) -> DataFrame:
-    """Write one token record per row, by default in the shared folder, and list what the files hold."""
+    """Write one token record per row, by default in the shared folder, and list what the files hold.
+
+    Repeats each get a record, null ids come last, and a null or empty text holds just the end id.
+    """
     return queries.export_and_verify(docs, folder or scratch_folder(spark, "token-records"))
 
 

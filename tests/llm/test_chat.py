@@ -72,7 +72,7 @@ def test_any_text_and_role_come_back_exactly():
 
 
 def test_finished_turns_all_stay_with_ties_repeats_and_nulls():
-    turns = [(1, None, "user", "last"), (1, 0, "user", "b"), (1, 0, "user", "a"), (1, 0, "user", "a"), (1, 0, None, None)]
+    turns = [(1, None, "user", "last"), (1, 0, "user", "b"), *[(1, 0, "user", "a")] * 2, (1, 0, None, None)]
     assert read_back(turns_as_events(frame(TURNS, *turns, (1, -3, "system", "s"), (None, 0, "user", "x")))) == {
         1: [("system", "s"), ("user", "a"), ("user", "a"), ("user", "b"), ("", ""), ("user", "last")],
         None: [("user", "x")],

@@ -61,7 +61,8 @@ def test_verification_tells_leaks_from_shared_vocabulary():
         *ODD_TEXTS,
     ]
     items = [(1, QUESTION, ANSWER)] * 2 + [(None, long_item, None), (3, "What is 2+2?", "four"), (4, None, "?!")]
-    leaks = find_leaks(with_clashing_columns(numbered(texts)), with_clashing_columns(frame(ITEMS, *items, *OTHER_ITEMS)))
+    items = with_clashing_columns(frame(ITEMS, *items, *OTHER_ITEMS))
+    leaks = find_leaks(with_clashing_columns(numbered(texts)), items)
     assert values(leaks, "doc_id", "item_id", "round(question_overlap, 2)", "answer_overlap") == [
         (0, 1, 1, 1),
         (1, 1, 0.92, 1),

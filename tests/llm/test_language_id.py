@@ -42,7 +42,8 @@ def test_a_prototype_bundles_the_ngrams_of_all_its_documents():
 @pytest.fixture(scope="module")
 def model(spark):
     rows = [(n, prose(n, 40, syllables), lang) for lang, syllables in SYLLABLES.items() for n in range(5)]
-    return fit_language_model(with_clashing_columns(documents(*rows, (None, "no label"), (9, None, "ee"), (9, "1", "ff"))))
+    teach_nothing = [(None, "no label"), (9, None, "ee"), (9, "1", "ff")]
+    return fit_language_model(with_clashing_columns(documents(*rows, *teach_nothing)))
 
 
 def test_unseen_texts_get_their_language(model):

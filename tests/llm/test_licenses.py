@@ -19,7 +19,8 @@ BASE = {"under the mit license": "mit", "apache license version 2": "apache-2",
 def brute_report(text: str | None) -> tuple:
     lowered = re.sub("[A-Z]", lambda letter: letter[0].lower(), text or "")
     words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lowered)
-    found = [(n, BASE[key]) for n in range(len(words)) for key in BASE if words[n : n + len(key.split())] == key.split()]
+    phrases = [(phrase.split(), label) for phrase, label in BASE.items()]
+    found = [(n, label) for n in range(len(words)) for own, label in phrases if words[n : n + len(own)] == own]
     places = [place for place, _ in found]
     labels = ",".join(sorted({label for _, label in found}))
     return len(words), len(found), min(places, default=None), max(places, default=None), labels

@@ -26,7 +26,8 @@ def unigram_tokenizer(log_probabilities: dict) -> Tokenizer:
 def test_trie_counts_equal_viterbi_with_ties_and_unknown_characters(pieces, words):
     pieces = dict.fromkeys("abé", -4.0) | pieces
     tokenizer = unigram_tokenizer(pieces)
-    assert PrefixTrie(pieces).token_counts([word.encode() for word in words]) == [len(tokenizer.encode(w)) for w in words]
+    expected = [len(tokenizer.encode(word)) for word in words]
+    assert PrefixTrie(pieces).token_counts([word.encode() for word in words]) == expected
 
 
 def test_a_shared_prefix_is_scored_once():
@@ -40,7 +41,8 @@ def test_counts_equal_those_of_a_unigram_tokenizer_and_stay_near_the_files_own()
     model, texts = load_unigram_model(file, scores_are_ranks=True), [*ODD_TEXTS, *[prose(n, 200) for n in range(20)]]
     tokenizer = unigram_tokenizer(model.log_probabilities)
     counted = records(count_tokens(with_clashing_columns(numbered(texts)), model, trie_nodes=10))
-    assert [row["n_tokens"] for row in counted] == [len(tokenizer.encode(model.normalize(text or ""))) for text in texts]
+    expected = [len(tokenizer.encode(model.normalize(text or ""))) for text in texts]
+    assert [row["n_tokens"] for row in counted] == expected
     own = sum(map(len, SentencePieceProcessor(model_file=str(file)).encode(texts[-20:])))
     assert sum(row["n_tokens"] for row in counted[-20:]) == pytest.approx(own, rel=0.05)
 

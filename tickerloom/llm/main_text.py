@@ -21,6 +21,8 @@ from tickerloom.llm.page_tokens import (
     INSIDE,
     LINK_WORDS,
     OUTSIDE,
+    STRAY_WORDS,
+    TEXT_KINDS,
     UNMARKED,
     WORDS,
     Token,
@@ -36,6 +38,7 @@ _PRIOR_BY_NAME = {
     **dict.fromkeys([FURNITURE, *"tbody td th thead tr".split()], 0.3),
     WORDS: 0.9,
     LINK_WORDS: 0.2,
+    STRAY_WORDS: 0.2,
 }
 _PRIOR_OTHERWISE, _PRIOR_COUNT = 0.05, 10
 
@@ -54,7 +57,7 @@ class TokenWeights:
         as_content, seen = self.counts.get((token.zone, token.name), (0, 0))
         prior = _PRIOR_BY_ZONE.get(token.zone) or _PRIOR_BY_NAME.get(token.name.lstrip("/"), _PRIOR_OTHERWISE)
         probability = (as_content + _PRIOR_COUNT * prior) / (seen + _PRIOR_COUNT)
-        if token.name in (WORDS, LINK_WORDS):
+        if token.name in TEXT_KINDS:
             return probability * token.n_words
         return self.tag_scale * math.log(probability)
 
@@ -97,7 +100,7 @@ def _observations(tokens: list[Token], main_text: str) -> Iterator[tuple[tuple[s
     before = max((place for place in worded if place < region.start), default=-1)
     after = min((place for place in worded if place >= region.stop), default=len(tokens))
     for place, token in enumerate(tokens):
-        size, content = token.n_words if token.name in (WORDS, LINK_WORDS) else 1, region.start <= place < region.stop
+        size, content = token.n_words if token.name in TEXT_KINDS else 1, region.start <= place < region.stop
         # Every page teaches what to expect where no article is declared.
         yield (UNMARKED, token.name, content), size
         # A declared article has borders of its own, so the tags next to them are no sign of an end.

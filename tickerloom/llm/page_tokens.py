@@ -1,23 +1,28 @@
 """Reading a web page as a flat sequence of tags and runs of text.
 
 What the markup itself declares to be page furniture, such as a menu or an advert, shrinks to one tag.
-Each token also records whether it lies in the element that the page declares to be its article.
+Each token also records whether it lies in the element that the page declares to be its article. Text
+is of three kinds: links, plain words, and stray words, which are not nested like the page's longest text.
 """
 
 import re
 from collections import Counter
+from collections.abc import Callable
 from dataclasses import dataclass
 from html.parser import HTMLParser
 from typing import NamedTuple
 
 INSIDE, OUTSIDE, UNMARKED = "inside", "outside", "unmarked"
-WORDS, LINK_WORDS, FURNITURE = "#words", "#link words", "#furniture"
+WORDS, LINK_WORDS, STRAY_WORDS = TEXT_KINDS = "#words", "#link words", "#stray words"
+FURNITURE = "#furniture"
 
-# HTML elements that do not break a line, that have no end tag, and that end at the next of their kind.
+# HTML elements that do not break a line, that structure a text and not the layout, that have no end
+# tag, and that end at the next of their kind.
 INLINE = frozenset(
     "a abbr b bdi bdo big cite code data del dfn em font i img ins kbd mark nobr q ruby s samp small span strike "
     "strong sub sup time tt u var wbr".split()
 )
+_PROSE = INLINE.union("blockquote dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 li ol p pre ul".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _SELF_ENDING = frozenset("a dd dt li option p td th tr".split())
 
@@ -27,12 +32,16 @@ _FURNITURE_TAGS = frozenset(
     "textarea title".split()
 )
 _FURNITURE_NAMES = frozenset(
-    "ad ads adsbygoogle advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies copyright dialog disqus footer gdpr header masthead menu "
-    "modal nav navbar navigation newsletter notice pagination popup promo related replies reply share sharing "
-    "sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
+    "ad ads adsbygoogle advert advertisement advertising adverts alert aside banner breadcrumb breadcrumbs comment "
+    "comments complementary consent contentinfo cookie cookies copyright dialog discussion disqus foot footer gdpr "
+    "header login masthead menu modal nav navbar navigation newsletter notice pagination popup promo rail related "
+    "replies reply responses share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar "
+    "trending widget".split()
 )
 
+# Some frameworks put the whole page in a form.
+_NEVER_LAYOUT = _FURNITURE_TAGS - {"form"}
+
 # Classes such as "has-sidebar" or "tag-social" describe their element's surroundings or subject.
 _DESCRIPTIVE_CLASS = re.compile(r"(?<![a-z])(?:category|has|no|tag|with|without)[-_]\S*")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
@@ -50,16 +59,20 @@ class Token(NamedTuple):
 
 @dataclass(slots=True, eq=False)
 class _Element:
+    """Elements share a ``nesting`` if they and all around them agree in tag and class.
+
+    ``container`` is the nearest element that claims the article, and ``box`` the nearest one of the layout.
+    """
+
     name: str
     parent: "_Element | None"
+    nesting: int = 0
     is_furniture: bool = False
     rank: int = 0
     container: "_Element | None" = None
+    box: "_Element | None" = None
     in_link: bool = False
-    hidden: bool = False
-    inside: bool = False
     has_headline: bool = False
-    n_words: int = 0
 
 
 def _is_furniture(name: str, attributes: dict[str, str | None]) -> bool:
@@ -86,7 +99,7 @@ class _PageReader(HTMLParser):
     def __init__(self):
         super().__init__()
         self.elements, self.events = [_Element("", None)], []
-        self._current, self._open = self.elements[0], Counter()
+        self._current, self._open, self._nestings = self.elements[0], Counter(), {}
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if self._open["p"] and tag not in INLINE and tag != "br":
@@ -94,26 +107,19 @@ class _PageReader(HTMLParser):
         if tag in _SELF_ENDING and self._current.name == tag:
             self.handle_endtag(tag)
         attributes, parent = dict(attrs), self._current
-        element = _Element(tag, parent, _is_furniture(tag, attributes), _rank(tag, attributes))
+        nesting = self._nestings.setdefault((parent.nesting, tag, attributes.get("class")), len(self._nestings) + 1)
+        element = _Element(tag, parent, nesting, _is_furniture(tag, attributes), _rank(tag, attributes))
+        element.box = parent.box if tag in _PROSE else element
         element.container = element if element.rank else parent.container
         element.in_link = parent.in_link or tag == "a"
         # An article within an article is a comment on it.
         element.is_furniture |= tag == "article" and self._open["article"] > 0
-        if tag == "main" or tag == "h1" and element.container:
-            self._declare_content(element.container, has_headline=tag == "h1")
         self.elements.append(element)
         self.events.append((element, None))
         if tag not in _VOID:
             self._current = element
             self._open[tag] += 1
 
-    @staticmethod
-    def _declare_content(container: _Element, has_headline: bool) -> None:
-        """What surrounds the main element or a headlined article is layout, whatever it is called."""
-        while container and not container.has_headline:
-            container.is_furniture, container.has_headline = False, has_headline
-            container = container.parent
-
     def handle_endtag(self, tag: str) -> None:
         closed = None
         while self._open[tag] and (closed is None or closed.name != tag):
@@ -132,6 +138,44 @@ class _PageReader(HTMLParser):
         return self.parse_bogus_comment(i, report)
 
 
+def _hidden_elements(elements: list[_Element], words: Counter) -> set[_Element]:
+    """Furniture and all that it holds. What wraps the page's content is layout, whatever it is called."""
+    below, wrappers = Counter(words), set()
+    for element in reversed(elements):
+        element.has_headline |= element.name == "h1"
+        if element.name == "main" or element.rank and element.has_headline or element in wrappers:
+            wrappers.update([element, element.parent])
+        element.parent.has_headline |= element.has_headline
+        if element.name not in _NEVER_LAYOUT:
+            below[element.parent] += below[element]
+    most_words = max(below.values(), default=0) / 2
+
+    hidden = set()
+    for element in elements:
+        holds_most = element.has_headline and below[element] > most_words
+        wraps = element in wrappers or holds_most and element.name not in _NEVER_LAYOUT
+        # An article's own header goes, but its headline stays.
+        is_headline = element.name == "h1" and element.container and element.parent.is_furniture
+        if element.is_furniture and not wraps or (element.parent.parent if is_headline else element.parent) in hidden:
+            hidden.add(element)
+    return hidden
+
+
+def _totals(words: Counter, owner: Callable[[_Element], _Element | None]) -> Counter:
+    totals = Counter()
+    for element, count in words.items():
+        totals[owner(element)] += count
+    return totals
+
+
+def _subtrees(elements: list[_Element], is_top: Callable[[_Element], bool]) -> set[_Element]:
+    members = set()
+    for element in elements:
+        if element.parent in members or is_top(element):
+            members.add(element)
+    return members
+
+
 def page_tokens(html: str) -> list[Token]:
     """A page's visible tags and texts in order, with character references decoded."""
     reader = _PageReader()
@@ -140,26 +184,27 @@ def page_tokens(html: str) -> list[Token]:
     if not re.match("<[!/?A-Za-z]", reader.rawdata):
         reader.close()
 
-    elements = reader.elements[1:]
-    for element in elements:
-        # An article's own header goes, but its headline stays.
-        is_headline = element.name == "h1" and element.container and element.parent.is_furniture
-        element.hidden = element.is_furniture or (element.parent.parent if is_headline else element.parent).hidden
-    for element, text in reader.events:
-        if text and element.container and not element.hidden:
-            element.container.n_words += len(text.split())
-    claims = [element for element in elements if element.n_words]
-    article = max(claims, key=lambda element: (element.has_headline, element.rank, element.n_words), default=None)
-    for element in elements:
-        element.inside = element is article or element.parent.inside
+    events, words = [(element, text, len((text or "").split())) for element, text in reader.events], Counter()
+    for element, _, n_words in events:
+        words[element] += n_words
+    hidden = _hidden_elements(reader.elements[1:], words)
+    words = Counter({element: count for element, count in words.items() if count and element not in hidden})
+
+    claims = _totals(words, lambda element: element.container)
+    article = max(filter(None, claims), key=lambda claim: (claim.has_headline, claim.rank, claims[claim]), default=None)
+    inside = _subtrees(reader.elements, lambda element: element is article)
+    boxes = _totals(words, lambda element: None if element.in_link else element.box or reader.elements[0])
+    longest = max(filter(None, boxes), key=lambda box: boxes[box] * (1 + box.has_headline), default=reader.elements[0])
+    alike = _subtrees(reader.elements, lambda element: element.nesting == longest.nesting or element.name == "h1")
 
     tokens, opened = [], set()
-    for element, text in reader.events:
-        zone = INSIDE if element.inside else OUTSIDE if article else UNMARKED
-        if text is None and not (element.hidden and element.parent.hidden):
-            name = "/" * (element in opened) + (FURNITURE if element.hidden else element.name)
+    for element, text, n_words in events:
+        zone = INSIDE if element in inside else OUTSIDE if article else UNMARKED
+        if text is None and not (element in hidden and element.parent in hidden):
+            name = "/" * (element in opened) + (FURNITURE if element in hidden else element.name)
             opened.add(element)
             tokens.append(Token(name, zone, "" if element.name in INLINE or element.name == "script" else " ", 0))
-        elif text and not element.hidden:
-            tokens.append(Token(LINK_WORDS if element.in_link else WORDS, zone, text, len(text.split())))
+        elif text and element not in hidden:
+            kind = LINK_WORDS if element.in_link else WORDS if element in alike else STRAY_WORDS
+            tokens.append(Token(kind, zone, text, n_words))
     return tokens
