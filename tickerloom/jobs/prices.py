@@ -48,16 +48,19 @@ def ingest_intraday(warehouse: Warehouse, responses: DataFrame) -> DataFrame:
     return bars
 
 
+def _list_index(warehouse: Warehouse, index_symbol: str = INDEX_SYMBOL) -> None:
+    warehouse.upsert(SYMBOLS, parameter_frame(warehouse.spark, [(index_symbol,)], "symbol string"), insert_missing)
+
+
 def ingest_index(warehouse: Warehouse, responses: DataFrame, index_symbol: str = INDEX_SYMBOL) -> DataFrame:
     """Upsert the index's landed daily bars, listing it as a symbol if need be; return those bars."""
     parsed = materialize(history_bars(responses.where(F.col("symbol") == index_symbol)))
     bars = latest_landed(parsed)
-    index = parameter_frame(warehouse.spark, [(index_symbol,)], "symbol string")
     quarantine_and(
         warehouse,
         "ingest_index",
         parsed,
-        lambda: warehouse.upsert(SYMBOLS, index, insert_missing),
+        lambda: _list_index(warehouse, index_symbol),
         lambda: warehouse.upsert(DAILY_BARS, bars),
     )
     return bars
@@ -83,6 +86,8 @@ def ingest_new_prices(warehouse: Warehouse, responses: DataFrame, fetched_by: da
         if is_session in earliest:
             ingest(warehouse, responses.where(f"fetched_at >= timestamp_micros({earliest[is_session]})"))
             warehouse.upsert(INGESTED_RESPONSES, unseen.where(F.col("is_session") == is_session))
+        elif not is_session:
+            _list_index(warehouse)
 
 
 def with_action(after: DataFrame, before: DataFrame, upserted: DataFrame) -> DataFrame:

@@ -34,7 +34,7 @@ def _first_bar(condition: str) -> str:
 def strategy_backtest(plans: DataFrame, bars: DataFrame, account: Account = Account()) -> DataFrame:
     """Each week's return from trading its sized plans, the compounded equity and drawdown, and the index's return.
 
-    A plan buys at its reference close once the entry band is touched. It sells at the first level
+    A plan buys at its ``ref_close`` once the entry band is touched. It sells at the first level
     reached from that bar on, the farther target first and the stop last, or else at the week's last
     close. There are no costs or cash limits.
     """

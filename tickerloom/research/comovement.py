@@ -1,8 +1,9 @@
 """Finding symbols whose returns move together.
 
 Pairs never become rows before they are known to qualify. The series of a group are hashed into
-blocks of bounded size, and each pair of blocks, a *tile*, is one matrix product in one task. A group
-that holds a third of the market just makes more tiles.
+blocks of bounded size, and each pair of blocks, a *tile*, is multiplied in one task, a strip at a
+time. A series is shuffled once per block of its group, so blocks are as large as a task can hold. A
+group that holds a third of the market just makes more tiles.
 """
 
 import math
@@ -24,6 +25,10 @@ ship_with_tasks(__name__)
 
 BLOCK_SIZE = 1024
 
+# Values in the dense series of one block of the exact search, and correlations in one strip.
+_BLOCK_VALUES = 1 << 22
+_STRIP_VALUES = 1 << 20
+
 
 def _per_tile(
     series: DataFrame, group: str, block_size: int, task: Callable[[pa.Table], pa.Table], schema: str
@@ -36,20 +41,21 @@ def _per_tile(
     return tiles.groupBy(group, "first_block", "second_block").applyInArrow(task, schema)
 
 
-def _tile_links(tile: pa.Table, n_days: int, threshold: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The row numbers and correlations of the tile's pairs that reach the threshold, each pair once."""
+def _tile_links(tile: pa.Table, n_days: int, threshold: float) -> Iterator[tuple[np.ndarray, ...]]:
+    """Strip by strip, the row numbers and correlations of the tile's pairs that reach the threshold, each once."""
     series = unit_series(tile["moves"], n_days)
     first_block, second_block = tile["first_block"][0].as_py(), tile["second_block"][0].as_py()
     firsts, seconds = (np.flatnonzero(tile["block"].to_numpy() == block) for block in (first_block, second_block))
-    correlations = (series[firsts] @ series[seconds].T).round(8)
-    linked = correlations >= threshold
-    rows, columns = np.nonzero(np.triu(linked, 1) if first_block == second_block else linked)
-    return firsts[rows], seconds[columns], correlations[rows, columns]
+    partners = series[seconds].T
+    for strip in np.array_split(firsts, 1 + len(firsts) * len(seconds) // _STRIP_VALUES):
+        correlations = (series[strip] @ partners).round(8)
+        linked = correlations >= threshold
+        rows, columns = np.nonzero(linked & (strip[:, None] < seconds) if first_block == second_block else linked)
+        yield strip[rows], seconds[columns], correlations[rows, columns]
 
 
-def _lowest_connected(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """For each of a tile's rows, the lowest row number that a chain of its links reaches."""
-    roots = np.arange(size)
+def _lowest_connected(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For each of a tile's rows, the lowest row number that it reaches through ``roots`` and further links."""
     while (roots[left] != roots[right]).any():
         np.minimum.at(roots, np.maximum(roots[left], roots[right]), np.minimum(roots[left], roots[right]))
         while (roots != roots[roots]).any():
@@ -58,7 +64,7 @@ def _lowest_connected(size: int, left: np.ndarray, right: np.ndarray) -> np.ndar
 
 
 def comovement_groups(
-    bars: DataFrame, symbols: DataFrame, threshold: float = 0.7, block_size: int = BLOCK_SIZE
+    bars: DataFrame, symbols: DataFrame, threshold: float = 0.7, block_size: int | None = None
 ) -> DataFrame:
     """Groups of symbols within a sector that are connected by correlations of at least ``threshold``.
 
@@ -66,14 +72,16 @@ def comovement_groups(
     edge to its local group, so even a large clique never yields its pairs.
     """
     series, n_days = return_series(bars)
+    block_size = block_size or _BLOCK_VALUES // max(n_days, 1)
     members = materialize(series.join(symbols.where("sector IS NOT NULL").select("symbol", "sector"), "symbol"))
 
     def summarize_links(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by("symbol")
-        left, right, _ = _tile_links(tile, n_days, threshold)
-        n_links = np.bincount(np.concatenate([left, right]), minlength=len(tile))
-        roots = tile["symbol"].take(_lowest_connected(len(tile), left, right))
-        return pa.table({"node": tile["symbol"], "root": roots, "n_links": n_links}).filter(n_links > 0)
+        n_links, roots, names = np.zeros(len(tile), np.int64), np.arange(len(tile)), tile["symbol"]
+        for left, right, _ in _tile_links(tile, n_days, threshold):
+            n_links += np.bincount(np.concatenate([left, right]), minlength=len(tile))
+            roots = _lowest_connected(roots, left, right)
+        return pa.table({"node": names, "root": names.take(roots), "n_links": n_links}).filter(n_links > 0)
 
     schema = "node string, root string, n_links long"
     links = materialize(_per_tile(members, "sector", block_size, summarize_links, schema))
@@ -116,7 +124,7 @@ def correlated_pairs(
 
     def list_links(tile: pa.Table) -> pa.Table:
         """The tile's links, except those that an earlier hash has put in one bucket too."""
-        left, right, correlations = _tile_links(tile, n_days, threshold)
+        left, right, correlations = map(np.concatenate, zip(*_tile_links(tile, n_days, threshold)))
         for earlier in np.stack(tile["buckets"].to_numpy()).T:
             is_new = earlier[left] != earlier[right]
             left, right, correlations = left[is_new], right[is_new], correlations[is_new]

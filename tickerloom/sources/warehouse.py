@@ -117,7 +117,7 @@ class Warehouse:
         rows = rows.selectExpr(*_typed(table, rows.columns))
         if not (manifest.export or manifest.folders):
             written = self._write(table, rule(self._read(table, manifest), rows, key))
-            self._commit(table.name, _Manifest(manifest.version + 1, None, written, manifest.replaced_in))
+            self._commit(table, _Manifest(manifest.version + 1, None, written, manifest.replaced_in))
             return set(written)
         with cached(rows):
             periods = self.periods_of(table, rows) if table.filing else {WHOLE}
@@ -128,19 +128,19 @@ class Warehouse:
                 merged = rule(self._read(table, manifest, changed), incoming, key)
                 folders = manifest.folders | self._write(table, merged)
                 export = manifest.export if table.filing else None
-                self._commit(table.name, _Manifest(manifest.version + 1, export, folders, manifest.replaced_in))
+                self._commit(table, _Manifest(manifest.version + 1, export, folders, manifest.replaced_in))
         return periods
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make the rows the table's whole content."""
         version = self.version(table) + 1
-        self._commit(table.name, _Manifest(version, None, self._write(table, rows), version))
+        self._commit(table, _Manifest(version, None, self._write(table, rows), version))
 
     def replace_periods(self, table: Table, rows: DataFrame, periods: Collection[Period] = ()) -> None:
         """Make the rows the whole content of their periods, and empty any other of ``periods``."""
         manifest = self._manifest(table)
         folders = manifest.folders | dict.fromkeys(periods) | self._write(table, rows)
-        self._commit(table.name, _Manifest(manifest.version + 1, manifest.export, folders, manifest.version + 1))
+        self._commit(table, _Manifest(manifest.version + 1, manifest.export, folders, manifest.version + 1))
 
     def refresh_period(self, table: Table, rows: DataFrame, period: Period) -> None:
         """Make the rows the whole content of their one period, unless they are that already."""
@@ -154,13 +154,14 @@ class Warehouse:
 
     def truncate(self, table: Table) -> None:
         """Empty the table, creating it if it is absent. It keeps its schema."""
-        self._empty(table.name)
+        version = self.version(table) + 1
+        self._commit(table, _Manifest(version, replaced_in=version))
 
     def reset(self) -> None:
         """Empty every table, reports and the jobs' own state included, and let all streams start anew."""
         for name in [*Location(self.spark, self.root).children(), _RESETS]:
             if name == _RESETS or self._latest_manifest(f"{self.root}/{name}"):
-                self._empty(name)
+                self.truncate(Table(name, ddl="", key=()))
 
     def stream_folder(self, name: str) -> str:
         """Where a stream keeps its progress. Every reset gives it a new place."""
@@ -225,15 +226,16 @@ class Warehouse:
             return _Manifest(0, theirs.export, folders)
         return _Manifest(export=export.absolute() if export.exists() else None)
 
-    def _empty(self, table_name: str) -> None:
-        version = (self._latest_manifest(f"{self.root}/{table_name}") or _Manifest()).version + 1
-        self._commit(table_name, _Manifest(version, replaced_in=version))
-
-    def _commit(self, table_name: str, manifest: _Manifest) -> None:
-        folders = {str(period): folder for period, folder in sorted(manifest.folders.items())}
-        content = {"export": manifest.export, "replaced_in": manifest.replaced_in, "folders": folders}
-        self._manifest_file(f"{self.root}/{table_name}", manifest.version).create_text(json.dumps(content, indent=1))
-        self.after_write(table_name)
+    def _commit(self, table: Table, manifest: _Manifest) -> None:
+        content = {
+            "schema": table.ddl,
+            "key": table.key,
+            "export": manifest.export,
+            "replaced_in": manifest.replaced_in,
+            "folders": {str(period): folder for period, folder in sorted(manifest.folders.items())},
+        }
+        self._manifest_file(f"{self.root}/{table.name}", manifest.version).create_text(json.dumps(content, indent=1))
+        self.after_write(table.name)
 
     def _folders(self, table: Table, manifest: _Manifest) -> dict[Period, str]:
         home = f"{self.root}/{table.name}"
