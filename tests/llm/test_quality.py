@@ -2,22 +2,17 @@ import math
 import random
 import re
 from collections import Counter
+from itertools import chain
+from operator import sub
 
 import pytest
 
 from tests.llm.corpus import ODD_TEXTS, documents, numbered, prose, records, with_clashing_columns
 from tests.rows import frame, values
 from tickerloom.llm import queries
-from tickerloom.llm.quality import (
-    RatioModel,
-    fit_ratio_model,
-    judge_quality,
-    keep_good_documents,
-    mark_trusted,
-    ngram_buckets,
-)
+from tickerloom.llm.quality import RatioModel, fit_ratio_model, judge_quality, keep_good_documents, mark_trusted
 
-NEUTRAL = RatioModel((0,))
+NEUTRAL = RatioModel((0,) * 1024)
 
 
 def brute_statistics(text: str | None) -> dict:
@@ -50,16 +45,14 @@ def test_statistics_equal_a_brute_force_count():
 
 
 def test_the_score_is_the_mean_log_ratio_of_the_two_multinomials():
-    marked = frame("text string, trusted boolean", *[(prose(n, 40) + " ##" * (n % 2), n % 2 == 0) for n in range(8)])
+    marked = numbered([prose(n, 40) + " ##" * (n % 2) for n in range(8)]).selectExpr("*", "doc_id % 2 = 0 AS trusted")
     model = fit_ratio_model(marked, buckets=64, pseudo_count=2)
-    grams = ngram_buckets("text", 64)
-    docs = marked.selectExpr("trusted", f"{grams} AS grams", f"{model.score('text')} AS score").collect()
-    raw = Counter(gram for doc in docs for gram in doc.grams)
-    seen = Counter(gram for doc in docs if doc.trusted for gram in doc.grams)
+    hashed = marked.selectExpr("doc_id", "transform(split(text, ' '), token -> hash(token)) AS hashes")
+    docs = [[gram % 64 for gram in [*hashes, *map(sub, hashes, hashes[1:])]] for _, hashes in sorted(hashed.collect())]
+    raw, seen = Counter(chain(*docs)), Counter(chain(*docs[::2]))
     ratios = {bucket: math.log((seen[bucket] + 2) / (n * seen.total() / raw.total() + 2)) for bucket, n in raw.items()}
-    assert len(docs[0].grams) == 40 + 39
-    for doc in docs:
-        assert doc.score == pytest.approx(sum(ratios[gram] for gram in doc.grams) / len(doc.grams), abs=1e-3)
+    expected = [sum(map(ratios.get, grams)) / len(grams) for grams in docs]
+    assert [row["log_ratio"] for row in records(judge_quality(marked, model))] == pytest.approx(expected, abs=1e-3)
 
 
 def test_junk_goes_and_good_rows_stay_unchanged_whatever_their_ids():

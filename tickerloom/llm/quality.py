@@ -19,6 +19,8 @@ from tickerloom.llm.texts import bounded_sample, let, words
 # Log ratios are whole thousandths, so that their sums are exact and a verdict never flips.
 _SCALE = 1000
 
+_VERDICT = ("n_words", "word_chars", "n_repeat_words", "base_failed", "kept", "log_ratio")
+
 
 @dataclass(frozen=True)
 class QualityRules:
@@ -38,32 +40,21 @@ class RatioModel:
 
     log_ratios: tuple[int, ...]
 
-    def score(self, text: str) -> str:
-        """The mean log ratio of a text's n-grams; 0 if it has none."""
-        table = f"CAST(split('{','.join(map(str, self.log_ratios))}', ',') AS array<bigint>)"
-        total = "aggregate({}, 0L, (total, bucket) -> total + ratios[bucket])".format
-        pairs = _pair_buckets("singles", len(self.log_ratios))
-        mean = f"({total('singles')} + {total(pairs)}) / {_SCALE}D / greatest(2 * size(singles) - 1, 1)"
-        return let("ratios", table, let("singles", _token_buckets(text, len(self.log_ratios)), mean))
-
 
-def _token_buckets(text: str, buckets: int) -> str:
+def _tokens(text: str) -> str:
     """Case is kept and runs of punctuation are tokens, since junk shows in both."""
-    if buckets.bit_count() != 1:
-        raise ValueError("The number of buckets must be a power of two.")
-    tokens = rf"regexp_extract_all(coalesce({text}, ''), r'[^\s\p{{Punct}}]+|\p{{Punct}}+', 0)"
-    return f"transform({tokens}, token -> hash(token) & {buckets - 1})"
+    return rf"regexp_extract_all(coalesce({text}, ''), r'[^\s\p{{Punct}}]+|\p{{Punct}}+', 0)"
 
 
-def _pair_buckets(singles: str, buckets: int) -> str:
-    """The difference of its tokens' buckets is 0 for any repeated token, so stuttering is learned as one n-gram."""
-    firsts, seconds = (f"slice({singles}, {start}, greatest(size({singles}) - 1, 0))" for start in (1, 2))
-    return f"zip_with({firsts}, {seconds}, (earlier, later) -> (earlier - later) & {buckets - 1})"
+def _token_bucket(token: str, buckets: int) -> str:
+    if buckets.bit_count() != 1:
+        raise ValueError("The number of buckets must be a power of two.")
+    return f"(hash({token}) & {buckets - 1})"
 
 
-def ngram_buckets(text: str, buckets: int) -> str:
-    """The buckets of a text's tokens and token pairs."""
-    return let("singles", _token_buckets(text, buckets), f"concat(singles, {_pair_buckets('singles', buckets)})")
+def _pair_bucket(earlier: str, later: str, buckets: int) -> str:
+    """The difference of two buckets is 0 for any repeated token, so stuttering is learned as one n-gram."""
+    return f"(({earlier} - {later}) & {buckets - 1})"
 
 
 def mark_trusted(docs: DataFrame, trusted_ids: DataFrame, max_trusted: int = 100_000) -> DataFrame:
@@ -80,7 +71,12 @@ def fit_ratio_model(marked: DataFrame, buckets: int = 1 << 16, pseudo_count: flo
     ``pseudo_count`` more, which draws thinly observed buckets to a ratio of 1. Without any trusted
     text all ratios are 1, and only the plain rules reject documents.
     """
-    grams = marked.selectExpr("trusted", f"explode({ngram_buckets('text', buckets)}) AS bucket")
+    neighbours = marked.selectExpr("trusted", f"{_tokens('text')} AS tokens").selectExpr(
+        "trusted", "inline(arrays_zip(tokens, slice(tokens, 2, size(tokens)))) AS (token, next)"
+    )
+    own, following = (_token_bucket(token, buckets) for token in ("token", "next"))
+    pair = f"if(next IS NULL, NULL, {_pair_bucket(own, following, buckets)})"
+    grams = neighbours.selectExpr("trusted", f"explode(array({own}, {pair})) AS bucket").dropna(subset="bucket")
     counts = summarize(grams, ["bucket"], raw="count(*)", seen="count_if(trusted)")
     expected = "raw * (sum(seen) OVER () / sum(raw) OVER ())"
     log_ratio = f"ln((seen + {pseudo_count}D) / ({expected} + {pseudo_count}D))"
@@ -88,65 +84,76 @@ def fit_ratio_model(marked: DataFrame, buckets: int = 1 << 16, pseudo_count: flo
     return RatioModel(tuple(observed.get(bucket, 0) for bucket in range(buckets)))
 
 
-def _window_hashes(word_array: str, window: int) -> str:
-    """A hash of every ``window`` consecutive words, built by joining ever longer runs."""
-    hashes, length = f"transform({word_array}, word -> xxhash64(word))", 1
-    while length < window:
-        step = min(length, window - length)
-        longer = f"zip_with(runs, slice(runs, {step + 1}, size(runs)), (earlier, later) -> xxhash64(earlier, later))"
-        hashes, length = let("runs", hashes, longer), length + step
-    return f"slice({hashes}, 1, greatest(size({word_array}) - {window - 1}, 0))"
+def _mean_log_ratio(singles: str, pairs: str, model: RatioModel) -> str:
+    table = f"CAST(split('{','.join(map(str, model.log_ratios))}', ',') AS array<bigint>)"
+    total = " + ".join(f"aggregate({grams}, 0L, (total, gram) -> total + ratios[gram])" for grams in (singles, pairs))
+    return let("ratios", table, f"({total}) / {_SCALE}D / greatest(size({singles}) + size({pairs}), 1)")
 
 
-def repeated_words(word_array: str, window: int) -> str:
-    """How many words lie in a run of ``window`` words that occurs more than once.
+def _has_repeated_run(singles: str, pairs: str, length: int) -> str:
+    """Whether two runs of ``length`` tokens hash alike. Hashes of runs are joined into those of longer ones."""
+    hashes, reached = (pairs, 2) if length > 1 else (singles, 1)
+    while reached < length:
+        step = min(reached, length - reached)
+        longer = f"zip_with(runs, slice(runs, {step + 1}, size(runs)), (earlier, later) -> xxhash64(earlier, later))"
+        hashes, reached = let("runs", hashes, longer), reached + step
+    return let("hashes", hashes, "size(array_distinct(hashes)) < size(hashes)")
 
-    Distinct hashes prove that nothing repeats. Otherwise the runs are sorted and compared as text.
-    """
-    run = ", ".join(f"{word_array}[i + {offset}]" for offset in range(window))
-    runs = f"sort_array(transform(hashes, (hashed, i) -> struct(hashed, concat_ws(' ', {run}) AS run, i AS start)))"
+
+def _repeated_words(text: str, window: int) -> str:
+    """How many words lie in a run of ``window`` words that occurs more than once, found by sorting the runs."""
+    run = ", ".join(f"all_words[i + {offset}]" for offset in range(window))
+    first_words = f"slice(all_words, 1, greatest(size(all_words) - {window - 1}, 0))"
+    runs = f"sort_array(transform({first_words}, (word, i) -> struct(concat_ws(' ', {run}) AS run, i AS start)))"
     twice = "filter(runs, (this, k) -> this.run = get(runs, k - 1).run OR this.run = get(runs, k + 1).run)"
-    starts = let("runs", runs, f"sort_array(transform({twice}, this -> this.start))")
+    starts = let("runs", let("all_words", words(text), runs), f"sort_array(transform({twice}, this -> this.start))")
     newly_covered = f"transform(starts, (start, k) -> least({window}, start - get(starts, k - 1)))"
-    covered = let("starts", starts, f"aggregate({newly_covered}, 0L, (total, more) -> total + more)")
-    counted = f"if(size(array_distinct(hashes)) = size(hashes), 0L, {covered})"
-    return let("hashes", _window_hashes(word_array, window), counted)
+    return let("starts", starts, f"aggregate({newly_covered}, 0L, (total, more) -> total + more)")
 
 
-def repeated_lines(text: str) -> str:
+def _repeated_lines(text: str) -> str:
     """How many lines that hold a word equal an earlier line."""
     lines = rf"filter(split(coalesce({text}, ''), '\n'), line -> line RLIKE r'\S')"
     return let("lines", lines, "CAST(size(lines) - size(array_distinct(lines)) AS bigint)")
 
 
-def _fails_plain_rules(n_words: str, n_repeat_words: str, rules: QualityRules) -> str:
-    return f"({n_words} < {rules.min_words} OR 100 * {n_repeat_words} > {rules.max_repeat_percent}L * {n_words})"
+def _verdict(text: str, model: RatioModel, rules: QualityRules) -> str:
+    """A struct of the measures that the rules use, and of their outcome."""
+    buckets = len(model.log_ratios)
+    earlier, later = (f"slice(singles, {start}, greatest(size(singles) - 1, 0))" for start in (1, 2))
+    # Equal runs of words are equal runs of tokens, so most texts are cleared without comparing any words.
+    may_repeat = _has_repeated_run("singles", "pairs", rules.repeat_window)
+    steps = {
+        "spaced": rf"trim(regexp_replace(coalesce({text}, ''), r'\s\s+|[\t-\r]', ' '))",
+        "word_chars": "CAST(length(replace(spaced, ' ')) AS bigint)",
+        "n_words": "length(spaced) - word_chars + least(word_chars, 1)",
+        "singles": f"transform({_tokens(text)}, token -> {_token_bucket('token', buckets)})",
+        "pairs": f"zip_with({earlier}, {later}, (earlier, later) -> {_pair_bucket('earlier', 'later', buckets)})",
+        "log_ratio": _mean_log_ratio("singles", "pairs", model),
+        "n_repeat_words": f"if({may_repeat}, {_repeated_words(text, rules.repeat_window)}, 0L)",
+        "base_failed": f"n_words < {rules.min_words} OR 100 * n_repeat_words > {rules.max_repeat_percent} * n_words",
+        "kept": f"NOT base_failed AND log_ratio >= {rules.min_log_ratio}D",
+    }
+    verdict = f"struct({', '.join(f'{name} AS {name}' for name in _VERDICT)})"
+    for name, value in reversed(steps.items()):
+        verdict = let(name, value, verdict)
+    return verdict
 
 
 def judge_quality(docs: DataFrame, model: RatioModel, rules: QualityRules = QualityRules()) -> DataFrame:
-    """Each document's statistics, whether the plain rules fail it, its ``log_ratio``, and whether it is ``kept``.
+    """Each document's statistics, whether the plain rules fail it, whether it is ``kept``, and its ``log_ratio``.
 
     Null and empty texts count 0 everywhere and fail. Every row is judged alone, whatever its id.
     """
-    counts = f"""struct(
-        CAST(size(all_words) AS bigint) AS n_words,
-        CAST(length(array_join(all_words, '')) AS bigint) AS word_chars,
-        CAST(regexp_count(coalesce(text, ''), '[#*$%&|<>]') AS bigint) AS n_symbols,
-        {repeated_lines("text")} AS n_dup_lines,
-        {repeated_words("all_words", rules.repeat_window)} AS n_repeat_words,
-        {model.score("text")} AS log_ratio)"""
-    measured = docs.selectExpr("doc_id", f"inline(transform(array({words('text')}), all_words -> {counts}))")
-    failed = _fails_plain_rules("n_words", "n_repeat_words", rules)
-    return measured.selectExpr(
-        "* EXCEPT (log_ratio)",
-        f"{failed} AS base_failed",
-        f"NOT {failed} AND log_ratio >= {rules.min_log_ratio}D AS kept",
-        "log_ratio",
+    judged = docs.selectExpr(
+        "doc_id",
+        "CAST(regexp_count(coalesce(text, ''), '[#*$%&|<>]') AS bigint) AS n_symbols",
+        f"{_repeated_lines('text')} AS n_dup_lines",
+        f"inline(array({_verdict('text', model, rules)}))",
     )
+    return judged.select("doc_id", *_VERDICT[:2], "n_symbols", "n_dup_lines", *_VERDICT[2:])
 
 
 def keep_good_documents(docs: DataFrame, model: RatioModel, rules: QualityRules = QualityRules()) -> DataFrame:
     """The rows that ``judge_quality`` keeps, unchanged."""
-    failed = _fails_plain_rules("size(all_words)", repeated_words("all_words", rules.repeat_window), rules)
-    likely = f"{model.score('text')} >= {rules.min_log_ratio}D"
-    return docs.where(f"NOT {let('all_words', words('text'), failed)} AND {likely}")
+    return docs.where(f"{_verdict('text', model, rules)}.kept")
