@@ -10,7 +10,6 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from tests.llm.corpus import ODD_TEXTS, documents, prose, records, with_clashing_columns
-from tickerloom.llm import token_ids
 from tickerloom.llm.records import (
     CorruptRecord,
     ShardReader,
@@ -25,7 +24,7 @@ ROWS = [(n * 7 % 61 - 5, prose(n, 60)) for n in range(61)] + list(enumerate(ODD_
 ROWS += [(None, "no id"), (3, "same id"), (100, None)]
 
 
-def reference_tokenizer(name: str) -> Tokenizer:
+def plain_tokenizer(name: str) -> Tokenizer:
     tokenizer = Tokenizer.from_file(str(tokenizer_file(name)))
     tokenizer.encode_special_tokens = True
     return tokenizer
@@ -33,7 +32,7 @@ def reference_tokenizer(name: str) -> Tokenizer:
 
 @pytest.fixture(scope="module")
 def tokenizer():
-    return reference_tokenizer("byte_bpe_50k.json")
+    return plain_tokenizer("byte_bpe_50k.json")
 
 
 @pytest.fixture(scope="module")
@@ -57,14 +56,15 @@ def test_encoding_word_by_word_equals_encoding_whole_texts(tokenizer, encoder, t
     assert encoded == [tokenizer.encode(text, add_special_tokens=False).ids + [0] for text in texts]
 
 
-def test_a_full_word_cache_is_renewed_without_changing_ids(encoder, monkeypatch):
-    before = encoder([b"some made up words"])
-    monkeypatch.setattr(token_ids, "CACHED_BYTES", 0)
-    assert encoder([b"some made up words"]) == before
+def test_evictions_a_full_cache_and_long_words_change_no_ids(tokenizer):
+    cramped = TextEncoder(tokenizer.to_str(), by_word=True, end_id=0, slot_bits=3, pool_ids=500)
+    for seed in range(9):
+        text = " ".join([prose(seed, 100), *["x" * length for length in range(13, 19)], "\0" * seed])
+        assert np.frombuffer(cramped([text.encode()])[0], "<u2").tolist() == tokenizer.encode(text).ids + [0]
 
 
 def test_other_tokenizers_encode_whole_texts_and_large_ids_take_four_bytes():
-    tokenizer = reference_tokenizer("word_bpe_49k.json")
+    tokenizer = plain_tokenizer("word_bpe_49k.json")
     assert not splits_at_spaces(tokenizer.to_str())
     (ids,) = TextEncoder(tokenizer.to_str(), by_word=False, end_id=70_000)([b"Some  Words"])
     assert np.frombuffer(ids, "<u4").tolist() == tokenizer.encode("some words", add_special_tokens=False).ids + [70_000]

@@ -46,7 +46,7 @@ _HEADER_BYTES = struct.calcsize(_HEADER)
 # The customary offset of masked CRCs.
 _MASK_DELTA = 0xA282EAD8
 
-_TEXT_BYTES_AT_ONCE = 4 << 20
+_TEXT_BYTES_AT_ONCE = 1 << 18
 _RECORD_BYTES_AT_ONCE = 2 << 20
 _MANIFEST = "shard string, n_records bigint, n_tokens bigint, n_bytes bigint"
 

@@ -112,21 +112,3 @@ def sorted_distinct(values: np.ndarray) -> np.ndarray:
 def concatenated_ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """``lengths[i]`` consecutive numbers from each ``starts[i]``, all in one array."""
     return np.arange(lengths.sum()) + np.repeat(starts - (np.cumsum(lengths) - lengths), lengths)
-
-
-def distinct_pieces(
-    texts: list[bytes], may_start: Callable[[np.ndarray], np.ndarray]
-) -> tuple[list[bytes], np.ndarray, np.ndarray]:
-    """Cut texts before every byte that ``may_start`` marks, without making an object of each piece.
-
-    Returns the distinct pieces, every piece's number among them in text order, and the borders of
-    the texts in that sequence.
-    """
-    data = b"".join(texts)
-    borders = np.cumsum([0, *map(len, texts)])
-    is_cut = np.append(may_start(np.frombuffer(data, np.uint8)), True)
-    is_cut[borders] = True
-    cuts = np.flatnonzero(is_cut)
-    pieces = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
-    encoded = pieces.dictionary_encode()
-    return encoded.dictionary.to_pylist(), encoded.indices.to_numpy(), np.searchsorted(cuts, borders)

@@ -13,11 +13,12 @@ from dataclasses import dataclass
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
 from tickerloom.functions import summarize
-from tickerloom.llm.texts import ChunkFunction, distinct_pieces, map_texts
+from tickerloom.llm.texts import ChunkFunction, map_texts
 
 # SentencePiece writes a space as this sign, and ranks an unknown character so far below its rarest piece.
 _SPACE_SIGN, _UNKNOWN_PENALTY = "\u2581", 10.0
@@ -105,14 +106,24 @@ class PrefixTrie:
         return len(scores) - 1
 
 
-def _pre_token_starts(pieces: Iterable[str]) -> Callable[[np.ndarray], np.ndarray]:
-    """Marks each character whose first byte follows the byte before it in no piece."""
+def _parted_bytes(pieces: Iterable[str]) -> np.ndarray:
+    """For each pair of bytes, whether the second begins a character and follows the first in no piece."""
     parted = np.ones((256, 256), bool)
     parted[:, 0x80:0xC0] = False
     # UTF-8 never uses the byte 0xFF, so pairs that hold it match no text.
     spelled = np.frombuffer(b"\xff".join(piece.encode() for piece in pieces), np.uint8)
     parted[spelled[:-1], spelled[1:]] = False
-    return lambda data: parted[np.roll(data, 1), data]
+    return parted
+
+
+def _pre_tokens(texts: list[bytes], parted: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """All pre-tokens in order, without an object for each, and the borders of the texts among them."""
+    data, borders = np.frombuffer(b"".join(texts), np.uint8), np.cumsum([0, *map(len, texts)])
+    is_cut = np.append(parted[np.roll(data, 1), data], True)
+    is_cut[borders] = True
+    cuts = np.flatnonzero(is_cut)
+    words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
+    return words, np.searchsorted(cuts, borders)
 
 
 def count_tokens(
@@ -125,15 +136,16 @@ def count_tokens(
     """
 
     def prepare() -> ChunkFunction:
-        trie, starts = PrefixTrie(model.log_probabilities), _pre_token_starts(model.log_probabilities)
+        trie, parted = PrefixTrie(model.log_probabilities), _parted_bytes(model.log_probabilities)
 
         def count(texts: list[bytes]) -> list[tuple]:
             if len(trie) > trie_nodes:
                 trie.clear()
             normalized = [model.normalize(text.decode(errors="replace")).encode() for text in texts]
-            words, sequence, borders = distinct_pieces(normalized, starts)
-            counts = np.array(trie.token_counts(words), np.int64)
-            n_tokens = np.diff(np.append(0, counts[sequence].cumsum())[borders])
+            words, borders = _pre_tokens(normalized, parted)
+            distinct = words.dictionary_encode()
+            counts = np.array(trie.token_counts(distinct.dictionary.to_pylist()), np.int64)
+            n_tokens = np.diff(np.append(0, counts[distinct.indices.to_numpy()].cumsum())[borders])
             return list(zip(n_tokens.tolist(), np.diff(borders).tolist(), map(len, texts)))
 
         return count

@@ -1,4 +1,4 @@
-"""Turning texts into token ids with a ``tokenizers`` file, encoding each distinct word only once."""
+"""Turning texts into token ids with a ``tokenizers`` file, which is asked only for the words not yet cached."""
 
 import json
 import os
@@ -7,13 +7,10 @@ from itertools import chain
 from pathlib import Path
 
 import numpy as np
-import pyarrow as pa
 from tokenizers import Tokenizer
 
-from tickerloom.llm.texts import distinct_pieces
+from tickerloom.llm.word_cache import WordCache
 
-CACHED_BYTES = 100 << 20
-_ENTRY_BYTES = 100
 _WORDS_PER_CALL = 256
 
 # First bytes of characters that are surely no white space: 0xC2 and 0xE1 to 0xE3 begin Unicode's spaces.
@@ -62,7 +59,7 @@ class TextEncoder:
     The strings of special tokens are ordinary text, so no document can forge one.
     """
 
-    def __init__(self, definition: str, by_word: bool, end_id: int):
+    def __init__(self, definition: str, by_word: bool, end_id: int, **cache_sizes: int):
         # Spark already runs one task per core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
@@ -73,18 +70,20 @@ class TextEncoder:
         self.id_type = np.dtype("<u2" if max(end_id, *vocabulary.values()) < 1 << 16 else "<u4")
         self._token_bytes = np.bincount(list(vocabulary.values()), list(map(len, vocabulary))).astype(np.int64)
         self._end = np.array([end_id], self.id_type).tobytes()
-        self._by_word, self._known, self._known_bytes = by_word, {}, 0
+        self._cache = WordCache(self._encode_words, self.id_type, **cache_sizes) if by_word else None
 
     def __call__(self, texts: list[bytes]) -> list[bytes]:
-        if not self._by_word:
+        if self._cache is None:
             return [self._encode([text]).tobytes() + self._end for text in texts]
         # A tab after each text keeps its trailing white space from looking like the start of a word.
         separated = [part for text in texts for part in (text.decode(errors="replace").encode(), b"\t")]
-        words, sequence, borders = distinct_pieces(separated, _word_starts)
-        self._learn(words)
-        _, offsets, ids = pa.array(map(self._known.get, words), pa.large_binary()).take(sequence).buffers()
-        spans = np.frombuffer(offsets, np.int64)[borders[:-1]].reshape(-1, 2).tolist()
-        return [ids[start:end].to_pybytes() + self._end for start, end in spans]
+        data, borders = b"".join(separated), np.cumsum([0, *map(len, separated)])
+        is_cut = np.append(_word_starts(np.frombuffer(data, np.uint8)), True)
+        is_cut[borders] = True
+        cuts = np.flatnonzero(is_cut)
+        ids, before = self._cache.ids(data, cuts)
+        spans = before[np.searchsorted(cuts, borders[:-1])].reshape(-1, 2).tolist()
+        return [ids[start:end].tobytes() + self._end for start, end in spans]
 
     def _encode(self, texts: list[bytes]) -> np.ndarray:
         """The ids of all the texts, one after the other."""
@@ -92,20 +91,14 @@ class TextEncoder:
         encoded = self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
         return np.fromiter(chain.from_iterable(encoding.ids for encoding in encoded), self.id_type)
 
-    def _learn(self, words: list[bytes]) -> None:
-        """Encode the words not yet known, many to a call, and part the ids again by their lengths in bytes."""
-        if self._known_bytes > CACHED_BYTES:
-            self._known, self._known_bytes = {}, 0
-        new = [word for word in words if word not in self._known]
-        if not new:
-            return
-        apart = [word for word in new if word[:2] not in _WORD_OPENINGS]
-        joinable = [word for word in new if word[:2] in _WORD_OPENINGS]
-        joined = [b"".join(joinable[at : at + _WORDS_PER_CALL]) for at in range(0, len(joinable), _WORDS_PER_CALL)]
-        ids = np.concatenate([self._encode(apart), *[self._encode([text]) for text in joined]])
-
-        word_ends = np.cumsum([len(word) for word in apart + joinable])
-        ends = (np.searchsorted(np.cumsum(self._token_bytes[ids]), word_ends, "right") * ids.itemsize).tolist()
-        packed = ids.tobytes()
-        self._known.update(zip(apart + joinable, [packed[start:end] for start, end in zip([0, *ends], ends)]))
-        self._known_bytes += _ENTRY_BYTES * len(new) + int(word_ends[-1]) + len(packed)
+    def _encode_words(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Join the words that begin with a space, to save calls, and part the ids again by their lengths in bytes."""
+        joinable = np.array([word[:2] in _WORD_OPENINGS for word in words], bool)
+        order, n_apart = np.argsort(joinable, kind="stable"), len(words) - joinable.sum()
+        words = [words[number] for number in order.tolist()]
+        joined = (b"".join(words[at : at + _WORDS_PER_CALL]) for at in range(n_apart, len(words), _WORDS_PER_CALL))
+        ids = np.concatenate([self._encode(words[:n_apart]), *[self._encode([text]) for text in joined]])
+
+        borders = np.searchsorted(np.cumsum(self._token_bytes[ids]), np.cumsum([0, *map(len, words)]), "right")
+        as_given = np.argsort(order, kind="stable")
+        return ids, borders[as_given], np.diff(borders)[as_given]
