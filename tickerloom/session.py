@@ -23,6 +23,8 @@ RUNTIME_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Let a few cached rows take a few partitions.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Listing a few years of weekly folders is quicker than starting a job to do it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     # A repeated key is valid JSON, and its last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
 }

@@ -39,7 +39,7 @@ class Slots:
 
     @property
     def period(self) -> str:
-        return f"pmod({self.numbered_by}, {self.count})"
+        return f"pmod(coalesce({self.numbered_by}, 0), {self.count})"
 
     def is_in(self, periods: Collection[int]) -> str:
         return f"({self.period} IN ({', '.join(map(str, sorted(periods)))}))"

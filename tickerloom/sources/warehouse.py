@@ -109,7 +109,7 @@ class Warehouse:
         return _not_among(self.read(table, periods), self._read(table, before, periods))
 
     def upsert(self, table: Table, rows: DataFrame, rule: MergeRule = overwrite) -> set[Period]:
-        """Merge rows into the table by key and return their periods. Only periods that change are rewritten.
+        """Merge rows into the table by key and return their periods. A period is rewritten only if it changes.
 
         Columns that the table lacks are ignored, and columns that the rows lack are left as stored.
         """
@@ -121,11 +121,13 @@ class Warehouse:
             return set(written)
         with cached(rows):
             periods = self.periods_of(table, rows) if table.filing else {WHOLE}
-            stored = self._read(table, manifest, periods)
-            settled = rows if rule is overwrite else rule(stored.join(rows, key, "left_semi"), rows, key)
-            if changed := periods and self.periods_of(table, _not_among(settled, stored)):
-                incoming = rows.where(table.filing.is_in(changed)) if table.filing else rows
-                merged = rule(self._read(table, manifest, changed), incoming, key)
+            changed = periods - manifest.folders.keys()
+            if known := periods - changed:
+                stored, offered = self._read(table, manifest, known), _within(table, rows, known)
+                settled = offered if rule is overwrite else rule(stored.join(offered, key, "left_semi"), offered, key)
+                changed |= self.periods_of(table, _not_among(settled, stored))
+            if changed:
+                merged = rule(self._read(table, manifest, changed), _within(table, rows, changed), key)
                 folders = manifest.folders | self._write(table, merged)
                 export = manifest.export if table.filing else None
                 self._commit(table, _Manifest(manifest.version + 1, export, folders, manifest.replaced_in))
@@ -288,6 +290,10 @@ def _typed(table: Table, columns: Collection[str]) -> list[str]:
     return [f"{finite(cast) if kind == 'double' else cast} AS {name}" for name, (cast, kind) in casts.items()]
 
 
+def _within(table: Table, rows: DataFrame, periods: Collection[Period]) -> DataFrame:
+    return rows.where(table.filing.is_in(periods)) if table.filing else rows
+
+
 def _not_among(rows: DataFrame, others: DataFrame) -> DataFrame:
     """The rows that no other one equals in all their columns."""
     packed = f"struct({', '.join(rows.columns)}) AS whole"
