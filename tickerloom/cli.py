@@ -19,12 +19,14 @@ from tickerloom.jobs import (
     loading,
     planning,
     prices,
+    recent,
     reports,
     runs,
     scores,
     setup,
     symbols,
 )
+from tickerloom.jobs.common import resolve_as_of
 from tickerloom.learning import range_forecast, reward_weights, sectors, segments, target_hit
 from tickerloom.operators.browsing import browse
 from tickerloom.plans.sizing import Account
@@ -113,10 +115,12 @@ JOBS: dict[str, Callable[[Call], DataFrame | None]] = {
     "publish_fetch_queue": lambda c: prices.publish_fetch_queue(c.warehouse, c.landed(RAW_PRICES), c.as_of),
     "ingest_intraday": lambda c: prices.ingest_intraday(c.warehouse, c.landed(RAW_PRICES)),
     "ingest_index": lambda c: prices.ingest_index(c.warehouse, c.landed(RAW_PRICES)),
+    "ingest_new_prices": lambda c: prices.ingest_new_prices(c.warehouse, c.landed(RAW_PRICES), c.as_of),
     "backfill_daily_bars": lambda c: prices.backfill_daily_bars(c.warehouse, c.landed(RAW_PRICES)),
     "rebuild_daily_bars": lambda c: prices.rebuild_daily_bars(c.warehouse, c.landed(RAW_PRICES)),
     "archive_intraday_bars": lambda c: prices.archive_intraday_bars(c.warehouse, c.landed(RAW_PRICES)),
     "populate_indicators": lambda c: indicators.populate_indicators(c.warehouse, c.as_of),
+    "update_indicators": lambda c: recent.update_indicators(c.warehouse, resolve_as_of(c.warehouse, c.as_of)),
     "incremental_indicators": lambda c: indicators.incremental_indicators(c.warehouse, c.landed(RAW_PRICES)),
     "populate_macd": lambda c: indicators.populate_macd(c.warehouse, c.as_of),
     "populate_beta": lambda c: indicators.populate_beta(c.warehouse, c.as_of),

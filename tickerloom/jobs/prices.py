@@ -6,15 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.functions import summarize
-from tickerloom.functions.dates import instant_literal, market_date, market_midnight
+from tickerloom.functions.dates import instant_literal, market_midnight
 from tickerloom.jobs.common import quarantine_and, resolve_as_of
+from tickerloom.jobs.landed import new_responses
 from tickerloom.market import INDEX_SYMBOL, OHLCV
 from tickerloom.operators.fetches import fetch_queue, with_high_water
 from tickerloom.session import broadcast_if_small, materialize, parameter_frame
 from tickerloom.sources.merge import insert_missing
 from tickerloom.sources.prices import five_minute_bars, history_bars, landed_bars, latest_landed, session_bars
 from tickerloom.sources.responses import LANDING_ORDER, accepted, reject_unknown_symbols
-from tickerloom.sources.tables import DAILY_BARS, OHLCV_DDL, SYMBOLS, Table, by_day, by_month
+from tickerloom.sources.tables import DAILY_BARS, OHLCV_DDL, RAW_PRICES, SYMBOLS, Table, by_day
 from tickerloom.sources.warehouse import Warehouse
 
 INTRADAY_ARCHIVE = Table(
@@ -30,12 +31,6 @@ FETCH_QUEUE = Table(
     filing=by_day("as_of"),
     format="json",
 )
-INGESTED_RESPONSES = Table(
-    "state_ingested_responses",
-    "response_id bigint, fetched_at timestamp",
-    key=("response_id",),
-    filing=by_month(market_date("fetched_at")),
-)
 
 BAR_KEY = list(DAILY_BARS.key)
 
@@ -48,46 +43,28 @@ def ingest_intraday(warehouse: Warehouse, responses: DataFrame) -> DataFrame:
     return bars
 
 
-def _list_index(warehouse: Warehouse, index_symbol: str = INDEX_SYMBOL) -> None:
-    warehouse.upsert(SYMBOLS, parameter_frame(warehouse.spark, [(index_symbol,)], "symbol string"), insert_missing)
-
-
 def ingest_index(warehouse: Warehouse, responses: DataFrame, index_symbol: str = INDEX_SYMBOL) -> DataFrame:
     """Upsert the index's landed daily bars, listing it as a symbol if need be; return those bars."""
     parsed = materialize(history_bars(responses.where(F.col("symbol") == index_symbol)))
     bars = latest_landed(parsed)
+    index = parameter_frame(warehouse.spark, [(index_symbol,)], "symbol string")
     quarantine_and(
         warehouse,
         "ingest_index",
         parsed,
-        lambda: _list_index(warehouse, index_symbol),
+        lambda: warehouse.upsert(SYMBOLS, index, insert_missing),
         lambda: warehouse.upsert(DAILY_BARS, bars),
     )
     return bars
 
 
-def unprocessed_responses(warehouse: Warehouse, responses: DataFrame) -> DataFrame:
-    """The id, time and kind of the price responses that ``ingest_new_prices`` has not seen. No body is read."""
-    landed = responses.selectExpr("response_id", "fetched_at", "kind <=> 'intraday' AS is_session")
-    return landed.join(warehouse.read(INGESTED_RESPONSES), "response_id", "left_anti").distinct()
-
-
 def ingest_new_prices(warehouse: Warehouse, responses: DataFrame, fetched_by: date | None = None) -> None:
-    """Run both ingests on the responses not yet processed, of those fetched up to the end of ``fetched_by``.
-
-    A response that lands late is ingested together with all that were fetched after it, so that it
-    cannot displace them. Responses count as processed only once their bars are stored.
-    """
+    """Run both ingests on the responses not yet processed, of those fetched up to the end of ``fetched_by``."""
     if fetched_by:
         responses = responses.where(f"fetched_at < {instant_literal(market_midnight(fetched_by + timedelta(days=1)))}")
-    unseen = materialize(unprocessed_responses(warehouse, responses))
-    earliest = dict(summarize(unseen, ["is_session"], since="unix_micros(min(fetched_at))").collect())
-    for is_session, ingest in ((True, ingest_intraday), (False, ingest_index)):
-        if is_session in earliest:
-            ingest(warehouse, responses.where(f"fetched_at >= timestamp_micros({earliest[is_session]})"))
-            warehouse.upsert(INGESTED_RESPONSES, unseen.where(F.col("is_session") == is_session))
-        elif not is_session:
-            _list_index(warehouse)
+    for kind, ingest in (("kind <=> 'intraday'", ingest_intraday), ("NOT kind <=> 'intraday'", ingest_index)):
+        with new_responses(warehouse, RAW_PRICES, responses.where(kind)) as fresh:
+            ingest(warehouse, fresh)
 
 
 def with_action(after: DataFrame, before: DataFrame, upserted: DataFrame) -> DataFrame:

@@ -115,7 +115,7 @@ class Warehouse:
         """
         manifest, key = self._manifest(table), list(table.key)
         rows = rows.selectExpr(*_typed(table, rows.columns))
-        if not (manifest.export or manifest.folders):
+        if manifest == _Manifest():
             written = self._write(table, rule(self._read(table, manifest), rows, key))
             self._commit(table, _Manifest(manifest.version + 1, None, written, manifest.replaced_in))
             return set(written)

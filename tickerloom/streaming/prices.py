@@ -27,6 +27,7 @@ LATEST_SCORES = Table(
     "live_latest_scores",
     f"symbol string, date date, n_bars bigint, {doubles(*INDICATOR_COLUMNS, 'reward_score')}",
     key=("symbol",),
+    filing=Slots("hash(symbol)", 32),
 )
 
 _BAR_STRUCT = f"struct<date:date,{','.join(f'{name}:double' for name in OHLCV)}>"
@@ -34,7 +35,7 @@ _RECENT_BARS = Table(
     "state_latest_scores",
     f"symbol string, dates array<date>, tail array<{_BAR_STRUCT}>",
     key=("symbol",),
-    filing=Slots("hash(symbol)", 32),
+    filing=LATEST_SCORES.filing,
 )
 
 
@@ -82,7 +83,8 @@ def stream_latest_scores(warehouse: Warehouse, bars: DataFrame, every: str | Non
     """Keep each symbol's current indicators and reward score from daily bars that arrive in any order."""
 
     def apply(batch: DataFrame) -> None:
-        changed = materialize(_advance(warehouse.read(_RECENT_BARS), batch))
+        recent = warehouse.read(_RECENT_BARS, warehouse.periods_of(_RECENT_BARS, batch))
+        changed = materialize(_advance(recent, batch))
         tails = changed.selectExpr("symbol", "CAST(size(dates) AS bigint) AS n_bars", "inline(tail)")
         run_together(
             warehouse.spark,
