@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from tickerloom.functions import derive, summarize
 from tickerloom.llm.bm25 import BlockMaxIndex, bm25_postings
-from tickerloom.llm.texts import DOCUMENT_KEY, as_bytes, let, map_texts, sorted_distinct, text_chunks, words
+from tickerloom.llm.texts import DOCUMENT_KEY, for_python, let, map_texts, sorted_distinct, text_chunks, words
 from tickerloom.session import broadcast_if_small, materialize
 
 # Items are indexed in segments of at most this many words. Passages are twice as long and start this
@@ -169,7 +169,7 @@ def find_leaks(
     """
     indexed = _indexed_items(items)
     n_shards = indexed.selectExpr(f"coalesce(ceil(sum(n_words) / {shard_words}), 0)").first()[0]
-    texts = docs.selectExpr("doc_id", f"{as_bytes('text')} AS utf8")
+    texts = for_python(docs, ["doc_id"])
     schema = StructType([texts.schema["doc_id"], indexed.schema["item_id"], *StructType.fromDDL(_EVIDENCE)])
 
     found = [docs.sparkSession.createDataFrame([], schema).limit(0)]

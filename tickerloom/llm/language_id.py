@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from tickerloom.functions import summarize
-from tickerloom.llm.texts import as_bytes, map_texts, sorted_distinct, text_chunks
+from tickerloom.llm.texts import for_python, map_texts, sorted_distinct, text_chunks
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 2000
@@ -133,7 +133,7 @@ def fit_language_model(docs: DataFrame, space: VectorSpace = VectorSpace()) -> L
             columns = [pa.repeat(lang, len(profile)), np.arange(len(profile)), profile]
             yield pa.record_batch(columns, names=["lang", "dimension", "value"])
 
-    texts = docs.where("lang IS NOT NULL").selectExpr("lang", f"{as_bytes('text')} AS utf8")
+    texts = for_python(docs.where("lang IS NOT NULL"), ["lang"])
     counted = texts.mapInArrow(_count_ngrams, "lang string, ngram bigint, n bigint")
     # Whole weights add up exactly, in whatever order the tasks finish.
     weighted = summarize(counted, ["lang", "ngram"], weight="CAST(16 * sqrt(sum(n)) AS bigint)")

@@ -28,7 +28,7 @@ from tickerloom.llm.page_tokens import (
     Token,
     page_tokens,
 )
-from tickerloom.llm.texts import as_bytes, bounded_sample, map_texts, text_chunks
+from tickerloom.llm.texts import bounded_sample, for_python, map_texts, text_chunks
 
 # How likely a token is content before any page was seen, and how many observations that belief is worth.
 _PRIOR_BY_ZONE = {INSIDE: 0.999, OUTSIDE: 0.0001}
@@ -124,7 +124,7 @@ def fit_token_weights(labelled: DataFrame, max_features: int = 10_000) -> TokenW
 
     Tags beyond the ``max_features`` commonest keep their prior weight, as do all if there is no page.
     """
-    pages = labelled.where("html != '' AND main_text != ''").selectExpr("main_text", f"{as_bytes('html')} AS utf8")
+    pages = for_python(labelled.where("html != '' AND main_text != ''"), ["main_text"], "html")
     counted = pages.mapInArrow(_count_labels, "zone string, name string, content boolean, n bigint")
     totals = summarize(counted, ["zone", "name"], as_content="sum(if(content, n, 0))", seen="sum(n)")
     commonest = totals.orderBy(F.desc("seen"), "zone", "name").limit(max_features).collect()

@@ -33,7 +33,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerloom.llm.texts import as_bytes, per_worker, run_starts, text_chunks
+from tickerloom.llm.texts import for_python, per_worker, run_starts, text_chunks
 from tickerloom.llm.token_ids import TextEncoder, splits_at_spaces
 from tickerloom.operators.ordering import with_running
 from tickerloom.session import materialize
@@ -166,12 +166,9 @@ def write_token_records(
     # With the input partition as the last key, even a flood of identical rows spreads over the tasks.
     order = [F.asc_nulls_last("doc_id"), "digest", "origin"]
     keyed = docs.selectExpr(
-        "CAST(doc_id AS bigint)",
-        "xxhash64(text) AS digest",
-        "spark_partition_id() AS origin",
-        f"{as_bytes('text')} AS utf8",
+        "CAST(doc_id AS bigint)", "text", "xxhash64(text) AS digest", "spark_partition_id() AS origin"
     )
-    ordered = keyed.repartitionByRange(*order).sortWithinPartitions(*order).select("doc_id", "utf8")
+    ordered = for_python(keyed.repartitionByRange(*order).sortWithinPartitions(*order), ["doc_id"])
     shards = with_running(materialize(ordered.mapInArrow(write, _MANIFEST)), [], ["shard"], so_far=("sum", "n_tokens"))
     shards.selectExpr("* EXCEPT (so_far)", "so_far - n_tokens AS start").write.parquet(f"{folder}/manifest")
 

@@ -12,6 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 CHUNK_BYTES = 1 << 20
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
 
 # Tells documents apart even where their ids are null or repeat, and sorts null ids last.
 DOCUMENT_KEY = "struct(doc_id IS NULL AS unnamed, doc_id, xxhash64(text) AS digest)"
@@ -50,8 +51,14 @@ def text_chunks(batches: Iterator[pa.RecordBatch], size: int = CHUNK_BYTES) -> I
             yield batch.slice(start, end - start)
 
 
-def as_bytes(text: str) -> str:
-    return f"CAST(coalesce({text}, '') AS binary)"
+def for_python(rows: DataFrame, keep: Sequence[str], text: str = "text") -> DataFrame:
+    """The columns ``keep``, then the text as the bytes ``utf8``.
+
+    Unless the session says otherwise, batches are kept small, since each is held several times outside the heap.
+    """
+    if rows.sparkSession.conf.get(_BATCH_SETTING, None) is None:
+        rows.sparkSession.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+    return rows.selectExpr(*keep, f"CAST(coalesce({text}, '') AS binary) AS utf8")
 
 
 def map_texts(
@@ -78,7 +85,7 @@ def map_texts(
             results = pa.array(function(texts.to_pylist()), found_type)
             yield pa.record_batch([*kept, *results.flatten()], names=[*keep, *found.names])
 
-    given = rows.selectExpr(*keep, f"{as_bytes(text)} AS utf8")
+    given = for_python(rows, keep, text)
     return given.mapInArrow(derive_all, StructType([*given.schema.fields[:-1], *found.fields]))
 
 

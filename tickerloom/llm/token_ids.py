@@ -70,7 +70,7 @@ class TextEncoder:
         self.id_type = np.dtype("<u2" if max(end_id, *vocabulary.values()) < 1 << 16 else "<u4")
         self._token_bytes = np.bincount(list(vocabulary.values()), list(map(len, vocabulary))).astype(np.int64)
         self._end = np.array([end_id], self.id_type).tobytes()
-        self._cache = WordCache(self._encode_words, self.id_type, **cache_sizes) if by_word else None
+        self._cache = WordCache(self.id_type, **cache_sizes) if by_word else None
 
     def __call__(self, texts: list[bytes]) -> list[bytes]:
         if self._cache is None:
@@ -81,7 +81,7 @@ class TextEncoder:
         is_cut = np.append(_word_starts(np.frombuffer(data, np.uint8)), True)
         is_cut[borders] = True
         cuts = np.flatnonzero(is_cut)
-        ids, before = self._cache.ids(data, cuts)
+        ids, before = self._cache.ids(data, cuts, self._encode_words)
         spans = before[np.searchsorted(cuts, borders[:-1])].reshape(-1, 2).tolist()
         return [ids[start:end].tobytes() + self._end for start, end in spans]
 

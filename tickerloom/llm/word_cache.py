@@ -31,11 +31,11 @@ class WordCache:
     All ids lie in one pool, and the cache starts anew when that is full.
     """
 
-    def __init__(self, encode: WordEncoder, id_type: np.dtype, slot_bits: int = 22, pool_ids: int = 1 << 24):
-        self._encode, self._shift, self._pool_ids = encode, 64 - slot_bits, pool_ids
+    def __init__(self, id_type: np.dtype, slot_bits: int = 21, pool_ids: int = 1 << 23):
+        self._shift, self._pool_ids = 64 - slot_bits, pool_ids
         self._slots, self._pool, self._used = np.zeros(1 << slot_bits, _SLOT), np.empty(pool_ids, id_type), 0
 
-    def ids(self, data: bytes, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def ids(self, data: bytes, cuts: np.ndarray, encode: WordEncoder) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all the words between ``cuts``, and for each cut how many come before it."""
         if self._used > self._pool_ids:
             self._slots[:], self._used = 0, 0
@@ -46,15 +46,15 @@ class WordCache:
         missed = np.flatnonzero((found["head"] != head) | (found["tail"] != tail) | (lengths > _KEY_BYTES))
 
         words = pa.Array.from_buffers(pa.large_binary(), len(lengths), [None, pa.py_buffer(cuts), pa.py_buffer(data)])
-        found[missed] = np.rec.fromarrays([head[missed], tail[missed], *self._add(words.take(missed))], _SLOT)
+        found[missed] = np.rec.fromarrays([head[missed], tail[missed], *self._add(words.take(missed), encode)], _SLOT)
         kept = missed[lengths[missed] <= _KEY_BYTES]
         self._slots.put(places[kept], found.take(kept))
         return self._pool[concatenated_ranges(found["start"], found["count"])], np.append(0, found["count"].cumsum())
 
-    def _add(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def _add(self, words: pa.Array, encode: WordEncoder) -> tuple[np.ndarray, np.ndarray]:
         """Encode each distinct word into the pool; return every word's start there and its number of ids."""
         distinct = words.dictionary_encode()
-        ids, starts, counts = self._encode(distinct.dictionary.to_pylist())
+        ids, starts, counts = encode(distinct.dictionary.to_pylist())
         first, self._used = self._used, self._used + len(ids)
         if self._used > len(self._pool):
             self._pool = np.resize(self._pool, self._used)
