@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import re
 
 import pytest
 
@@ -71,6 +72,19 @@ def test_any_text_and_role_come_back_exactly():
     assert digests["loss_sha256"] == hashlib.sha256(answers.encode()).hexdigest()
 
 
+def test_digests_do_not_depend_on_which_conversations_are_split():
+    events = frame(EVENTS, *[event for conv_id in range(20) for event in played_session(conv_id)[0]])
+    split = format_conversations(events, part_turns=10)
+    assert {part["is_split"] for part in records(split)} == {True, False}
+    assert records(conversation_digests(split)) == records(conversation_digests(format_conversations(events)))
+
+
+def test_the_texts_are_shuffled_once(capsys):
+    format_conversations(frame(EVENTS, *played_session(0)[0])).explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+    assert len([columns for columns in shuffled if re.search("text|history|body|rendered", columns)]) == 1
+
+
 def test_finished_turns_all_stay_with_ties_repeats_and_nulls():
     turns = [(1, None, "user", "last"), (1, 0, "user", "b"), *[(1, 0, "user", "a")] * 2, (1, 0, None, None)]
     assert read_back(turns_as_events(frame(TURNS, *turns, (1, -3, "system", "s"), (None, 0, "user", "x")))) == {

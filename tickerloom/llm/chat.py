@@ -73,7 +73,11 @@ def turns_as_events(turns: DataFrame) -> DataFrame:
 
 
 def _in_parts(events: DataFrame, part_turns: int) -> DataFrame:
-    """Number the parts, and repeat the latest fork of the earlier parts in each, as an event without a turn."""
+    """Bring the events of each part together.
+
+    Where a conversation has several parts, each gets one more event, without a turn, which marks it
+    as ``is_split`` and repeats the latest fork of the earlier parts.
+    """
     events = events.selectExpr(
         "conv_id",
         f"coalesce(turn, {_LAST_TURN}) AS turn",
@@ -84,8 +88,13 @@ def _in_parts(events: DataFrame, part_turns: int) -> DataFrame:
     ).where(f"kind IN ('message', 'delta') OR {_FORKS}")
     events = derive(events, part=f"turn DIV {part_turns}")
     forks = summarize(events, ["conv_id", "part"], seq=f"max(seq) FILTER (WHERE {_FORKS})")
-    inherited = derive(forks, seq=f"max(seq) OVER (PARTITION BY conv_id ORDER BY part {_EARLIER})", kind="'edit'")
-    return events.unionByName(inherited.where("seq IS NOT NULL"), allowMissingColumns=True)
+    inherited = derive(
+        forks,
+        seq=f"max(seq) OVER (PARTITION BY conv_id ORDER BY part {_EARLIER})",
+        kind="'edit'",
+        is_split="count(*) OVER (PARTITION BY conv_id) > 1",
+    )
+    return events.unionByName(inherited.where("is_split"), allowMissingColumns=True).repartition("conv_id", "part")
 
 
 def final_messages(events: DataFrame, part_turns: int = 1024) -> DataFrame:
@@ -105,8 +114,13 @@ def final_messages(events: DataFrame, part_turns: int = 1024) -> DataFrame:
         history="sort_array(collect_list(struct(seq, kind, role, text)))",
         written_at="coalesce(max(seq) FILTER (WHERE kind != 'delta'), min(seq))",
         forked_at=f"max(seq) FILTER (WHERE {_FORKS})",
+        is_split="any(is_split)",
+    )
+    messages = derive(
+        messages,
+        abandoned=f"coalesce(written_at < max(forked_at) {_EARLIER_MESSAGES}, false)",
+        is_split=f"coalesce(any(is_split) {_EARLIER_MESSAGES}, false)",
     )
-    messages = derive(messages, abandoned=f"coalesce(written_at < max(forked_at) {_EARLIER_MESSAGES}, false)")
 
     restart = "array_max(transform(history, (event, i) -> if(event.kind = 'delta', 0, i)))"
     n_pieces = "if(history[restart].kind = 'edit', 1, size(history))"
@@ -114,6 +128,7 @@ def final_messages(events: DataFrame, part_turns: int = 1024) -> DataFrame:
     return messages.where("turn IS NOT NULL AND NOT abandoned").selectExpr(
         "conv_id",
         "part",
+        "is_split",
         "turn",
         "opened",
         "coalesce(get(array_compact(history.role), 0), '') AS role",
@@ -127,7 +142,8 @@ def format_conversations(
     """One row per conversation and ``part``: its ``n_turns``, the ``formatted`` text and the ``loss_spans``.
 
     Spans count code points from the start of the part and exclude their end. Joined in order, the
-    parts are the whole conversation. See ``final_messages`` for odd events; no events give no rows.
+    parts are the whole conversation, and unless it ``is_split`` there is only one. See ``final_messages``
+    for odd events; no events give no rows.
     """
     marked = derive(
         final_messages(events, part_turns),
@@ -140,6 +156,7 @@ def format_conversations(
     return summarize(
         placed,
         ["conv_id", "part"],
+        is_split="any(is_split)",
         n_turns="count(*)",
         formatted="array_join(sort_array(collect_list(struct(start, rendered))).rendered, '')",
         loss_spans=f"sort_array(collect_list({span}) FILTER (WHERE role = '{template.trained_role}'))",

@@ -35,17 +35,33 @@ def _digest(parts: Iterable[dict], template: ChatTemplate) -> dict:
 def conversation_digests(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
     """Parse the output of ``format_conversations``, and count and hash each conversation's turns and loss text.
 
-    Turns are hashed as role and text, each ended by a line break. SHA-256 takes its input in order, so
-    a conversation's parts stream through one task, which holds one of them at a time.
+    Turns are hashed as role and text, each ended by a line break. A conversation of one part is hashed
+    where it lies. SHA-256 takes its input in order, so the parts of a split one stream through one
+    task, which holds a few of them at a time.
     """
-    schema = StructType([formatted.schema["conv_id"], *StructType.fromDDL(_DIGESTS)])
+    parts = formatted.selectExpr(
+        "conv_id", "part", "is_split", f"CAST(NULL AS struct<{_DIGESTS}>) AS digests", "loss_spans", "formatted"
+    )
+    schema = StructType([parts.schema["conv_id"], *StructType.fromDDL(_DIGESTS)])
     arrow_schema = to_arrow_schema(schema)
 
-    def digest_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = chain.from_iterable(chunk.to_pylist() for chunk in text_chunks(batches))
-        rows = ({"conv_id": key, **_digest(own, template)} for key, own in groupby(parts, itemgetter("conv_id")))
+    def without_text(part: dict) -> dict:
+        return part | {"digests": _digest([part], template), "loss_spans": [], "formatted": ""}
+
+    def digest_whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in text_chunks(batches):
+            rows = [part if part["is_split"] else without_text(part) for part in chunk.to_pylist()]
+            yield pa.RecordBatch.from_pylist(rows, chunk.schema)
+
+    def finished(own: Iterator[dict]) -> dict:
+        first = next(own)
+        return {"conv_id": first["conv_id"]} | (first["digests"] or _digest(chain([first], own), template))
+
+    def digest_split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ordered = chain.from_iterable(chunk.to_pylist() for chunk in text_chunks(batches))
+        rows = (finished(own) for _, own in groupby(ordered, itemgetter("conv_id")))
         while some := list(islice(rows, _ROWS_AT_ONCE)):
             yield pa.RecordBatch.from_pylist(some, arrow_schema)
 
-    parts = formatted.select("conv_id", "part", "loss_spans", "formatted")
-    return parts.repartition("conv_id").sortWithinPartitions("conv_id", "part").mapInArrow(digest_all, schema)
+    gathered = parts.mapInArrow(digest_whole, parts.schema).repartition("conv_id")
+    return gathered.sortWithinPartitions("conv_id", "part").mapInArrow(digest_split, schema)
