@@ -1,3 +1,4 @@
+import json
 import struct
 import zlib
 from collections import Counter
@@ -56,6 +57,17 @@ def test_encoding_word_by_word_equals_encoding_whole_texts(tokenizer, encoder, t
     assert encoded == [tokenizer.encode(text, add_special_tokens=False).ids + [0] for text in texts]
 
 
+def test_every_character_of_the_alphabetic_scripts_is_encoded_as_in_a_whole_text(tokenizer, encoder):
+    text = " ".join(f"{sign} the{sign}s {sign * 3}\n{sign}ing" for sign in map(chr, range(0x900)))
+    assert np.frombuffer(encoder([text.encode()])[0], "<u2").tolist() == tokenizer.encode(text).ids + [0]
+
+
+def test_vocabularies_that_could_merge_across_words_are_not_used_word_by_word(tokenizer):
+    config = json.loads(tokenizer.to_str())
+    for change in ({"ignore_merges": True}, {"vocab": config["model"]["vocab"] | {"a\xff": 60_000}}):
+        assert not splits_at_spaces(json.dumps(config | {"model": config["model"] | change}))
+
+
 def test_evictions_a_full_cache_and_long_words_change_no_ids(tokenizer):
     cramped = TextEncoder(tokenizer.to_str(), by_word=True, end_id=0, slot_bits=3, pool_ids=500)
     for seed in range(9):

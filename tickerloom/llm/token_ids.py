@@ -1,7 +1,9 @@
 """Turning texts into token ids with a ``tokenizers`` file, which is asked only for the words not yet cached."""
 
+import codecs
 import json
 import os
+import re
 import string
 from itertools import chain
 from pathlib import Path
@@ -11,11 +13,20 @@ from tokenizers import Tokenizer
 
 from tickerloom.llm.word_cache import WordCache
 
-_WORDS_PER_CALL = 256
+_WORDS_PER_CALL = 32
 
 # First bytes of characters that are surely no white space: 0xC2 and 0xE1 to 0xE3 begin Unicode's spaces.
 _SOLID = bytes(byte for byte in range(0x21, 0x100) if byte not in (0xC2, 0xE1, 0xE2, 0xE3))
-_WORD_OPENINGS = frozenset(bytes([0x20, byte]) for byte in _SOLID)
+
+# A byte-level tokenizer never splits such a word. On letters of up to two bytes, recent Unicode versions agree.
+_PLAIN_WORD = re.compile(f" ?[{''.join(filter(str.isalpha, map(chr, range(0x800))))}]+")
+
+# How byte-level vocabularies spell bytes: visible Latin-1 as itself, and the rest in order from U+0100.
+_INVISIBLE = [byte for byte in range(256) if byte == 0x20 or not chr(byte).isprintable()]
+_BYTE_SPELLING = "".join(chr(256 + _INVISIBLE.index(byte) if byte in _INVISIBLE else byte) for byte in range(256))
+
+# No UTF-8 text holds this byte, so no merge was learned that would cross it.
+_BARRIER = 0xFF
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
@@ -24,13 +35,15 @@ def tokenizer_file(name: str, folder: str | None = None) -> Path:
 
 
 def splits_at_spaces(definition: str) -> bool:
-    """Whether a tokenizer is of the byte-level kind whose tokens never reach back across a word's space."""
+    """Whether a tokenizer is a plain byte-level BPE, whose tokens never reach back across a word's space."""
     config = json.loads(definition)
-    splitter = config.get("pre_tokenizer") or {}
-    altered = [config["model"].get(name) for name in ("dropout", "continuing_subword_prefix", "end_of_word_suffix")]
+    model, splitter = config["model"], config.get("pre_tokenizer") or {}
+    altered = map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges"))
     return (
         splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
+        and "merges" in model
+        and [token for token in model["vocab"] if chr(_BARRIER) in token] == [chr(_BARRIER)]
         and not any([splitter.get("add_prefix_space"), config.get("normalizer"), *altered])
         and all(token["special"] for token in config.get("added_tokens", []))
     )
@@ -66,6 +79,7 @@ class TextEncoder:
         self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._bare_model = Tokenizer(self._tokenizer.model)
         vocabulary = self._tokenizer.get_vocab()
         self.id_type = np.dtype("<u2" if max(end_id, *vocabulary.values()) < 1 << 16 else "<u4")
         self._token_bytes = np.bincount(list(vocabulary.values()), list(map(len, vocabulary))).astype(np.int64)
@@ -74,7 +88,8 @@ class TextEncoder:
 
     def __call__(self, texts: list[bytes]) -> list[bytes]:
         if self._cache is None:
-            return [self._encode([text]).tobytes() + self._end for text in texts]
+            decoded = (text.decode(errors="replace") for text in texts)
+            return [self._encode(self._tokenizer, [text]).tobytes() + self._end for text in decoded]
         # A tab after each text keeps its trailing white space from looking like the start of a word.
         separated = [part for text in texts for part in (text.decode(errors="replace").encode(), b"\t")]
         data, borders = b"".join(separated), np.cumsum([0, *map(len, separated)])
@@ -85,19 +100,25 @@ class TextEncoder:
         spans = before[np.searchsorted(cuts, borders[:-1])].reshape(-1, 2).tolist()
         return [ids[start:end].tobytes() + self._end for start, end in spans]
 
-    def _encode(self, texts: list[bytes]) -> np.ndarray:
+    def _encode(self, tokenizer: Tokenizer, texts: list[str]) -> np.ndarray:
         """The ids of all the texts, one after the other."""
-        decoded = [text.decode(errors="replace") for text in texts]
-        encoded = self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
+        encoded = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return np.fromiter(chain.from_iterable(encoding.ids for encoding in encoded), self.id_type)
 
+    def _encode_plain(self, words: list[bytes]) -> np.ndarray:
+        """Words that need no splitting go straight to the model, several at a time, which halves their cost."""
+        groups = (words[at : at + _WORDS_PER_CALL] for at in range(0, len(words), _WORDS_PER_CALL))
+        joined = map(bytes([_BARRIER]).join, groups)
+        ids = self._encode(self._bare_model, [codecs.charmap_decode(text, None, _BYTE_SPELLING)[0] for text in joined])
+        return ids[ids != self._bare_model.token_to_id(chr(_BARRIER))]
+
     def _encode_words(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Join the words that begin with a space, to save calls, and part the ids again by their lengths in bytes."""
-        joinable = np.array([word[:2] in _WORD_OPENINGS for word in words], bool)
-        order, n_apart = np.argsort(joinable, kind="stable"), len(words) - joinable.sum()
+        """Encode the mixed words and then the plain ones, and part the ids again by their lengths in bytes."""
+        is_plain = np.array([_PLAIN_WORD.fullmatch(word.decode()) is not None for word in words], bool)
+        order, n_mixed = np.argsort(is_plain, kind="stable"), len(words) - is_plain.sum()
         words = [words[number] for number in order.tolist()]
-        joined = (b"".join(words[at : at + _WORDS_PER_CALL]) for at in range(n_apart, len(words), _WORDS_PER_CALL))
-        ids = np.concatenate([self._encode(words[:n_apart]), *[self._encode([text]) for text in joined]])
+        mixed = self._encode(self._tokenizer, [word.decode() for word in words[:n_mixed]])
+        ids = np.concatenate([mixed, self._encode_plain(words[n_mixed:])])
 
         borders = np.searchsorted(np.cumsum(self._token_bytes[ids]), np.cumsum([0, *map(len, words)]), "right")
         as_given = np.argsort(order, kind="stable")
