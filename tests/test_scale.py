@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 
 from tickerloom.cli import named_queries
 from tickerloom.operators.ordering import with_row_number
+from tickerloom.operators.ranking import ranking, ranking_on_demand
 from tickerloom.plans.outcomes import trade_outcomes
 from tickerloom.session import materialize, run_together, scratch_folder, shared_folder
 from tickerloom.sources.tables import DAILY_BARS, PLANS
@@ -81,6 +82,22 @@ def test_intermediate_results_are_files_in_the_shared_folder(spark):
     assert checkpoints.is_relative_to(urlparse(shared_folder(spark)).path)
 
 
+def test_a_ranking_takes_one_checkpoint_and_its_view_none_and_scans_one_week(spark, tmp_path, plan_of):
+    weeks = ["string(id) AS symbol", "date_add(DATE '2024-01-01', 7 * int(id % 3)) AS week_start"]
+    measures = ["0.5D AS risk_score", "id / 30 AS reward_score", "id / 15 AS rr_ratio"]
+    spark.range(30).selectExpr(*weeks, *measures).write.parquet(str(tmp_path / "scores"))
+    scores = spark.read.parquet(str(tmp_path / "scores"))
+    shared_folder(spark)
+    checkpoints = Path(urlparse(spark.sparkContext.getCheckpointDir()).path)
+    before = set(checkpoints.iterdir())
+
+    plan = plan_of(ranking_on_demand(scores).where("week_start = DATE '2024-01-08'"))
+    assert plan.count("EqualTo(week_start,2024-01-08)") == plan.count("PushedFilters") == 2
+    assert not set(checkpoints.iterdir()) - before
+    ranked = ranking(scores)
+    assert len(set(checkpoints.iterdir()) - before) == 1 and ranked.count() == 30
+
+
 def test_row_numbers_survive_the_loss_of_all_shuffle_output(spark):
     numbered = with_row_number(spark.range(5000).selectExpr("id", "-id AS value"), "place", ["value"])
     executor = spark._jvm.org.apache.spark.SparkEnv.get()

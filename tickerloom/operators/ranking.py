@@ -7,7 +7,7 @@ from tickerloom.functions import derive, summarize
 from tickerloom.operators.ordering import top_per_key, with_row_number
 from tickerloom.operators.reward import with_reward
 from tickerloom.operators.risk import with_risk
-from tickerloom.session import materialize
+from tickerloom.session import cached
 
 PICKS_PER_WEEK = 5
 
@@ -44,7 +44,8 @@ def with_rank(
 
 def ranking(scores: DataFrame) -> DataFrame:
     """The risk-reward view of weekly scores."""
-    return with_rank(materialize(scores.selectExpr(*RANKING_COLUMNS)))
+    with cached(scores.selectExpr(*RANKING_COLUMNS)) as scored:
+        return with_rank(scored)
 
 
 def ranking_on_demand(scores: DataFrame, bands: int = 1024) -> DataFrame:
