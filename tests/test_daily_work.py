@@ -6,16 +6,20 @@ from pathlib import Path
 from tests.compare import assert_same_rows
 from tests.rows import at, closes, day, frame, values
 from tests.watching import data_files, stopped_before_commit
-from tickerloom.jobs import prices, reports, runs
+from tickerloom.jobs import prices, reports, runs, scores, symbols
 from tickerloom.jobs.recent import TAIL_BARS, bars_for_scoring, update_indicators
 from tickerloom.operators.indicators import indicators, latest_closes
 from tickerloom.plans.commentary import INSTRUCTIONS
 from tickerloom.plans.sizing import sized_plans
+from tickerloom.session import materialize
 from tickerloom.sources.files import table_path
+from tickerloom.sources.responses import read_responses
 from tickerloom.sources.tables import (
     DAILY_BARS,
     INDICATORS,
     NORM_BOUNDS,
+    RAW_FUNDAMENTALS,
+    RAW_LISTINGS,
     RAW_PRICES,
     RAW_REPLIES,
     RISK_WEIGHTS,
@@ -54,6 +58,29 @@ def test_later_days_work_from_the_last_bars_and_equal_a_pass_over_the_history(wa
     assert_as_from_history(60)
 
 
+def test_betas_are_read_only_from_the_months_of_the_last_bars(warehouse):
+    betas = [(symbol, day(n), n) for symbol in "AB" for n in range(100)]
+    warehouse.upsert(INDICATORS, frame("symbol string, date date, beta_1y double", *betas))
+    last_bars = frame(DAILY_BARS, ("A", day(99)), ("B", day(3)), ("C", day(99)))
+    found = scores.with_stored_beta(warehouse, last_bars)
+    assert values(found, "symbol", "beta_1y") == [("A", 99), ("B", 3), ("C", None)]
+    assert {Path(name).parent.name for name in found.inputFiles()} == {"period=2024-01-01", "period=2024-04-01"}
+
+
+def test_both_symbol_syncs_share_one_parse_of_the_listings(spark, warehouse, tmp_path, monkeypatch, capsys):
+    def explained(rows):
+        rows.explain()
+        return materialize(rows)
+
+    # A made-up listing.
+    page = json.dumps([{"Code": "A.JK", "Name": "Alpha", "Type": "Common Stock"}])
+    frame(RAW_LISTINGS, (1, day(0), at(0), page)).write.parquet(table_path(tmp_path, RAW_LISTINGS))
+    monkeypatch.setattr(symbols, "materialize", explained)
+    symbols.sync_companies(warehouse, read_responses(spark, tmp_path, RAW_LISTINGS), frame(RAW_FUNDAMENTALS))
+    assert capsys.readouterr().out.count("InMemoryTableScan") == 2
+    assert values(warehouse.read(SYMBOLS), "symbol", "name") == [("A", "Alpha")]
+
+
 def test_only_new_responses_are_ingested_and_a_late_old_one_displaces_nothing(warehouse):
     warehouse.replace(SYMBOLS, frame(SYMBOLS, ("A",)))
     landed = [session(1, 0, 10, fetched=0), session(2, 1, 20, fetched=3)]

@@ -16,7 +16,7 @@ from tickerloom.operators.ordering import first_per_key
 from tickerloom.operators.ranking import with_scores
 from tickerloom.operators.reward import reward_rows, with_reward
 from tickerloom.operators.risk import risk_rows, with_risk
-from tickerloom.session import materialize, run_together
+from tickerloom.session import broadcast_if_small, materialize, run_together
 from tickerloom.sources.tables import (
     DAILY_BARS,
     FUNDAMENTALS,
@@ -38,11 +38,23 @@ def score_history(warehouse: Warehouse, closes: DataFrame | None = None) -> Data
     return with_scores(closes, *map(warehouse.read, (FUNDAMENTALS, RISK_WEIGHTS, NORM_BOUNDS)))
 
 
+def with_stored_beta(warehouse: Warehouse, closes: DataFrame) -> DataFrame:
+    """Add each close's stored ``beta_1y``, if any. Only their months are opened, and only their rows shuffled."""
+    if not warehouse.exists(INDICATORS):
+        return derive(closes, beta_1y="CAST(NULL AS double)")
+    closes, key = materialize(closes), list(INDICATORS.key)
+    months, wanted = run_together(
+        warehouse.spark,
+        lambda: warehouse.periods_of(INDICATORS, closes),
+        lambda: broadcast_if_small(closes.select(*key)),
+    )
+    betas = warehouse.read(INDICATORS, months).where("beta_1y IS NOT NULL").select(*key, "beta_1y")
+    return closes.join(betas.join(wanted, key, "left_semi"), key, "left")
+
+
 def _current_risk(warehouse: Warehouse, closes: DataFrame, as_of: date) -> DataFrame:
-    betas = warehouse.read(INDICATORS).where("beta_1y IS NOT NULL").selectExpr("symbol", "date", "beta_1y")
     weights, bounds = (pinned_config(warehouse.read(table), as_of) for table in (RISK_WEIGHTS, NORM_BOUNDS))
-    closes = closes.join(betas, ["symbol", "date"], "left")
-    return risk_rows(with_risk(closes, warehouse.read(FUNDAMENTALS), weights, bounds))
+    return risk_rows(with_risk(with_stored_beta(warehouse, closes), warehouse.read(FUNDAMENTALS), weights, bounds))
 
 
 def weekly_risk(warehouse: Warehouse, as_of: date | None = None, closes: DataFrame | None = None) -> None:
