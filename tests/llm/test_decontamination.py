@@ -1,4 +1,5 @@
 import math
+import re
 from collections import Counter
 
 import numpy as np
@@ -80,9 +81,20 @@ def test_rows_go_for_their_own_text():
     assert Counter(values(kept, "doc_id", "text")) == Counter(clean)
 
 
+def test_one_shard_filters_without_a_join_and_several_keep_the_same_rows(capsys):
+    texts = [f"{question} {answer}" for _, question, answer in OTHER_ITEMS] + ODD_TEXTS
+    extras = ["timestamp_seconds(doc_id) AS seen", "map('k', array(1.5)) AS tags", "NULL AS unset", "1 AS row"]
+    docs, items = numbered(texts).selectExpr("*", *extras), frame(ITEMS, *OTHER_ITEMS)
+    whole, sharded = (drop_contaminated(docs, items, shard_words=size) for size in (10**6, 300))
+    assert records(whole) == records(sharded) == records(docs)[len(OTHER_ITEMS) :]
+    whole.explain()
+    assert not re.search("Exchange|Join", capsys.readouterr().out)
+
+
 def test_empty_tables_give_no_leaks():
     assert drop_contaminated(numbered([QUESTION]), frame(ITEMS)).count() == 1
     assert find_leaks(documents(), frame(ITEMS, (1, QUESTION, ANSWER))).count() == 0
+    assert drop_contaminated(documents(), frame(ITEMS, (1, QUESTION, ANSWER))).count() == 0
 
 
 def test_plain_items_are_split_into_question_and_answer():

@@ -20,13 +20,25 @@ from pyspark.sql.types import StructType
 
 from tickerloom.functions import derive, summarize
 from tickerloom.llm.bm25 import BlockMaxIndex, bm25_postings
-from tickerloom.llm.texts import DOCUMENT_KEY, for_python, let, map_texts, sorted_distinct, text_chunks, words
+from tickerloom.llm.texts import (
+    DOCUMENT_KEY,
+    filter_texts,
+    for_python,
+    let,
+    map_texts,
+    sorted_distinct,
+    text_chunks,
+    words,
+)
 from tickerloom.session import broadcast_if_small, materialize
 
 # Items are indexed in segments of at most this many words. Passages are twice as long and start this
 # many words apart, so a copied segment always lies inside one of them.
 SEGMENT_WORDS = 64
 
+# The words of as many items as one task can hold in its index.
+SHARD_WORDS = 1_000_000
+
 # Kana and ideographs are written without spaces, so each is a term.
 _UNSPACED = "\u3040-\u30ff\u3400-\u9fff"
 _TERM = re.compile(rf"[^\W_{_UNSPACED}]+|[{_UNSPACED}]")
@@ -124,15 +136,22 @@ class _Shard:
             return [count / max(len(part), 1) for count, part in zip(shared, parts)]
         return None
 
+    def _confirmed(self, texts: list[bytes]) -> dict[tuple[int, int], tuple]:
+        """By the numbers of a text and of an item that it leaks, the evidence from its best passage."""
+        docs, best = [list(map(self._numbers.get, terms_of(text), repeat(-1))) for text in texts], {}
+        for doc, start, item, score in sorted(self._retrieve(docs), key=lambda match: -round(match[3], 9)):
+            if (doc, item) not in best and (overlaps := self._verify(docs[doc], start, item)):
+                best[doc, item] = (start, round(score, 9), *overlaps)
+        return best
+
+    def are_clean(self, texts: list[bytes]) -> list[bool]:
+        leaking = {doc for doc, _ in self._confirmed(texts)}
+        return [doc not in leaking for doc in range(len(texts))]
+
     def leaks(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["doc_id", "item_id", *[column.split()[0] for column in _EVIDENCE.split(", ")]]
         for chunk in text_chunks(batches):
-            docs = [list(map(self._numbers.get, terms_of(text), repeat(-1))) for text in chunk["utf8"].to_pylist()]
-            best = {}
-            for doc, start, item, score in sorted(self._retrieve(docs), key=lambda match: -round(match[3], 9)):
-                if (doc, item) not in best and (overlaps := self._verify(docs[doc], start, item)):
-                    best[doc, item] = (start, round(score, 9), *overlaps)
-            if best:
+            if best := self._confirmed(chunk["utf8"].to_pylist()):
                 rows, items = map(list, zip(*best))
                 evidence = map(pa.array, zip(*best.values()))
                 yield pa.record_batch([chunk["doc_id"].take(rows), self._item_ids.take(items), *evidence], names=names)
@@ -156,8 +175,23 @@ def _indexed_items(items: DataFrame) -> DataFrame:
     return materialize(items.join(listed, "item"))
 
 
+def _shards(indexed: DataFrame, rules: LeakRules, shard_words: int) -> Iterator[_Shard]:
+    """The index in pieces of about ``shard_words`` words, fetched one at a time."""
+    n_shards = indexed.selectExpr(f"coalesce(ceil(sum(n_words) / {shard_words}), 0)").first()[0]
+    pieces = (indexed.where(f"pmod(xxhash64(item), {n_shards}) = {number}").toArrow() for number in range(n_shards))
+    return (_Shard(piece, rules) for piece in pieces if len(piece))
+
+
+def _scan(docs: DataFrame, indexed: DataFrame, shards: Iterator[_Shard]) -> DataFrame:
+    """The leaks of the items in these shards, from one pass over the documents for each."""
+    texts = for_python(docs, ["doc_id"])
+    schema = StructType([texts.schema["doc_id"], indexed.schema["item_id"], *StructType.fromDDL(_EVIDENCE)])
+    found = (materialize(texts.mapInArrow(shard.leaks, schema)) for shard in shards)
+    return reduce(DataFrame.unionByName, found, docs.sparkSession.createDataFrame([], schema).limit(0))
+
+
 def find_leaks(
-    docs: DataFrame, items: DataFrame, rules: LeakRules = LeakRules(), shard_words: int = 1_000_000
+    docs: DataFrame, items: DataFrame, rules: LeakRules = LeakRules(), shard_words: int = SHARD_WORDS
 ) -> DataFrame:
     """One row per document and item that it leaks, with the evidence from its best passage.
 
@@ -168,21 +202,23 @@ def find_leaks(
     does a text without words. Repeated items count once; repeated documents each get their rows.
     """
     indexed = _indexed_items(items)
-    n_shards = indexed.selectExpr(f"coalesce(ceil(sum(n_words) / {shard_words}), 0)").first()[0]
-    texts = for_python(docs, ["doc_id"])
-    schema = StructType([texts.schema["doc_id"], indexed.schema["item_id"], *StructType.fromDDL(_EVIDENCE)])
+    return _scan(docs, indexed, _shards(indexed, rules, shard_words))
 
-    found = [docs.sparkSession.createDataFrame([], schema).limit(0)]
-    for number in range(n_shards):
-        shard = indexed.where(f"pmod(xxhash64(item), {n_shards}) = {number}").toArrow()
-        if len(shard):
-            found.append(materialize(texts.mapInArrow(_Shard(shard, rules).leaks, schema)))
-    return reduce(DataFrame.unionByName, found)
 
+def drop_contaminated(
+    docs: DataFrame, items: DataFrame, rules: LeakRules = LeakRules(), shard_words: int = SHARD_WORDS
+) -> DataFrame:
+    """The rows that leak no item, unchanged. A row goes for its own text, even if its id is null or shared.
 
-def drop_contaminated(docs: DataFrame, items: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
-    """The rows that leak no item, unchanged. A row goes for its own text, even if its id is null or shared."""
-    leaks = find_leaks(docs.selectExpr(f"{DOCUMENT_KEY} AS doc_id", "text"), items, rules)
-    contaminated = broadcast_if_small(leaks.selectExpr("doc_id AS key").distinct())
-    keyed = docs.selectExpr("struct(*) AS doc", f"{DOCUMENT_KEY} AS key")
-    return keyed.join(contaminated, "key", "left_anti").select("doc.*")
+    The first shard filters the rows as they are read, so however many leak, nothing is shuffled. Only
+    the leaks of further shards are found beforehand and joined.
+    """
+    indexed = _indexed_items(items)
+    shards = _shards(indexed, rules, shard_words)
+    first = next(shards, None)
+    further = _scan(docs.selectExpr(f"{DOCUMENT_KEY} AS doc_id", "text"), indexed, shards)
+    if not further.isEmpty():
+        contaminated = broadcast_if_small(further.selectExpr("doc_id AS key").distinct())
+        keyed = docs.selectExpr("struct(*) AS doc", f"{DOCUMENT_KEY} AS key")
+        docs = keyed.join(contaminated, "key", "left_anti").select("doc.*")
+    return filter_texts(docs, first.are_clean) if first else docs

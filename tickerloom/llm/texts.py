@@ -89,6 +89,17 @@ def map_texts(
     return given.mapInArrow(derive_all, StructType([*given.schema.fields[:-1], *found.fields]))
 
 
+def filter_texts(rows: DataFrame, accept: Callable[[list[bytes]], list[bool]]) -> DataFrame:
+    """The rows, unchanged, whose text ``accept`` passes. It gets texts as UTF-8, a chunk at a time."""
+
+    def accepted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in text_chunks(batches):
+            yield chunk.select(["row"]).filter(pa.array(accept(chunk["utf8"].to_pylist())))
+
+    given = for_python(rows, ["struct(*) AS row"])
+    return given.mapInArrow(accepted, given.schema[:1]).select("row.*")
+
+
 def per_worker(spark: SparkSession, make: Callable[[], T]) -> Callable[[], T]:
     """For tasks to call: gives the object that ``make`` built in their Python worker, building it on first use.
 
