@@ -2,11 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickerloom.llm.chat import format_conversations, turns_as_events
+from tickerloom.llm.chat_audit import conversation_digests
+from tickerloom.llm.collocations import mine_collocations, top_collocations
 from tickerloom.llm.decontamination import find_leaks, split_items
 from tickerloom.llm.language_id import fit_language_model, identify_languages
 from tickerloom.llm.licenses import scan_licenses
 from tickerloom.llm.main_text import extract_main_text, fit_token_weights, label_by_markup
+from tickerloom.llm.manifest import build_manifest, inclusion_proofs, verify_proofs
 from tickerloom.llm.mixing import Mix, cyclic_weights, plan_mix
+from tickerloom.llm.neighbours import build_index, nearest_neighbours
 from tickerloom.llm.quality import RatioModel, fit_ratio_model, judge_quality, mark_trusted
 from tickerloom.llm.records import read_token_records, write_token_records
 from tickerloom.llm.simhash import near_duplicate_groups
@@ -16,6 +21,10 @@ from tickerloom.session import apply_runtime_settings, scratch_folder
 
 SOURCE_WEIGHTS, MIX_BUDGET, MAX_REPEATS = (3, 1, 2), 1.5, 2
 END_ID = 0
+PHRASES_PER_LANGUAGE = 2000
+
+# Every hundredth vector asks for its ten nearest, and pruning is this many times bolder than is safe.
+IS_QUERY, N_NEIGHBOURS, PRUNING_FACTOR = "vec_id % 100 = 0", 10, 2.0
 
 # The notices whose places the licence report lists, beside the labels of all findings.
 BASE_NOTICES = ("under the mit license", "apache license version 2", "cc by nc")
@@ -108,3 +117,25 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as token records in the shared folder, and list what the files hold."""
     return export_and_verify(read_corpus_table(spark, data_dir, "documents"), scratch_folder(spark, "token-records"))
+
+
+def chat_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Format all conversations, and read each one's turns and loss text back as counts and digests."""
+    turns = read_corpus_table(spark, data_dir, "conversations")
+    return conversation_digests(format_conversations(turns_as_events(turns)))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 most cohesive phrases of two to five words that occur 100 times or more."""
+    return top_collocations(mine_collocations(read_corpus_table(spark, data_dir, "documents")), PHRASES_PER_LANGUAGE)
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest of all vectors for each one whose id is divisible by 100."""
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(build_index(embeddings), embeddings.where(IS_QUERY), N_NEIGHBOURS, PRUNING_FACTOR)
+
+
+def manifest_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's place in the dataset's Merkle manifest, with its proof folded back to the root."""
+    return verify_proofs(inclusion_proofs(build_manifest(read_corpus_table(spark, data_dir, "documents"))))
