@@ -8,7 +8,7 @@ from tickerloom.sources.warehouse import Warehouse
 
 
 @pytest.fixture(scope="session", autouse=True)
-def spark():
+def spark(tmp_path_factory):
     """Tiny inputs still spread over several tasks, and the time zone is neither UTC nor the market's."""
     session = build_session(
         "local[*]",
@@ -18,6 +18,7 @@ def spark():
             "spark.sql.adaptive.coalescePartitions.enabled": "false",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.driver.memory": "4g",
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             # Tiny jobs spend their time on compiling, describing plans and writing checksum files.
             "spark.sql.ui.explainMode": "simple",
             "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",

@@ -1,3 +1,3 @@
 """End-of-day equity analytics on Spark: from landed vendor data to scored, sized and tracked plans."""
 
-__version__ = "0.2.0"
+__version__ = "0.3.0"

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.functions import derive, summarize
+from tickerloom.functions import derive
 from tickerloom.operators.ordering import top_per_key, with_row_number
 from tickerloom.operators.reward import with_reward
 from tickerloom.operators.risk import with_risk
-from tickerloom.session import cached
+from tickerloom.session import Staged, cached
 
 PICKS_PER_WEEK = 5
 
@@ -16,6 +16,15 @@ RANKING_COLUMNS = ("symbol", "week_start", "risk_score", "reward_score", "rr_rat
 _BEST_FIRST = "reward_score DESC, risk_score NULLS LAST, symbol"
 _RATIO = "CASE WHEN risk_score > 0 THEN reward_score / risk_score END"
 
+# The ranking's columns, from a row of the risk table and its row of the reward table, if it has one.
+RISK_REWARD_COLUMNS = (
+    "symbol",
+    "week_start",
+    "score AS risk_score",
+    "coalesce(reward_score, 0D) AS reward_score",
+    "CASE WHEN score > 0 THEN coalesce(reward_score, 0D) / score END AS rr_ratio",
+)
+
 
 def with_scores(closes: DataFrame, fundamentals: DataFrame, weights: DataFrame, bounds: DataFrame) -> DataFrame:
     """Add both scores and their ratio to weekly closes; no join of the two is needed."""
@@ -24,14 +33,11 @@ def with_scores(closes: DataFrame, fundamentals: DataFrame, weights: DataFrame,
 
 def risk_reward(risk: DataFrame, reward: DataFrame) -> DataFrame:
     """Pair the rows of the risk and reward tables. A missing reward counts as 0."""
-    paired = risk.join(reward, ["symbol", "week_start"], "left").selectExpr(
-        "symbol", "week_start", "score AS risk_score", "coalesce(reward_score, 0D) AS reward_score"
-    )
-    return derive(paired, rr_ratio=_RATIO)
+    return risk.join(reward, ["symbol", "week_start"], "left").selectExpr(*RISK_REWARD_COLUMNS)
 
 
 def with_rank(
-    scores: DataFrame,
+    scores: DataFrame | Staged,
     name: str = "rr_rank",
     reward: str = "reward_score",
     risk: str = "risk_score",
@@ -48,16 +54,25 @@ def ranking(scores: DataFrame) -> DataFrame:
         return with_rank(scored)
 
 
-def ranking_on_demand(scores: DataFrame, bands: int = 1024) -> DataFrame:
-    """The rows of ``ranking`` for a view: nothing runs until they are asked for, and a filter on weeks prunes the scan.
+def ranking_statement(scores: str, bands: int = 1024) -> str:
+    """SQL for the rows of ``ranking`` over the relation ``scores``. As a view, a filter on weeks prunes its scan.
 
     Rewards lie between 0 and 1, so a week is ranked in fixed ``bands`` of them, each in a task of its own.
+    The calendar and the number of bands bound the counts that are broadcast.
     """
-    banded = derive(scores, band=f"coalesce(floor(reward_score * {bands}), -1)")
-    sizes = summarize(banded, ["week_start", "band"], n="count(*)")
-    ahead = derive(sizes, ahead="sum(n) OVER (PARTITION BY week_start ORDER BY band DESC) - n")
-    place = f"row_number() OVER (PARTITION BY week_start, band ORDER BY {_BEST_FIRST})"
-    return banded.join(ahead, ["week_start", "band"]).selectExpr(*RANKING_COLUMNS, f"ahead + {place} AS rr_rank")
+    banded = f"(SELECT *, least(greatest(floor(reward_score * {bands}), -1), {bands}) AS band FROM {scores})"
+    return f"""
+        SELECT /*+ BROADCAST(counted) */ {', '.join(RANKING_COLUMNS)},
+               ahead + row_number() OVER (PARTITION BY week_start, band ORDER BY {_BEST_FIRST}) AS rr_rank
+        FROM {banded} banded
+        JOIN (SELECT week_start, band, sum(n) OVER (PARTITION BY week_start ORDER BY band DESC) - n AS ahead
+              FROM (SELECT week_start, band, count(*) AS n FROM {banded} GROUP BY week_start, band)) counted
+        USING (week_start, band)"""
+
+
+def ranking_on_demand(scores: DataFrame, bands: int = 1024) -> DataFrame:
+    """The rows of ``ranking``, for which nothing runs until they are asked for."""
+    return scores.sparkSession.sql(ranking_statement("{scores}", bands), scores=scores)
 
 
 def top_picks(scores: DataFrame, picks: int = PICKS_PER_WEEK) -> DataFrame:

@@ -1,22 +1,27 @@
 """The Spark session, its shared scratch space and a few execution helpers."""
 
+import json
 import sys
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from dataclasses import dataclass
 from typing import Any
 
 import pyarrow as pa
 from pyspark import cloudpickle, inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 BROADCAST_ROW_LIMIT = 200_000
 
+# So few staged rows are left to one task, which spares every shuffle of them.
+_FEW_ROWS = 10_000
+
 # What the library relies on in any session that it is handed.
 RUNTIME_SETTINGS = {
     # Split a hot join key even where that costs another shuffle.
@@ -91,10 +96,53 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@dataclass(frozen=True)
+class Staged:
+    """Materialized rows, with their number and the other ``figures`` that were observed on the way."""
+
+    rows: DataFrame
+    count: int
+    figures: dict[str, Any]
+
+    @property
+    def is_small(self) -> bool:
+        """Whether so many narrow rows may be broadcast, or be left to one task."""
+        return self.count <= BROADCAST_ROW_LIMIT
+
+    @property
+    def is_few(self) -> bool:
+        return self.count <= _FEW_ROWS
+
+    def lookup(self, *columns: str) -> DataFrame:
+        """Narrow columns as a join side, which is broadcast if it is small and otherwise shuffled."""
+        side = self.rows.select(*columns)
+        return F.broadcast(side) if self.is_small else side
+
+
+def _observing(rows: DataFrame, action: Callable[[DataFrame], Any], aggregates: dict[str, str]) -> tuple[Any, dict]:
+    """The result of an action on the rows, and aggregates that the same pass yields, as JSON values."""
+    observation = Observation()
+    figures = ", ".join(f"{formula} AS {name}" for name, formula in aggregates.items())
+    result = action(rows.observe(observation, F.expr(f"to_json(struct({figures})) AS figures")))
+    return result, dict.fromkeys(aggregates) | json.loads(observation.get["figures"])
+
+
+def stage(rows: DataFrame, /, **aggregates: str) -> Staged:
+    """Materialize rows, and learn their number and small aggregates, each ``name="formula"``, from the same job."""
+    staged, figures = _observing(rows, materialize, aggregates | {"n_staged": "count(*)"})
+    count = figures.pop("n_staged")
+    return Staged(staged.coalesce(1) if count <= _FEW_ROWS else staged, count, figures)
+
+
+def measure(rows: DataFrame, /, **aggregates: str) -> dict[str, Any]:
+    """Small aggregates of all rows, from one job without a shuffle."""
+    return _observing(rows, lambda seen: seen.write.save(format="noop", mode="append"), aggregates)[1]
+
+
 def broadcast_if_small(rows: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Count a narrow join side and mark it for broadcast; beyond ``limit`` rows it is shuffled."""
-    rows = materialize(rows)
-    return F.broadcast(rows) if rows.count() <= limit else rows
+    side = stage(rows)
+    return F.broadcast(side.rows) if side.count <= limit else side.rows
 
 
 def parameter_frame(spark: SparkSession, rows: Iterable[Sequence[Any]], ddl: str) -> DataFrame:

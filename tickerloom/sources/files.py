@@ -1,5 +1,6 @@
 """Reading tables from files, and the few file-system calls that the warehouse needs."""
 
+import re
 import uuid
 from collections.abc import Sequence
 
@@ -53,6 +54,11 @@ class Location:
             raise FileExistsError(self.absolute())
 
 
+def literal_path(path: str) -> str:
+    """A path in which Spark's readers will see no pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def table_path(folder: str, table: Table) -> str:
     """Where a folder of exports keeps a table, as one file or as a folder of files."""
     return f"{str(folder).rstrip('/')}/{table.name}.{table.format}"

@@ -18,21 +18,22 @@ LATEST_LANDED_FIRST = "fetched_at DESC, response_id DESC, seq DESC"
 
 QUARANTINE_COLUMNS = "fetch_date date, response_id bigint, seq bigint, symbol string, reason string, content string"
 
-# Spark packs files smaller than this into one task.
-_SMALLEST_SPLIT_BYTES = 4 << 20
+# Spark packs files smaller than the first size into one task. Below the second, that task is quicker than a shuffle.
+_SMALLEST_SPLIT_BYTES, _NEGLIGIBLE_BYTES = 4 << 20, 128 << 10
 
 
-def read_responses(spark: SparkSession, folder: str, table: Table) -> DataFrame:
-    """Read landed responses under their declared schema.
+def spread_for_parsing(responses: DataFrame, n_bytes: int) -> DataFrame:
+    """Bodies compress well and are costly to parse, so files too small to give every core a split are dealt out.
 
-    Bodies compress well and are costly to parse, so a landing too small to give every core a split
-    is dealt out first. A large one is parsed where it is read.
+    Larger ones are parsed where they are read.
     """
-    responses = read_export(spark, folder, table)
-    cores = spark.sparkContext.defaultParallelism
-    if Location(spark, table_path(folder, table)).size() < cores * _SMALLEST_SPLIT_BYTES:
-        return responses.repartition(cores)
-    return responses
+    cores = responses.sparkSession.sparkContext.defaultParallelism
+    return responses.repartition(cores) if _NEGLIGIBLE_BYTES < n_bytes < cores * _SMALLEST_SPLIT_BYTES else responses
+
+
+def read_responses(spark: SparkSession, folder: str, table: Table) -> DataFrame:
+    """Read all landed responses under their declared schema."""
+    return spread_for_parsing(read_export(spark, folder, table), Location(spark, table_path(folder, table)).size())
 
 
 def read_replies(spark: SparkSession, folder: str) -> DataFrame:

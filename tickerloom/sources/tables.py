@@ -58,7 +58,8 @@ class Table:
     """A table's name, columns and key.
 
     A write replaces whole periods, so ``filing`` must put rows with equal keys in the same one.
-    Without it the table is written in one piece.
+    With ``by_symbol`` each period is split into buckets of symbols, which are then replaced one by one.
+    Without either the table is written in one piece.
     """
 
     name: str
@@ -66,6 +67,13 @@ class Table:
     key: tuple[str, ...]
     filing: Filing | Slots | None = None
     format: str = "parquet"
+    by_symbol: bool = False
+
+    @staticmethod
+    def from_dict(stored: dict) -> "Table":
+        """The table that ``dataclasses.asdict`` described."""
+        filing = stored["filing"] and (Filing if "dated_by" in stored["filing"] else Slots)(**stored["filing"])
+        return Table(**stored | {"key": tuple(stored["key"]), "filing": filing})
 
     @property
     def types(self) -> dict[str, str]:
@@ -87,12 +95,13 @@ SYMBOLS = Table(
     "symbol string, name string, sector string, last_synced_at timestamp, last_fundamentals_at timestamp",
     key=("symbol",),
 )
-FUNDAMENTALS = Table("dim_fundamentals", "symbol string, payload string", key=("symbol",))
+FUNDAMENTALS = Table("dim_fundamentals", "symbol string, payload string", key=("symbol",), by_symbol=True)
 DAILY_BARS = Table(
     "fact_daily_ohlcv",
     f"symbol string, date date, {OHLCV_DDL}",
     key=("symbol", "date"),
     filing=by_month("date"),
+    by_symbol=True,
 )
 PLANS = Table(
     "fact_weekly_plan",
@@ -127,6 +136,7 @@ INDICATORS = Table(
     "ema_26 double, macd double, macd_sig double, bb_mid double, bb_up double, bb_dn double, beta_1y double",
     key=("symbol", "date"),
     filing=by_month("date"),
+    by_symbol=True,
 )
 RISK_SCORES = Table(
     "fact_weekly_risk",

@@ -1,9 +1,10 @@
 """Keyed tables on plain files, with upserts that a stop cannot damage.
 
-Parquet has no update, so an upsert rewrites the periods (usually months) that it changes. They go
-to a new folder, and a small manifest that names the current folder of each period is added last::
+Parquet has no update, so an upsert rewrites the parts that it changes: usually one bucket of symbols in
+one month. They go to a new folder, and a small manifest that names the current folder of each part is
+added last::
 
-    <root>/<table>/data/<write id>/period=2024-06-01/*.parquet
+    <root>/<table>/data/<write id>/bucket=3/period=2024-06-01/*.parquet
     <root>/<table>/manifests/00000007.json
 
 Until its manifest exists a write is invisible, and nothing is ever overwritten or deleted. A
@@ -11,41 +12,30 @@ DataFrame therefore keeps showing the table as it was when it was read. Each tab
 at a time.
 """
 
-import json
-import uuid
 from collections.abc import Callable, Collection
-from dataclasses import dataclass, field
+from dataclasses import replace
 from datetime import date, timedelta
+from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tickerloom.functions.dates import date_literal
-from tickerloom.functions.numbers import finite
-from tickerloom.session import apply_runtime_settings, cached
+from tickerloom.session import Staged, apply_runtime_settings, measure, stage
+from tickerloom.sources.catalog import CatalogTable
 from tickerloom.sources.files import Location, read_files, table_path, with_finite_doubles
+from tickerloom.sources.layout import Layout, Part, Period, periods_in, typed
+from tickerloom.sources.manifests import Manifest, ManifestLog
 from tickerloom.sources.merge import MergeRule, overwrite
-from tickerloom.sources.tables import Table
+from tickerloom.sources.tables import DAILY_BARS, Table
 
-Period = date | int
+DEFAULT_BUCKETS = 4
 
-# The only period of a table that is written in one piece.
-WHOLE = date.min
+# A few rows are merged without a shuffle into this many files of this many bytes.
+_FEW_FILES, _FEW_BYTES = 8, 1 << 20
 
-# Resets are counted like the writes to a table of this name.
-_RESETS = "_resets"
-
-
-@dataclass(frozen=True)
-class _Manifest:
-    """A table's current files: a folder per written period (none if emptied), and an export for the rest.
-
-    ``replaced_in`` is the last version that may have removed rows.
-    """
-
-    version: int = 0
-    export: str | None = None
-    folders: dict[Period, str | None] = field(default_factory=dict)
-    replaced_in: int = 0
+# Resets are counted like the writes to a table, and the databases that show the warehouse are another's note.
+_RESETS, _PUBLISHED = Table("_resets", ddl="", key=()), Table("_published", ddl="", key=())
 
 
 class Warehouse:
@@ -54,9 +44,11 @@ class Warehouse:
     ``start_from`` names a folder of exports (``<table>.parquet``) or another warehouse. A table that
     has not been written yet starts with the rows that it has there. They are read in place and never
     changed, so a job on a long history only pays for the periods that it writes.
+
+    ``buckets`` counts for a new warehouse only: a table keeps its number, and later ones take that of the bars.
     """
 
-    def __init__(self, spark: SparkSession, root: str, start_from: str | None = None):
+    def __init__(self, spark: SparkSession, root: str, start_from: str | None = None, buckets: int = DEFAULT_BUCKETS):
         if start_from is not None and not Location(spark, str(start_from)).exists():
             raise FileNotFoundError(f"There is no folder {start_from}.")
         apply_runtime_settings(spark)
@@ -64,14 +56,27 @@ class Warehouse:
         self.root = str(root).rstrip("/")
         self.start_from = start_from
         self.after_write: Callable[[str], None] = lambda table_name: None
-        self._last_seen: dict[str, _Manifest] = {}
+        self._buckets = buckets
+        self._logs: dict[str, ManifestLog] = {}
+        self._origins: dict[Table, Manifest] = {}
 
     def exists(self, table: Table) -> bool:
-        return self._manifest(table) != _Manifest()
+        return self._manifest(table) != Manifest()
+
+    def tables(self) -> list[Table]:
+        """Every table that has been written here, reports and the jobs' own state included."""
+        logs = (self._log(f"{self.root}/{name}") for name in Location(self.spark, self.root).children())
+        return [manifest.table for log in logs if (manifest := log.latest())]
+
+    def layout(self, table: Table) -> Layout:
+        if not table.by_symbol:
+            return Layout(table)
+        return Layout(table, self._manifest(table).buckets or self._manifest(DAILY_BARS).buckets or self._buckets)
 
     def read(self, table: Table, periods: Collection[Period] | None = None) -> DataFrame:
         """The table's current rows, or those of some periods, whose files alone are then opened."""
-        return self._read(table, self._manifest(table), periods)
+        manifest = self._manifest(table)
+        return self._read(table, manifest, None if periods is None else _parts_in(manifest, periods))
 
     def read_between(self, table: Table, first: date, last: date) -> DataFrame:
         """The rows dated from ``first`` to ``last``, without opening the files of other periods."""
@@ -79,75 +84,117 @@ class Warehouse:
         is_between = f"{table.filing.dated_by} BETWEEN {date_literal(first)} AND {date_literal(last)}"
         return self.read(table, periods).where(is_between)
 
+    def read_around(self, table: Table, rows: DataFrame) -> DataFrame:
+        """The stored rows of just those parts in which the table would file ``rows``."""
+        manifest = self._manifest(table)
+        return self._read(table, manifest, _parts_of(self.layout(table), rows) if manifest != Manifest() else None)
+
+    def read_matching(self, table: Table, rows: DataFrame) -> DataFrame:
+        """The stored rows that share a key with ``rows``. Only their parts are opened."""
+        keys = _stage_parts(self.layout(table), rows.select(*table.key))
+        stored = self._read(table, self._manifest(table), _parts(keys))
+        return stored.join(keys.lookup(*table.key), list(table.key), "left_semi")
+
+    def read_buckets_of(self, table: Table, symbols: DataFrame, since: date = date.min) -> DataFrame:
+        """A dated table's rows from a day on, opening only the buckets in which some ``symbols`` lie."""
+        manifest, layout = self._manifest(table), self.layout(table)
+        first_period = table.filing.period_of(since)
+        wanted = {part: folder for part, folder in manifest.folders.items() if part.period >= first_period}
+        if layout.buckets > 1:
+            buckets = {part.bucket for part in _parts_of(Layout(replace(table, filing=None), layout.buckets), symbols)}
+            wanted = {part: folder for part, folder in wanted.items() if part.bucket in buckets}
+        rows = self._read(table, replace(manifest, folders=dict.fromkeys(manifest.folders) | wanted))
+        return rows.where(f"{table.filing.dated_by} >= {date_literal(since)}")
+
     def latest_date(self, table: Table) -> date | None:
         """The date of the table's latest row. Unless an export may hold it, only the last period is read."""
         manifest = self._manifest(table)
-        periods = None if manifest.export else sorted(self._folders(table, manifest))[-1:]
-        return self._read(table, manifest, periods).selectExpr(f"max({table.filing.dated_by})").first()[0]
+        periods = None if manifest.export else sorted(periods_in(self.parts(table)))[-1:]
+        days = self.read(table, periods).selectExpr(f"{table.filing.dated_by} AS day")
+        return next((row.day for row in days.orderBy("day", ascending=False).take(1)), None)
 
     def version(self, table: Table) -> int:
         """A number that every write to the table raises."""
         return self._manifest(table).version
 
-    def periods_written_since(self, table: Table, version: int) -> set[Period] | None:
-        """The periods that upserts have changed after a version; None if rows may also have been removed."""
+    def note(self, table: Table) -> dict[str, Any] | None:
+        """What was recorded when the table was last replaced. A table with a note can be computed again."""
+        return self._manifest(table).note
+
+    def parts_written_since(self, table: Table, version: int) -> set[Part] | None:
+        """The parts that upserts have changed after a version; None if rows may also have been removed."""
         manifest = self._manifest(table)
         if not manifest.replaced_in <= version <= manifest.version:
             return None
         before = self._manifest_at(table, version).folders
-        return {period for period, folder in manifest.folders.items() if folder != before.get(period)}
+        return {part for part, folder in manifest.folders.items() if folder != before.get(part)}
+
+    def read_rewritten(self, table: Table, version: int) -> DataFrame:
+        """All rows of the parts written after a version, or the whole table if those cannot be told."""
+        return self._read(table, self._manifest(table), self.parts_written_since(table, version))
 
     def rows_written_since(self, table: Table, version: int) -> DataFrame | None:
         """The rows that upserts have added or changed after a version; None if that can no longer be told."""
-        periods = self.periods_written_since(table, version)
-        if periods is None:
+        parts = self.parts_written_since(table, version)
+        if parts is None:
             return None
         before = self._manifest_at(table, version)
-        needed = [folder for period, folder in self._folders(table, before).items() if period in periods]
+        needed = [folder for part, folder in before.paths(self._home(table)).items() if part in parts]
         if not all(Location(self.spark, folder).exists() for folder in needed):
             return None
-        return _not_among(self.read(table, periods), self._read(table, before, periods))
+        return _not_among(self.read_rewritten(table, version), self._read(table, before, parts))
 
-    def upsert(self, table: Table, rows: DataFrame, rule: MergeRule = overwrite) -> set[Period]:
-        """Merge rows into the table by key and return their periods. A period is rewritten only if it changes.
+    def upsert(self, table: Table, rows: DataFrame, rule: MergeRule = overwrite, compare: bool = True) -> set[Period]:
+        """Merge rows into the table by key and return their periods. A part is rewritten only if it changes.
 
-        Columns that the table lacks are ignored, and columns that the rows lack are left as stored.
+        Columns that the table lacks are ignored, and columns that the rows lack are left as stored. A caller
+        that knows the rows to be new or changed saves a pass with ``compare=False``.
         """
-        manifest, key = self._manifest(table), list(table.key)
-        rows = rows.selectExpr(*_typed(table, rows.columns))
-        if manifest == _Manifest():
-            written = self._write(table, rule(self._read(table, manifest), rows, key))
-            self._commit(table, _Manifest(manifest.version + 1, None, written, manifest.replaced_in))
-            return set(written)
-        with cached(rows):
-            periods = self.periods_of(table, rows) if table.filing else {WHOLE}
-            changed = periods - manifest.folders.keys()
-            if known := periods - changed:
-                stored, offered = self._read(table, manifest, known), _within(table, rows, known)
-                settled = offered if rule is overwrite else rule(stored.join(offered, key, "left_semi"), offered, key)
-                changed |= self.periods_of(table, _not_among(settled, stored))
-            if changed:
-                merged = rule(self._read(table, manifest, changed), _within(table, rows, changed), key)
-                folders = manifest.folders | self._write(table, merged)
-                export = manifest.export if table.filing else None
-                self._commit(table, _Manifest(manifest.version + 1, export, folders, manifest.replaced_in))
+        manifest, layout, key = self._manifest(table), self.layout(table), list(table.key)
+        rows = rows.selectExpr(*typed(table, rows.columns))
+        if not any(manifest.folders.values()) and not (manifest.export and layout.is_split):
+            written = layout.write(rule(self._read(table, manifest), rows, key), self._home(table))
+            if written or manifest == Manifest():
+                self._commit(table, manifest, export=None, folders=written)
+            return periods_in(written)
+
+        offered = _stage_parts(layout, rows)
+        periods = periods_in(_parts(offered))
+        if compare and _parts(offered) & manifest.folders.keys():
+            stored, settled = self._read(table, manifest, _parts(offered)), offered.rows
+            if rule is not overwrite:
+                settled = rule(stored.join(offered.lookup(*key), key, "left_semi"), offered.rows, key)
+            offered, rule = _stage_parts(layout, _not_among(settled, stored)), overwrite
+        if not offered.count:
+            self._announce(table)
+            return periods
+
+        stored = self._read(table, manifest, _parts(offered))
+        if rule is overwrite and len(offered.rows.columns) == len(table.columns):
+            merged = stored.join(offered.lookup(*key), key, "left_anti").unionByName(offered.rows)
+        else:
+            merged = rule(stored, offered.rows, key)
+        folders = manifest.folders | layout.write(merged, self._home(table), offered.is_few and _is_tiny(stored))
+        self._commit(table, manifest, export=manifest.export if table.filing else None, folders=folders)
         return periods
 
-    def replace(self, table: Table, rows: DataFrame) -> None:
-        """Make the rows the table's whole content."""
-        version = self.version(table) + 1
-        self._commit(table, _Manifest(version, None, self._write(table, rows), version))
+    def replace(self, table: Table, rows: DataFrame | None, note: dict[str, Any] | None = None) -> None:
+        """Make the rows the table's whole content, in one step with a small ``note`` that JSON can hold."""
+        manifest = self._manifest(table)
+        folders = {} if rows is None else self.layout(table).write(rows, self._home(table))
+        self._commit(table, manifest, export=None, folders=folders, replaced_in=manifest.version + 1, note=note)
 
     def replace_periods(self, table: Table, rows: DataFrame, periods: Collection[Period] = ()) -> None:
         """Make the rows the whole content of their periods, and empty any other of ``periods``."""
         manifest = self._manifest(table)
-        folders = manifest.folders | dict.fromkeys(periods) | self._write(table, rows)
-        self._commit(table, _Manifest(manifest.version + 1, manifest.export, folders, manifest.version + 1))
+        written = self.layout(table).write(rows, self._home(table))
+        emptied = dict.fromkeys(_parts_in(manifest, {*periods, *periods_in(written)}))
+        self._commit(table, manifest, folders=manifest.folders | emptied | written, replaced_in=manifest.version + 1)
 
     def refresh_period(self, table: Table, rows: DataFrame, period: Period) -> None:
         """Make the rows the whole content of their one period, unless they are that already."""
-        if period in self._manifest(table).folders:
-            stored, fresh = self.read(table, [period]), rows.selectExpr(*_typed(table, table.columns))
+        if period in periods_in(self._manifest(table).folders):
+            stored, fresh = self.read(table, [period]), rows.selectExpr(*typed(table, table.columns))
             if table.format == "text":
                 fresh = fresh.selectExpr(*[rf"{name} || '\n' AS {name}" for name in table.columns])
             if _not_among(fresh, stored).unionByName(_not_among(stored, fresh)).isEmpty():
@@ -156,125 +203,119 @@ class Warehouse:
 
     def truncate(self, table: Table) -> None:
         """Empty the table, creating it if it is absent. It keeps its schema."""
-        version = self.version(table) + 1
-        self._commit(table, _Manifest(version, replaced_in=version))
+        self.replace(table, None)
 
     def reset(self) -> None:
         """Empty every table, reports and the jobs' own state included, and let all streams start anew."""
-        for name in [*Location(self.spark, self.root).children(), _RESETS]:
-            if name == _RESETS or self._latest_manifest(f"{self.root}/{name}"):
-                self.truncate(Table(name, ddl="", key=()))
+        for table in [*self.tables(), _RESETS]:
+            self.truncate(table)
+
+    def publish(self, database: str, tables: Collection[Table]) -> None:
+        """Declare tables in an existing database of Spark's catalog, which every writer then keeps current.
+
+        A table is created if it is absent, and copied in if it still rests on an export.
+        """
+        databases = self._databases()
+        if database not in databases:
+            self.replace(_PUBLISHED, None, {"databases": [*databases, database]})
+        for table in tables:
+            if (manifest := self._manifest(table)).export:
+                self.replace(table, self.read(table))
+            elif not manifest.version:
+                self._commit(table, manifest)
+            if (entry := self._catalog_table(database, table)).shown_version() is None:
+                entry.declare()
+            self._announce(table)
 
     def stream_folder(self, name: str) -> str:
         """Where a stream keeps its progress. Every reset gives it a new place."""
         return f"{self.root}/_streams/{self._resets()}/{name}"
 
-    def folders(self, table: Table) -> dict[Period, str]:
-        """The current folder of each written period, for readers outside this library."""
-        return self._folders(table, self._manifest(table))
+    def parts(self, table: Table) -> dict[Part, str]:
+        """The current folder of each written part, for readers outside this library."""
+        return self._manifest(table).paths(self._home(table))
+
+    def folders(self, table: Table, bucket: int = 0) -> dict[Period, str]:
+        """The current folder of each written period, in the table's only bucket or in one of them."""
+        return {part.period: folder for part, folder in sorted(self.parts(table).items()) if part.bucket == bucket}
 
     def superseded_folders(self, table: Table) -> list[str]:
         """Folders with no current rows, which a retention policy may remove while no job is running."""
-        data = f"{self.root}/{table.name}/data"
-        written = [f"{data}/{name}" for name in Location(self.spark, data).children()]
-        if table.filing:
-            written = [f"{write}/{name}" for write in written for name in Location(self.spark, write).children()]
-        return sorted(set(written) - set(self.folders(table).values()))
+        written = [f"{self._home(table)}/data"]
+        for _ in range(1 + (table.filing is not None) + (self.layout(table).buckets > 1)):
+            written = [f"{above}/{name}" for above in written for name in Location(self.spark, above).children()]
+        return sorted(set(written) - set(self.parts(table).values()))
 
     @staticmethod
     def periods_of(table: Table, rows: DataFrame) -> set[Period]:
         """The periods under which the table would file these rows."""
-        if table.filing is None:
-            return set() if rows.isEmpty() else {WHOLE}
-        return {period for (period,) in rows.selectExpr(_checked_period(table)).distinct().collect()}
+        return periods_in(_parts_of(Layout(table), rows))
+
+    def _home(self, table: Table) -> str:
+        return f"{self.root}/{table.name}"
+
+    def _log(self, home: str) -> ManifestLog:
+        return self._logs.get(home) or self._logs.setdefault(home, ManifestLog(self.spark, home))
 
     def _resets(self) -> int:
-        return (self._latest_manifest(f"{self.root}/{_RESETS}") or _Manifest()).version
-
-    def _manifest(self, table: Table) -> _Manifest:
-        return self._latest_manifest(f"{self.root}/{table.name}") or self._starting_manifest(table)
-
-    def _manifest_at(self, table: Table, version: int) -> _Manifest:
-        return self._load(f"{self.root}/{table.name}", version) if version else self._starting_manifest(table)
-
-    def _manifest_file(self, table_folder: str, version: int) -> Location:
-        return Location(self.spark, f"{table_folder}/manifests/{version:08d}.json")
-
-    def _latest_manifest(self, table_folder: str) -> _Manifest | None:
-        """Versions have no gaps, so the last is found in growing steps from the last one seen, without a listing."""
-        seen = self._last_seen.get(table_folder, _Manifest())
-        version, step = seen.version, 1
-        while step:
-            if self._manifest_file(table_folder, version + step).exists():
-                version, step = version + step, 2 * step
-            else:
-                step //= 2
-        if version > seen.version:
-            seen = self._last_seen[table_folder] = self._load(table_folder, version)
-        return seen if version else None
-
-    def _load(self, table_folder: str, version: int) -> _Manifest:
-        stored = json.loads(self._manifest_file(table_folder, version).read_text())
-        folders = {_parse_period(period): folder for period, folder in stored["folders"].items()}
-        return _Manifest(version, stored["export"], folders, stored["replaced_in"])
-
-    def _starting_manifest(self, table: Table) -> _Manifest:
+        return (self._log(self._home(_RESETS)).latest() or Manifest()).version
+
+    def _databases(self) -> list[str]:
+        published = self._log(self._home(_PUBLISHED)).latest()
+        return published.note["databases"] if published else []
+
+    def _manifest(self, table: Table) -> Manifest:
+        return self._log(self._home(table)).latest() or self._starting_manifest(table)
+
+    def _manifest_at(self, table: Table, version: int) -> Manifest:
+        return self._log(self._home(table)).load(version) if version else self._starting_manifest(table)
+
+    def _starting_manifest(self, table: Table) -> Manifest:
         if self.start_from is None or self._resets():
-            return _Manifest()
+            return Manifest()
+        return self._origins.get(table) or self._origins.setdefault(table, self._origin(table))
+
+    def _origin(self, table: Table) -> Manifest:
         export = Location(self.spark, table_path(self.start_from, table))
         origin = Location(self.spark, f"{self.start_from}/{table.name}").absolute()
-        if theirs := self._latest_manifest(origin):
-            folders = {period: folder and _resolve(origin, folder) for period, folder in theirs.folders.items()}
-            return _Manifest(0, theirs.export, folders)
-        return _Manifest(export=export.absolute() if export.exists() else None)
-
-    def _commit(self, table: Table, manifest: _Manifest) -> None:
-        content = {
-            "schema": table.ddl,
-            "key": table.key,
-            "export": manifest.export,
-            "replaced_in": manifest.replaced_in,
-            "folders": {str(period): folder for period, folder in sorted(manifest.folders.items())},
-        }
-        self._manifest_file(f"{self.root}/{table.name}", manifest.version).create_text(json.dumps(content, indent=1))
+        if theirs := self._log(origin).latest():
+            return Manifest(0, theirs.export, theirs.folders | theirs.paths(origin), buckets=theirs.buckets)
+        return Manifest(export=export.absolute() if export.exists() else None)
+
+    def _commit(self, table: Table, base: Manifest, **changes: Any) -> None:
+        """Add the version that follows ``base``."""
+        manifest = replace(base, version=base.version + 1, table=table, buckets=self.layout(table).buckets, **changes)
+        self._log(self._home(table)).add(manifest)
+        self._announce(table)
         self.after_write(table.name)
 
-    def _folders(self, table: Table, manifest: _Manifest) -> dict[Period, str]:
-        home = f"{self.root}/{table.name}"
-        return {period: _resolve(home, folder) for period, folder in manifest.folders.items() if folder}
-
-    def _read(self, table: Table, manifest: _Manifest, periods: Collection[Period] | None = None) -> DataFrame:
-        folders = self._folders(table, manifest)
-        written = read_files(self.spark, table, [folders[day] for day in folders if periods is None or day in periods])
-        unwritten = None if periods is None else set(periods) - manifest.folders.keys()
+    def _catalog_table(self, database: str, table: Table) -> CatalogTable:
+        home = Location(self.spark, self._home(table)).absolute()
+        return CatalogTable(self.spark, database, self.layout(table), home)
+
+    def _announce(self, table: Table) -> None:
+        """Bring the table's catalog entries up to its current version."""
+        for database in self._databases():
+            entry, manifest = self._catalog_table(database, table), self._manifest(table)
+            if (shown := entry.shown_version()) not in (None, manifest.version):
+                before = self._manifest_at(table, shown) if 0 < shown < manifest.version else Manifest()
+                entry.show(manifest.version, manifest.paths(entry.home), before.paths(entry.home))
+
+    def _read(self, table: Table, manifest: Manifest, parts: Collection[Part] | None = None) -> DataFrame:
+        """The rows of some parts. An export has no buckets, so a period that is still in it comes whole."""
+        folders = manifest.paths(self._home(table))
+        written = read_files(self.spark, table, [folders[part] for part in folders if parts is None or part in parts])
+        rewritten = periods_in(manifest.folders)
+        unwritten = None if parts is None else periods_in(parts) - rewritten
         if manifest.export is None or unwritten == set():
             return written
         exported = with_finite_doubles(read_files(self.spark, table, [manifest.export]), table)
         if unwritten and table.filing:
             exported = exported.where(table.filing.is_in(unwritten))
-        elif manifest.folders:
-            exported = exported.where(f"NOT {table.filing.is_in(manifest.folders)}")
+        elif rewritten:
+            exported = exported.where(f"NOT {table.filing.is_in(rewritten)}")
         return exported.unionByName(written) if folders else exported
 
-    def _write(self, table: Table, rows: DataFrame) -> dict[Period, str]:
-        """Write rows to a new folder and return the folder of each period that got any."""
-        folder = f"data/{uuid.uuid4().hex}"
-        path = f"{self.root}/{table.name}/{folder}"
-        typed = _typed(table, table.columns)
-        if table.filing is None:
-            rows.selectExpr(*typed).write.save(path, table.format)
-            return {WHOLE: folder}
-        filed = rows.selectExpr(*typed, f"{_checked_period(table)} AS period")
-        if table.format == "text":
-            # A text is one small file per period, so the work lies in creating files and not in bytes.
-            filed = filed.repartition(self.spark.sparkContext.defaultParallelism, "period")
-        else:
-            # Rebalancing gives a small period one file and splits a large one over many tasks.
-            filed = filed.hint("rebalance", "period")
-        filed.sortWithinPartitions("period", *table.key).write.save(path, table.format, partitionBy="period")
-        names = Location(self.spark, path).children()
-        return {_parse_period(name.removeprefix("period=")): f"{folder}/{name}" for name in names}
-
 
 def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     """Read a table that must exist, from a warehouse or from a folder of exports."""
@@ -284,30 +325,32 @@ def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     return source.read(table)
 
 
-def _typed(table: Table, columns: Collection[str]) -> list[str]:
-    """Those of the table's columns as it stores them. Cleaning doubles here lets filters reach its scans."""
-    casts = {name: (f"CAST({name} AS {kind})", kind) for name, kind in table.types.items() if name in columns}
-    return [f"{finite(cast) if kind == 'double' else cast} AS {name}" for name, (cast, kind) in casts.items()]
+def _stage_parts(layout: Layout, rows: DataFrame) -> Staged:
+    """Materialize rows and note their parts, which the calendar and the number of buckets bound."""
+    return stage(rows, parts=f"collect_set({layout.part_name})")
 
 
-def _within(table: Table, rows: DataFrame, periods: Collection[Period]) -> DataFrame:
-    return rows.where(table.filing.is_in(periods)) if table.filing else rows
+def _parts(staged: Staged) -> set[Part]:
+    return set(map(Part.parse, staged.figures["parts"]))
 
 
-def _not_among(rows: DataFrame, others: DataFrame) -> DataFrame:
-    """The rows that no other one equals in all their columns."""
-    packed = f"struct({', '.join(rows.columns)}) AS whole"
-    return rows.selectExpr(packed).join(others.selectExpr(packed), "whole", "left_anti").selectExpr("whole.*")
+def _parts_of(layout: Layout, rows: DataFrame) -> set[Part]:
+    names = measure(rows.selectExpr(f"{layout.part_name} AS part"), names="collect_set(part)")["names"]
+    return set(map(Part.parse, names))
 
 
-def _parse_period(text: str) -> Period:
-    return int(text) if text.isdigit() else date.fromisoformat(text)
+def _parts_in(manifest: Manifest, periods: Collection[Period]) -> set[Part]:
+    """The parts that the manifest has in some periods, and at least one for each of them."""
+    return {part for part in manifest.folders if part.period in periods} | set(map(Part, periods))
 
 
-def _checked_period(table: Table) -> str:
-    return f"coalesce({table.filing.period}, raise_error('A row for {table.name} has no date to be filed under.'))"
+def _is_tiny(stored: DataFrame) -> bool:
+    files = stored.inputFiles()
+    sizes = (Location(stored.sparkSession, unquote(file)).size() for file in files)
+    return len(files) <= _FEW_FILES and sum(sizes) <= _FEW_BYTES
 
 
-def _resolve(table_folder: str, folder: str) -> str:
-    """A table's own folders are recorded relative to it, so that a warehouse can be moved or copied."""
-    return f"{table_folder}/{folder}" if folder.startswith("data/") else folder
+def _not_among(rows: DataFrame, others: DataFrame) -> DataFrame:
+    """The rows that no other one equals in all their columns."""
+    packed = f"struct({', '.join(rows.columns)}) AS whole"
+    return rows.selectExpr(packed).join(others.selectExpr(packed), "whole", "left_anti").selectExpr("whole.*")
