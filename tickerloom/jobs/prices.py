@@ -1,21 +1,19 @@
 """Getting landed price responses into the warehouse."""
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.functions import summarize
-from tickerloom.functions.dates import instant_literal, market_midnight
 from tickerloom.jobs.common import quarantine_and, resolve_as_of
-from tickerloom.jobs.landed import new_responses
 from tickerloom.market import INDEX_SYMBOL, OHLCV
 from tickerloom.operators.fetches import fetch_queue, with_high_water
-from tickerloom.session import broadcast_if_small, materialize, parameter_frame
+from tickerloom.session import broadcast_if_small, materialize, measure, parameter_frame
 from tickerloom.sources.merge import insert_missing
 from tickerloom.sources.prices import five_minute_bars, history_bars, landed_bars, latest_landed, session_bars
 from tickerloom.sources.responses import LANDING_ORDER, accepted, reject_unknown_symbols
-from tickerloom.sources.tables import DAILY_BARS, OHLCV_DDL, RAW_PRICES, SYMBOLS, Table, by_day
+from tickerloom.sources.tables import DAILY_BARS, OHLCV_DDL, SYMBOLS, Table, by_day
 from tickerloom.sources.warehouse import Warehouse
 
 INTRADAY_ARCHIVE = Table(
@@ -43,30 +41,26 @@ def ingest_intraday(warehouse: Warehouse, responses: DataFrame) -> DataFrame:
     return bars
 
 
+def list_index(warehouse: Warehouse, index_symbol: str = INDEX_SYMBOL) -> None:
+    """Add the index to the symbol table, unless it is there."""
+    if not measure(warehouse.read(SYMBOLS).where(F.col("symbol") == index_symbol), n="count(*)")["n"]:
+        warehouse.upsert(SYMBOLS, parameter_frame(warehouse.spark, [(index_symbol,)], "symbol string"), insert_missing)
+
+
 def ingest_index(warehouse: Warehouse, responses: DataFrame, index_symbol: str = INDEX_SYMBOL) -> DataFrame:
     """Upsert the index's landed daily bars, listing it as a symbol if need be; return those bars."""
     parsed = materialize(history_bars(responses.where(F.col("symbol") == index_symbol)))
     bars = latest_landed(parsed)
-    index = parameter_frame(warehouse.spark, [(index_symbol,)], "symbol string")
     quarantine_and(
         warehouse,
         "ingest_index",
         parsed,
-        lambda: warehouse.upsert(SYMBOLS, index, insert_missing),
+        lambda: list_index(warehouse, index_symbol),
         lambda: warehouse.upsert(DAILY_BARS, bars),
     )
     return bars
 
 
-def ingest_new_prices(warehouse: Warehouse, responses: DataFrame, fetched_by: date | None = None) -> None:
-    """Run both ingests on the responses not yet processed, of those fetched up to the end of ``fetched_by``."""
-    if fetched_by:
-        responses = responses.where(f"fetched_at < {instant_literal(market_midnight(fetched_by + timedelta(days=1)))}")
-    for kind, ingest in (("kind <=> 'intraday'", ingest_intraday), ("NOT kind <=> 'intraday'", ingest_index)):
-        with new_responses(warehouse, RAW_PRICES, responses.where(kind)) as fresh:
-            ingest(warehouse, fresh)
-
-
 def with_action(after: DataFrame, before: DataFrame, upserted: DataFrame) -> DataFrame:
     """Mark each bar of a merged table as 'inserted', 'updated' or 'kept'."""
     written = broadcast_if_small(upserted.selectExpr(*BAR_KEY, "'inserted' AS if_new"))

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickerloom.jobs.landed import BAR_LINEAGE
 from tickerloom.jobs.prices import BAR_KEY
 from tickerloom.queries.inputs import scratch_warehouse
 from tickerloom.sources.tables import DAILY_BARS, FEED, RAW_PRICES, TRADES, Table
@@ -47,7 +48,7 @@ def stream_fill_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_upsert_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price table after all landed price files, with the response that each replaced bar came from."""
     warehouse = _caught_up(spark, data_dir, prices.stream_upsert_bars, RAW_PRICES)
-    lineage = warehouse.read(prices.BAR_LINEAGE).select(*BAR_KEY, "response_id")
+    lineage = warehouse.read(BAR_LINEAGE).select(*BAR_KEY, "response_id")
     return warehouse.read(DAILY_BARS).join(lineage, BAR_KEY, "left")
 
 

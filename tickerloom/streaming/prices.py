@@ -5,24 +5,18 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickerloom.functions import summarize
 from tickerloom.jobs.common import quarantine_and
+from tickerloom.jobs.intake import store_newest_bars
 from tickerloom.jobs.prices import BAR_KEY
 from tickerloom.market import OHLCV
 from tickerloom.operators.indicators import INDICATOR_COLUMNS, LONGEST_WINDOW, latest_closes
-from tickerloom.operators.ordering import first_per_key
 from tickerloom.operators.reward import with_reward
 from tickerloom.session import materialize, run_together
 from tickerloom.sources.prices import landed_bars
-from tickerloom.sources.responses import LATEST_LANDED_FIRST, accepted, reject_unknown_symbols
-from tickerloom.sources.tables import DAILY_BARS, SYMBOLS, Slots, Table, by_month, doubles
+from tickerloom.sources.responses import accepted, reject_unknown_symbols
+from tickerloom.sources.tables import SYMBOLS, Slots, Table, doubles
 from tickerloom.sources.warehouse import Warehouse
 from tickerloom.streaming.runner import start
 
-BAR_LINEAGE = Table(
-    "live_bar_lineage",
-    f"{DAILY_BARS.ddl}, fetched_at timestamp, response_id bigint, seq bigint",
-    key=DAILY_BARS.key,
-    filing=by_month("date"),
-)
 LATEST_SCORES = Table(
     "live_latest_scores",
     f"symbol string, date date, n_bars bigint, {doubles(*INDICATOR_COLUMNS, 'reward_score')}",
@@ -42,23 +36,13 @@ _RECENT_BARS = Table(
 def stream_upsert_bars(warehouse: Warehouse, responses: DataFrame, every: str | None = None) -> StreamingQuery:
     """Upsert the bars of landed price responses into the price table.
 
-    The lineage table remembers which response each bar came from, so an older response that
-    arrives late cannot displace a newer one.
+    The lineage table, which the daily runs keep too, remembers which response each bar came from, so an
+    older response that arrives late cannot displace a newer one.
     """
 
     def apply(batch: DataFrame) -> None:
         parsed = materialize(reject_unknown_symbols(landed_bars(batch), warehouse.read(SYMBOLS), allow_index=True))
-        arrived = accepted(parsed).selectExpr(*BAR_LINEAGE.columns)
-        rivals = warehouse.read(BAR_LINEAGE, warehouse.periods_of(BAR_LINEAGE, arrived))
-        contest = arrived.unionByName(rivals.join(arrived, BAR_KEY, "left_semi"))
-        winners = materialize(first_per_key(contest, BAR_KEY, LATEST_LANDED_FIRST))
-        quarantine_and(
-            warehouse,
-            "stream_upsert_bars",
-            parsed,
-            lambda: warehouse.upsert(BAR_LINEAGE, winners),
-            lambda: warehouse.upsert(DAILY_BARS, winners),
-        )
+        quarantine_and(warehouse, "stream_upsert_bars", parsed, lambda: store_newest_bars(warehouse, accepted(parsed)))
 
     return start(responses, warehouse, "upsert_bars", apply, every)
 
