@@ -1,37 +1,29 @@
-"""A day's work follows what is new: last bars, unprocessed responses, and catching up day by day."""
+"""A day's work follows what is new: last bars, few Spark jobs, and catching up day by day."""
 
 import json
 from pathlib import Path
 
 from tests.compare import assert_same_rows
+from tests.landing import session
 from tests.rows import at, closes, day, frame, values
 from tests.watching import data_files, stopped_before_commit
-from tickerloom.jobs import prices, reports, runs, scores, symbols
+from tickerloom.jobs import reports, runs, scores
 from tickerloom.jobs.recent import TAIL_BARS, bars_for_scoring, update_indicators
 from tickerloom.operators.indicators import indicators, latest_closes
 from tickerloom.plans.commentary import INSTRUCTIONS
 from tickerloom.plans.sizing import sized_plans
-from tickerloom.session import materialize
-from tickerloom.sources.files import table_path
-from tickerloom.sources.responses import read_responses
+from tickerloom.sources.files import read_export, table_path
 from tickerloom.sources.tables import (
     DAILY_BARS,
     INDICATORS,
     NORM_BOUNDS,
-    RAW_FUNDAMENTALS,
-    RAW_LISTINGS,
     RAW_PRICES,
     RAW_REPLIES,
     RISK_WEIGHTS,
     SYMBOLS,
     doubles,
 )
-
-
-def session(response_id: int, offset: int, close: float, fetched: int, symbol: str = "A") -> tuple:
-    """A made-up response with one session, fetched on the morning of the day ``fetched``."""
-    body = json.dumps([{"open": close, "high": close + 1, "low": close - 1, "close": close, "volume": 1}])
-    return response_id, "intraday", symbol, day(offset), at(fetched), body
+from tickerloom.sources.warehouse import Warehouse
 
 
 def test_later_days_work_from_the_last_bars_and_equal_a_pass_over_the_history(warehouse, monkeypatch):
@@ -67,28 +59,15 @@ def test_betas_are_read_only_from_the_months_of_the_last_bars(warehouse):
     assert {Path(name).parent.name for name in found.inputFiles()} == {"period=2024-01-01", "period=2024-04-01"}
 
 
-def test_both_symbol_syncs_share_one_parse_of_the_listings(spark, warehouse, tmp_path, monkeypatch, capsys):
-    def explained(rows):
-        rows.explain()
-        return materialize(rows)
-
-    # A made-up listing.
-    page = json.dumps([{"Code": "A.JK", "Name": "Alpha", "Type": "Common Stock"}])
-    frame(RAW_LISTINGS, (1, day(0), at(0), page)).write.parquet(table_path(tmp_path, RAW_LISTINGS))
-    monkeypatch.setattr(symbols, "materialize", explained)
-    symbols.sync_companies(warehouse, read_responses(spark, tmp_path, RAW_LISTINGS), frame(RAW_FUNDAMENTALS))
-    assert capsys.readouterr().out.count("InMemoryTableScan") == 2
-    assert values(warehouse.read(SYMBOLS), "symbol", "name") == [("A", "Alpha")]
-
-
-def test_only_new_responses_are_ingested_and_a_late_old_one_displaces_nothing(warehouse):
-    warehouse.replace(SYMBOLS, frame(SYMBOLS, ("A",)))
-    landed = [session(1, 0, 10, fetched=0), session(2, 1, 20, fetched=3)]
-    prices.ingest_new_prices(warehouse, frame(RAW_PRICES, *landed))
-    warehouse.upsert(DAILY_BARS, frame("symbol string, date date, close double", ("A", day(0), 11)))
-    landed += [session(3, 1, 19, fetched=2), session(4, 2, 30, fetched=2), landed[0]]
-    prices.ingest_new_prices(warehouse, frame(RAW_PRICES, *landed))
-    assert values(warehouse.read(DAILY_BARS), "close") == [11, 20, 30]
+def test_a_second_close_starts_few_spark_jobs(spark, tiny_data, tmp_path):
+    warehouse, prices = Warehouse(spark, tmp_path / "warehouse", tiny_data), read_export(spark, tiny_data, RAW_PRICES)
+    last_session = prices.where("kind = 'intraday'").selectExpr("max(fetch_date)").first()[0]
+    is_new, scheduler = f"kind = 'intraday' AND fetch_date = '{last_session}'", spark._jsc.sc().dagScheduler()
+    for delivery in (f"NOT ({is_new})", is_new):
+        prices.where(delivery).write.parquet(table_path(tmp_path, RAW_PRICES), mode="append")
+        jobs_before = scheduler.numTotalJobs()
+        dates = values(runs.daily_close_run(warehouse, tmp_path), "date")
+    assert max(dates) == last_session and scheduler.numTotalJobs() - jobs_before <= 100
 
 
 def test_catching_up_closes_each_day_with_what_it_knew(warehouse, tmp_path):

@@ -16,7 +16,7 @@ from tickerloom.operators.ordering import first_per_key
 from tickerloom.operators.ranking import with_scores
 from tickerloom.operators.reward import reward_rows, with_reward
 from tickerloom.operators.risk import risk_rows, with_risk
-from tickerloom.session import broadcast_if_small, materialize, run_together
+from tickerloom.session import materialize, run_together
 from tickerloom.sources.tables import (
     DAILY_BARS,
     FUNDAMENTALS,
@@ -39,17 +39,14 @@ def score_history(warehouse: Warehouse, closes: DataFrame | None = None) -> Data
 
 
 def with_stored_beta(warehouse: Warehouse, closes: DataFrame) -> DataFrame:
-    """Add each close's stored ``beta_1y``, if any. Only their months are opened, and only their rows shuffled."""
+    """Add each close's stored ``beta_1y``, if any. Only their parts are opened, and only their rows shuffled.
+
+    The closes are read twice, so materialize them first if they are costly.
+    """
     if not warehouse.exists(INDICATORS):
         return derive(closes, beta_1y="CAST(NULL AS double)")
-    closes, key = materialize(closes), list(INDICATORS.key)
-    months, wanted = run_together(
-        warehouse.spark,
-        lambda: warehouse.periods_of(INDICATORS, closes),
-        lambda: broadcast_if_small(closes.select(*key)),
-    )
-    betas = warehouse.read(INDICATORS, months).where("beta_1y IS NOT NULL").select(*key, "beta_1y")
-    return closes.join(betas.join(wanted, key, "left_semi"), key, "left")
+    betas = warehouse.read_matching(INDICATORS, closes).where("beta_1y IS NOT NULL")
+    return closes.join(betas.select(*INDICATORS.key, "beta_1y"), list(INDICATORS.key), "left")
 
 
 def _current_risk(warehouse: Warehouse, closes: DataFrame, as_of: date) -> DataFrame:
@@ -66,6 +63,7 @@ def weekly_risk(warehouse: Warehouse, as_of: date | None = None, closes: DataFra
     as_of = resolve_as_of(warehouse, as_of)
     if closes is None:
         closes = latest_closes(bars_for_scoring(warehouse, as_of))
+        closes = materialize(closes) if warehouse.exists(INDICATORS) else closes
     warehouse.upsert(RISK_SCORES, _current_risk(warehouse, closes, as_of))
 
 

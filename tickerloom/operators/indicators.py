@@ -55,10 +55,16 @@ def indicators(bars: DataFrame) -> DataFrame:
     return with_indicators(bars).selectExpr("symbol", "date", *INDICATOR_COLUMNS)
 
 
+def with_week_ends(bars: DataFrame) -> DataFrame:
+    """Add the indicators, ``week_start``, and whether a bar ``ends_week`` as its symbol's last of that week."""
+    dated = derive(bars, week_start=week_start("date"), _next_date=DAILY.lead("date"))
+    marked = derive(with_indicators(dated), ends_week="_next_date IS NULL OR _next_date > week_start + 6")
+    return marked.drop("_next_date")
+
+
 def weekly_closes(bars: DataFrame) -> DataFrame:
     """Each symbol's last bar of every week, with its indicators and ``week_start``."""
-    dated = derive(bars, week_start=week_start("date"), _next_date=DAILY.lead("date"))
-    return with_indicators(dated).where("_next_date IS NULL OR _next_date > week_start + 6").drop("_next_date")
+    return with_week_ends(bars).where("ends_week").drop("ends_week")
 
 
 def latest_closes(bars: DataFrame) -> DataFrame:

@@ -9,13 +9,13 @@ Slice borders come from a sample, so sliced rows are checkpointed before they ar
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
 from tickerloom.functions import derive, summarize
 from tickerloom.functions.technical import Series
-from tickerloom.session import broadcast_if_small, materialize
+from tickerloom.session import Staged, broadcast_if_small, materialize
 
 # How a running aggregate within a slice takes in the value carried from earlier slices.
 _CONTINUE = {
@@ -58,7 +58,7 @@ def with_slice_summary(rows: DataFrame, summaries: DataFrame, within: Sequence[s
 
 
 def with_row_number(
-    rows: DataFrame,
+    rows: DataFrame | Staged,
     name: str,
     order: Sequence[str | Column],
     within: Sequence[str] = (),
@@ -66,8 +66,14 @@ def with_row_number(
 ) -> DataFrame:
     """Number each group's rows from 1 in column ``name``, and count them in ``group_size`` if named.
 
-    The rows are read twice, once to choose the slices, so materialize them first if they are costly.
+    The rows are read twice, once to choose the slices, so stage them first if they are costly. Staged rows
+    that turn out to be few are numbered by a plain window.
     """
+    if isinstance(rows, Staged) and rows.is_small:
+        group, few = Window.partitionBy(*within or [F.spark_partition_id()]), rows.rows.coalesce(1)
+        numbered = few.withColumn(name, F.row_number().over(group.orderBy(*order)).cast("bigint"))
+        return numbered.withColumn(group_size, F.count("*").over(group)) if group_size else numbered
+    rows = rows.rows if isinstance(rows, Staged) else rows
     keys = [*within, *order]
     ordered = in_slices(rows, keys).sortWithinPartitions(*keys)
     ordered = materialize(derive(ordered, _id="monotonically_increasing_id()"))
