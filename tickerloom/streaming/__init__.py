@@ -2,6 +2,6 @@
 
 Corrections and late messages must count however late they come, so a watermark could never release
 these jobs' state. It is kept in dated files instead, of which a batch opens only the days that it
-touches, and only its own keys are worked out again. A batch that is replayed after a stop changes
-nothing.
+touches, and only its own keys are worked out again. Daily bars also hold each symbol's last few days in
+Spark's state store. A batch that is replayed after a stop changes nothing.
 """
