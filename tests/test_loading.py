@@ -6,12 +6,13 @@ from pathlib import Path
 import pytest
 
 from tests.compare import assert_same_rows
+from tests.landing import land, session
 from tests.rows import at, closes, day, frame, values
 from tests.watching import data_files, stopped_before_commit
-from tickerloom.jobs import backups, loading, scores, setup
+from tickerloom.jobs import backups, intake, loading, reports, scores, views
 from tickerloom.operators.ranking import ranking, ranking_on_demand
 from tickerloom.quality.tables import column_stats
-from tickerloom.sources.tables import DAILY_BARS, NORM_BOUNDS, RISK_WEIGHTS, SYMBOLS, TRADES
+from tickerloom.sources.tables import DAILY_BARS, NORM_BOUNDS, RAW_PRICES, RISK_WEIGHTS, SYMBOLS, TRADES
 from tickerloom.sources.warehouse import Warehouse
 
 
@@ -49,23 +50,27 @@ def test_new_trades_get_rising_ids_once_even_after_a_stop(warehouse):
         assert outcomes == [(5, "appended", 41), (6, "appended", 42), (7, "refused", None), (9, "appended", 43)]
     assert values(warehouse.read(TRADES), "id", "symbol") == [(40, "OLD"), (41, None), (42, "A"), (43, "A")]
 
+    reused = loading.append_trades(warehouse, frame(loading.NEW_TRADES, (9, "A", at(0)), (6, "A")))
+    outcomes = values(reused, "source_id", "outcome", "id", "ts_open")
+    assert outcomes == [(6, "appended", 42, None), (9, "refused", None, at(0))]
+    assert values(warehouse.read(TRADES), "count(*)", "count(ts_open)") == [(4, 0)]
+
 
 def test_new_settings_take_defaults_rescore_their_weeks_and_show_in_the_views(spark, warehouse):
     warehouse.replace(DAILY_BARS, closes(A=[10] * 14))
     warehouse.replace(RISK_WEIGHTS, frame(RISK_WEIGHTS, (day(0), 1, 0, 0, 0)))
     warehouse.replace(NORM_BOUNDS, frame(NORM_BOUNDS, (day(0), 0, 200)))
     scores.backfill_risk(warehouse)
-    setup.register_views(warehouse)
+    views.publish(warehouse)
     bounds = frame("effective_from date, rsi_high double, beta_high double", (day(9), 310, None))
     loading.change_config(warehouse, {NORM_BOUNDS: bounds, RISK_WEIGHTS: frame(RISK_WEIGHTS, (day(1), 1))}, now=at(20))
 
-    later = spark.newSession()
-    setup.register_views(Warehouse(later, warehouse.root))
-    for session in (spark, later):
-        assert values(session.table(setup.RANKING_VIEW), "week_start", "risk_score") == [(day(0), 0.5), (day(7), 0.25)]
-        active = values(session.table("v_active_norm_params"), "rsi_low", "beta_high", "der_high", "created_at")
+    for reader in (spark, spark.newSession()):
+        ranked = reader.table(f"default.{views.RANKING_VIEW}")
+        assert values(ranked, "week_start", "risk_score") == [(day(0), 0.5), (day(7), 0.25)]
+        active = values(reader.table("v_active_norm_params"), "rsi_low", "beta_high", "der_high", "created_at")
         assert active == [(30, None, 1.5, at(20))]
-        assert values(session.table("v_active_risk_weights"), "effective_from") == [day(0)]
+        assert values(reader.table("v_active_risk_weights"), "effective_from") == [day(0)]
 
 
 def test_the_ranking_view_ranks_like_the_ranking_job(spark):
@@ -101,7 +106,7 @@ def test_both_forms_of_a_backup_restore_every_value_and_a_damaged_one_is_refused
     measured = column_stats({SYMBOLS: copy.read(SYMBOLS)}).where("column_name = 'name'")
     assert values(measured, "n_rows", "n_nulls", "n_distinct", "n_bytes") == [(4, 1, 3, 4 + len(names[3].encode()))]
 
-    Path(backup, "text", "trade_log.json", "added.json").write_text('{"id": 2}')
+    next(Path(backup, "text").glob("*/trade_log.json")).joinpath("added.json").write_text('{"id": 2}')
     with pytest.raises(backups.BackupError, match="trade_log"):
         backups.restore(copy, backup, "text")
     with pytest.raises(backups.BackupError, match="no finished"):
@@ -109,6 +114,37 @@ def test_both_forms_of_a_backup_restore_every_value_and_a_damaged_one_is_refused
     assert copy.read(TRADES).count() == 1
 
 
+def test_a_moved_warehouse_goes_on_where_the_source_stopped(spark, warehouse, tmp_path):
+    warehouse.replace(SYMBOLS, frame(SYMBOLS, ("A",)))
+    batch = frame(loading.NEW_TRADES, (1, "A"), (2, "A"), (3, "UNLISTED"))
+    loading.append_trades(warehouse, batch)
+    land(tmp_path, RAW_PRICES, session(1, 0, 10, fetched=0), session(2, 0, 20, fetched=0, symbol="NEW"))
+    intake.take_sessions(warehouse, tmp_path)
+    warehouse.replace(reports.EOD_DIGESTS, frame("digest string, date date", ("two\nlines\n", day(0)), ("", day(1))))
+
+    with stopped_before_commit("text/contents.json"):
+        backups.back_up(warehouse, f"{tmp_path}/backups", at(0))
+    warehouse.upsert(SYMBOLS, frame(SYMBOLS, ("AFTERWARDS",)))
+    target, source_files = Warehouse(spark, tmp_path / "target", buckets=2), data_files(warehouse)
+    backup = backups.migrate(warehouse, f"{tmp_path}/backups", target, at(0))
+    assert backups.list_backups(spark, f"{tmp_path}/backups") == {backup: "kept"}
+    assert target.tables() == sorted({*warehouse.tables(), *target.tables()}, key=lambda table: table.name)
+
+    backups.restore(target, backup, "text")
+    assert values(spark.table(SYMBOLS.name), "symbol") == ["A"]
+    assert values(target.read(reports.EOD_DIGESTS, [day(0)]), "digest") == ["two\nlines\n\n"]
+    files = data_files(target)
+    assert values(loading.append_trades(target, batch), "source_id", "id") == [(1, 1), (2, 2), (3, None)]
+    intake.take_sessions(target, tmp_path)
+    assert data_files(target) == files and data_files(warehouse) == source_files
+
+    target.upsert(SYMBOLS, frame(SYMBOLS, ("NEW",)))
+    intake.take_sessions(target, tmp_path)
+    assert values(spark.table(DAILY_BARS.name), "symbol", "close") == [("A", 10), ("NEW", 20)]
+    with pytest.raises(backups.BackupError, match="onto itself"):
+        backups.migrate(target, f"{tmp_path}/backups", Warehouse(spark, target.root))
+
+
 def test_the_newest_finished_backups_are_kept(spark, tmp_path):
     for name, forms in {"1": backups.FORMS, "2": backups.FORMS, "3": ["text"]}.items():
         for form in forms:
