@@ -18,7 +18,7 @@ from tickerloom.plans.outcomes import trade_outcomes
 from tickerloom.plans.sizing import NOTES, THESIS, Account, sized_plans, with_last_prices
 from tickerloom.plans.tuning import retune
 from tickerloom.session import materialize, parameter_frame, run_together
-from tickerloom.sources.tables import DAILY_BARS, PLANS, REWARD_SCORES, RISK_SCORES, RISK_WEIGHTS, TRADES
+from tickerloom.sources.tables import DAILY_BARS, PLANS, REWARD_SCORES, RISK_SCORES, RISK_WEIGHTS, TRADES, Table
 from tickerloom.sources.warehouse import Warehouse
 
 
@@ -58,12 +58,17 @@ def publish_weekly_plan(
     return publish_plan_message(warehouse, weekly_plan(warehouse, as_of, account, exclude_symbols), replies, as_of)
 
 
-def retune_weights(warehouse: Warehouse, as_of: date | None = None, now: datetime | None = None) -> DataFrame:
-    """Derive next week's risk weights from last week's outcomes; store and return that one row."""
+def retune_weights(
+    warehouse: Warehouse, as_of: date | None = None, now: datetime | None = None, log: Table = TRADES
+) -> DataFrame:
+    """Derive next week's risk weights from last week's outcomes; store and return that one row.
+
+    ``log`` may name the cleaned trades in place of those that were keyed in.
+    """
     as_of = resolve_as_of(warehouse, as_of)
     monday, sunday = span_of("last_week", as_of)
     plans, bars, risk = (warehouse.read_between(table, monday, sunday) for table in (PLANS, DAILY_BARS, RISK_SCORES))
-    trades = warehouse.read(TRADES).where(F.col("ts_open").between(market_midnight(monday), market_midnight(sunday)))
+    trades = warehouse.read(log).where(F.col("ts_open").between(market_midnight(monday), market_midnight(sunday)))
     # An unmatched outcome makes sure that a week without plans gets its row of default weights.
     unmatched = parameter_frame(warehouse.spark, [(monday,)], "week_start date")
     outcomes = trade_outcomes(plans, trades, bars).unionByName(unmatched, allowMissingColumns=True)
