@@ -2,17 +2,18 @@
 
 import pytest
 
-from tests.compare import assert_same_rows, duckdb_over
+from tests.compare import assert_same_rows, duckdb_over, sql_frame
 from tests.rows import frame, values
 from tests.watching import data_files, stopped_before_commit
 from tickerloom.jobs import reports, runs, scores, setup
 from tickerloom.jobs.common import resolve_as_of
 from tickerloom.jobs.recent import update_indicators
-from tickerloom.queries import indicators, plans
+from tickerloom.quality.tables import column_stats
+from tickerloom.queries import indicators, ingest, plans, quality
 from tickerloom.queries.inputs import RUN_TIME
 from tickerloom.queries.sql import statement
 from tickerloom.sources import tables
-from tickerloom.sources.warehouse import Warehouse
+from tickerloom.sources.warehouse import Warehouse, read_table
 
 
 def overwrite(database, name: str, select: str) -> None:
@@ -20,6 +21,13 @@ def overwrite(database, name: str, select: str) -> None:
     database.from_arrow(database.sql(select).to_arrow_table()).create_view(name)
 
 
+def ingest_prices(database) -> None:
+    """Let later statements see the bars after both ingests."""
+    overwrite(database, "fact_daily_ohlcv", f"SELECT * EXCLUDE (action) FROM ({statement('ingest_intraday')})")
+    index_bars = f"SELECT * EXCLUDE (action, next_from) FROM ({statement('ingest_index')})"
+    overwrite(database, "fact_daily_ohlcv", f"FROM fact_daily_ohlcv WHERE symbol != '^JKSE' UNION ALL {index_bars}")
+
+
 @pytest.mark.parametrize(("filled", "stop_at"), [(False, tables.ROTATION), (True, tables.INDICATORS)])
 def test_a_stopped_close_run_ends_like_an_unbroken_one(spark, rough_data, tmp_path, filled, stop_at):
     warehouse = Warehouse(spark, tmp_path, start_from=rough_data)
@@ -32,9 +40,7 @@ def test_a_stopped_close_run_ends_like_an_unbroken_one(spark, rough_data, tmp_pa
     summary = runs.daily_close_run(warehouse, rough_data)
 
     database = duckdb_over(rough_data)
-    overwrite(database, "fact_daily_ohlcv", f"SELECT * EXCLUDE (action) FROM ({statement('ingest_intraday')})")
-    index_bars = f"SELECT * EXCLUDE (action, next_from) FROM ({statement('ingest_index')})"
-    overwrite(database, "fact_daily_ohlcv", f"FROM fact_daily_ohlcv WHERE symbol != '^JKSE' UNION ALL {index_bars}")
+    ingest_prices(database)
     expected = database.sql(f"""
         SELECT symbol, date, bars.close, rsi_14, atr_14, risk.week_start, score AS risk_score, bucket, reward_score,
                row_number() OVER (PARTITION BY risk.week_start ORDER BY reward_score DESC, score, symbol) AS rr_rank,
@@ -107,3 +113,25 @@ def test_setting_up_again_keeps_the_data_unless_reset(spark, warehouse, tiny_dat
     assert sizes(reset=True) == fresh
     assert values(spark.table("v_active_risk_weights"), "w_rsi", "w_der", "note") == [(0.3, 0.2, "seed")]
     assert values(spark.table("v_active_norm_params"), "rsi_low", "der_high", "note") == [(30, 1.5, None)]
+
+
+def test_loading_refuses_just_the_rows_of_unlisted_symbols(spark, tiny_data):
+    database, outcomes = duckdb_over(tiny_data), []
+    for table in tables.STORED_TABLES:
+        symbol = "symbol" if "symbol" in table.columns else "NULL::VARCHAR"
+        outcome = f"if({symbol} NOT IN (SELECT symbol FROM dim_symbol), 'foreign_key', 'loaded')"
+        judged = f"'{table.name}' AS table_name, {symbol} AS symbol, {outcome} AS outcome"
+        outcomes.append(f"SELECT {judged} FROM {table.name}")
+    expected = database.sql(f"SELECT *, count(*) AS n_rows FROM ({' UNION ALL '.join(outcomes)}) GROUP BY ALL")
+    assert_same_rows(ingest.load_with_constraints(spark, tiny_data), expected.to_arrow_table())
+
+
+def test_both_restored_copies_have_the_figures_of_the_given_tables(spark, tiny_data):
+    given = column_stats({table: read_table(spark, tiny_data, table) for table in tables.STORED_TABLES})
+    expected = given.selectExpr("explode(array('compressed', 'text')) AS form", "*")
+    assert_same_rows(quality.backup_restore(spark, tiny_data), expected)
+
+
+def test_the_published_plan_names_the_weeks_picks_in_order(spark, tiny_data):
+    picks = sql_frame("weekly_plan", tiny_data).sort_values("rr_rank").symbol
+    assert values(plans.publish_weekly_plan(spark, tiny_data), "picks") == [",".join(picks)]

@@ -14,17 +14,23 @@ from tickerloom import queries
 from tickerloom.jobs import (
     backups,
     breadth,
+    document_import,
     indicators,
+    intake,
     integrity,
     loading,
     planning,
     prices,
     recent,
+    repair,
     reports,
     runs,
     scores,
     setup,
     symbols,
+    trade_log,
+    trends,
+    views,
 )
 from tickerloom.jobs.common import resolve_as_of
 from tickerloom.learning import range_forecast, reward_weights, sectors, segments, target_hit
@@ -47,7 +53,7 @@ from tickerloom.sources.tables import (
     TRADES,
     Table,
 )
-from tickerloom.sources.warehouse import Warehouse
+from tickerloom.sources.warehouse import DEFAULT_BUCKETS, Warehouse
 from tickerloom.streaming import feed as live_feed
 from tickerloom.streaming import plans as live_plans
 from tickerloom.streaming import prices as live_prices
@@ -64,7 +70,7 @@ class Call:
     @property
     def warehouse(self) -> Warehouse:
         """The named warehouse. It must have been set up, so that a mistyped path is not taken for an empty one."""
-        warehouse = Warehouse(self.spark, self.options.warehouse, self.options.start_from)
+        warehouse = Warehouse(self.spark, self.options.warehouse, self.options.start_from, self.options.buckets)
         if getattr(self.options, "name", None) != "init_warehouse" and not warehouse.exists(DAILY_BARS):
             raise SystemExit(f"{warehouse.root} is not set up; run the job init_warehouse or give --start-from")
         return warehouse
@@ -83,7 +89,19 @@ class Call:
 
     @property
     def run_options(self) -> runs.RunOptions:
-        return runs.RunOptions(self.account, self.options.exclude, self.options.rate_sectors, self.options.as_written)
+        given = self.options
+        return runs.RunOptions(self.account, given.exclude, given.rate_sectors, given.as_written, given.macd_beta)
+
+    def reader(self) -> SparkSession:
+        """A session in which the warehouse's tables and views go by their bare names."""
+        views.publish(self.warehouse, self.options.database)
+        return views.reader_session(self.spark, self.options.database, self.as_of)
+
+    def documents(self) -> DataFrame:
+        """The company documents: those in ``--document-files`` if given, else those that landed as a table."""
+        if self.options.document_files:
+            return document_import.import_document_files(self.warehouse, self.options.document_files)
+        return self.landed(RAW_FUNDAMENTALS)
 
     def required(self, option: str):
         if (value := getattr(self.options, option)) is None:
@@ -99,14 +117,18 @@ class Call:
 
 
 JOBS: dict[str, Callable[[Call], DataFrame | None]] = {
-    "init_warehouse": lambda c: setup.init_warehouse(c.warehouse, c.options.load_from, c.as_of, c.now, c.options.reset),
+    "init_warehouse": lambda c: setup.init_warehouse(
+        c.warehouse, c.options.load_from, c.as_of, c.now, c.options.reset, c.options.database
+    ),
+    "publish_live_views": lambda c: views.object_sizes(c.reader(), c.options.database),
     "daily_close_run": lambda c: runs.daily_close_run(c.warehouse, c.landing, c.as_of, c.now, c.run_options),
     "morning_run": lambda c: runs.morning_run(c.warehouse, c.landing, c.as_of, c.now, c.run_options),
     "catch_up_run": lambda c: runs.catch_up_run(c.warehouse, c.landing, c.as_of, c.now, c.run_options),
     "sync_symbols": lambda c: symbols.sync_symbols(c.warehouse, c.landed(RAW_LISTINGS)),
-    "sync_fundamentals": lambda c: symbols.sync_fundamentals(
-        c.warehouse, c.landed(RAW_LISTINGS), c.landed(RAW_FUNDAMENTALS), c.now
-    ),
+    "sync_fundamentals": lambda c: symbols.sync_fundamentals(c.warehouse, c.landed(RAW_LISTINGS), c.documents(), c.now),
+    "import_document_files": lambda c: document_import.import_document_files(c.warehouse, c.required("document_files")),
+    "onboard_new_listings": lambda c: intake.onboard_new_listings(c.warehouse, c.landing, c.now),
+    "intake_report": lambda c: intake.intake_report(c.warehouse, c.landed(RAW_PRICES), c.landed(RAW_FUNDAMENTALS)),
     "record_symbol_versions": lambda c: symbols.record_symbol_versions(c.warehouse, c.landed(RAW_LISTINGS)),
     "publish_requests": lambda c: symbols.publish_requests(c.warehouse, c.landed(RAW_LISTINGS), c.required("as_of")),
     "record_quarterly_financials": lambda c: symbols.record_quarterly_financials(
@@ -115,7 +137,7 @@ JOBS: dict[str, Callable[[Call], DataFrame | None]] = {
     "publish_fetch_queue": lambda c: prices.publish_fetch_queue(c.warehouse, c.landed(RAW_PRICES), c.as_of),
     "ingest_intraday": lambda c: prices.ingest_intraday(c.warehouse, c.landed(RAW_PRICES)),
     "ingest_index": lambda c: prices.ingest_index(c.warehouse, c.landed(RAW_PRICES)),
-    "ingest_new_prices": lambda c: prices.ingest_new_prices(c.warehouse, c.landed(RAW_PRICES), c.as_of),
+    "ingest_new_prices": lambda c: intake.ingest_new_prices(c.warehouse, c.landing, c.as_of),
     "backfill_daily_bars": lambda c: prices.backfill_daily_bars(c.warehouse, c.landed(RAW_PRICES)),
     "rebuild_daily_bars": lambda c: prices.rebuild_daily_bars(c.warehouse, c.landed(RAW_PRICES)),
     "archive_intraday_bars": lambda c: prices.archive_intraday_bars(c.warehouse, c.landed(RAW_PRICES)),
@@ -124,6 +146,8 @@ JOBS: dict[str, Callable[[Call], DataFrame | None]] = {
     "incremental_indicators": lambda c: indicators.incremental_indicators(c.warehouse, c.landed(RAW_PRICES)),
     "populate_macd": lambda c: indicators.populate_macd(c.warehouse, c.as_of),
     "populate_beta": lambda c: indicators.populate_beta(c.warehouse, c.as_of),
+    "advance_trends": lambda c: trends.advance_trends(c.warehouse, c.as_of),
+    "advance_macd_beta": lambda c: trends.advance_macd_beta(c.warehouse, c.landing),
     "weekly_risk": lambda c: scores.weekly_risk(c.warehouse, c.as_of),
     "weekly_reward": lambda c: scores.weekly_reward(c.warehouse, c.as_of, c.options.rate_sectors, c.options.as_written),
     "weekly_scores": lambda c: scores.weekly_scores(c.warehouse, c.as_of),
@@ -141,10 +165,15 @@ JOBS: dict[str, Callable[[Call], DataFrame | None]] = {
     "publish_weekly_plan": lambda c: planning.publish_weekly_plan(
         c.warehouse, read_replies(c.spark, c.landing), c.as_of, c.account, c.options.exclude
     ),
-    "retune_weights": lambda c: planning.retune_weights(c.warehouse, c.as_of, c.now),
+    "retune_weights": lambda c: planning.retune_weights(
+        c.warehouse, c.as_of, c.now, trade_log.CLEANED_TRADES if c.options.cleaned_trades else TRADES
+    ),
+    "clean_trade_log": lambda c: trade_log.clean_trade_log(c.warehouse),
     "eod_report": lambda c: reports.eod_report(c.warehouse, c.landed(RAW_REPLIES), c.as_of),
     "publish_messages": lambda c: reports.publish_messages(c.warehouse, c.landed(RAW_REPLIES)),
-    "check_constraints": lambda c: integrity.check_constraints(c.warehouse),
+    "check_constraints": lambda c: integrity.check_constraints(c.warehouse, derived=c.options.derived),
+    "audit_derived_tables": lambda c: repair.audit_derived_tables(c.warehouse, c.options.macd_beta),
+    "repair_derived_tables": lambda c: repair.repair_derived_tables(c.warehouse, c.now, c.options.macd_beta),
     "replay_feedback_loop": lambda c: replay_feedback_loop(c.warehouse, c.account),
     "learn_reward_weights": lambda c: reward_weights.learn_reward_weights(c.warehouse),
     "learn_target_hit": lambda c: target_hit.learn_target_hit(c.warehouse, c.required("holdout_from")),
@@ -158,6 +187,10 @@ _HONOURED_BY = {
     "exclude": "breadth_rotation weekly_plan publish_weekly_plan morning_run daily_close_run catch_up_run".split(),
     "rate_sectors": "weekly_reward daily_close_run catch_up_run".split(),
     "as_written": "weekly_reward breadth_rotation daily_close_run catch_up_run".split(),
+    "macd_beta": "daily_close_run catch_up_run audit_derived_tables repair_derived_tables".split(),
+    "cleaned_trades": ["retune_weights"],
+    "derived": ["check_constraints"],
+    "document_files": ["sync_fundamentals", "import_document_files"],
 }
 
 TABLES = {table.name: table for table in (*STORED_TABLES, *DERIVED_TABLES)}
@@ -212,20 +245,20 @@ def _query(call: Call) -> DataFrame:
 
 
 def _sql(call: Call) -> DataFrame:
-    setup.register_views(call.warehouse, call.as_of)
-    return call.spark.sql(call.options.statement)
+    return call.reader().sql(call.options.statement)
 
 
 def _browse(call: Call) -> DataFrame:
-    setup.register_views(call.warehouse, call.as_of)
-    return browse(call.spark.table(call.options.name), call.options.symbol).orderBy("row_no")
+    name = call.options.name
+    rows = call.warehouse.read(TABLES[name]) if name in TABLES else call.reader().table(name)
+    return browse(rows, call.options.symbol).orderBy("row_no")
 
 
 def _load(call: Call) -> DataFrame:
     warehouse, table, rows = call.warehouse, TABLES[call.options.name], call.spark.read.parquet(call.options.path)
     if table == TRADES and "id" not in rows.columns:
         return loading.append_trades(warehouse, rows)
-    if table in setup.CONFIG_VIEWS.values():
+    if table in views.CONFIG_VIEWS.values():
         loading.change_config(warehouse, {table: rows}, call.now)
     else:
         loading.load_rows(warehouse, table, rows, call.now)
@@ -239,8 +272,17 @@ def _backup(call: Call) -> DataFrame:
 
 
 def _restore(call: Call) -> DataFrame:
-    backups.restore(Warehouse(call.spark, call.options.warehouse), call.options.backup, call.options.form, call.as_of)
-    return setup.object_sizes(call.spark)
+    options = call.options
+    target = Warehouse(call.spark, options.warehouse, buckets=options.buckets)
+    backups.restore(target, options.backup, options.form, options.database)
+    return views.object_sizes(call.spark, options.database)
+
+
+def _migrate(call: Call) -> DataFrame:
+    options = call.options
+    target = Warehouse(call.spark, options.target, buckets=options.buckets)
+    backups.migrate(call.warehouse, options.folder, target, call.now, options.database)
+    return views.object_sizes(call.spark, options.database)
 
 
 def _truncate(call: Call) -> None:
@@ -273,6 +315,8 @@ def _parser() -> argparse.ArgumentParser:
             sub.add_argument("--warehouse", required=True, help="root folder of the warehouse")
             sub.add_argument("--start-from", help="folder of exports that stand in for tables not yet written")
             sub.add_argument("--now", type=_instant, help="time stamped on rows, with its UTC offset")
+            sub.add_argument("--database", default="default", help="where the tables and views are published")
+            sub.add_argument("--buckets", type=int, default=DEFAULT_BUCKETS, help="symbol buckets of a new warehouse")
         return sub
 
     job = command("job", _job, "run one job, or a whole run of them")
@@ -285,6 +329,10 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("--risk-share", type=float, default=Account.risk_share, help="share of equity risked per plan")
     job.add_argument("--exclude", nargs="*", default=(), help="symbols to leave out of breadth or of the picks")
     job.add_argument("--as-written", action="store_true", help="reproduce the legacy reward or breadth figures")
+    job.add_argument("--macd-beta", action="store_true", help="keep MACD and beta current, and score the measured beta")
+    job.add_argument("--cleaned-trades", action="store_true", help="retune_weights: learn from the cleaned trade log")
+    job.add_argument("--derived", action="store_true", help="check_constraints: check the derived tables too")
+    job.add_argument("--document-files", help="folder of company documents that landed as one file each")
     job.add_argument("--holdout-from", type=date.fromisoformat, help="first week that a model does not train on")
 
     stream = command("stream", _stream, "run a streaming job on landed files")
@@ -307,12 +355,16 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("name", choices=TABLES, metavar="TABLE")
     load.add_argument("path", help="trades with a source_id in place of their id are given one")
 
-    command("backup", _backup, "back up the tables in both forms").add_argument("folder", help="folder of backups")
+    command("backup", _backup, "back up all tables in both forms").add_argument("folder", help="folder of backups")
 
     restore = command("restore", _restore, "replace the warehouse's content with a backup")
     restore.add_argument("backup", help="one backup's own folder")
     restore.add_argument("--form", choices=backups.FORMS, default="compressed")
 
+    move = command("migrate", _migrate, "move the warehouse elsewhere through a new backup")
+    move.add_argument("folder", help="folder of backups")
+    move.add_argument("target", help="root folder of the new warehouse")
+
     command("truncate", _truncate, "empty a table").add_argument("name", choices=TABLES, metavar="TABLE")
 
     comparison = command("compare", _compare, "compare the warehouse with a copy of it")

@@ -9,7 +9,7 @@ from tickerloom.jobs import loading, prices, setup, symbols
 from tickerloom.market import INDEX_SYMBOL
 from tickerloom.operators import fetches
 from tickerloom.operators.browsing import browse
-from tickerloom.queries.inputs import RUN_DATE, RUN_TIME, scratch_warehouse
+from tickerloom.queries.inputs import RUN_DATE, RUN_TIME, scratch_database, scratch_warehouse
 from tickerloom.session import scratch_folder
 from tickerloom.sources.files import table_path
 from tickerloom.sources.responses import read_responses
@@ -27,13 +27,13 @@ from tickerloom.sources.warehouse import read_table
 
 def init_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create, load and seed a warehouse; list its tables and views with their row counts."""
-    return setup.init_warehouse(scratch_warehouse(spark), load_from=data_dir)
+    return setup.init_warehouse(scratch_warehouse(spark, sized_for=data_dir), data_dir, database=scratch_database())
 
 
 def load_with_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offer all stored rows to an empty warehouse; count per table and symbol what is loaded and what is refused."""
     offered = {table: read_table(spark, data_dir, table) for table in STORED_TABLES}
-    return loading.load_tables(scratch_warehouse(spark), offered)
+    return loading.load_tables(scratch_warehouse(spark, sized_for=data_dir), offered)
 
 
 def sync_symbols(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,10 +1,13 @@
 """What the ready-made queries start from."""
 
+import uuid
 from datetime import UTC, date, datetime
 
 from pyspark.sql import SparkSession
 
 from tickerloom.session import scratch_folder
+from tickerloom.sources.files import Location, table_path
+from tickerloom.sources.tables import DAILY_BARS
 from tickerloom.sources.warehouse import Warehouse
 
 # Defaults that make the queries repeatable: the morning that they are run for, and the first week
@@ -13,7 +16,18 @@ RUN_DATE = date(2024, 6, 17)
 RUN_TIME = datetime(2024, 6, 17, 1, tzinfo=UTC)
 HOLDOUT_FROM = date(2024, 1, 1)
 
+# A scratch warehouse gets a bucket for every so many bytes of price history.
+_BYTES_PER_BUCKET = 1 << 30
 
-def scratch_warehouse(spark: SparkSession, data_dir: str | None = None) -> Warehouse:
-    """A new warehouse that starts from the exports in ``data_dir``, or empty."""
-    return Warehouse(spark, scratch_folder(spark, "warehouse"), start_from=data_dir)
+
+def scratch_warehouse(spark: SparkSession, data_dir: str | None = None, sized_for: str | None = None) -> Warehouse:
+    """A new warehouse that starts from the exports in ``data_dir``, or empty and ``sized_for`` other exports."""
+    folder = data_dir or sized_for
+    bars = folder and Location(spark, table_path(folder, DAILY_BARS))
+    buckets = 1 + (bars.size() // _BYTES_PER_BUCKET if bars and bars.exists() else 0)
+    return Warehouse(spark, scratch_folder(spark, "warehouse"), data_dir, buckets)
+
+
+def scratch_database() -> str:
+    """A name under which a scratch warehouse can be published without taking another's place."""
+    return f"scratch_{uuid.uuid4().hex}"

@@ -4,11 +4,11 @@ from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickerloom.jobs import backups, integrity, setup
+from tickerloom.jobs import backups, integrity, prices, repair, setup
 from tickerloom.jobs.common import resolve_as_of
 from tickerloom.operators.feed import feed_daily_bars, final_bars
 from tickerloom.quality import deliveries, history, tables
-from tickerloom.queries.inputs import RUN_TIME, scratch_warehouse
+from tickerloom.queries.inputs import RUN_TIME, scratch_database, scratch_warehouse
 from tickerloom.research.estimates import feed_delay
 from tickerloom.session import run_together, scratch_folder
 from tickerloom.sources.prices import latest_landed, session_bars
@@ -68,13 +68,21 @@ def approx_feed_delay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backup_restore(spark: SparkSession, data_dir: str) -> DataFrame:
     """Back a loaded warehouse up in both forms, restore each elsewhere, and measure every restored column."""
-    source = scratch_warehouse(spark)
+    source = scratch_warehouse(spark, sized_for=data_dir)
     setup.create_tables(source, load_from=data_dir)
     backup = backups.back_up(source, scratch_folder(spark, "backups"), RUN_TIME)
 
     def restored(form: str) -> DataFrame:
-        copy = scratch_warehouse(spark)
-        backups.restore(copy, backup, form)
+        copy = scratch_warehouse(spark, sized_for=data_dir)
+        backups.restore(copy, backup, form, scratch_database())
         return tables.column_stats(integrity.stored_tables(copy)).selectExpr(f"'{form}' AS form", "*")
 
     return reduce(DataFrame.union, run_together(spark, *[partial(restored, form) for form in backups.FORMS]))
+
+
+def repair_derived_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the landed sessions leave missing or outdated in the derived history, before and after its repair."""
+    warehouse = scratch_warehouse(spark, data_dir)
+    repair.store_derived(warehouse, repair.derived_history(warehouse), RUN_TIME)
+    prices.ingest_intraday(warehouse, read_responses(spark, data_dir, RAW_PRICES))
+    return repair.repair_derived_tables(warehouse, RUN_TIME)

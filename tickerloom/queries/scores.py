@@ -1,33 +1,39 @@
 """Risk and reward scores, their configuration and the ranking."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerloom.functions import summarize
 from tickerloom.functions.technical import Series
 from tickerloom.jobs import scores as jobs
+from tickerloom.jobs.indicators import populate_indicators
+from tickerloom.jobs.prices import ingest_intraday
 from tickerloom.jobs.scores import score_history
-from tickerloom.jobs.setup import RANKING_VIEW
+from tickerloom.jobs.views import RANKING_VIEW, publish
 from tickerloom.operators.config import RISK_FEATURES, config_by_date
 from tickerloom.operators.indicators import weekly_closes
 from tickerloom.operators.ranking import ranking
 from tickerloom.operators.reward import REWARD_NORMS, with_reward
 from tickerloom.operators.risk import with_risk_features
-from tickerloom.queries.inputs import scratch_warehouse
+from tickerloom.queries.inputs import scratch_database, scratch_warehouse
 from tickerloom.research import rescoring
+from tickerloom.session import run_together, scratch_folder
 from tickerloom.sources.responses import read_responses
 from tickerloom.sources.tables import (
     DAILY_BARS,
     FUNDAMENTALS,
     NORM_BOUNDS,
     RAW_FUNDAMENTALS,
+    RAW_PRICES,
     REWARD_SCORES,
     RISK_SCORES,
     RISK_WEIGHTS,
     SYMBOLS,
     TRADES,
 )
-from tickerloom.sources.warehouse import read_table
+from tickerloom.sources.warehouse import Warehouse, read_table
 
 
 def weekly_risk(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,6 +74,38 @@ def risk_reward_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranked
 
 
+def publish_live_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What an analyst's own session sees in the published views at three moments of a writer's work.
+
+    The moments are: once the given bars are scored, once new sessions have their risk, and once they have their reward.
+    """
+    owner, database = scratch_warehouse(spark, sized_for=data_dir), scratch_database()
+    loaded = (SYMBOLS, FUNDAMENTALS, DAILY_BARS, RISK_WEIGHTS, NORM_BOUNDS)
+    run_together(spark, *[partial(owner.replace, table, read_table(spark, data_dir, table)) for table in loaded])
+    publish(owner, database)
+    writer, analyst, seen = Warehouse(spark, owner.root), spark.newSession(), scratch_folder(spark, "moments")
+    analyst.sql(f"USE {database}")
+
+    def look(moment: int) -> None:
+        analyst.sql(f"""
+            SELECT {moment}L AS moment, ranked.*, (SELECT effective_from FROM v_active_risk_weights) AS weights_from,
+                   (SELECT effective_from FROM v_active_norm_params) AS bounds_from, coalesce(n_bars, 0) AS n_bars
+            FROM {RANKING_VIEW} ranked
+            LEFT JOIN (SELECT symbol, count(*) AS n_bars FROM {DAILY_BARS.name} GROUP BY symbol) USING (symbol)
+            """).write.parquet(seen, mode="append")
+
+    populate_indicators(writer)
+    jobs.weekly_scores(writer)
+    look(1)
+    ingest_intraday(writer, read_responses(spark, data_dir, RAW_PRICES))
+    populate_indicators(writer)
+    jobs.weekly_risk(writer)
+    look(2)
+    jobs.weekly_reward(writer)
+    look(3)
+    return spark.read.parquet(seen)
+
+
 def active_config_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weights and bounds in force on each trading date."""
     return config_by_date(*(read_table(spark, data_dir, table) for table in (DAILY_BARS, RISK_WEIGHTS, NORM_BOUNDS)))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickerloom.jobs import planning
+from tickerloom.jobs import planning, trade_log
 from tickerloom.jobs.common import resolve_as_of
 from tickerloom.jobs.scores import backfill_last_weeks_risk, score_history
 from tickerloom.operators import trades
@@ -84,3 +84,8 @@ def book_value_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 def trade_slippage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each trade's entry price against the latest price that the feed had delivered."""
     return trades.trade_slippage(read_table(spark, data_dir, TRADES), read_table(spark, data_dir, FEED))
+
+
+def clean_trade_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each logged trade with its repaired symbol, and whether it is kept for retuning or why it is set aside."""
+    return trade_log.clean_trade_log(scratch_warehouse(spark, data_dir))
