@@ -3,54 +3,59 @@
 Words score above zero and tags below, and one pass finds the contiguous region with the highest sum.
 Weights are learned from labelled pages: a word scores its probability of being content, and a tag
 the logarithm of that probability, so that tags which articles often hold cost almost nothing.
+
+A contiguous region cannot skip an advert in its middle, so the doubted text within it is left out afterwards.
 """
 
 import math
+import re
 from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.functions import summarize
-from tickerloom.llm.page_tokens import (
-    FURNITURE,
-    INLINE,
-    INSIDE,
-    LINK_WORDS,
-    OUTSIDE,
-    STRAY_WORDS,
-    TEXT_KINDS,
-    UNMARKED,
-    WORDS,
-    Token,
-    page_tokens,
-)
+from tickerloom.functions import derive, summarize
+from tickerloom.llm.boilerplate import BoilerplateModel, fit_boilerplate_model
+from tickerloom.llm.page_elements import INLINE, Element, Page
+from tickerloom.llm.page_tokens import BODY, DOUBTED, EDGE, INSET, TEXT_KINDS, Token, page_tokens, subtrees
 from tickerloom.llm.texts import bounded_sample, for_python, map_texts, text_chunks
+from tickerloom.session import materialize
+
+MAX_LABELLED_PAGES = 5000
 
 # How likely a token is content before any page was seen, and how many observations that belief is worth.
-_PRIOR_BY_ZONE = {INSIDE: 0.999, OUTSIDE: 0.0001}
+_PRIOR_BY_ZONE = {BODY: 0.98, EDGE: 0.8, DOUBTED: 0.001}
 _PRIOR_BY_NAME = {
     **dict.fromkeys([*INLINE, *"blockquote br h1 h2 h3 h4 h5 h6 p pre".split()], 0.9),
     **dict.fromkeys("a dd dl dt figcaption figure li ol ul".split(), 0.6),
-    **dict.fromkeys([FURNITURE, *"tbody td th thead tr".split()], 0.3),
-    WORDS: 0.9,
-    LINK_WORDS: 0.2,
-    STRAY_WORDS: 0.2,
+    **dict.fromkeys([INSET, *"tbody td th thead tr".split()], 0.3),
+    **dict.fromkeys(TEXT_KINDS, 0.08),
 }
 _PRIOR_OTHERWISE, _PRIOR_COUNT = 0.05, 10
 
+# The markup by which a page declares its article.
+_DECLARING_TAG = re.compile(r"(</?)(?:article|main)(?=[\s/>])", re.IGNORECASE)
+_DECLARING_ATTRIBUTE = re.compile(r"""\s(?:itemprop=["']?articleBody|role=["']?main)\b["']?""", re.IGNORECASE)
+
+# A text of so many characters is recognised in a label wherever it stands.
+_DISTINCTIVE_CHARS = 40
+
+# Some features, whether what has them is content, and how much it counts.
+Observation = tuple[tuple[str, ...], bool, int]
+
 
 @dataclass(frozen=True)
 class TokenWeights:
     """By zone and token name, how often it was content and how often it was seen.
 
-    ``tag_scale`` says how heavily tags weigh against words.
+    ``boilerplate`` says which elements are doubted, and ``tag_scale`` how heavily tags weigh against words.
     """
 
     counts: Mapping[tuple[str, str], tuple[int, int]] = field(default_factory=dict)
+    boilerplate: BoilerplateModel = field(default_factory=BoilerplateModel)
     tag_scale: float = 2.0
 
     def score(self, token: Token) -> float:
@@ -61,6 +66,10 @@ class TokenWeights:
             return probability * token.n_words
         return self.tag_scale * math.log(probability)
 
+    def main_text(self, html: str) -> str:
+        tokens = page_tokens(Page(html), self.boilerplate.doubts)
+        return _text_of(tokens[best_region(map(self.score, tokens))])
+
 
 def best_region(scores: Iterable[float]) -> slice:
     """The contiguous scores with the highest positive sum; the earliest and shortest if several tie."""
@@ -75,71 +84,135 @@ def best_region(scores: Iterable[float]) -> slice:
 
 
 def _text_of(tokens: Iterable[Token]) -> str:
-    return " ".join("".join(token.text for token in tokens).split())
+    return " ".join("".join(token.text for token in tokens if token.zone != DOUBTED).split())
 
 
-def _tokens_of(html: bytes) -> list[Token]:
-    return page_tokens(html.decode(errors="replace"))
+def _declared_text(html: str) -> str:
+    """The text of the element that most clearly claims to be the article, without its insets."""
 
+    def claim(element: Element) -> int:
+        is_article = element.name == "article" or element.attributes.get("itemprop") == "articleBody"
+        return 2 if is_article else int(element.name == "main" or element.attributes.get("role") == "main")
 
-def label_by_markup(pages: DataFrame, max_pages: int = 5000) -> DataFrame:
-    """Labelled pages without annotators: of a sample of ``max_pages``, those that declare their article."""
+    page = Page(html)
+    claims = [element for element in page.elements if claim(element)]
+    article = max(claims, key=lambda element: (element.has_headline, claim(element), element.n_plain), default=None)
+    inside = subtrees(page, lambda element: element is article)
+    return _text_of(token for token in page_tokens(page, BoilerplateModel().doubts) if token.element in inside)
 
-    def declared(texts: list[bytes]) -> list[tuple]:
-        return [(_text_of(token for token in _tokens_of(html) if token.zone == INSIDE),) for html in texts]
 
-    chosen = bounded_sample(pages.select("page_id"), "page_id", max_pages)
-    sample = pages.select("page_id", "html").join(F.broadcast(chosen), "page_id", "left_semi")
-    return map_texts(sample, lambda: declared, "main_text string", ["html"], "html").where("main_text != ''")
+def _undeclared(html: str) -> str:
+    return _DECLARING_ATTRIBUTE.sub("", _DECLARING_TAG.sub(r"\1div", html))
 
 
-def _observations(tokens: list[Token], main_text: str) -> Iterator[tuple[tuple[str, str, bool], int]]:
-    """Align a page with its main text, and give each token's zone and name, whether it is content, and its size."""
-    region = best_region(token.n_words * (1 if _text_of([token]) in main_text else -1) for token in tokens)
-    worded = [place for place, token in enumerate(tokens) if token.n_words]
-    before = max((place for place in worded if place < region.start), default=-1)
-    after = min((place for place in worded if place >= region.stop), default=len(tokens))
-    for place, token in enumerate(tokens):
-        size, content = token.n_words if token.name in TEXT_KINDS else 1, region.start <= place < region.stop
-        # Every page teaches what to expect where no article is declared.
-        yield (UNMARKED, token.name, content), size
-        # A declared article has borders of its own, so the tags next to them are no sign of an end.
-        if token.zone != UNMARKED:
-            yield (token.zone, token.name, before < place < after if token.zone == INSIDE else content), size
+def _at_most(pages: DataFrame, key: str, max_pages: int) -> DataFrame:
+    return pages.join(F.broadcast(bounded_sample(pages.select(key), key, max_pages)), key, "left_semi")
 
 
-def _count_labels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for chunk in text_chunks(batches):
-        counts = Counter()
-        for main_text, html in zip(*chunk.to_pydict().values()):
-            for observed, size in _observations(_tokens_of(html), " ".join(main_text.split())):
-                counts[observed] += size
-        if counts:
-            columns = [*map(list, zip(*counts)), list(counts.values())]
-            yield pa.record_batch(columns, names=["zone", "name", "content", "n"])
+def label_by_markup(pages: DataFrame, max_pages: int = MAX_LABELLED_PAGES) -> DataFrame:
+    """Labelled pages without annotators: of a sample of ``max_pages``, those that declare their article.
 
+    The declaration is then removed from the ``html``, so that no weight can be learned from the label itself.
+    """
 
-def fit_token_weights(labelled: DataFrame, max_features: int = 10_000) -> TokenWeights:
-    """Learn from pages given as ``html`` and its ``main_text``; rows that lack either are skipped.
+    def labelled(texts: list[bytes]) -> list[tuple]:
+        pages = (html.decode(errors="replace") for html in texts)
+        return [(_undeclared(html), _declared_text(html)) for html in pages]
 
-    Tags beyond the ``max_features`` commonest keep their prior weight, as do all if there is no page.
+    sample = _at_most(pages.select("page_id", "html"), "page_id", max_pages)
+    return materialize(map_texts(sample, lambda: labelled, "html string, main_text string", [], "html"))
+
+
+def _spelling(texts: list[str], label: str) -> Iterator[bool]:
+    """For each text, whether it is the next piece of the label."""
+    cursor = 0
+    for text in texts:
+        reach = len(label) if len(text) >= _DISTINCTIVE_CHARS else cursor + len(text)
+        found = label.find(text, cursor, reach) if text else -1
+        cursor = cursor if found < 0 else found + len(text)
+        yield found >= 0
+
+
+def _aligned(tokens: list[Token], main_text: str) -> list[bool]:
+    """For each token, whether it is part of the main text, which is followed outwards from its longest piece.
+
+    A tag is part of it if it stands between two pieces.
+    """
+    label, texts = "".join(main_text.split()), ["".join(token.text.split()) for token in tokens]
+    longest = next((text for text in sorted(texts, key=len, reverse=True) if text in label), "")
+    if not longest:
+        return [False] * len(tokens)
+    place, start = texts.index(longest), label.find(longest)
+    backwards = _spelling([text[::-1] for text in reversed(texts[:place])], label[:start][::-1])
+    fits = [*list(backwards)[::-1], *_spelling(texts[place:], label[start:])]
+    first, after = fits.index(True), len(fits) - fits[::-1].index(True)
+    return [fit or not text and first < place < after for place, (fit, text) in enumerate(zip(fits, texts))]
+
+
+def _element_observations(page: Page, main_text: str) -> Iterator[Observation]:
+    """Each element that holds content, and each outermost one that holds only other words."""
+    tokens = page_tokens(page)
+    is_content = _aligned(tokens, main_text)
+    holding = {token.element for token, content in zip(tokens, is_content) if content and token.n_words}
+    for element in reversed(page.elements):
+        if element in holding:
+            holding.add(element.parent)
+    for element in page.elements[1:]:
+        if element.n_plain + element.n_linked and element.parent in holding:
+            yield tuple(page.features(element)), element in holding, 1
+
+
+def _token_observations(page: Page, main_text: str, boilerplate: BoilerplateModel) -> Iterator[Observation]:
+    """Each token with the doubts and without, which teaches what to make of boilerplate that nothing marks."""
+    for tokens in (page_tokens(page, boilerplate.doubts), page_tokens(page)):
+        # The body's tags before its first word and after its last do not tell whether a text goes on across them.
+        worded = [place for place, token in enumerate(tokens) if token.zone == BODY and token.n_words] or [0]
+        for place, (token, content) in enumerate(zip(tokens, _aligned(tokens, main_text))):
+            if token.zone not in (BODY, EDGE) or worded[0] <= place <= worded[-1]:
+                yield (token.zone, token.name), content, token.n_words if token.name in TEXT_KINDS else 1
+
+
+def _tally(pages: DataFrame, observe: Callable[[Page, str], Iterator[Observation]]) -> list[tuple]:
+    """Each observed set of features, with how often it was content and how often it was seen."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in text_chunks(batches):
+            counts = Counter()
+            for main_text, html in zip(*chunk.to_pydict().values()):
+                for features, content, size in observe(Page(html.decode(errors="replace")), main_text):
+                    counts[features, content] += size
+            if counts:
+                columns = [*map(list, zip(*counts)), list(counts.values())]
+                yield pa.record_batch(columns, names=["features", "content", "n"])
+
+    given = for_python(pages, ["main_text"], "html")
+    counted = given.mapInArrow(count, "features array<string>, content boolean, n bigint")
+    totals = summarize(counted, ["features"], as_content="sum(if(content, n, 0))", seen="sum(n)")
+    return sorted((tuple(features), as_content, seen) for features, as_content, seen in totals.collect())
+
+
+def fit_token_weights(labelled: DataFrame, max_pages: int = MAX_LABELLED_PAGES) -> TokenWeights:
+    """Learn from a sample of ``max_pages`` given as ``html`` and its ``main_text``; rows that lack either are skipped.
+
+    Every tag and class word in the sample gets its weight. Without pages all weights keep their priors.
     """
-    pages = for_python(labelled.where("html != '' AND main_text != ''"), ["main_text"], "html")
-    counted = pages.mapInArrow(_count_labels, "zone string, name string, content boolean, n bigint")
-    totals = summarize(counted, ["zone", "name"], as_content="sum(if(content, n, 0))", seen="sum(n)")
-    commonest = totals.orderBy(F.desc("seen"), "zone", "name").limit(max_features).collect()
-    return TokenWeights({(zone, name): (as_content, seen) for zone, name, as_content, seen in commonest})
+    usable = derive(labelled.select("html", "main_text").where("html != '' AND main_text != ''"), page="xxhash64(html)")
+    pages = materialize(_at_most(usable, "page", max_pages))
+    boilerplate = fit_boilerplate_model(_tally(pages, _element_observations))
+    tokens = _tally(pages, lambda page, main_text: _token_observations(page, main_text, boilerplate))
+    return TokenWeights({features: (as_content, seen) for features, as_content, seen in tokens}, boilerplate)
 
 
 def extract_main_text(pages: DataFrame, weights: TokenWeights) -> DataFrame:
     """Each page's ``page_id`` and ``url`` with the ``text`` of its ``html`` and that text's ``n_chars``.
 
     White space becomes single spaces, also between blocks. A null, empty or wordless page has an empty
-    text, and broken markup is read as far as it goes. Every row is extracted alone.
+    text, broken markup is read as far as it goes, and a page of any length is read whole, in linear time.
+    Every row is extracted alone, and no other column is read.
     """
 
     def extract(texts: list[bytes]) -> list[tuple]:
-        found = (_text_of(tokens[best_region(map(weights.score, tokens))]) for tokens in map(_tokens_of, texts))
+        found = (weights.main_text(html.decode(errors="replace")) for html in texts)
         return [(text, len(text)) for text in found]
 
     return map_texts(pages, lambda: extract, "text string, n_chars bigint", ["page_id", "url"], "html")

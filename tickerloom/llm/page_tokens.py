@@ -1,51 +1,24 @@
-"""Reading a web page as a flat sequence of tags and runs of text.
+"""A web page as a flat sequence of tags and runs of text, each in a zone that says how it lies on the page.
 
-What the markup itself declares to be page furniture, such as a menu or an advert, shrinks to one tag.
-Each token also records whether it lies in the element that the page declares to be its article. Text
-is of three kinds: links, plain words, and stray words, which are not nested like the page's longest text.
+The *body* is the box with the longest text, together with the boxes that are built like it. The tags that open
+and close those boxes are its *edge*. Text is *doubted* if it lies in an element that looks like a menu, an advert
+or a comment, and *apart* if it is merely somewhere else.
 """
 
-import re
 from collections import Counter
-from collections.abc import Callable
-from dataclasses import dataclass
-from html.parser import HTMLParser
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
-INSIDE, OUTSIDE, UNMARKED = "inside", "outside", "unmarked"
-WORDS, LINK_WORDS, STRAY_WORDS = TEXT_KINDS = "#words", "#link words", "#stray words"
-FURNITURE = "#furniture"
-
-# HTML elements that do not break a line, that structure a text and not the layout, that have no end
-# tag, and that end at the next of their kind.
-INLINE = frozenset(
-    "a abbr b bdi bdo big cite code data del dfn em font i img ins kbd mark nobr q ruby s samp small span strike "
-    "strong sub sup time tt u var wbr".split()
-)
-_PROSE = INLINE.union("blockquote dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 li ol p pre ul".split())
-_VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_SELF_ENDING = frozenset("a dd dt li option p td th tr".split())
-
-# Elements that never hold article text, and words in a class, id or role that say the same.
-_FURNITURE_TAGS = frozenset(
-    "aside button dialog footer form header iframe menu nav noscript object script select style svg template "
-    "textarea title".split()
-)
-_FURNITURE_NAMES = frozenset(
-    "ad ads adsbygoogle advert advertisement advertising adverts alert aside banner breadcrumb breadcrumbs comment "
-    "comments complementary consent contentinfo cookie cookies copyright dialog discussion disqus foot footer gdpr "
-    "header login masthead menu modal nav navbar navigation newsletter notice pagination popup promo rail related "
-    "replies reply responses share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar "
-    "trending widget".split()
-)
-
-# Some frameworks put the whole page in a form.
-_NEVER_LAYOUT = _FURNITURE_TAGS - {"form"}
-
-# Classes such as "has-sidebar" or "tag-social" describe their element's surroundings or subject.
-_DESCRIPTIVE_CLASS = re.compile(r"(?<![a-z])(?:category|has|no|tag|with|without)[-_]\S*")
-_NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-_HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+from tickerloom.llm.page_elements import INLINE, Element, Page
+
+BODY, EDGE, APART, DOUBTED = "body", "edge", "apart", "doubted"
+WORDS, LINK_WORDS = TEXT_KINDS = "#words", "#link words"
+
+# The one pair of tags that stands for all those of a doubted or unshown element.
+INSET = "#inset"
+
+# A text counts this many times if its box holds the page's headline.
+_HEADLINE_FACTOR = 3
 
 
 class Token(NamedTuple):
@@ -55,156 +28,78 @@ class Token(NamedTuple):
     zone: str
     text: str
     n_words: int
+    element: Element
 
 
-@dataclass(slots=True, eq=False)
-class _Element:
-    """Elements share a ``nesting`` if they and all around them agree in tag and class.
-
-    ``container`` is the nearest element that claims the article, and ``box`` the nearest one of the layout.
-    """
-
-    name: str
-    parent: "_Element | None"
-    nesting: int = 0
-    is_furniture: bool = False
-    rank: int = 0
-    container: "_Element | None" = None
-    box: "_Element | None" = None
-    in_link: bool = False
-    has_headline: bool = False
-
-
-def _is_furniture(name: str, attributes: dict[str, str | None]) -> bool:
-    if name in _FURNITURE_TAGS:
-        return True
-    if not attributes or name in ("html", "body", "main"):
-        return False
-    if "hidden" in attributes or _HIDDEN_STYLE.search(attributes.get("style") or ""):
-        return True
-    names = _DESCRIPTIVE_CLASS.sub("", " ".join(attributes.get(key) or "" for key in ("class", "id", "role")))
-    return not _FURNITURE_NAMES.isdisjoint(map(str.lower, _NAME_PART.findall(names)))
-
-
-def _rank(name: str, attributes: dict[str, str | None]) -> int:
-    """How closely an element claims to enclose the article; 0 if it does not."""
-    if name == "article" or attributes.get("itemprop") == "articleBody":
-        return 2
-    return int(name == "main" or attributes.get("role") == "main")
-
-
-class _PageReader(HTMLParser):
-    """Lists a page's elements and events, closing the elements that its author left open."""
-
-    def __init__(self):
-        super().__init__()
-        self.elements, self.events = [_Element("", None)], []
-        self._current, self._open, self._nestings = self.elements[0], Counter(), {}
-
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if self._open["p"] and tag not in INLINE and tag != "br":
-            self.handle_endtag("p")
-        if tag in _SELF_ENDING and self._current.name == tag:
-            self.handle_endtag(tag)
-        attributes, parent = dict(attrs), self._current
-        nesting = self._nestings.setdefault((parent.nesting, tag, attributes.get("class")), len(self._nestings) + 1)
-        element = _Element(tag, parent, nesting, _is_furniture(tag, attributes), _rank(tag, attributes))
-        element.box = parent.box if tag in _PROSE else element
-        element.container = element if element.rank else parent.container
-        element.in_link = parent.in_link or tag == "a"
-        # An article within an article is a comment on it.
-        element.is_furniture |= tag == "article" and self._open["article"] > 0
-        self.elements.append(element)
-        self.events.append((element, None))
-        if tag not in _VOID:
-            self._current = element
-            self._open[tag] += 1
-
-    def handle_endtag(self, tag: str) -> None:
-        closed = None
-        while self._open[tag] and (closed is None or closed.name != tag):
-            closed, self._current = self._current, self._current.parent
-            self._open[closed.name] -= 1
-            if closed.name == tag or closed.name not in INLINE:
-                self.events.append((closed, None))
-        if closed is None and tag == "p":
-            self.handle_starttag("br", [])
-
-    def handle_data(self, data: str) -> None:
-        self.events.append((self._current, data))
-
-    def parse_marked_section(self, i: int, report: int = 1) -> int:
-        """Browsers read ``<![`` as a comment, where the base class may raise an error."""
-        return self.parse_bogus_comment(i, report)
-
-
-def _hidden_elements(elements: list[_Element], words: Counter) -> set[_Element]:
-    """Furniture and all that it holds. What wraps the page's content is layout, whatever it is called."""
-    below, wrappers = Counter(words), set()
-    for element in reversed(elements):
-        element.has_headline |= element.name == "h1"
-        if element.name == "main" or element.rank and element.has_headline or element in wrappers:
-            wrappers.update([element, element.parent])
-        element.parent.has_headline |= element.has_headline
-        if element.name not in _NEVER_LAYOUT:
-            below[element.parent] += below[element]
-    most_words = max(below.values(), default=0) / 2
-
-    hidden = set()
-    for element in elements:
-        holds_most = element.has_headline and below[element] > most_words
-        wraps = element in wrappers or holds_most and element.name not in _NEVER_LAYOUT
-        # An article's own header goes, but its headline stays.
-        is_headline = element.name == "h1" and element.container and element.parent.is_furniture
-        if element.is_furniture and not wraps or (element.parent.parent if is_headline else element.parent) in hidden:
-            hidden.add(element)
-    return hidden
-
-
-def _totals(words: Counter, owner: Callable[[_Element], _Element | None]) -> Counter:
-    totals = Counter()
-    for element, count in words.items():
-        totals[owner(element)] += count
-    return totals
-
-
-def _subtrees(elements: list[_Element], is_top: Callable[[_Element], bool]) -> set[_Element]:
+def subtrees(page: Page, is_top: Callable[[Element], bool]) -> set[Element]:
+    """The outermost elements that meet a condition, and all that they hold."""
     members = set()
-    for element in elements:
+    for element in page.elements:
         if element.parent in members or is_top(element):
             members.add(element)
     return members
 
 
-def page_tokens(html: str) -> list[Token]:
-    """A page's visible tags and texts in order, with character references decoded."""
-    reader = _PageReader()
-    reader.feed(html)
-    # A tag or comment in which the page was cut off is no text.
-    if not re.match("<[!/?A-Za-z]", reader.rawdata):
-        reader.close()
+def _doubted(page: Page, looks_like_boilerplate: Callable[[list[str]], bool]) -> set[Element]:
+    def is_doubted(element: Element) -> bool:
+        return element.parent and element.n_plain + element.n_linked and looks_like_boilerplate(page.features(element))
+
+    def heads_the_text(element: Element) -> bool:
+        header = element.parent
+        return element.name == "h1" and header in doubted and header.parent not in doubted and _has_text(header.parent)
+
+    doubted = subtrees(page, is_doubted)
+    return doubted - subtrees(page, heads_the_text) if doubted else doubted
+
+
+def _has_text(element: Element) -> bool:
+    return element.box.name == "article" or element.box.own_prose > 0 and element.box.name not in ("", "html", "body")
+
+
+def _boxes_around(box: Element) -> Iterator[Element]:
+    while box.parent and (box := box.parent.box).name not in ("", "html", "body"):
+        yield box
+
+
+def _body_boxes(page: Page, doubted: set[Element]) -> set[Element]:
+    """The box with the longest text, widened for as long as paragraphs go on around it, and its twins."""
+    own, held = Counter(), Counter()
+    for element, _, n_words in page.events:
+        if n_words and not element.in_link and element not in doubted:
+            own[element.box] += n_words
+    for element in reversed(page.elements):
+        held[element] += own[element]
+        held[element.parent] += held[element]
+
+    longest = widest = max(own, key=lambda box: own[box] * _HEADLINE_FACTOR**box.has_headline, default=page.root)
+    is_unbroken = True
+    for box in _boxes_around(longest):
+        if widest.name == "article":
+            break
+        if box.name == "article" or is_unbroken and box.own_prose and not widest.has_headline:
+            widest = box
+        is_unbroken &= held[box] == held[widest]
+    twins = {box for box in own if box.nesting == longest.nesting and bool(box.own_prose) == bool(longest.own_prose)}
+    return twins | {widest}
+
 
-    events, words = [(element, text, len((text or "").split())) for element, text in reader.events], Counter()
-    for element, _, n_words in events:
-        words[element] += n_words
-    hidden = _hidden_elements(reader.elements[1:], words)
-    words = Counter({element: count for element, count in words.items() if count and element not in hidden})
+def page_tokens(page: Page, looks_like_boilerplate: Callable[[list[str]], bool] = lambda _: False) -> list[Token]:
+    """A page's tags and shown texts in order. Elements are doubted by a verdict on their features."""
+    doubted = _doubted(page, looks_like_boilerplate)
+    body = subtrees(page, _body_boxes(page, doubted).__contains__)
 
-    claims = _totals(words, lambda element: element.container)
-    article = max(filter(None, claims), key=lambda claim: (claim.has_headline, claim.rank, claims[claim]), default=None)
-    inside = _subtrees(reader.elements, lambda element: element is article)
-    boxes = _totals(words, lambda element: None if element.in_link else element.box or reader.elements[0])
-    longest = max(filter(None, boxes), key=lambda box: boxes[box] * (1 + box.has_headline), default=reader.elements[0])
-    alike = _subtrees(reader.elements, lambda element: element.nesting == longest.nesting or element.name == "h1")
+    def is_inset(element: Element) -> bool:
+        return element in doubted or not element.is_shown
 
     tokens, opened = [], set()
-    for element, text, n_words in events:
-        zone = INSIDE if element in inside else OUTSIDE if article else UNMARKED
-        if text is None and not (element in hidden and element.parent in hidden):
-            name = "/" * (element in opened) + (FURNITURE if element in hidden else element.name)
+    for element, text, n_words in page.events:
+        zone = BODY if element in body else APART
+        if text:
+            kind = LINK_WORDS if element.in_link else WORDS
+            tokens.append(Token(kind, DOUBTED if element in doubted else zone, text, n_words, element))
+        elif text is None and not (is_inset(element) and is_inset(element.parent)):
+            name = "/" * (element in opened) + (INSET if is_inset(element) else element.tag)
+            space = "" if element.name in INLINE or element.name == "script" else " "
+            tokens.append(Token(name, EDGE if zone == BODY and element.parent not in body else zone, space, 0, element))
             opened.add(element)
-            tokens.append(Token(name, zone, "" if element.name in INLINE or element.name == "script" else " ", 0))
-        elif text and element not in hidden:
-            kind = LINK_WORDS if element.in_link else WORDS if element in alike else STRAY_WORDS
-            tokens.append(Token(kind, zone, text, n_words))
     return tokens
