@@ -6,10 +6,13 @@ import re
 
 import pytest
 
+from tests.compare import assert_same_rows, run_sql
 from tests.llm.corpus import ODD_TEXTS, records, with_clashing_columns
-from tests.rows import frame
+from tests.rows import frame, values
+from tickerloom.llm import chat, queries
 from tickerloom.llm.chat import ChatTemplate, format_conversations, turns_as_events
 from tickerloom.llm.chat_audit import conversation_digests
+from tickerloom.llm.statements import CHAT_DIGESTS_SQL
 
 EVENTS = "conv_id bigint, turn bigint, seq bigint, kind string, role string, text string"
 TURNS = "conv_id bigint, turn bigint, role string, text string"
@@ -40,7 +43,7 @@ def played_session(conv_id: int) -> tuple[list[tuple], list[tuple]]:
     return log, [(message["role"], message["text"]) for message in screen]
 
 
-@pytest.mark.parametrize("part_turns", [1024, 2])
+@pytest.mark.parametrize("part_turns", [1024, 2, None])
 def test_folding_a_shuffled_log_with_repeats_equals_playing_it(part_turns):
     sessions = [played_session(conv_id) for conv_id in range(40)]
     log = [event for events, _ in sessions for event in events + events[::3]]
@@ -79,6 +82,21 @@ def test_digests_do_not_depend_on_which_conversations_are_split():
     assert records(conversation_digests(split)) == records(conversation_digests(format_conversations(events)))
 
 
+def test_parts_follow_the_places_and_sizes_of_turns_and_not_their_numbers(monkeypatch):
+    sparse = [(1, 1000, "user", "Why?"), (1, 2000, "assistant", "So."), (1, None, "user", "Ah.")]
+    many = [(None, 10**n, "user", "x") for n in range(7)]
+    large = [(2, n, "user", "x" * 200) for n in range(3)]
+    events = turns_as_events(frame(TURNS, *sparse, *many, *large))
+    assert values(format_conversations(events), "conv_id", "n_turns") == [(1, 3), (2, 3), (None, 7)]
+    monkeypatch.setattr(chat, "PART_BYTES", 300)
+    parts = values(format_conversations(events, part_turns=3), "conv_id", "part", "n_turns")
+    assert parts == [(1, 0, 3), (2, 0, 2), (2, 1, 1), (None, 0, 3), (None, 1, 3), (None, 2, 1)]
+
+
+def test_the_query_matches_its_statement(spark, small_data):
+    assert_same_rows(queries.chat_digests(spark, small_data), run_sql(CHAT_DIGESTS_SQL, small_data))
+
+
 def test_the_texts_are_shuffled_once(capsys):
     format_conversations(frame(EVENTS, *played_session(0)[0])).explain("formatted")
     shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)

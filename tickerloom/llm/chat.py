@@ -16,8 +16,9 @@ and ``text``. The kinds are:
 An edit or a regeneration forks the conversation: later turns written before it answered a text that
 is gone, and are left out.
 
-The log is shuffled once, by conversation and ``part``. A part is a block of consecutive turns, so
-that no conversation is too long for a task; all but the very longest have a single part.
+The log is shuffled once, by conversation and ``part``. A part is a run of turns that is bounded in number
+and in bytes, whatever their numbers are, so that no conversation is too long for a task. All but the very
+longest have a single part.
 """
 
 import re
@@ -28,6 +29,10 @@ from pyspark.sql import DataFrame
 
 from tickerloom.functions import derive, summarize
 from tickerloom.llm.texts import let
+from tickerloom.operators.ordering import with_running
+from tickerloom.session import broadcast_if_small, materialize, stage
+
+PART_TURNS, PART_BYTES = 1024, 32 << 20
 
 _LAST_TURN = (1 << 63) - 1
 _FORKS = "kind IN ('edit', 'regenerate')"
@@ -72,7 +77,28 @@ def turns_as_events(turns: DataFrame) -> DataFrame:
     return turns.selectExpr("conv_id", "turn", "CAST(NULL AS bigint) AS seq", "'message' AS kind", "role", "text")
 
 
-def _in_parts(events: DataFrame, part_turns: int) -> DataFrame:
+def _parts_of_turns(events: DataFrame, part_turns: int) -> DataFrame | None:
+    """The ``part`` and latest fork of each turn in the conversations that may need several; None if there is none.
+
+    A turn fills its bytes of a part, and at least its share by number.
+    """
+    least = max(PART_BYTES // part_turns, 1)
+    sizes = summarize(events, ["conversation"], at_most=f"sum(octet_length(text) + {least}L)")
+    long = stage(sizes.where(f"at_most > {least * part_turns}"))
+    if not long.count:
+        return None
+    turns = summarize(
+        events.join(long.lookup("conversation"), "conversation", "left_semi"),
+        ["conversation", "turn"],
+        fills=f"greatest(sum(octet_length(text)), {least})",
+        seq=f"max(seq) FILTER (WHERE {_FORKS})",
+    )
+    filled = with_running(materialize(turns), ["conversation"], ["turn"], filled=("sum", "fills"))
+    part = f"(filled - fills) DIV {least * part_turns} AS part"
+    return materialize(filled.selectExpr("conversation", "turn", "seq", part))
+
+
+def _in_parts(events: DataFrame, part_turns: int | None) -> DataFrame:
     """Bring the events of each part together.
 
     Where a conversation has several parts, each gets one more event, without a turn, which marks it
@@ -86,8 +112,13 @@ def _in_parts(events: DataFrame, part_turns: int) -> DataFrame:
         "role",
         "coalesce(text, '') AS text",
     ).where(f"kind IN ('message', 'delta') OR {_FORKS}")
-    events = derive(events, part=f"turn DIV {part_turns}")
-    forks = summarize(events, ["conv_id", "part"], seq=f"max(seq) FILTER (WHERE {_FORKS})")
+    keyed = derive(events, conversation="struct(conv_id)")
+    parts = part_turns and _parts_of_turns(keyed, part_turns)
+    if not parts:
+        return derive(events, part="0L", is_split="boolean(NULL)").repartition("conv_id")
+    placed = keyed.join(broadcast_if_small(parts.drop("seq")), ["conversation", "turn"], "left")
+    events = placed.selectExpr(*events.columns, "coalesce(part, 0) AS part")
+    forks = summarize(parts.select("conversation.conv_id", "part", "seq"), ["conv_id", "part"], seq="max(seq)")
     inherited = derive(
         forks,
         seq=f"max(seq) OVER (PARTITION BY conv_id ORDER BY part {_EARLIER})",
@@ -97,7 +128,7 @@ def _in_parts(events: DataFrame, part_turns: int) -> DataFrame:
     return events.unionByName(inherited.where("is_split"), allowMissingColumns=True).repartition("conv_id", "part")
 
 
-def final_messages(events: DataFrame, part_turns: int = 1024) -> DataFrame:
+def final_messages(events: DataFrame, part_turns: int | None = PART_TURNS) -> DataFrame:
     """Fold a log into the messages that stand at its end, in the order of ``turn`` and ``opened``.
 
     An event delivered twice, with the same turn and ``seq``, counts once, and unknown kinds are
@@ -137,13 +168,14 @@ def final_messages(events: DataFrame, part_turns: int = 1024) -> DataFrame:
 
 
 def format_conversations(
-    events: DataFrame, template: ChatTemplate = ChatTemplate(), part_turns: int = 1024
+    events: DataFrame, template: ChatTemplate = ChatTemplate(), part_turns: int | None = PART_TURNS
 ) -> DataFrame:
     """One row per conversation and ``part``: its ``n_turns``, the ``formatted`` text and the ``loss_spans``.
 
     Spans count code points from the start of the part and exclude their end. Joined in order, the
-    parts are the whole conversation, and unless it ``is_split`` there is only one. See ``final_messages``
-    for odd events; no events give no rows.
+    parts are the whole conversation. It ``is_split`` only beyond ``part_turns`` turns or about ``PART_BYTES``,
+    and with ``part_turns=None`` never. A message stays whole, however long. See ``final_messages`` for odd
+    events; no events give no rows, and no other column is read.
     """
     marked = derive(
         final_messages(events, part_turns),
