@@ -6,7 +6,7 @@ import pytest
 
 from tests.llm.corpus import ODD_TEXTS, documents, numbered, prose, records, with_clashing_columns
 from tests.rows import values
-from tickerloom.llm import language_id, queries
+from tickerloom.llm import queries
 from tickerloom.llm.language_id import VectorSpace, distinct_ngrams, fit_language_model, identify_languages
 
 # Made-up languages in three scripts.
@@ -36,7 +36,7 @@ def test_a_prototype_bundles_the_ngrams_of_all_its_documents():
     model = fit_language_model(documents(*[(n, text, "aa") for n, text in enumerate(texts)]), space)
     counts = Counter(trigram for text in texts for trigram in trigrams(text))
     expected = brute_profile(space, {trigram: int(16 * n**0.5) for trigram, n in counts.items()})
-    assert model.prototypes[0] == pytest.approx(expected / np.linalg.norm(expected))
+    assert next(model.blocks()).prototypes[0] == pytest.approx(expected / np.linalg.norm(expected))
 
 
 @pytest.fixture(scope="module")
@@ -48,23 +48,34 @@ def model(spark):
 
 def test_unseen_texts_get_their_language(model):
     found = records(identify_languages(numbered([prose(77, 6, parts) for parts in SYLLABLES.values()]), model))
-    assert [row["lang_pred"] for row in found] == list(SYLLABLES) == model.languages
+    assert [row["lang_pred"] for row in found] == list(SYLLABLES) == next(model.blocks()).languages
 
 
 def test_only_texts_without_a_letter_are_undetermined(model):
     texts = [*ODD_TEXTS, "12 ½ ² 😀 ́", "ª"]
     docs = with_clashing_columns(documents(*enumerate(texts), (None, "kalo"), (None, "kalo")))
     for text, row in zip([*texts, "kalo", "kalo"], records(identify_languages(docs, model)), strict=True):
-        assert row["lang_pred"] in (model.languages if any(map(str.isalpha, text or "")) else ["und"])
+        assert row["lang_pred"] in (SYLLABLES if any(map(str.isalpha, text or "")) else ["und"])
         assert 0 <= row["score"] <= 1
 
 
-def test_ties_go_to_the_first_language_and_too_many_languages_are_refused(monkeypatch):
-    twins = documents((1, "same text", "zz"), (2, "same text", "yy"))
-    assert values(identify_languages(twins, fit_language_model(twins)), "lang_pred") == ["yy", "yy"]
-    monkeypatch.setattr(language_id, "MAX_LANGUAGES", 1)
-    with pytest.raises(ValueError):
-        fit_language_model(twins)
+@pytest.mark.parametrize("block_languages", [100, 2])
+def test_predictions_equal_a_comparison_with_every_prototype_and_ties_go_to_the_first(block_languages):
+    space, taught = VectorSpace(256), {lang: prose(1, 9, parts) for lang, parts in SYLLABLES.items()}
+    taught |= {"a_twin": taught["aa"], "z_twin": taught["aa"]}
+    model = fit_language_model(documents(*[(1, text, lang) for lang, text in taught.items()]), space)
+    texts = [prose(n, 3, " ".join(SYLLABLES.values())) for n in range(30)]
+
+    def direction(text: str) -> np.ndarray:
+        profile = brute_profile(space, dict.fromkeys(trigrams(text), 1))
+        return profile / np.linalg.norm(profile)
+
+    found = records(identify_languages(documents(*enumerate(texts), (29, texts[29])), model, block_languages))
+    for text, row in zip([*texts, texts[29]], found, strict=True):
+        cosines = {lang: direction(text) @ direction(taught[lang]) for lang in sorted(taught)}
+        assert row["lang_pred"] == max(cosines, key=cosines.get)
+        assert row["score"] == pytest.approx(max(0, *cosines.values()))
+    assert "a_twin" in {row["lang_pred"] for row in found}
 
 
 def test_empty_tables(model):

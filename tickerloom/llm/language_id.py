@@ -12,17 +12,21 @@ import hashlib
 import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from tickerloom.functions import summarize
-from tickerloom.llm.texts import for_python, map_texts, sorted_distinct, text_chunks
+from tickerloom.functions import derive, summarize
+from tickerloom.llm.texts import DOCUMENT_KEY, for_python, map_texts, sorted_distinct, text_chunks
+from tickerloom.session import materialize, stage
 
 UNDETERMINED = "und"
-MAX_LANGUAGES = 2000
+
+# A task compares with about this many prototypes at a time.
+BLOCK_LANGUAGES = 512
 
 # Three code points of 21 bits fit in one bigint.
 _NGRAM_LETTERS, _LETTER_BITS = 3, 21
@@ -89,8 +93,8 @@ class VectorSpace:
 
 
 @dataclass(frozen=True)
-class LanguageModel:
-    """The languages in code-point order, and their prototypes at unit length."""
+class PrototypeBlock:
+    """Some languages in code-point order, and their prototypes at unit length."""
 
     space: VectorSpace
     languages: list[str]
@@ -100,13 +104,32 @@ class LanguageModel:
         found = []
         for profile in self.space.profiles(distinct_ngrams(texts)):
             if self.languages and profile.any():
-                cosines = self.prototypes @ profile / np.linalg.norm(profile)
-                found.append((self.languages[cosines.argmax()], float(np.clip(cosines.max(), 0, 1))))
+                cosines = (self.prototypes @ profile / np.linalg.norm(profile)).round(12)
+                found.append((self.languages[cosines.argmax()], float(cosines.max())))
             else:
                 found.append((UNDETERMINED, 0.0))
         return found
 
 
+@dataclass(frozen=True)
+class LanguageModel:
+    """One row per ``lang`` with its prototype as a ``vector``, however many there are."""
+
+    space: VectorSpace
+    prototypes: DataFrame
+    n_languages: int
+
+    def blocks(self, size: int = BLOCK_LANGUAGES) -> Iterator[PrototypeBlock]:
+        """The prototypes in blocks of about ``size``, fetched one at a time. Without languages there is one, empty."""
+        n_blocks = max(-(-self.n_languages // size), 1)
+        for number in range(n_blocks):
+            some = self.prototypes.where(f"pmod(xxhash64(lang), {n_blocks}) = {number}").toArrow().sort_by("lang")
+            if len(some) or n_blocks == 1:
+                vectors = pc.list_flatten(some["vector"]).to_numpy().reshape(-1, self.space.dimensions).astype(float)
+                vectors /= np.linalg.norm(vectors, axis=1)[:, None]
+                yield PrototypeBlock(self.space, some["lang"].to_pylist(), vectors)
+
+
 def _by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Scalar, pa.RecordBatch]]:
     for batch in batches:
         for lang in batch["lang"].unique():
@@ -123,8 +146,7 @@ def fit_language_model(docs: DataFrame, space: VectorSpace = VectorSpace()) -> L
     """Learn a prototype for each ``lang`` from the ``text`` of all its documents.
 
     An n-gram weighs the square root of its number of documents, which lets the rarer and more telling
-    ones count. Rows without a language or without letters teach nothing. More than ``MAX_LANGUAGES``
-    are refused, since every task holds all prototypes.
+    ones count. Rows without a language or without letters teach nothing.
     """
 
     def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -140,18 +162,26 @@ def fit_language_model(docs: DataFrame, space: VectorSpace = VectorSpace()) -> L
     partial = weighted.mapInArrow(bundle, "lang string, dimension bigint, value bigint")
     summed = summarize(partial, ["lang", "dimension"], value="sum(value)")
     vectors = summarize(summed, ["lang"], vector="sort_array(collect_list(struct(dimension, value))).value")
+    learned = stage(vectors)
+    return LanguageModel(space, learned.rows, learned.count)
 
-    learned = vectors.limit(MAX_LANGUAGES + 1).toArrow().sort_by("lang")
-    if len(learned) > MAX_LANGUAGES:
-        raise ValueError(f"There are more than {MAX_LANGUAGES} languages.")
-    prototypes = pc.list_flatten(learned["vector"]).to_numpy().reshape(-1, space.dimensions).astype(float)
-    return LanguageModel(space, learned["lang"].to_pylist(), prototypes / np.linalg.norm(prototypes, axis=1)[:, None])
 
-
-def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
+def identify_languages(docs: DataFrame, model: LanguageModel, block_languages: int = BLOCK_LANGUAGES) -> DataFrame:
     """Each document's ``lang_pred``, from its text alone, with the cosine as its ``score`` from 0 to 1.
 
     A text that is null or has no letter is ``und`` with score 0, as is every text if no language was
-    learned. Of languages that tie the first wins. Every row is identified alone.
+    learned. Of languages that tie the first wins. Every row is identified alone, from its whole text however
+    long, and no other column is read. The texts are read once per block of prototypes; the result is the same.
     """
-    return map_texts(docs, lambda: model.identify, "lang_pred string, score double")
+
+    def best_of(block: PrototypeBlock, *keep: str) -> DataFrame:
+        return map_texts(keyed, lambda: block.identify, "lang_pred string, cosine double", keep)
+
+    keyed, blocks = docs.selectExpr("doc_id", f"{DOCUMENT_KEY} AS key", "text"), model.blocks(block_languages)
+    if model.n_languages <= block_languages:
+        best = best_of(next(blocks), "doc_id")
+    else:
+        rivals = reduce(DataFrame.union, [materialize(best_of(block, "doc_id", "key")) for block in blocks])
+        # Repeated rows tie, so each of them keeps its row.
+        best = derive(rivals, place="rank() OVER (PARTITION BY key ORDER BY cosine DESC, lang_pred)").where("place = 1")
+    return best.selectExpr("doc_id", "lang_pred", "least(greatest(cosine, 0D), 1D) AS score")
