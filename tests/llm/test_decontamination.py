@@ -1,4 +1,5 @@
 import math
+import random
 import re
 from collections import Counter
 
@@ -9,7 +10,7 @@ from tests.llm.corpus import ODD_TEXTS, documents, numbered, prose, records, wit
 from tests.rows import frame, values
 from tickerloom.llm import queries
 from tickerloom.llm.bm25 import BlockMaxIndex, bm25_postings
-from tickerloom.llm.decontamination import drop_contaminated, find_leaks, split_items, terms_of
+from tickerloom.llm.decontamination import LeakRules, drop_contaminated, find_leaks, split_items, terms_of
 
 ITEMS = "item_id bigint, question string, answer string"
 
@@ -42,7 +43,7 @@ def test_impacts_are_bm25_weights_as_shares_of_their_entry():
 def test_an_item_is_found_at_every_offset_in_one_shard_or_several():
     texts = [f"{prose(n, n)} {QUESTION} {ANSWER} {prose(-n, n % 5 * 40)}" for n in range(140)]
     items = frame(ITEMS, (1, QUESTION, ANSWER), *OTHER_ITEMS)
-    whole, sharded = (records(find_leaks(numbered(texts), items, shard_words=size)) for size in (10**6, 300))
+    whole, sharded = (records(find_leaks(numbered(texts), items, shard_words=size)) for size in (10**6, 130))
     assert [(row["doc_id"], row["item_id"], row["answer_overlap"]) for row in whole] == [(n, 1, 1) for n in range(140)]
     assert sharded == whole
 
@@ -73,6 +74,31 @@ def test_verification_tells_leaks_from_shared_vocabulary():
     ]
 
 
+def leaks_by_the_rules(text: str, parts: tuple[str, str], rules: LeakRules = LeakRules()) -> bool:
+    present = []
+    for words in map(str.split, parts):
+        run = min(rules.run_words, len(words))
+        starts = [n for n in range(len(words) - run + 1) if f" {' '.join(words[n : n + run])} " in f" {text} "]
+        shared = len({start + offset for start in starts for offset in range(run)})
+        present += [shared] * (shared >= rules.min_overlap * len(words))
+    return len(present) == 2 or sum(present) >= rules.min_words_alone
+
+
+def test_a_copied_question_or_answer_is_found_as_by_checking_every_item():
+    lengths = [(15, 40), (40, 15), (10, 200), (9, 30), (30, 3), (4, 5)] * 5
+    items = {n: (prose(4000 + n, asked), prose(5000 + n, answered)) for n, (asked, answered) in enumerate(lengths)}
+    copies, chance = [part for parts in items.values() for part in (*parts, " ".join(parts))], random.Random(0)
+    edited = [" ".join("other" if chance.random() < 0.12 else word for word in copy.split()) for copy in copies * 3]
+    texts = [f"{prose(n, n % 70)} {copy} {prose(-n, 30)}" for n, copy in enumerate(copies + edited)]
+
+    leaks = find_leaks(numbered(texts), frame(ITEMS, *[(n, *parts) for n, parts in items.items()]))
+    found = set(values(leaks, "doc_id", "item_id"))
+    true = {(doc, item) for doc, text in enumerate(texts) for item in items if leaks_by_the_rules(text, items[item])}
+    verbatim = {(doc, item) for doc, item in true if doc < len(copies)}
+    assert len(verbatim) == 70 and verbatim <= found <= true
+    assert len(found - verbatim) >= 0.95 * len(true - verbatim) > 100
+
+
 def test_rows_go_for_their_own_text():
     clean = [(1, prose(1, 50)), (None, prose(2, 50)), (2, None), (2, None)]
     docs = with_clashing_columns(documents(*clean, (1, QUESTION), (None, QUESTION), (3, QUESTION), (3, QUESTION)))
@@ -81,11 +107,11 @@ def test_rows_go_for_their_own_text():
     assert Counter(values(kept, "doc_id", "text")) == Counter(clean)
 
 
-def test_one_shard_filters_without_a_join_and_several_keep_the_same_rows(capsys):
+def test_one_scan_filters_without_a_join_and_several_keep_the_same_rows(capsys):
     texts = [f"{question} {answer}" for _, question, answer in OTHER_ITEMS] + ODD_TEXTS
     extras = ["timestamp_seconds(doc_id) AS seen", "map('k', array(1.5)) AS tags", "NULL AS unset", "1 AS row"]
     docs, items = numbered(texts).selectExpr("*", *extras), frame(ITEMS, *OTHER_ITEMS)
-    whole, sharded = (drop_contaminated(docs, items, shard_words=size) for size in (10**6, 300))
+    whole, sharded = (drop_contaminated(docs, items, shard_words=size) for size in (300, 130))
     assert records(whole) == records(sharded) == records(docs)[len(OTHER_ITEMS) :]
     whole.explain()
     assert not re.search("Exchange|Join", capsys.readouterr().out)

@@ -1,20 +1,21 @@
 """Finding benchmark items inside training documents.
 
-The test items are indexed for BM25. Every passage of every document is a query, all items above a
-threshold are retrieved, and each is verified by how much of its question and of its answer stands
-around the passage. The corpus is scanned where it lies; only the leaks become rows.
+The test items are indexed for BM25, their questions and answers apart. Every passage of every document is a
+query, all items above a threshold are retrieved, and each is verified by how much of its question and of its
+answer stands around the passage. The corpus is scanned where it lies; only the leaks become rows.
 """
 
 import re
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import reduce
-from itertools import chain, repeat
+from itertools import chain, islice, repeat
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
@@ -26,6 +27,7 @@ from tickerloom.llm.texts import (
     for_python,
     let,
     map_texts,
+    per_worker,
     sorted_distinct,
     text_chunks,
     words,
@@ -36,8 +38,8 @@ from tickerloom.session import broadcast_if_small, materialize
 # many words apart, so a copied segment always lies inside one of them.
 SEGMENT_WORDS = 64
 
-# The words of as many items as one task can hold in its index.
-SHARD_WORDS = 1_000_000
+# The words of the items in one broadcast, and how many such shards a task holds and searches in one scan.
+SHARD_WORDS, SHARDS_PER_SCAN = 1_000_000, 4
 
 # Kana and ideographs are written without spaces, so each is a term.
 _UNSPACED = "\u3040-\u30ff\u3400-\u9fff"
@@ -48,7 +50,7 @@ _EVIDENCE = "passage_start bigint, bm25_share double, question_overlap double, a
 
 @dataclass(frozen=True)
 class LeakRules:
-    """An item is retrieved at ``min_bm25_share`` of the score that it gives itself.
+    """An item is retrieved if a part of it reaches ``min_bm25_share`` of the score that it gives itself.
 
     Its question or its answer is present if ``min_overlap`` of the words lie in runs of ``run_words``
     that the document has too. The item has leaked if both are present, or if one is with at least
@@ -92,7 +94,7 @@ def _shared_words(part: list[int], nearby: list[int], run_words: int) -> int:
 
 
 class _Shard:
-    """As many indexed items as a task can hold, and the search of documents for them."""
+    """Some of the indexed items, and the search of documents for them."""
 
     def __init__(self, items: pa.Table, rules: LeakRules):
         self._rules, self._item_ids = rules, items["item_id"].combine_chunks()
@@ -100,10 +102,13 @@ class _Shard:
         segments, terms, impacts = listed.flatten().flatten()
         terms = terms.dictionary_encode()
         self._numbers = {term: number for number, term in enumerate(terms.dictionary.to_pylist())}
-        self._parts = [
-            [[self._numbers[term] for term in part] for part in parts]
-            for parts in zip(items["question"].to_pylist(), items["answer"].to_pylist())
-        ]
+        self._parts = []
+        for part in (items[name].combine_chunks() for name in ("question", "answer")):
+            # A part too short to be indexed may have words that no posting has.
+            spelled = part.flatten().to_pylist()
+            numbered = np.array([self._numbers.setdefault(term, len(self._numbers)) for term in spelled], np.int32)
+            self._parts.append((numbered, np.append(0, part.value_lengths().to_numpy().cumsum())))
+        self._n_indexed = len(terms.dictionary)
         keys = pc.list_parent_indices(listed).to_numpy() << 32 | segments.to_numpy()
         keys, entries = np.unique(keys, return_inverse=True)
         self._item_of_entry = (keys >> 32).tolist()
@@ -115,7 +120,7 @@ class _Shard:
         padded = [doc + [-1] * (SEGMENT_WORDS + -len(doc) % SEGMENT_WORDS) for doc in docs]
         doc_starts = np.cumsum([0, *map(len, padded)])
         terms = np.fromiter(chain.from_iterable(padded), np.int64, doc_starts[-1])
-        places = np.flatnonzero(terms >= 0)
+        places = np.flatnonzero((terms >= 0) & (terms < self._n_indexed))
         pairs = sorted_distinct(places // SEGMENT_WORDS << 32 | terms[places])
         continues = np.ones(len(terms) // SEGMENT_WORDS + 1, bool)
         continues[doc_starts // SEGMENT_WORDS] = False
@@ -127,7 +132,7 @@ class _Shard:
 
     def _verify(self, doc: list[int], start: int, item: int) -> list[float] | None:
         """The overlaps of the question and the answer around a passage, if they show a leak."""
-        rules, parts = self._rules, self._parts[item]
+        rules, parts = self._rules, [terms[ends[item] : ends[item + 1]].tolist() for terms, ends in self._parts]
         reach = sum(map(len, parts))
         nearby = doc[max(start - reach, 0) : start + 2 * SEGMENT_WORDS + reach]
         shared = [_shared_words(part, nearby, rules.run_words) for part in parts]
@@ -136,29 +141,32 @@ class _Shard:
             return [count / max(len(part), 1) for count, part in zip(shared, parts)]
         return None
 
-    def _confirmed(self, texts: list[bytes]) -> dict[tuple[int, int], tuple]:
+    def confirmed(self, texts: list[list[str]]) -> dict[tuple[int, int], tuple]:
         """By the numbers of a text and of an item that it leaks, the evidence from its best passage."""
-        docs, best = [list(map(self._numbers.get, terms_of(text), repeat(-1))) for text in texts], {}
+        docs, best = [list(map(self._numbers.get, terms, repeat(-1))) for terms in texts], {}
         for doc, start, item, score in sorted(self._retrieve(docs), key=lambda match: -round(match[3], 9)):
             if (doc, item) not in best and (overlaps := self._verify(docs[doc], start, item)):
                 best[doc, item] = (start, round(score, 9), *overlaps)
         return best
 
-    def are_clean(self, texts: list[bytes]) -> list[bool]:
-        leaking = {doc for doc, _ in self._confirmed(texts)}
-        return [doc not in leaking for doc in range(len(texts))]
+    def leaks(self, doc_ids: pa.Array, texts: list[list[str]]) -> Iterator[pa.RecordBatch]:
+        if best := self.confirmed(texts):
+            names = ["doc_id", "item_id", *[column.split()[0] for column in _EVIDENCE.split(", ")]]
+            rows, items = map(list, zip(*best))
+            evidence = map(pa.array, zip(*best.values()))
+            yield pa.record_batch([doc_ids.take(rows), self._item_ids.take(items), *evidence], names=names)
+
 
-    def leaks(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["doc_id", "item_id", *[column.split()[0] for column in _EVIDENCE.split(", ")]]
-        for chunk in text_chunks(batches):
-            if best := self._confirmed(chunk["utf8"].to_pylist()):
-                rows, items = map(list, zip(*best))
-                evidence = map(pa.array, zip(*best.values()))
-                yield pa.record_batch([chunk["doc_id"].take(rows), self._item_ids.take(items), *evidence], names=names)
+# For tasks to call: gives the shards that one scan searches.
+_Shards = Callable[[], list[_Shard]]
 
 
-def _indexed_items(items: DataFrame) -> DataFrame:
-    """One row per distinct ``item`` that has words, with the terms of both parts and its ``postings``."""
+def _indexed_items(items: DataFrame, rules: LeakRules) -> DataFrame:
+    """One row per distinct ``item`` that has words, with the terms of both parts and its ``postings``.
+
+    Each part that is long enough to be a leak alone has segments of its own. A shorter one counts only beside
+    the other, so it needs none. If both are short, they form one segment together.
+    """
 
     def split(texts: list[bytes]) -> list[tuple]:
         return [(terms_of(text),) for text in texts]
@@ -168,26 +176,49 @@ def _indexed_items(items: DataFrame) -> DataFrame:
     items = map_texts(items, lambda: split, "answer array<string>", ["item_id", "question"], "answer")
     items = materialize(derive(items, item="monotonically_increasing_id()", n_words="size(question) + size(answer)"))
 
-    terms = items.selectExpr("item", "n_words", "posexplode(concat(question, answer)) AS (place, term)")
-    terms = derive(terms, segment=f"place * ceil(n_words / {SEGMENT_WORDS}) DIV n_words")
+    long_parts = f"filter(array(question, answer), part -> size(part) >= {rules.min_words_alone})"
+    parts = items.selectExpr(
+        "item", f"posexplode(if(size({long_parts}) > 0, {long_parts}, array(question || answer))) AS (part, terms)"
+    )
+    terms = parts.selectExpr("item", "part", "size(terms) AS n_terms", "posexplode(terms) AS (place, term)")
+    terms = derive(terms, segment=f"2 * (place * ceil(n_terms / {SEGMENT_WORDS}) DIV n_terms) + part")
     postings = bm25_postings(terms, ["item", "segment"])
     listed = summarize(postings, ["item"], postings="sort_array(collect_list(struct(segment, term, impact)))")
     return materialize(items.join(listed, "item"))
 
 
-def _shards(indexed: DataFrame, rules: LeakRules, shard_words: int) -> Iterator[_Shard]:
-    """The index in pieces of about ``shard_words`` words, fetched one at a time."""
+def _scans(indexed: DataFrame, rules: LeakRules, shard_words: int) -> Iterator[_Shards]:
+    """The index in shards of about ``shard_words`` words, a few for each scan of the corpus.
+
+    A shard is broadcast as Arrow arrays, and a Python worker builds its posting lists once.
+    """
+
+    def unpacked(sent: list[Broadcast]) -> _Shards:
+        return per_worker(spark, lambda: [_Shard(piece.value, rules) for piece in sent])
+
+    spark = indexed.sparkSession
     n_shards = indexed.selectExpr(f"coalesce(ceil(sum(n_words) / {shard_words}), 0)").first()[0]
     pieces = (indexed.where(f"pmod(xxhash64(item), {n_shards}) = {number}").toArrow() for number in range(n_shards))
-    return (_Shard(piece, rules) for piece in pieces if len(piece))
+    broadcasts = (spark.sparkContext.broadcast(piece) for piece in pieces if len(piece))
+    while some := list(islice(broadcasts, SHARDS_PER_SCAN)):
+        yield unpacked(some)
+
+
+def _leaks(docs: DataFrame, indexed: DataFrame, scans: Iterator[_Shards]) -> DataFrame:
+    """The leaks that these scans find. Each splits a text into terms once for all its shards."""
+
+    def scan(shards: _Shards) -> DataFrame:
+        def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for chunk in text_chunks(batches):
+                terms = list(map(terms_of, chunk["utf8"].to_pylist()))
+                for shard in shards():
+                    yield from shard.leaks(chunk["doc_id"], terms)
 
+        return materialize(texts.mapInArrow(search, schema))
 
-def _scan(docs: DataFrame, indexed: DataFrame, shards: Iterator[_Shard]) -> DataFrame:
-    """The leaks of the items in these shards, from one pass over the documents for each."""
     texts = for_python(docs, ["doc_id"])
     schema = StructType([texts.schema["doc_id"], indexed.schema["item_id"], *StructType.fromDDL(_EVIDENCE)])
-    found = (materialize(texts.mapInArrow(shard.leaks, schema)) for shard in shards)
-    return reduce(DataFrame.unionByName, found, docs.sparkSession.createDataFrame([], schema).limit(0))
+    return reduce(DataFrame.unionByName, map(scan, scans), docs.sparkSession.createDataFrame([], schema).limit(0))
 
 
 def find_leaks(
@@ -196,13 +227,14 @@ def find_leaks(
     """One row per document and item that it leaks, with the evidence from its best passage.
 
     ``items`` has an ``item_id``, a ``question`` and an ``answer``. They are sent to the tasks in shards
-    of about ``shard_words`` words, and the corpus is scanned once per shard; the result is the same.
+    of about ``shard_words`` words, of which several share a scan of the corpus; the result is the same.
 
     An item that lacks one part is judged by the other, and one without words matches nothing, nor
-    does a text without words. Repeated items count once; repeated documents each get their rows.
+    does a text without words. Repeated items count once; repeated documents each get their rows. Texts
+    and items are searched whole, however long, and no other column is read.
     """
-    indexed = _indexed_items(items)
-    return _scan(docs, indexed, _shards(indexed, rules, shard_words))
+    indexed = _indexed_items(items, rules)
+    return _leaks(docs, indexed, _scans(indexed, rules, shard_words))
 
 
 def drop_contaminated(
@@ -210,15 +242,21 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows that leak no item, unchanged. A row goes for its own text, even if its id is null or shared.
 
-    The first shard filters the rows as they are read, so however many leak, nothing is shuffled. Only
-    the leaks of further shards are found beforehand and joined.
+    The first scan filters the rows as they are read, so however many leak, nothing is shuffled. Only
+    the leaks of further scans are found beforehand and joined.
     """
-    indexed = _indexed_items(items)
-    shards = _shards(indexed, rules, shard_words)
-    first = next(shards, None)
-    further = _scan(docs.selectExpr(f"{DOCUMENT_KEY} AS doc_id", "text"), indexed, shards)
+
+    def are_clean(texts: list[bytes]) -> list[bool]:
+        terms = list(map(terms_of, texts))
+        leaking = {doc for shard in first() for doc, _ in shard.confirmed(terms)}
+        return [doc not in leaking for doc in range(len(texts))]
+
+    indexed = _indexed_items(items, rules)
+    scans = _scans(indexed, rules, shard_words)
+    first = next(scans, None)
+    further = _leaks(docs.selectExpr(f"{DOCUMENT_KEY} AS doc_id", "text"), indexed, scans)
     if not further.isEmpty():
         contaminated = broadcast_if_small(further.selectExpr("doc_id AS key").distinct())
         keyed = docs.selectExpr("struct(*) AS doc", f"{DOCUMENT_KEY} AS key")
         docs = keyed.join(contaminated, "key", "left_anti").select("doc.*")
-    return filter_texts(docs, first.are_clean) if first else docs
+    return filter_texts(docs, are_clean) if first else docs
