@@ -2,6 +2,7 @@
 
 import random
 import re
+import time
 
 import pytest
 from hypothesis import given
@@ -81,17 +82,32 @@ def test_tags_and_notices_are_rated_together():
         "SPDX-License-Identifier: 0BSD\nSPDX-License-Identifier: LGPL-2.1",
         "(c) Nobody. All Rights Reserved.",
         "a summit licensed to nobody",
+        "Add an SPDX license identifier to each file, as in SPDX-License-Identifier",
+        "All rights reserved. Redistribution and use in source and binary forms are permitted.",
+        "GNU General Public License, version 2. SPDX-License-Identifier: GPL-2.0-or-later",
     ]
     assert [(row["labels"], row["restriction"]) for row in records(scan_licenses(numbered(texts)))] == [
-        (["cc-by-nc", "cc-by-nc-4.0", "mit"], 0.2),
-        (["apache-2.0", "cc-by-sa"], 0.6),
+        (["cc-by-nc", "mit"], 0.2),
+        (["apache-2", "cc-by-sa"], 0.6),
         (["malformed-spdx"], 0.9),
         (["0bsd", "lgpl-2.1"], 0.4),
         (["all-rights-reserved"], 1),
         ([], 0),
+        ([], 0),
+        (["all-rights-reserved", "bsd"], 0.2),
+        (["gpl-2"], 0.6),
     ]
 
 
+def test_an_expression_of_two_megabytes_takes_linear_time():
+    def seconds(n_licenses: int) -> float:
+        text, started = " or ".join(f"own-{n}" for n in range(n_licenses)), time.process_time()
+        assert len(evaluate(to_postfix(text)).licenses) == n_licenses
+        return time.process_time() - started
+
+    assert seconds(160_000) < 30 * seconds(20_000)
+
+
 def test_repeated_rows_null_ids_and_empty_tables():
     docs = documents((1, "Ours, only."), (1, "Ours, only."), (None, None))
     scanned = scan_licenses(docs, {"ours only": "own"}, {"own": 0.5})

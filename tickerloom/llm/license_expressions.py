@@ -28,13 +28,19 @@ class MalformedExpression(ValueError):
 
 
 class Rated(NamedTuple):
-    """An expression with all its brackets, its restriction from 0 to 1, and the licences that it names."""
+    """An expression with all its brackets, its restriction from 0 to 1, and the labels of its licences."""
 
     expression: str
     restriction: float
     licenses: tuple[str, ...]
 
 
+def label_of(identifier: str) -> str:
+    """A licence's one label, as notices have it: ``apache-2`` for ``apache-2.0``, and ``cc-by`` for any version."""
+    bare = re.sub(r"(\+|-only|-or-later)$", "", identifier)
+    return re.sub(r"-\d\.\d.*", "", bare) if bare.startswith(("cc-", "cc0-")) else bare.removesuffix(".0")
+
+
 def restriction_of(identifier: str, restrictions: Mapping[str, float] = RESTRICTIONS) -> float:
     families = (family for family in restrictions if f"{identifier.rstrip('+')}-".startswith(f"{family}-"))
     return restrictions.get(max(families, key=len, default=""), UNKNOWN)
@@ -69,21 +75,36 @@ def to_postfix(text: str, start: int = 0) -> list[str]:
     return output + waiting[::-1]
 
 
+def _rendered(tree: str | tuple) -> str:
+    pieces, waiting = [], [tree]
+    while waiting:
+        if isinstance(node := waiting.pop(), str):
+            pieces.append(node)
+        else:
+            left, operator, right = node
+            waiting += [")", right, f" {operator} ", left, "("]
+    return "".join(pieces)
+
+
 def evaluate(postfix: list[str], restrictions: Mapping[str, float] = RESTRICTIONS) -> Rated:
-    """``and`` binds to the stricter side, ``or`` leaves the choice of the freer, and ``with`` may ease a copyleft."""
-    stack = []
+    """``and`` binds to the stricter side, ``or`` leaves the choice of the freer, and ``with`` may ease a copyleft.
+
+    The tree is rendered once, at the end, so the time is linear however long or deep it is.
+    """
+    stack, licenses = [], []
+    ratings = {token: restriction_of(token, restrictions) for token in set(postfix)}
     for token in postfix:
         if token not in _PRECEDENCE:
-            stack.append(Rated(token, restriction_of(token, restrictions), (token,)))
+            stack.append((token, ratings[token]))
+            licenses.append(token)
             continue
-        right, left = stack.pop(), stack.pop()
+        (right, other), (left, restriction) = stack.pop(), stack.pop()
         if token != "with":
-            restriction = (max if token == "and" else min)(left.restriction, right.restriction)
-        elif "(" in left.expression + right.expression:
+            restriction = (max if token == "and" else min)(restriction, other)
+        elif not isinstance(left, str) or not isinstance(right, str):
             raise MalformedExpression("An exception belongs to a single licence.")
-        else:
-            eased = left.restriction == COPYLEFT and right.expression.startswith(LINKING_EXCEPTIONS)
-            restriction, right = WEAK_COPYLEFT if eased else left.restriction, right._replace(licenses=())
-        expression = f"({left.expression} {token} {right.expression})"
-        stack.append(Rated(expression, restriction, left.licenses + right.licenses))
-    return stack.pop()
+        elif licenses.pop().startswith(LINKING_EXCEPTIONS) and restriction == COPYLEFT:
+            restriction = WEAK_COPYLEFT
+        stack.append(((left, token, right), restriction))
+    tree, restriction = stack.pop()
+    return Rated(_rendered(tree), restriction, tuple(map(label_of, dict.fromkeys(licenses))))

@@ -52,7 +52,11 @@ NOTICES = {
     "released into the public domain": "public-domain",
 }
 
-_TAG = "SPDX-License-Identifier"
+# Labels that leave the version open. They give way to a label of the same family that names it.
+_FAMILIES = ("agpl", "bsd", "epl", "gfdl", "gpl", "lgpl", "mpl")
+
+_RESERVED = NOTICES["all rights reserved"]
+_TAG = "spdx-license-identifier"
 _UNREADABLE = Rated("malformed-spdx", UNKNOWN, ("malformed-spdx",))
 
 # Lower-cases A to Z and turns the rest of ASCII, but for digits, into spaces. Offsets stay as they are.
@@ -96,26 +100,32 @@ class LicenseScanner:
             else:
                 notices.append((phrase, self._notices[phrase], word))
 
-        tags = list(zip(self._read_tags(text, folded, tag_words), tag_words))
+        tags = self._read_tags(text, folded, tag_words)
         # A notice inside an expression, as in "MIT OR CC-BY-NC-4.0", is one of its choices and binds no further.
         in_tags = {word + offset for tag, word in tags for offset in range(_count_words(f"{_TAG} {tag.expression}"))}
-        binding = [restriction_of(label, self._restrictions) for _, label, word in notices if word not in in_tags]
-        strictest = max(binding + [tag.restriction for tag, _ in tags], default=0.0)
+        binding = {label for _, label, word in notices if word not in in_tags}
+        # Copyright lines reserve all rights out of habit, even above a licence that grants some.
+        if len(binding) > 1 or any(tag is not _UNREADABLE for tag, _ in tags):
+            binding.discard(_RESERVED)
+        ratings = [restriction_of(label, self._restrictions) for label in binding]
+        strictest = max(ratings + [tag.restriction for tag, _ in tags], default=0.0)
         labels = {label for _, label, _ in notices}.union(*[tag.licenses for tag, _ in tags])
+        labels -= {label.partition("-")[0] for label in labels if "-" in label}.intersection(_FAMILIES)
         return len(words), notices, [(*tag[:2], word) for tag, word in tags], sorted(labels), strictest
 
-    def _read_tags(self, text: bytes, folded: bytes, tag_words: list[int]) -> list[Rated]:
-        """Rate the expression that follows each tag in the text itself, where it still has its punctuation."""
+    def _read_tags(self, text: bytes, folded: bytes, tag_words: list[int]) -> list[tuple[Rated, int]]:
+        """Rate the expression after each tag, with that tag's word. Without its hyphens and colon a tag is prose."""
         if not tag_words:
             return []
         in_word = np.frombuffer(folded + b" ", np.uint8) != 0x20
         word_ends = np.flatnonzero(in_word[:-1] & ~in_word[1:]) + 1
         source, rated = text.lower().decode("latin-1"), []
-        for end in word_ends[np.array(tag_words) + _count_words(_TAG) - 1].tolist():
-            try:
-                rated.append(evaluate(to_postfix(source, end + source.startswith(":", end)), self._restrictions))
-            except MalformedExpression:
-                rated.append(_UNREADABLE)
+        for word, end in zip(tag_words, word_ends[np.array(tag_words) + _count_words(_TAG) - 1].tolist()):
+            if source.endswith(f"{_TAG}:", 0, end + 1):
+                try:
+                    rated.append((evaluate(to_postfix(source, end + 1), self._restrictions), word))
+                except MalformedExpression:
+                    rated.append((_UNREADABLE, word))
         return rated
 
 
@@ -130,8 +140,8 @@ def scan_licenses(
 
     Words are runs of digits, letters and non-ASCII characters, counted from 0, and a notice is found
     wherever its words follow each other. All findings apply together, so the strictest gives the
-    restriction: from 0.1 for the public domain to 1 for reserved rights. It is 0 if nothing is found,
-    as in a null or empty text. An unreadable tag is labelled ``malformed-spdx`` and rated like an
-    unknown licence. Every row is scanned alone.
+    restriction: from 0.1 for the public domain to 1 for reserved rights, which any licence outranks. It is 0
+    if nothing is found, as in a null or empty text. An unreadable tag is labelled ``malformed-spdx`` and rated
+    like an unknown licence. Every row is scanned alone and whole, in linear time, and no other column is read.
     """
     return map_texts(docs, lambda: LicenseScanner(notices, restrictions), _FINDINGS)
