@@ -24,9 +24,9 @@ def test_each_stage_removes_its_own_kind_of_document(spark, tmp_path):
     # Deliberately corrupted texts, and ones that are too short.
     junk = [(100 + n, prose(n, 120).replace(" ", "### ")) for n in range(5)] + list(enumerate(ODD_TEXTS[:-1], 110))
     copies = [(200, prose(0, 120)), (201, prose(1, 120).replace(" ", "\n")), clean[2]]
-    leaks = [(300, f"{prose(70, 90)} {ITEM} {prose(71, 30)}")]
+    leaks = [(300, f"{prose(70, 90)} {ITEM} {prose(71, 30)}"), (301, f"{ODD_TEXTS[-1]} {ITEM}")]
     docs = with_clashing_columns(documents(*clean, *junk, *copies, *leaks))
-    labels = [(n, 1, None) for n in range(40)] + [(100, 0, 0), (101, None, None)]
+    labels = [(n, 1, None) for n in (*range(40), 301)] + [(100, 0, 0), (101, None, None)]
     tables = write_tables(tmp_path, docs, labels, [(1, ITEM), (2, None)])
 
     listed = corpus_pipeline.run(spark, tables, f"{tmp_path}/out")

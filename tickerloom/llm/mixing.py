@@ -114,6 +114,7 @@ def plan_mix(
 
     Null is a source like any other, and a null text has size 0. Rows with the same id are taken or
     left together, as are rows without an id that have the same text. No rows give an empty mix.
+    A text of any length is counted and taken whole, and other columns play no part.
     """
     size = f"CAST(size({words('text')}) AS bigint) AS size"
     sized = materialize(docs.selectExpr("doc_id", _ORIGIN, size, _draw(seed)))

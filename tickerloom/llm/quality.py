@@ -143,7 +143,8 @@ def _verdict(text: str, model: RatioModel, rules: QualityRules) -> str:
 def judge_quality(docs: DataFrame, model: RatioModel, rules: QualityRules = QualityRules()) -> DataFrame:
     """Each document's statistics, whether the plain rules fail it, whether it is ``kept``, and its ``log_ratio``.
 
-    Null and empty texts count 0 everywhere and fail. Every row is judged alone, whatever its id.
+    Null and empty texts count 0 everywhere and fail. Every row is judged alone, whatever its id, and
+    from its whole text, however long. No other column is read, and no rows give none.
     """
     judged = docs.selectExpr(
         "doc_id",

@@ -151,6 +151,7 @@ def write_token_records(
     Each task encodes one range of ids and starts a new shard after ``shard_bytes``. Every row becomes
     a record: a null or empty text holds just the end id, null ids come last, and rows with the same
     id follow a hash of their text. No rows give an empty manifest. A finished data set is not replaced.
+    A text of any length is one record, and no other column is read.
     """
     spark = docs.sparkSession
     folder = Location(spark, str(folder)).absolute()

@@ -56,7 +56,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance:
 
     A group is all that can be reached through fingerprints at most ``max_distance`` bits apart; no
     link is missed. Texts without words share fingerprint 0 and so form a group. Every row is returned,
-    repeated or not, and ``component_id`` is null only where no member has an id.
+    repeated or not, and ``component_id`` is null only where no member has an id. All shingles of a text
+    count, however long it is, and no other column is read.
     """
     grouped = _grouped(docs, shingle_words, max_distance)
     return grouped.selectExpr("doc_id", "lower(lpad(hex(value), 16, '0')) AS fingerprint", "component_id")

@@ -132,7 +132,8 @@ def count_tokens(
     """Each row's columns ``keep`` with its ``n_tokens``, ``n_pre_tokens`` and ``n_bytes``.
 
     Null and empty texts count 0, and every row is counted, repeated or not. A task starts a new trie
-    once it has over ``trie_nodes`` nodes, which bounds its memory and changes no count.
+    once it has over ``trie_nodes`` nodes, which bounds its memory and changes no count. A text is counted
+    whole, however long, and no other column is read.
     """
 
     def prepare() -> ChunkFunction:
