@@ -17,7 +17,7 @@ from tickerloom.operators.joins import skew_safe_join
 # The customary BM25 constants: how soon a repeated term saturates, and how much length counts.
 K1, B = 1.2, 0.75
 
-BLOCK_ENTRIES = 4
+BLOCK_ENTRIES = 2
 _BOUNDS_AT_ONCE = 1 << 18
 _ROUNDING = 1e-9
 
