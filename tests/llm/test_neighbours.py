@@ -82,7 +82,8 @@ def test_empty_tables_and_lone_rows_give_no_neighbours():
 
 
 def test_the_sample_is_searched_exactly_at_factor_one_and_nearly_so_by_the_query(spark, small_data):
-    exact, embeddings = run_sql(EXACT_NEIGHBOURS_SQL, small_data), queries.read_corpus_table(spark, small_data, "embeddings")
+    exact = run_sql(EXACT_NEIGHBOURS_SQL, small_data)
+    embeddings = queries.read_corpus_table(spark, small_data, "embeddings")
     assert_same_rows(nearest_neighbours(build_index(embeddings), embeddings.where(queries.IS_QUERY)), exact, 1e-14)
     true = set(zip(exact["query_id"].to_pylist(), exact["vec_id"].to_pylist()))
     found = values(queries.nearest_embeddings(spark, small_data), "query_id", "vec_id")

@@ -23,7 +23,7 @@ SHARD_VALUES = 1 << 21
 
 @dataclass(frozen=True)
 class VantageIndex:
-    """One row per distinct ``vector`` of a ``shard``, with its ``vec_ids`` and its ``place`` and ``radius`` in the tree.
+    """One row per distinct ``vector`` of a ``shard``, with its ``vec_ids`` and its node's ``place`` and ``radius``.
 
     ``trees`` is plain data, which can be written as Parquet and searched again later.
     """
