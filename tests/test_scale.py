@@ -8,10 +8,13 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import DataFrame
 
+from tests.compare import assert_same_rows, run_sql
+from tickerloom import session
 from tickerloom.cli import named_queries
 from tickerloom.operators.ordering import with_row_number
 from tickerloom.operators.ranking import ranking, ranking_on_demand
 from tickerloom.plans.outcomes import trade_outcomes
+from tickerloom.queries.sql import statement
 from tickerloom.session import materialize, run_together, scratch_folder, shared_folder
 from tickerloom.sources.tables import DAILY_BARS, PLANS
 from tickerloom.sources.warehouse import read_table
@@ -65,6 +68,13 @@ def test_dated_and_ranged_lookups_are_equality_joins_in_the_jvm(spark, tiny_data
     assert not [node for node in ("CartesianProduct", "NestedLoopJoin", "Python") if node in plan]
 
 
+@pytest.mark.parametrize("name", ["breadth_rotation", "sector_momentum_ranks", "eod_report", "ingest_index"])
+def test_the_plans_for_many_rows_give_the_same_results(spark, tiny_data, monkeypatch, name):
+    monkeypatch.setattr(session, "BROADCAST_ROW_LIMIT", 0)
+    monkeypatch.setattr(session, "_FEW_ROWS", 0)
+    assert_same_rows(named_queries()[name](spark, tiny_data), run_sql(statement(name), tiny_data))
+
+
 def test_a_symbol_lookup_filters_in_the_scan(spark, tiny_data, plan_of):
     assert "EqualTo(symbol,ABCD)" in plan_of(named_queries()["symbol_reward_lookup"](spark, tiny_data, "ABCD"))
 

@@ -15,6 +15,7 @@ from tickerloom.jobs import (
     backups,
     breadth,
     document_import,
+    fetch_queue,
     indicators,
     intake,
     integrity,
@@ -134,7 +135,7 @@ JOBS: dict[str, Callable[[Call], DataFrame | None]] = {
     "record_quarterly_financials": lambda c: symbols.record_quarterly_financials(
         c.warehouse, c.landed(RAW_FUNDAMENTALS)
     ),
-    "publish_fetch_queue": lambda c: prices.publish_fetch_queue(c.warehouse, c.landed(RAW_PRICES), c.as_of),
+    "publish_fetch_queue": lambda c: fetch_queue.publish_fetch_queue(c.warehouse, c.landing, c.as_of),
     "ingest_intraday": lambda c: prices.ingest_intraday(c.warehouse, c.landed(RAW_PRICES)),
     "ingest_index": lambda c: prices.ingest_index(c.warehouse, c.landed(RAW_PRICES)),
     "ingest_new_prices": lambda c: intake.ingest_new_prices(c.warehouse, c.landing, c.as_of),

@@ -60,26 +60,31 @@ def request_manifest(
     )
 
 
-def fetch_queue(bars: DataFrame, symbols: DataFrame, responses: DataFrame, as_of: date) -> DataFrame:
-    """What is still to be fetched on ``as_of``: the index past its high-water mark, and unanswered sessions.
+def fetch_tries(responses: DataFrame) -> DataFrame:
+    """Each price response once, without its body. Any JSON array ``answers`` its request, even an empty one."""
+    judged = with_document(responses, "body")
+    return judged.selectExpr("fetch_date", "response_id", "kind", "symbol", "shape = 'array' AS answers").distinct()
 
-    A listed symbol's session is wanted for ``as_of`` and for every earlier day that was asked for. Any
-    JSON array answers it, even an empty one. Later bars and responses are ignored.
+
+def unanswered_sessions(tries: DataFrame) -> DataFrame:
+    """Each ``symbol`` and ``fetch_date`` whose session was asked for in vain, with its ``n_tries``."""
+    asked = tries.where("kind = 'intraday'")
+    sessions = summarize(asked, ["symbol", "fetch_date"], n_tries="count(*)", answered="any(answers)")
+    return sessions.where("NOT answered").drop("answered")
+
+
+def fetch_queue(bars: DataFrame, symbols: DataFrame, unanswered: DataFrame, tries: DataFrame, as_of: date) -> DataFrame:
+    """What is still to be fetched on ``as_of``: the index past its high-water mark, and open sessions.
+
+    A listed symbol's session is wanted if it is ``unanswered``, or if it is that of ``as_of`` and not among
+    the ``tries``. Later bars and sessions are ignored.
     """
     today = date_literal(as_of)
     index = ingest_ranges(bars.where(f"symbol = '{INDEX_SYMBOL}'"), symbols.limit(0), as_of).where("n_days > 0")
-
-    asked = with_document(responses.where(f"kind = 'intraday' AND fetch_date <= {today}"), "body")
-    tries = asked.selectExpr("symbol", "fetch_date AS from_date", "response_id", "shape = 'array' AS answers")
-    due = symbols.selectExpr("symbol", f"{today} AS from_date", "false AS answers")
-    sessions = summarize(
-        tries.unionByName(due, allowMissingColumns=True),
-        ["symbol", "from_date"],
-        n_tries="count(DISTINCT response_id)",
-        answered="any(answers)",
-    )
-    wanted = sessions.where("NOT answered").join(symbols, "symbol", "left_semi")
+    again = unanswered.where(f"fetch_date <= {today}").join(symbols, "symbol", "left_semi")
+    untried = symbols.join(tries.where(f"kind = 'intraday' AND fetch_date = {today}"), "symbol", "left_anti")
+    wanted = again.unionByName(untried.selectExpr("symbol", f"{today} AS fetch_date", "0L AS n_tries"))
     reason = "if(n_tries = 0, 'new', 'retry') AS reason"
     return wanted.selectExpr(
-        "'intraday' AS kind", "symbol", "from_date", "from_date AS to_date", reason, "n_tries"
+        "'intraday' AS kind", "symbol", "fetch_date AS from_date", "fetch_date AS to_date", reason, "n_tries"
     ).union(index.selectExpr("'daily'", "symbol", "from_date", "to_date", "'index'", "0L"))

@@ -5,7 +5,7 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickerloom.jobs import loading, prices, setup, symbols
+from tickerloom.jobs import fetch_queue, loading, prices, setup, symbols
 from tickerloom.market import INDEX_SYMBOL
 from tickerloom.operators import fetches
 from tickerloom.operators.browsing import browse
@@ -72,8 +72,7 @@ def quarterly_financials(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_fetch_queue(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """The index range and the intraday sessions that the fetching client still has to get."""
-    responses = read_responses(spark, data_dir, RAW_PRICES)
-    return prices.publish_fetch_queue(scratch_warehouse(spark, data_dir), responses, as_of)
+    return fetch_queue.publish_fetch_queue(scratch_warehouse(spark, data_dir), data_dir, as_of)
 
 
 def request_manifest(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:

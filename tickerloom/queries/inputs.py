@@ -16,8 +16,8 @@ RUN_DATE = date(2024, 6, 17)
 RUN_TIME = datetime(2024, 6, 17, 1, tzinfo=UTC)
 HOLDOUT_FROM = date(2024, 1, 1)
 
-# A scratch warehouse gets a bucket for every so many bytes of price history.
-_BYTES_PER_BUCKET = 1 << 30
+# A scratch warehouse gets a bucket for every so many bytes of price history, up to so many.
+_BYTES_PER_BUCKET, _MOST_BUCKETS = 1 << 30, 256
 
 
 def scratch_warehouse(spark: SparkSession, data_dir: str | None = None, sized_for: str | None = None) -> Warehouse:
@@ -25,7 +25,7 @@ def scratch_warehouse(spark: SparkSession, data_dir: str | None = None, sized_fo
     folder = data_dir or sized_for
     bars = folder and Location(spark, table_path(folder, DAILY_BARS))
     buckets = 1 + (bars.size() // _BYTES_PER_BUCKET if bars and bars.exists() else 0)
-    return Warehouse(spark, scratch_folder(spark, "warehouse"), data_dir, buckets)
+    return Warehouse(spark, scratch_folder(spark, "warehouse"), data_dir, min(buckets, _MOST_BUCKETS))
 
 
 def scratch_database() -> str:
