@@ -7,8 +7,10 @@ import pytest
 
 from tests.llm.corpus import ODD_TEXTS, prose, with_clashing_columns
 from tests.rows import frame, values
+from tickerloom.llm import manifest as merkle
 from tickerloom.llm import queries
 from tickerloom.llm.manifest import DOCUMENT_FIELDS, build_manifest, inclusion_proofs, leaf_digest, verify_proofs
+from tickerloom.session import materialize
 
 ROWS = "doc_id bigint, source string, lang string, n_chars bigint, text string"
 
@@ -70,19 +72,22 @@ def test_descending_gives_the_proofs_of_a_tree_built_in_memory(sizes, fanout):
     rows = made_up_rows(sizes)
     manifest = build_manifest(frame(ROWS, *reversed(rows)), fanout=fanout)
     assert counted(verify_proofs(inclusion_proofs(manifest))) == plain_proofs(rows, fanout)
-    assert all(digest == sha256(children) for digest, children in values(manifest.records(), "digest", "concat_ws('', children)"))
+    for digest, children in values(manifest.records(), "digest", "concat_ws('', children)"):
+        assert digest == sha256(children)
 
 
 def test_nulls_ties_repeats_and_long_texts_all_get_their_leaf():
     rows = [(n % 4 or None, None, "en", None, text) for n, text in enumerate(ODD_TEXTS)] + [(None,) * 5] * 64
-    docs = with_clashing_columns(frame(ROWS, *rows)).selectExpr("*", "1 AS leaf", "1 AS rank", "1 AS tree", "1 AS width")
+    docs = with_clashing_columns(frame(ROWS, *rows))
+    docs = docs.selectExpr("*", "1 AS leaf", "1 AS rank", "1 AS tree", "1 AS width")
     manifest = build_manifest(docs)
     assert counted(verify_proofs(inclusion_proofs(manifest))) == plain_proofs(rows)
     # The eight equal runs of repeated rows share one record.
     assert manifest.records().count() == (2 + 1) + (1 + 1) + 1
 
 
-def test_only_a_changed_row_fails_and_a_few_requests_get_just_their_proofs(capsys):
+def test_only_a_changed_row_fails_and_a_few_requests_get_just_their_proofs(capsys, monkeypatch):
+    monkeypatch.setattr(merkle, "materialize", lambda rows: rows.explain() or materialize(rows))
     rows = made_up_rows({"en": 30, "de": 3})
     changed = leaf_digest([*DOCUMENT_FIELDS[:-1], "if(doc_id = 1, text || '!', text)"])
     manifest = build_manifest(frame(ROWS, *rows), carry={"offered": changed})
@@ -97,7 +102,8 @@ def test_only_a_changed_row_fails_and_a_few_requests_get_just_their_proofs(capsy
 
 def test_an_empty_table_has_no_root_and_no_proofs():
     manifest = build_manifest(frame(ROWS))
-    assert manifest.root is None and verify_proofs(inclusion_proofs(manifest)).count() == manifest.records().count() == 0
+    assert manifest.root is None and manifest.records().isEmpty()
+    assert verify_proofs(inclusion_proofs(manifest)).isEmpty()
 
 
 def test_every_sample_document_is_proved(spark, small_data):

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tickerloom.functions import derive, summarize
 from tickerloom.operators.joins import skew_safe_join
 from tickerloom.operators.ordering import with_row_number
-from tickerloom.session import materialize
+from tickerloom.session import materialize, parameter_frame
 
 DOCUMENT_FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 
@@ -106,7 +106,8 @@ def build_manifest(
     if fanout < 2:
         raise ValueError("A node must have room for at least two children.")
     carried = [f"{formula} AS {name}" for name, formula in (carry or {}).items()]
-    hashed = docs.selectExpr("doc_id", f"struct({group_by} AS value) AS tree", f"{leaf_digest(fields)} AS leaf", *carried)
+    tree, leaf = f"struct({group_by} AS value) AS tree", f"{leaf_digest(fields)} AS leaf"
+    hashed = docs.selectExpr("doc_id", tree, leaf, *carried)
     leaves = _ranked(hashed, [F.asc_nulls_last("doc_id"), "leaf"], ["tree"])
     levels, tops = _grow(leaves.withColumnRenamed("leaf", "digest"), fanout)
 
@@ -120,11 +121,12 @@ def build_manifest(
 def _descend(tops: DataFrame, levels: Sequence[DataFrame], requests: DataFrame, fanout: int) -> DataFrame:
     """Give each request the ``digest`` at its ``rank`` in its ``tree``, and the ``segments`` passed on the way there.
 
-    ``tops`` has each tree's ``digest``, ``height`` and ``segments`` so far. A tree joins the descent at its height.
+    ``tops`` has each tree's top ``node`` with its ``digest``, ``height`` and ``segments`` so far. A tree joins
+    the descent at its height.
     """
     walkers = None
     for height in range(len(levels), 0, -1):
-        starting = tops.where(f"height = {height}").selectExpr("tree", "0L AS node", "digest", "segments")
+        starting = tops.where(f"height = {height}").select("tree", "node", "digest", "segments")
         walkers = starting if walkers is None else starting.unionByName(walkers)
         opened = skew_safe_join(walkers, levels[height - 1], ["digest"]).drop("digest")
 
@@ -152,10 +154,12 @@ def inclusion_proofs(manifest: Manifest, requests: DataFrame | None = None) -> D
     digests. It is empty for the only row of a dataset. No requests, or an empty manifest, give no rows.
     """
     requests = manifest.leaves if requests is None else requests
-    root = requests.sparkSession.range(1, numPartitions=1).select(F.lit(manifest.root).cast("string").alias("digest"))
-    root = derive(root, tree="0", height=str(len(manifest.top_levels)), segments=_NO_SEGMENTS)
+    root = [(0, 0, manifest.root, len(manifest.top_levels))]
+    root = parameter_frame(requests.sparkSession, root, "tree int, node bigint, digest string, height int")
+    root = derive(root, segments=_NO_SEGMENTS)
     trees = manifest.subroots.selectExpr("0 AS tree", "tree_rank AS rank", "struct(tree, height) AS below")
-    tops = _descend(root, manifest.top_levels, trees, manifest.fanout).select("below.*", "digest", "segments")
+    tops = _descend(root, manifest.top_levels, trees, manifest.fanout)
+    tops = tops.selectExpr("below.*", "0L AS node", "digest", "segments")
 
     placed = skew_safe_join(requests, manifest.subroots.select("tree", "subroot"), ["tree"])
     reached = _descend(materialize(tops), manifest.levels, materialize(placed), manifest.fanout)
