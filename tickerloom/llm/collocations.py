@@ -3,19 +3,15 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tickerloom.functions import derive, summarize
 from tickerloom.llm.phrase_chunks import build_dictionary
 from tickerloom.llm.phrase_counts import count_phrases
 from tickerloom.operators.joins import skew_safe_join
-from tickerloom.operators.ordering import top_per_key
+from tickerloom.operators.ordering import with_row_number
 from tickerloom.session import materialize
 
-_BEST_FIRST = "score DESC, a DESC, phrase"
-
-# A language's candidates are ranked in this many heats, and only the best of each meet in one task.
-_HEATS = 256
-
 
 @dataclass(frozen=True)
 class CollocationRules:
@@ -79,7 +75,5 @@ def mine_collocations(docs: DataFrame, rules: CollocationRules = CollocationRule
 
 def top_collocations(collocations: DataFrame, limit: int) -> DataFrame:
     """Each language's first ``limit`` by score, then frequency, then the phrase's bytes, with their ``rank``."""
-    in_heats = derive(collocations, heat=f"pmod(hash(phrase), {_HEATS})")
-    finalists = top_per_key(in_heats, ["lang", "heat"], _BEST_FIRST, limit, "rank")
-    ranked = top_per_key(finalists, ["lang"], _BEST_FIRST, limit, "rank")
-    return ranked.select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
+    ranked = with_row_number(materialize(collocations), "rank", [F.desc("score"), F.desc("a"), "phrase"], ["lang"])
+    return ranked.where(f"rank <= {limit}").select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
