@@ -6,6 +6,7 @@ import pytest
 from tests.compare import assert_same_rows, duckdb_over
 from tests.rows import at, closes, day, frame, values
 from tests.test_runs import overwrite
+from tests.test_scale import configured
 from tests.watching import data_files, stopped_before_commit
 from tickerloom.jobs import document_import, integrity, planning, repair, symbols, trade_log
 from tickerloom.quality.hash_tree import differing_rows
@@ -121,9 +122,10 @@ def test_document_files_are_imported_once_and_give_the_same_fundamentals(spark,
     with stopped_before_commit(document_import.IMPORTED_DOCUMENTS.name):
         document_import.import_document_files(warehouse, folder)
     assert document_import.import_document_files(warehouse, folder).count() == 4
-    land([*files[1::2], (files[0][0], b"not read again")])
+    land([*files[1::2], (files[0][0], b"too long to be read again" * 9)])
     monkeypatch.setattr(document_files, "NAMES_PER_BATCH", 5)
-    imported = document_import.import_document_files(warehouse, folder)
+    with configured(spark, {"spark.sql.sources.binaryFile.maxLength": "100"}):
+        imported = document_import.import_document_files(warehouse, folder)
 
     assert_same_rows(imported.select(*RAW_FUNDAMENTALS.columns), responses)
     outcomes = ["document", "empty", *["unusable"] * 4, "document"]
