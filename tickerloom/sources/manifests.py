@@ -17,6 +17,7 @@ class Manifest:
     """A table's current files: a folder per written part (none if emptied), and an export for the other periods.
 
     ``replaced_in`` is the last version that may have removed rows. ``note`` is what a job recorded with them.
+    ``changed_from`` is the earliest date among the rows that this version changed, if it is known.
     """
 
     version: int = 0
@@ -26,6 +27,7 @@ class Manifest:
     buckets: int | None = None
     note: dict[str, Any] | None = None
     table: Table | None = None
+    changed_from: str | None = None
 
     def paths(self, home: str) -> dict[Part, str]:
         """A table's own folders are recorded relative to its ``home``, so that a warehouse can be moved or copied."""

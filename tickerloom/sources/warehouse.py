@@ -27,7 +27,7 @@ from tickerloom.sources.files import Location, read_files, table_path, with_fini
 from tickerloom.sources.layout import Layout, Part, Period, periods_in, typed
 from tickerloom.sources.manifests import Manifest, ManifestLog
 from tickerloom.sources.merge import MergeRule, overwrite
-from tickerloom.sources.tables import DAILY_BARS, Table
+from tickerloom.sources.tables import DAILY_BARS, Filing, Table
 
 DEFAULT_BUCKETS = 4
 
@@ -133,16 +133,23 @@ class Warehouse:
         """All rows of the parts written after a version, or the whole table if those cannot be told."""
         return self._read(table, self._manifest(table), self.parts_written_since(table, version))
 
-    def rows_written_since(self, table: Table, version: int) -> DataFrame | None:
-        """The rows that upserts have added or changed after a version; None if that can no longer be told."""
+    def rows_written_since(self, table: Table, version: int, until: date | None = None) -> DataFrame | None:
+        """The rows that upserts have added or changed after a version; None if that can no longer be told.
+
+        ``until`` limits them to a date. If the writes began after it, no file is opened.
+        """
         parts = self.parts_written_since(table, version)
         if parts is None:
             return None
+        writes = (self._manifest_at(table, later + 1) for later in range(version, self.version(table)))
+        if until and all((write.changed_from or "") > str(until) for write in writes):
+            return self.read(table, periods=())
         before = self._manifest_at(table, version)
         needed = [folder for part, folder in before.paths(self._home(table)).items() if part in parts]
         if not all(Location(self.spark, folder).exists() for folder in needed):
             return None
-        return _not_among(self.read_rewritten(table, version), self._read(table, before, parts))
+        changed = _not_among(self.read_rewritten(table, version), self._read(table, before, parts))
+        return changed.where(f"{table.filing.dated_by} <= {date_literal(until)}") if until else changed
 
     def upsert(self, table: Table, rows: DataFrame, rule: MergeRule = overwrite, compare: bool = True) -> set[Period]:
         """Merge rows into the table by key and return their periods. A part is rewritten only if it changes.
@@ -175,7 +182,8 @@ class Warehouse:
         else:
             merged = rule(stored, offered.rows, key)
         folders = manifest.folders | layout.write(merged, self._home(table), offered.is_few and _is_tiny(stored))
-        self._commit(table, manifest, export=manifest.export if table.filing else None, folders=folders)
+        export = manifest.export if table.filing else None
+        self._commit(table, manifest, export=export, folders=folders, changed_from=offered.figures["first_day"])
         return periods
 
     def replace(self, table: Table, rows: DataFrame | None, note: dict[str, Any] | None = None) -> None:
@@ -284,8 +292,8 @@ class Warehouse:
 
     def _commit(self, table: Table, base: Manifest, **changes: Any) -> None:
         """Add the version that follows ``base``."""
-        manifest = replace(base, version=base.version + 1, table=table, buckets=self.layout(table).buckets, **changes)
-        self._log(self._home(table)).add(manifest)
+        manifest = replace(base, version=base.version + 1, table=table, changed_from=None)
+        self._log(self._home(table)).add(replace(manifest, buckets=self.layout(table).buckets, **changes))
         self._announce(table)
         self.after_write(table.name)
 
@@ -326,8 +334,10 @@ def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
 
 
 def _stage_parts(layout: Layout, rows: DataFrame) -> Staged:
-    """Materialize rows and note their parts, which the calendar and the number of buckets bound."""
-    return stage(rows, parts=f"collect_set({layout.part_name})")
+    """Materialize rows and note their first day and their parts, which the calendar and the buckets bound."""
+    filing = layout.table.filing
+    day = filing.dated_by if isinstance(filing, Filing) else "date(NULL)"
+    return stage(rows, parts=f"collect_set({layout.part_name})", first_day=f"min({day})")
 
 
 def _parts(staged: Staged) -> set[Part]:
