@@ -5,8 +5,9 @@ import sys
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from dataclasses import dataclass
 from typing import Any
 
@@ -47,6 +48,9 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# The steps that must have succeeded before the running one may publish anything.
+_EARLIER_STEPS: ContextVar[tuple[Future, ...]] = ContextVar("earlier_steps", default=())
+
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """A session with the library's defaults; ``master`` is left to spark-submit unless given."""
@@ -152,13 +156,38 @@ def parameter_frame(spark: SparkSession, rows: Iterable[Sequence[Any]], ddl: str
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
+def _submit(pool: ThreadPoolExecutor, spark: SparkSession, action: Callable[[], Any], *earlier: Future) -> Future:
+    context = copy_context()
+    context.run(_EARLIER_STEPS.set, (*_EARLIER_STEPS.get(), *earlier))
+    return pool.submit(context.run, inheritable_thread_target(spark)(action))
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent actions at the same time; all of them end before a failure is raised."""
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [_submit(pool, spark, action) for action in actions]
     return [action.result() for action in running]
 
 
+def run_in_order(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """Let steps compute at the same time, while their writes to a warehouse take effect in the given order.
+
+    Nothing after a failed step takes effect, and its failure is raised. A step that needs what an earlier
+    one writes, or writes the same table, must first call ``await_earlier_steps``.
+    """
+    running: list[Future] = []
+    with ThreadPoolExecutor(max(len(steps), 1)) as pool:
+        for step in steps:
+            running.append(_submit(pool, spark, step, *running))
+    return [step.result() for step in running]
+
+
+def await_earlier_steps() -> None:
+    """Within ``run_in_order``, wait for the steps before the running one, and fail if one of them did."""
+    for step in _EARLIER_STEPS.get():
+        step.result()
+
+
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's functions inside the tasks, so executors need not have the package installed."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])

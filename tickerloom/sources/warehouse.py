@@ -21,7 +21,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 
 from tickerloom.functions.dates import date_literal
-from tickerloom.session import Staged, apply_runtime_settings, measure, stage
+from tickerloom.session import Staged, apply_runtime_settings, await_earlier_steps, measure, stage
 from tickerloom.sources.catalog import CatalogTable
 from tickerloom.sources.files import Location, read_files, table_path, with_finite_doubles
 from tickerloom.sources.layout import Layout, Part, Period, periods_in, typed
@@ -291,7 +291,8 @@ class Warehouse:
         return Manifest(export=export.absolute() if export.exists() else None)
 
     def _commit(self, table: Table, base: Manifest, **changes: Any) -> None:
-        """Add the version that follows ``base``."""
+        """Add the version that follows ``base``, once it is this step's turn."""
+        await_earlier_steps()
         manifest = replace(base, version=base.version + 1, table=table, changed_from=None)
         self._log(self._home(table)).add(replace(manifest, buckets=self.layout(table).buckets, **changes))
         self._announce(table)
