@@ -6,10 +6,14 @@ nothing, which is what makes every job safe to run again.
 """
 
 from collections.abc import Callable
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 
+from tickerloom.functions import derive
 from tickerloom.operators.ordering import first_per_key
+from tickerloom.session import Staged
+from tickerloom.sources.files import Location
 
 MergeRule = Callable[[DataFrame, DataFrame, list[str]], DataFrame]
 
@@ -18,6 +22,9 @@ OVERWRITE = "CASE WHEN is_incoming THEN {incoming} ELSE {stored} END"
 PREFER_INCOMING = "coalesce({incoming}, {stored})"
 PREFER_STORED = "coalesce({stored}, {incoming})"
 
+# A few rows are merged without a shuffle into this many files of this many bytes.
+_FEW_FILES, _FEW_BYTES = 8, 1 << 20
+
 
 def by_column(insert: bool = True, **policies: str) -> MergeRule:
     """Settle each incoming column by its policy, ``OVERWRITE`` unless named.
@@ -65,3 +72,54 @@ def keep_first(order: str) -> MergeRule:
 def keep_distinct(stored: DataFrame, incoming: DataFrame, key: list[str]) -> DataFrame:
     """For tables in which rows with one key are copies: keep each once. The incoming rows may repeat."""
     return stored.unionByName(incoming).dropDuplicates(key)
+
+
+def _is_tiny(stored: DataFrame) -> bool:
+    files = stored.inputFiles()
+    sizes = (Location(stored.sparkSession, unquote(file)).size() for file in files)
+    return len(files) <= _FEW_FILES and sum(sizes) <= _FEW_BYTES
+
+
+def _unmatched(rows: DataFrame, others: DataFrame, in_one_task: bool) -> DataFrame:
+    """The rows that match none of ``others`` in the columns that those have."""
+    if not in_one_task:
+        return rows.join(others, others.columns, "left_anti")
+    # An anti join would be pushed below the coalesce, and be shuffled after all.
+    marked = derive(others, _is_matched="true").coalesce(1).hint("merge")
+    return rows.coalesce(1).join(marked, others.columns, "left").where("_is_matched IS NULL").drop("_is_matched")
+
+
+def not_among(rows: DataFrame, others: DataFrame, in_one_task: bool = False) -> DataFrame:
+    """The rows that no other one equals in all their columns."""
+    packed = f"struct({', '.join(rows.columns)}) AS whole"
+    return _unmatched(rows.selectExpr(packed), others.selectExpr(packed), in_one_task).selectExpr("whole.*")
+
+
+class Merge:
+    """A rule applied to offered rows and the stored ones around them.
+
+    Few rows meet few small files ``in_one_task``, which needs no Spark job for a shuffle or a broadcast. Ledgers,
+    breadth and rotation stay that small however large the market is. The rows are the same either way.
+    """
+
+    def __init__(self, stored: DataFrame, offered: Staged, key: list[str], rule: MergeRule):
+        self.in_one_task = offered.is_few and _is_tiny(stored)
+        self._stored, self._incoming, self._offered, self._key, self._rule = stored, offered.rows, offered, key, rule
+        if self.in_one_task:
+            # The limit cuts nothing. It tells the planner the size of the rows, which a checkpoint does not.
+            self._stored, self._incoming = stored.coalesce(1), offered.rows.limit(offered.count)
+
+    def changes(self) -> DataFrame:
+        """The rows that the rule would add or alter, with their new values."""
+        settled = self._incoming
+        if self._rule is not overwrite:
+            matched = self._stored.join(self._offered.lookup(*self._key), self._key, "left_semi")
+            settled = self._rule(matched, self._incoming, self._key)
+        return not_among(settled, self._stored, self.in_one_task)
+
+    def result(self) -> DataFrame:
+        """What the stored rows become."""
+        if self._rule is not overwrite or len(self._incoming.columns) < len(self._stored.columns):
+            return self._rule(self._stored, self._incoming, self._key)
+        keys = self._incoming.select(*self._key) if self.in_one_task else self._offered.lookup(*self._key)
+        return _unmatched(self._stored, keys, self.in_one_task).unionByName(self._incoming)

@@ -16,7 +16,6 @@ from collections.abc import Callable, Collection
 from dataclasses import replace
 from datetime import date, timedelta
 from typing import Any
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,14 +25,11 @@ from tickerloom.sources.catalog import CatalogTable
 from tickerloom.sources.files import Location, read_files, table_path, with_finite_doubles
 from tickerloom.sources.layout import Layout, Part, Period, periods_in, typed
 from tickerloom.sources.manifests import Manifest, ManifestLog
-from tickerloom.sources.merge import MergeRule, overwrite
+from tickerloom.sources.merge import Merge, MergeRule, not_among, overwrite
 from tickerloom.sources.tables import DAILY_BARS, Filing, Table
 
 DEFAULT_BUCKETS = 4
 
-# A few rows are merged without a shuffle into this many files of this many bytes.
-_FEW_FILES, _FEW_BYTES = 8, 1 << 20
-
 # Resets are counted like the writes to a table, and the databases that show the warehouse are another's note.
 _RESETS, _PUBLISHED = Table("_resets", ddl="", key=()), Table("_published", ddl="", key=())
 
@@ -148,7 +144,7 @@ class Warehouse:
         needed = [folder for part, folder in before.paths(self._home(table)).items() if part in parts]
         if not all(Location(self.spark, folder).exists() for folder in needed):
             return None
-        changed = _not_among(self.read_rewritten(table, version), self._read(table, before, parts))
+        changed = not_among(self.read_rewritten(table, version), self._read(table, before, parts))
         return changed.where(f"{table.filing.dated_by} <= {date_literal(until)}") if until else changed
 
     def upsert(self, table: Table, rows: DataFrame, rule: MergeRule = overwrite, compare: bool = True) -> set[Period]:
@@ -168,20 +164,14 @@ class Warehouse:
         offered = _stage_parts(layout, rows)
         periods = periods_in(_parts(offered))
         if compare and _parts(offered) & manifest.folders.keys():
-            stored, settled = self._read(table, manifest, _parts(offered)), offered.rows
-            if rule is not overwrite:
-                settled = rule(stored.join(offered.lookup(*key), key, "left_semi"), offered.rows, key)
-            offered, rule = _stage_parts(layout, _not_among(settled, stored)), overwrite
+            changes = Merge(self._read(table, manifest, _parts(offered)), offered, key, rule).changes()
+            offered, rule = _stage_parts(layout, changes), overwrite
         if not offered.count:
             self._announce(table)
             return periods
 
-        stored = self._read(table, manifest, _parts(offered))
-        if rule is overwrite and len(offered.rows.columns) == len(table.columns):
-            merged = stored.join(offered.lookup(*key), key, "left_anti").unionByName(offered.rows)
-        else:
-            merged = rule(stored, offered.rows, key)
-        folders = manifest.folders | layout.write(merged, self._home(table), offered.is_few and _is_tiny(stored))
+        merge = Merge(self._read(table, manifest, _parts(offered)), offered, key, rule)
+        folders = manifest.folders | layout.write(merge.result(), self._home(table), merge.in_one_task)
         export = manifest.export if table.filing else None
         self._commit(table, manifest, export=export, folders=folders, changed_from=offered.figures["first_day"])
         return periods
@@ -205,7 +195,7 @@ class Warehouse:
             stored, fresh = self.read(table, [period]), rows.selectExpr(*typed(table, table.columns))
             if table.format == "text":
                 fresh = fresh.selectExpr(*[rf"{name} || '\n' AS {name}" for name in table.columns])
-            if _not_among(fresh, stored).unionByName(_not_among(stored, fresh)).isEmpty():
+            if not_among(fresh, stored).unionByName(not_among(stored, fresh)).isEmpty():
                 return
         self.replace_periods(table, rows, [period])
 
@@ -353,15 +343,3 @@ def _parts_of(layout: Layout, rows: DataFrame) -> set[Part]:
 def _parts_in(manifest: Manifest, periods: Collection[Period]) -> set[Part]:
     """The parts that the manifest has in some periods, and at least one for each of them."""
     return {part for part in manifest.folders if part.period in periods} | set(map(Part, periods))
-
-
-def _is_tiny(stored: DataFrame) -> bool:
-    files = stored.inputFiles()
-    sizes = (Location(stored.sparkSession, unquote(file)).size() for file in files)
-    return len(files) <= _FEW_FILES and sum(sizes) <= _FEW_BYTES
-
-
-def _not_among(rows: DataFrame, others: DataFrame) -> DataFrame:
-    """The rows that no other one equals in all their columns."""
-    packed = f"struct({', '.join(rows.columns)}) AS whole"
-    return rows.selectExpr(packed).join(others.selectExpr(packed), "whole", "left_anti").selectExpr("whole.*")
