@@ -67,7 +67,7 @@ def test_a_second_close_starts_few_spark_jobs(spark, tiny_data, tmp_path):
         prices.where(delivery).write.parquet(table_path(tmp_path, RAW_PRICES), mode="append")
         jobs_before = scheduler.numTotalJobs()
         dates = values(runs.daily_close_run(warehouse, tmp_path), "date")
-    assert max(dates) == last_session and scheduler.numTotalJobs() - jobs_before <= 100
+    assert max(dates) == last_session and scheduler.numTotalJobs() - jobs_before <= 74
 
 
 def test_catching_up_closes_each_day_with_what_it_knew(warehouse, tmp_path):
