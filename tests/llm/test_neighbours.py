@@ -6,8 +6,8 @@ import pytest
 from tests.compare import assert_same_rows, run_sql
 from tests.llm.corpus import with_clashing_columns
 from tests.rows import frame, values
-from tickerloom.llm import queries
-from tickerloom.llm.neighbours import build_index, nearest_neighbours
+from tickerloom.llm import neighbours, queries
+from tickerloom.llm.neighbours import build_index, nearest_neighbours, search_shards, waves
 from tickerloom.llm.statements import EXACT_NEIGHBOURS_SQL
 from tickerloom.llm.vantage_tree import TreeSearch, arrange, distances
 
@@ -54,8 +54,43 @@ def test_the_production_factor_finds_nine_in_ten_neighbours(width):
     assert np.mean([np.isin(true, own).mean() for true, own in zip(ids, found)]) >= 0.9
 
 
-@pytest.mark.parametrize("size", [10**6, 100])
-def test_shards_and_blocks_give_what_comparing_all_pairs_gives(size):
+def test_a_bound_from_other_trees_prunes_more_and_leaves_exactly_what_beats_it():
+    vectors = np.random.default_rng(0).integers(0, 12, (8000, 4)) / 10
+    ids, scores = brute_force(vectors, 100)
+    tree = searched(vectors, 100, 1, 16)
+    unbounded, tree.n_compared = tree.n_compared, 0
+    tree.run(vectors[:100], np.arange(100), 10, 1, to_beat=(scores[:, 3], ids[:, 3]))
+    assert (tree.found[:, :3] == ids[:, :3]).all() and np.isnan(tree.scores[:, 3:]).all()
+    assert tree.n_compared < unbounded
+
+
+@pytest.mark.parametrize(("n_shards", "n_blocks"), [(1, 1), (8, 50), (9, 1), (3600, 36), (100, 1000)])
+def test_waves_take_every_shard_once_and_never_shuffle_more_than_the_index(n_shards, n_blocks):
+    planned = list(waves(n_shards, n_blocks, first_wave=8))
+    assert [shard for wave in planned for shard in wave] == list(range(n_shards))
+    assert all(len(wave) <= 8 or len(wave) * n_blocks <= n_shards for wave in planned)
+
+
+def test_later_waves_return_few_rows_even_among_copies_and_keep_the_recall(monkeypatch):
+    vectors, returned = np.random.default_rng(1).normal(size=(12_000, 4)), []
+    vectors[::3] = 1
+    rows = frame(VECTORS, *enumerate(vectors.tolist()))
+    index = build_index(rows, leaf_size=16, shard_values=750)
+
+    def record(*wave):
+        returned.append(search_shards(*wave))
+        return returned[-1]
+
+    monkeypatch.setattr(neighbours, "search_shards", record)
+    found = nearest_neighbours(index, rows.where("vec_id < 60"), factor=queries.PRUNING_FACTOR, first_wave=4)
+
+    true = {(query, n) for query, ids in enumerate(brute_force(vectors, 60)[0].tolist()) for n in ids}
+    assert len(true.intersection(values(found, "query_id", "vec_id"))) >= 0.9 * len(true)
+    assert len(returned) == 3 and sum(wave.count() for wave in returned) < index.n_shards * len(true) / 5
+
+
+@pytest.mark.parametrize(("size", "first_wave"), [(10**6, 8), (100, 8), (100, 1)])
+def test_shards_and_blocks_give_what_comparing_all_pairs_gives(size, first_wave):
     grid = np.random.default_rng(0).integers(1, 4, (90, 3)).tolist()
     usable = [*enumerate(grid), *[(n, [2, 2, 2]) for n in range(100, 160)], (3, [9, 9, 9]), (-1, [1, 0]), (-2, [0, 2])]
     unusable = [None, [], [0, -0.0, 0], [1, None, 1], [1, math.nan, 1], [1, 1, -math.inf]]
@@ -68,7 +103,7 @@ def test_shards_and_blocks_give_what_comparing_all_pairs_gives(size):
         nearest = sorted((math.sqrt(sum((x - y) ** 2 for x, y in zip(query, vector))), n) for n, vector in others)
         expected += [(query_id, rank, n, score) for rank, (score, n) in enumerate(nearest[:5], 1)]
     index = build_index(rows, leaf_size=3, shard_values=size)
-    found = nearest_neighbours(index, rows, k=5, block_values=size)
+    found = nearest_neighbours(index, rows, k=5, block_values=size, first_wave=first_wave)
     assert values(found, *found.columns) == sorted(expected)
     assert sum(values(index.trees, "size(vec_ids)")) == len(usable)
 

@@ -2,9 +2,14 @@
 
 Rows are dealt to shards by hash, so no cluster or group of copies crowds one of them. Queries are dealt to
 blocks likewise, and a task searches one shard for one block. Only each query's best few leave that task.
+
+Shards are searched in growing waves, and a query takes its k-th best so far into the next one. A shard is a
+random part of the vectors, so that bound soon nears the final one. Later trees prune with it from their root
+on, and a wave returns a few times ``k`` rows per query, however many shards it has.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,6 +25,11 @@ from tickerloom.session import materialize
 # A shard, and a block of queries, holds about this many components: 16 MB in double precision.
 SHARD_VALUES = 1 << 21
 
+# After a wave, up to this many times as many shards have been searched as before it.
+_WAVE_GROWTH = 4
+
+_QUERY = ["query_id", "query_key"]
+
 
 @dataclass(frozen=True)
 class VantageIndex:
@@ -72,20 +82,19 @@ def build_index(embeddings: DataFrame, leaf_size: int = 128, shard_values: int =
     return VantageIndex(materialize(rows.groupBy("width", "shard").applyInArrow(plant, ddl)), n_shards, leaf_size)
 
 
-def nearest_neighbours(
-    index: VantageIndex, queries: DataFrame, k: int = 10, factor: float = 1.0, block_values: int = SHARD_VALUES
-) -> DataFrame:
-    """For each ``query_id``, its ``k`` nearest other ``vec_id`` by ``rank``, with their distance as ``score``.
+def waves(n_shards: int, n_blocks: int, first_wave: int) -> Iterator[range]:
+    """The shards of each wave. If it has more than ``first_wave``, their copies for all blocks fit in one index."""
+    first, widest = 0, max(n_shards // n_blocks, first_wave)
+    while first < n_shards:
+        after = min(first * _WAVE_GROWTH or first_wave, first + widest, n_shards)
+        yield range(first, after)
+        first = after
 
-    With ``factor`` 1 the search is exact. A larger one prunes more, and the neighbour found at any rank is
-    then at most ``factor`` times as far as the true one. Scores are always exact, in double precision.
 
-    Queries have the columns of the indexed rows and take part by the same rule. Only vectors of one length
-    are compared. Ties go to the smaller id, a query with fewer candidates gets them all, and an empty index
-    gives no rows. Different queries that share an id are each answered under it.
-    """
-    if k < 1 or not factor >= 1:
-        raise ValueError("Both k and the factor must be at least 1.")
+def search_shards(
+    index: VantageIndex, shards: range, asked: DataFrame, n_blocks: int, k: int, factor: float
+) -> DataFrame:
+    """Each query's best ``k`` in each of some shards, of those that rank before its ``bound`` and ``bound_id``."""
     leaf_size = index.leaf_size
     schema = pa.schema({"query_id": "int64", "query_key": "int64", "vec_id": "int64", "score": "double"})
 
@@ -93,18 +102,55 @@ def nearest_neighbours(
         if not len(shard) or not len(block):
             return schema.empty_table()
         shard = shard.sort_by("place")
-        ids, query_ids = shard["vec_ids"].combine_chunks(), block["vec_id"].to_numpy()
+        query_ids, keys, bounds, bound_ids = (block[name].to_numpy() for name in (*_QUERY, "bound", "bound_id"))
+        ids = shard["vec_ids"].combine_chunks()
         borders = np.append(0, ids.value_lengths().to_numpy().cumsum())
         tree = TreeSearch(_matrix(shard), shard["radius"].to_numpy(), ids.flatten().to_numpy(), borders, leaf_size)
-        tree.run(_matrix(block), query_ids, k, factor)
+        tree.run(_matrix(block), query_ids, k, factor, (bounds, bound_ids))
         rows, ranks = np.nonzero(~np.isnan(tree.scores))
-        keys = block["query_key"].to_numpy()
         return pa.table([query_ids[rows], keys[rows], tree.found[rows, ranks], tree.scores[rows, ranks]], schema=schema)
 
-    asked, n_blocks = _usable(queries, block_values, "block")
-    asked = derive(asked, query_key="xxhash64(vector)", shard=f"explode(sequence(0, {index.n_shards - 1}))")
-    trees, tile = derive(index.trees, block=f"explode(sequence(0, {n_blocks - 1}))"), ("width", "shard", "block")
+    trees = index.trees.where(f"shard BETWEEN {shards[0]} AND {shards[-1]}")
+    trees, tile = derive(trees, block=f"explode(sequence(0, {n_blocks - 1}))"), ("width", "shard", "block")
+    asked = derive(asked, shard=f"explode(sequence({shards[0]}, {shards[-1]}))")
     tiles = trees.groupBy(*tile).cogroup(asked.groupBy(*tile))
-    found = tiles.applyInArrow(search, "query_id bigint, query_key bigint, vec_id bigint, score double")
-    ranked = top_per_key(found, ["query_id", "query_key"], "score, vec_id", k, "rank")
-    return ranked.selectExpr("query_id", "int(rank) AS rank", "vec_id", "score")
+    return tiles.applyInArrow(search, "query_id bigint, query_key bigint, vec_id bigint, score double")
+
+
+def nearest_neighbours(
+    index: VantageIndex,
+    queries: DataFrame,
+    k: int = 10,
+    factor: float = 1.0,
+    block_values: int = SHARD_VALUES,
+    first_wave: int = 8,
+) -> DataFrame:
+    """For each ``query_id``, its ``k`` nearest other ``vec_id`` by ``rank``, with their distance as ``score``.
+
+    With ``factor`` 1 the search is exact. A larger one prunes more, and the neighbour found at any rank is
+    then at most ``factor`` times as far as the true one. Scores are always exact, in double precision.
+    Every shard is searched, the ``first_wave`` of them without a bound. A wave's result is checkpointed
+    before the next starts, so a lost executor costs no earlier wave, and Spark may drop their shuffles.
+
+    Queries have the columns of the indexed rows and take part by the same rule. Only vectors of one length
+    are compared. Ties go to the smaller id, a query with fewer candidates gets them all, and an empty index
+    gives no rows. Different queries that share an id are each answered under it.
+    """
+    if min(k, first_wave) < 1 or not factor >= 1:
+        raise ValueError("Each of k, the factor and the first wave must be at least 1.")
+    asked, n_blocks = _usable(queries, block_values, "block")
+    asked = derive(asked.withColumnRenamed("vec_id", "query_id"), query_key="xxhash64(vector)")
+    first, *later = waves(index.n_shards, n_blocks, first_wave)
+    asked = materialize(asked) if later else asked
+
+    def ranked(candidates: DataFrame) -> DataFrame:
+        return top_per_key(candidates, _QUERY, "score, vec_id", k, "rank")
+
+    unbounded = derive(asked, bound="double(NULL)", bound_id="0L")
+    best = ranked(search_shards(index, first, unbounded, n_blocks, k, factor))
+    for shards in later:
+        best = materialize(best)
+        bounds = best.where(f"rank = {k}").selectExpr(*_QUERY, "score AS bound", "vec_id AS bound_id")
+        bounded = asked.join(bounds, _QUERY, "left").fillna({"bound_id": 0})
+        best = ranked(best.drop("rank").unionByName(search_shards(index, shards, bounded, n_blocks, k, factor)))
+    return best.selectExpr("query_id", "int(rank) AS rank", "vec_id", "score")

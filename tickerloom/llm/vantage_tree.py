@@ -59,14 +59,26 @@ class TreeSearch:
         self._ids, self._id_borders = ids, id_borders
         self.n_compared = 0
 
-    def run(self, queries: np.ndarray, query_ids: np.ndarray, k: int, factor: float) -> "TreeSearch":
+    def run(
+        self,
+        queries: np.ndarray,
+        query_ids: np.ndarray,
+        k: int,
+        factor: float,
+        to_beat: tuple[np.ndarray, np.ndarray] | None = None,
+    ) -> "TreeSearch":
         """Search each query's own leaf for a first bound, and then all other nodes that the bounds leave.
 
         By the triangle inequality, nothing on the far side of a radius is nearer to a query than the query
         is to that radius. The far side is skipped if ``factor`` times this gap exceeds the k-th best distance.
+
+        ``to_beat`` gives the score and id of each query's k-th best in other trees, or NaN if it has none. The
+        search then starts from that bound, and finds only neighbours that would rank before it.
         """
         self._queries, self._query_ids = queries, query_ids
-        self.scores, self.found = np.full((len(queries), k), np.nan), np.zeros((len(queries), k), np.int64)
+        to_beat = to_beat or (np.full(len(queries), np.nan), np.zeros(len(queries), np.int64))
+        bounds, bound_ids = (column[:, None] for column in to_beat)
+        self.scores, self.found = bounds.repeat(k, axis=1), bound_ids.repeat(k, axis=1)
         everyone, home = np.arange(len(queries)), np.zeros(len(queries), int)
         for first, after, asking in self._own_leaves(0, len(self._vectors), everyone):
             home[asking] = first
@@ -86,6 +98,7 @@ class TreeSearch:
                 middle, rounding = _middle(first, after), _SLACK * (away + radius)
                 nodes.append((middle, after, asking, np.maximum(gaps, radius - away - rounding)))
                 nodes.append((first + 1, middle, asking, np.maximum(gaps, away - radius - rounding)))
+        self.scores[(self.scores == bounds) & (self.found == bound_ids)] = np.nan
         return self
 
     def _own_leaves(self, first: int, after: int, asking: np.ndarray) -> Iterator[tuple[int, int, np.ndarray]]:
