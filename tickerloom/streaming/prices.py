@@ -4,16 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tickerloom.functions import summarize
-from tickerloom.jobs.common import quarantine_and
-from tickerloom.jobs.intake import store_newest_bars
+from tickerloom.jobs.intake import release_streamed_bars
 from tickerloom.jobs.prices import BAR_KEY
 from tickerloom.market import OHLCV
 from tickerloom.operators.indicators import INDICATOR_COLUMNS, LONGEST_WINDOW, latest_closes
 from tickerloom.operators.reward import with_reward
 from tickerloom.session import materialize, run_together
 from tickerloom.sources.prices import landed_bars
-from tickerloom.sources.responses import accepted, reject_unknown_symbols
-from tickerloom.sources.tables import SYMBOLS, Slots, Table, doubles
+from tickerloom.sources.tables import Slots, Table, doubles
 from tickerloom.sources.warehouse import Warehouse
 from tickerloom.streaming.runner import start
 
@@ -38,11 +36,14 @@ def stream_upsert_bars(warehouse: Warehouse, responses: DataFrame, every: str |
 
     The lineage table, which the daily runs keep too, remembers which response each bar came from, so an
     older response that arrives late cannot displace a newer one.
+
+    A stream sees each file once, so the bars of an unlisted symbol are not only quarantined but also wait.
+    The first batch or start after its listing stores them, with no need for their files.
     """
+    release_streamed_bars(warehouse)
 
     def apply(batch: DataFrame) -> None:
-        parsed = materialize(reject_unknown_symbols(landed_bars(batch), warehouse.read(SYMBOLS), allow_index=True))
-        quarantine_and(warehouse, "stream_upsert_bars", parsed, lambda: store_newest_bars(warehouse, accepted(parsed)))
+        release_streamed_bars(warehouse, landed_bars(batch))
 
     return start(responses, warehouse, "upsert_bars", apply, every)
 
