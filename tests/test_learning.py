@@ -9,7 +9,7 @@ from tests.compare import assert_same_rows, return_matrix, run_sql, sql_frame
 from tests.rows import day, frame, values
 from tickerloom.functions import derive
 from tickerloom.learning import range_forecast, reward_weights, sectors, segments, target_hit
-from tickerloom.learning.registry import MODEL_QUALITY
+from tickerloom.learning.registry import MODEL_QUALITY, model_path
 from tickerloom.operators.reward import PRICE_NORMS
 from tickerloom.queries.sql import with_dependencies
 from tickerloom.sources.tables import DAILY_BARS, PLANS, SYMBOLS, doubles
@@ -54,7 +54,7 @@ def test_hit_chances_beat_the_base_rate_on_held_out_plans(history, small_data):
     assert auc > 0.62 and figures["auc"] == pytest.approx(auc, abs=0.005)
     assert ((plans.probability - plans.hit) ** 2).mean() == pytest.approx(figures["squared_error"])
     assert figures["squared_error"] < figures["baseline_squared_error"]
-    assert LogisticRegressionModel.load(values(history.read(MODEL_QUALITY), "path")[0]).coefficients[0] < 0
+    assert LogisticRegressionModel.load(model_path(history, target_hit.MODEL_NAME)).coefficients[0] < 0
 
 
 def test_range_forecasts_beat_the_atr_and_never_look_ahead(history, small_data):

@@ -1,6 +1,7 @@
 """Where fitted models and their quality figures are kept."""
 
 import uuid
+from base64 import b64decode
 
 from pyspark.ml import Model
 from pyspark.ml.functions import array_to_vector
@@ -8,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.session import parameter_frame
+from tickerloom.sources.files import Location, literal_path, read_files
 from tickerloom.sources.tables import Table
 from tickerloom.sources.warehouse import Warehouse
 
@@ -31,6 +33,38 @@ def save_model(warehouse: Warehouse, name: str, model: Model) -> str:
 
 
 def report_quality(warehouse: Warehouse, name: str, figures: dict[str, float | None], path: str | None = None) -> None:
-    """Record a model's latest figures, and the path of the version that they describe."""
+    """Record a model's latest figures, and the path within the warehouse of the version that they describe."""
+    path = path and path.removeprefix(f"{warehouse.root}/")
     rows = [(name, metric, None if value is None else float(value), path) for metric, value in figures.items()]
     warehouse.upsert(MODEL_QUALITY, parameter_frame(warehouse.spark, rows, MODEL_QUALITY.ddl).coalesce(1))
+
+
+def model_path(warehouse: Warehouse, name: str) -> str | None:
+    """Where to load a model's latest version from, wherever the warehouse lies now; None if none was fitted."""
+    paths = warehouse.read(MODEL_QUALITY).where(F.col("model") == name).select("path").dropna()
+    return next((f"{warehouse.root}/{row.path}" for row in paths.take(1)), None)
+
+
+class ModelFiles:
+    """The files of all saved models as rows, for a backup. A model is its coefficients, so a few kilobytes."""
+
+    table = Table("model_files", "file string, base64 string", key=("file",))
+
+    def __init__(self, warehouse: Warehouse):
+        self._spark = warehouse.spark
+        self._folder = Location(warehouse.spark, f"{warehouse.root}/models").absolute()
+
+    def exists(self) -> bool:
+        return Location(self._spark, self._folder).exists()
+
+    def read_all(self) -> DataFrame:
+        if not self.exists():
+            return read_files(self._spark, self.table, [])
+        files = self._spark.read.load(literal_path(self._folder), "binaryFile", recursiveFileLookup=True)
+        return files.selectExpr(f"substr(path, {len(self._folder) + 2}) AS file", "base64(content) AS base64")
+
+    def append(self, rows: DataFrame) -> None:
+        """Create the files that are absent. A version never changes, so one that is there stays."""
+        for file, content in rows.toLocalIterator():
+            if not (target := Location(self._spark, f"{self._folder}/{file}")).exists():
+                target.create(b64decode(content))
