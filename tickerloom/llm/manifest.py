@@ -128,7 +128,8 @@ def _descend(tops: DataFrame, levels: Sequence[DataFrame], requests: DataFrame,
     for height in range(len(levels), 0, -1):
         starting = tops.where(f"height = {height}").select("tree", "node", "digest", "segments")
         walkers = starting if walkers is None else starting.unionByName(walkers)
-        opened = skew_safe_join(walkers, levels[height - 1], ["digest"]).drop("digest")
+        # Walkers share their upper segments and so compress well, which would pass them off as fit for a broadcast.
+        opened = skew_safe_join(walkers.hint("merge"), levels[height - 1], ["digest"]).drop("digest").hint("merge")
 
         wanted = derive(requests, child=f"rank DIV {fanout ** (height - 1)}")
         if height > 1:
