@@ -19,6 +19,7 @@ from tickerloom.jobs import (
     indicators,
     intake,
     integrity,
+    landing_status,
     loading,
     planning,
     prices,
@@ -130,6 +131,7 @@ JOBS: dict[str, Callable[[Call], DataFrame | None]] = {
     "import_document_files": lambda c: document_import.import_document_files(c.warehouse, c.required("document_files")),
     "onboard_new_listings": lambda c: intake.onboard_new_listings(c.warehouse, c.landing, c.now),
     "intake_report": lambda c: intake.intake_report(c.warehouse, c.landed(RAW_PRICES), c.landed(RAW_FUNDAMENTALS)),
+    "landing_status": lambda c: landing_status.landing_status(c.warehouse, c.landing),
     "record_symbol_versions": lambda c: symbols.record_symbol_versions(c.warehouse, c.landed(RAW_LISTINGS)),
     "publish_requests": lambda c: symbols.publish_requests(c.warehouse, c.landed(RAW_LISTINGS), c.required("as_of")),
     "record_quarterly_financials": lambda c: symbols.record_quarterly_financials(
