@@ -8,6 +8,7 @@ group that holds a third of the market just makes more tiles.
 
 import math
 from collections.abc import Callable, Iterator
+from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,9 @@ BLOCK_SIZE = 1024
 _BLOCK_VALUES = 1 << 22
 _STRIP_VALUES = 1 << 20
 
+# The least bits in a series' sketch, the chance that sketches hide a true pair, and sketches per series in a block.
+_SKETCH_BITS, _SKETCH_MISS_RATE, _SKETCHES_PER_SERIES = 1024, 1e-6, 4
+
 
 def _per_tile(
     series: DataFrame, group: str, block_size: int, task: Callable[[pa.Table], pa.Table], schema: str
@@ -41,9 +45,8 @@ def _per_tile(
     return tiles.groupBy(group, "first_block", "second_block").applyInArrow(task, schema)
 
 
-def _tile_links(tile: pa.Table, n_days: int, threshold: float) -> Iterator[tuple[np.ndarray, ...]]:
-    """Strip by strip, the row numbers and correlations of the tile's pairs that reach the threshold, each once."""
-    series = unit_series(tile["moves"], n_days)
+def _tile_links(tile: pa.Table, series: np.ndarray, threshold: float) -> Iterator[tuple[np.ndarray, ...]]:
+    """Strip by strip, the row numbers and dot products of the tile's pairs that reach the threshold, each once."""
     first_block, second_block = tile["first_block"][0].as_py(), tile["second_block"][0].as_py()
     firsts, seconds = (np.flatnonzero(tile["block"].to_numpy() == block) for block in (first_block, second_block))
     partners = series[seconds].T
@@ -78,7 +81,7 @@ def comovement_groups(
     def summarize_links(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by("symbol")
         n_links, roots, names = np.zeros(len(tile), np.int64), np.arange(len(tile)), tile["symbol"]
-        for left, right, _ in _tile_links(tile, n_days, threshold):
+        for left, right, _ in _tile_links(tile, unit_series(tile["moves"], n_days), threshold):
             n_links += np.bincount(np.concatenate([left, right]), minlength=len(tile))
             roots = _lowest_connected(roots, left, right)
         return pa.table({"node": names, "root": names.take(roots), "n_links": n_links}).filter(n_links > 0)
@@ -102,6 +105,13 @@ def _hash_layout(n_series: int, threshold: float, miss_rate: float, block_size:
     return bits, 1 if same_bucket == 1 else math.ceil(math.log(miss_rate) / math.log(1 - same_bucket))
 
 
+def _least_agreement(n_bits: int, threshold: float) -> int:
+    """Equal minus unequal bits that the sketches of a pair at the threshold all but surely reach."""
+    apart = math.acos(threshold) / math.pi
+    margin = NormalDist().inv_cdf(1 - _SKETCH_MISS_RATE) * math.sqrt(n_bits * apart * (1 - apart))
+    return n_bits - 2 * math.ceil(n_bits * apart + margin + 4)
+
+
 def correlated_pairs(
     bars: DataFrame, threshold: float = 0.8, miss_rate: float = 0.005, block_size: int = BLOCK_SIZE, seed: int = 7
 ) -> DataFrame:
@@ -110,28 +120,58 @@ def correlated_pairs(
     Series are bucketed by the side on which they lie of random hyperplanes (Charikar, 2002) and
     compared only within buckets. Every pair returned is verified exactly. A pair right at the
     threshold is missed with probability ``miss_rate``, and a closer one less often.
+
+    A series lies in one bucket per hash, and in most of them it has no partner. So the buckets first get only
+    its *sketch*, a bit per hyperplane, and the series follows to those in which a sketch comes close to it.
     """
     series, n_days = return_series(bars)
     shares = materialize(without_symbols(series, [INDEX_SYMBOL]))
     bits, hashes = _hash_layout(shares.count(), threshold, miss_rate, block_size)
-
-    def add_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        planes = np.random.default_rng(seed).standard_normal((n_days, hashes * bits))
-        for batch in batches:
-            sides = (unit_series(batch["moves"], n_days) @ planes > 0).reshape(len(batch), hashes, bits)
-            buckets = sides @ (1 << np.arange(bits)) + (np.arange(hashes) << bits)
-            yield batch.append_column("buckets", pa.array(list(buckets), pa.list_(pa.int64())))
+    n_bits = max(_SKETCH_BITS, hashes * bits)
+    agreement = _least_agreement(n_bits, threshold)
+
+    def buckets_of(sides: np.ndarray) -> np.ndarray:
+        leading = sides[:, : hashes * bits].reshape(len(sides), hashes, bits)
+        return leading @ (1 << np.arange(bits)) + (np.arange(hashes) << bits)
+
+    def sides_of(tile: pa.Table) -> np.ndarray:
+        packed = np.frombuffer(b"".join(tile["sketch"].to_pylist()), np.uint8).reshape(len(tile), -1)
+        return np.unpackbits(packed, axis=1, count=n_bits)
+
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chance = np.random.default_rng(seed)
+        planes = np.hstack([chance.standard_normal((n_days, n)) for n in (hashes * bits, n_bits - hashes * bits)])
+        for some in (batch.slice(at, BLOCK_SIZE) for batch in batches for at in range(0, len(batch), BLOCK_SIZE)):
+            sides = unit_series(some["moves"], n_days) @ planes > 0
+            sketches = pa.array(map(bytes, np.packbits(sides, axis=1)), pa.binary())
+            buckets = pa.array(list(buckets_of(sides)), pa.list_(pa.int64()))
+            yield pa.record_batch({"symbol": some["symbol"], "sketch": sketches, "buckets": buckets})
+
+    def new_links(tile: pa.Table, vectors: np.ndarray, least: float) -> Iterator[tuple[np.ndarray, ...]]:
+        """The tile's links, except those that an earlier hash has put in one bucket too."""
+        earlier_buckets = buckets_of(sides_of(tile)).T[: tile["bucket"][0].as_py() >> bits]
+        for left, right, products in _tile_links(tile, vectors, least):
+            for earlier in earlier_buckets:
+                is_new = earlier[left] != earlier[right]
+                left, right, products = left[is_new], right[is_new], products[is_new]
+            yield left, right, products
+
+    def list_candidates(tile: pa.Table) -> pa.Table:
+        has_partner = np.zeros(len(tile), bool)
+        for left, right, _ in new_links(tile, 2 * sides_of(tile).astype(np.float32) - 1, agreement - 0.5):
+            has_partner[left] = has_partner[right] = True
+        return tile.select(["symbol", "bucket", "sketch"]).filter(has_partner)
 
     def list_links(tile: pa.Table) -> pa.Table:
-        """The tile's links, except those that an earlier hash has put in one bucket too."""
-        left, right, correlations = map(np.concatenate, zip(*_tile_links(tile, n_days, threshold)))
-        for earlier in np.stack(tile["buckets"].to_numpy()).T:
-            is_new = earlier[left] != earlier[right]
-            left, right, correlations = left[is_new], right[is_new], correlations[is_new]
+        links = new_links(tile, unit_series(tile["moves"], n_days), threshold)
+        left, right, correlations = map(np.concatenate, zip(*links))
         return pa.table({"a": tile["symbol"].take(left), "b": tile["symbol"].take(right), "correlation": correlations})
 
-    hashed = materialize(shares.mapInArrow(add_buckets, f"{shares.schema.toDDL()}, buckets array<long>"))
-    bucketed = hashed.selectExpr("*", "posexplode(buckets) AS (hash_no, bucket)")
-    bucketed = derive(bucketed, buckets="slice(buckets, 1, hash_no)")
-    found = _per_tile(bucketed, "bucket", block_size, list_links, "a string, b string, correlation double")
+    sketched = materialize(shares.mapInArrow(sketch, "symbol string, sketch binary, buckets array<long>"))
+    bucketed = sketched.selectExpr("symbol", "explode(buckets) AS bucket", "sketch")
+    schema = "symbol string, bucket long, sketch binary"
+    candidates = _per_tile(bucketed, "bucket", _SKETCHES_PER_SERIES * block_size, list_candidates, schema)
+    wanted = summarize(candidates, ["symbol", "sketch"], buckets="collect_set(bucket)")
+    members = materialize(shares.join(wanted, "symbol")).selectExpr("* EXCEPT (buckets)", "explode(buckets) AS bucket")
+    found = _per_tile(members, "bucket", block_size, list_links, "a string, b string, correlation double")
     return found.selectExpr("least(a, b) AS symbol_a", "greatest(a, b) AS symbol_b", "correlation")
