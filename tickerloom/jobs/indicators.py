@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 
 from tickerloom.jobs.common import bars_until
 from tickerloom.jobs.prices import ingest_intraday
+from tickerloom.market import OHLCV
 from tickerloom.operators.beta import rolling_beta
-from tickerloom.operators.indicators import affected_indicators, indicators
+from tickerloom.operators.indicators import affected_indicators, indicators, with_indicators
 from tickerloom.operators.macd import ema_macd
 from tickerloom.session import materialize
 from tickerloom.sources.tables import DAILY_BARS, INDICATORS
@@ -17,15 +18,14 @@ from tickerloom.sources.warehouse import Warehouse
 def populate_indicators(warehouse: Warehouse, as_of: date | None = None, with_macd: bool = False) -> None:
     """Store RSI, ATR, moving averages and bands for every bar, and with ``with_macd`` those columns too."""
     bars = bars_until(warehouse, as_of)
-    rows = indicators(bars)
-    warehouse.upsert(INDICATORS, rows.join(ema_macd(bars), list(INDICATORS.key)) if with_macd else rows)
+    warehouse.upsert(INDICATORS, with_indicators(ema_macd(bars, keep=OHLCV)) if with_macd else indicators(bars))
 
 
 def refresh_indicators(warehouse: Warehouse, changed_bars: DataFrame) -> DataFrame:
     """Recompute only the indicator rows that new or corrected bars affect, and return them as stored."""
     refreshed = materialize(affected_indicators(warehouse.read(DAILY_BARS), changed_bars))
     periods = warehouse.upsert(INDICATORS, refreshed)
-    return warehouse.read(INDICATORS, periods).join(refreshed, list(INDICATORS.key), "left_semi")
+    return warehouse.read_near(INDICATORS, refreshed, periods).join(refreshed, list(INDICATORS.key), "left_semi")
 
 
 def incremental_indicators(warehouse: Warehouse, responses: DataFrame) -> DataFrame:
