@@ -8,9 +8,10 @@ and the contents are joined to them.
 
 from collections.abc import Iterator, Sequence
 from datetime import date
-from itertools import islice
+from itertools import groupby, islice
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickerloom.functions import derive
 from tickerloom.functions.documents import with_document
@@ -20,6 +21,9 @@ from tickerloom.sources.files import Location, literal_path
 
 NAMES_PER_BATCH = 50_000
 
+# Spark reckons megabytes for opening a file, and would start a task for every few documents.
+_FILES_PER_TASK = 1000
+
 # The formula for a response's path within the folder.
 FILE_OF_RESPONSE = (
     "concat(fetch_date, '/', response_id, '_', unix_micros(fetched_at), '_', url_encode(symbol), '.json')"
@@ -62,8 +66,13 @@ def read_document_files(spark: SparkSession, folder: str, files: Sequence[str])
     days = sorted({file.partition("/")[0] for file in files})
     contents = spark.read.load([literal_path(f"{folder}/{day}") for day in days], "binaryFile")
     contents = contents.selectExpr(f"url_decode({escaped}) AS file", "length", "content")
-    # Spark applies a filter on a file's path to its listing.
-    contents = contents.where(f"file IN ({', '.join(map(sql_text, files))})")
+    # Spark applies a filter on a file's path to its listing. A day that is wanted whole needs no names in it.
+    by_day = {day: list(some) for day, some in groupby(sorted(files), lambda file: file.partition("/")[0])}
+    whole = [day for day in days if len(Location(spark, f"{folder}/{day}").children()) == len(set(by_day[day]))]
+    if named := [file for day in set(days) - set(whole) for file in by_day[day]]:
+        is_in_whole_day = F.substring_index("file", "/", 1).isin(whole)
+        contents = contents.where(is_in_whole_day | F.expr(f"file IN ({', '.join(map(sql_text, named))})"))
+    contents = contents.coalesce(max(spark.sparkContext.defaultParallelism, len(files) // _FILES_PER_TASK))
     responses = derive(
         named_responses(spark, files).join(contents, "file", "left"),
         body="coalesce(make_valid_utf8(string(content)), '')",

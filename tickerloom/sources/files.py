@@ -32,8 +32,12 @@ class Location:
         """Sorted names in the folder, without hidden and bookkeeping files."""
         if not self.exists():
             return []
-        names = (status.getPath().getName() for status in self._files.listStatus(self._path))
-        return sorted(name for name in names if not name.startswith((".", "_")))
+        # The paths come as one text, since asking the JVM for each name takes far longer than listing it.
+        jvm = self._spark._jvm
+        paths = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(self._files.listStatus(self._path))
+        listing = getattr(jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+        names = (path.rpartition("/")[2] for path in listing.split("\0"))
+        return sorted(name for name in names if name and not name.startswith((".", "_")))
 
     def read_text(self) -> str:
         stream = self._files.open(self._path)
