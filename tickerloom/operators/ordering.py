@@ -38,9 +38,10 @@ def first_per_key(rows: DataFrame, key: Sequence[str], order: str) -> DataFrame:
     return top_per_key(rows, key, order, 1, "_place").drop("_place")
 
 
-def in_slices(rows: DataFrame, order: Sequence[str | Column]) -> DataFrame:
-    """Add ``_slice``, a number that never falls along ``order``."""
-    return derive(rows.repartitionByRange(*order), _slice="spark_partition_id()")
+def in_slices(rows: DataFrame, order: Sequence[str | Column], n_slices: int | None = None) -> DataFrame:
+    """Add ``_slice``, a number that never falls along ``order``. Spark chooses how many there are, unless told."""
+    sliced = rows.repartitionByRange(n_slices, *order) if n_slices else rows.repartitionByRange(*order)
+    return derive(sliced, _slice="spark_partition_id()")
 
 
 def over_earlier_slices(aggregate: str, within: Sequence[str]) -> str:
@@ -106,12 +107,16 @@ def exact_median(rows: DataFrame, within: Sequence[str], value: str, identity: S
 
 
 def with_running(
-    rows: DataFrame, within: Sequence[str], order: Sequence[str], **aggregates: tuple[str, str]
+    rows: DataFrame,
+    within: Sequence[str],
+    order: Sequence[str],
+    n_slices: int | None = None,
+    **aggregates: tuple[str, str],
 ) -> DataFrame:
     """Add running aggregates per group, each given as ``name=("sum" or "max", formula)``."""
     calls = {name: f"{function}({value})" for name, (function, value) in aggregates.items()}
     series = Series(", ".join([*within, "_slice"]), ", ".join(order))
-    sliced = materialize(in_slices(rows, [*within, *order]))
+    sliced = materialize(in_slices(rows, [*within, *order], n_slices))
 
     # Only one group can continue across each border, so fewer rows than slices are broadcast.
     carried = summarize(sliced, [*within, "_slice"], **calls).selectExpr(
@@ -125,7 +130,8 @@ def with_running(
     )
     carried = F.broadcast(carried.where("_earlier > 0").drop("_earlier"))
 
-    local = derive(sliced, **{name: series.so_far(call) for name, call in calls.items()})
+    dealt = sliced.repartition(n_slices, *within, "_slice") if n_slices else sliced
+    local = derive(dealt, **{name: series.so_far(call) for name, call in calls.items()})
     continued = {
         name: _CONTINUE[function].format(carried=f"_carried_{name}", local=name)
         for name, (function, _) in aggregates.items()

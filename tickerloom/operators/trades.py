@@ -12,7 +12,8 @@ from tickerloom.operators.feed import dated_messages
 from tickerloom.operators.joins import skew_safe_join
 from tickerloom.operators.ordering import in_slices, over_earlier_slices, with_running, with_slice_summary
 from tickerloom.operators.symbols import with_sector
-from tickerloom.session import materialize
+from tickerloom.session import materialize, tasks_for
+from tickerloom.sources.key_filter import KeyFilter
 
 _BAR_MICROS = BAR_MINUTES * 60_000_000
 
@@ -113,7 +114,8 @@ def open_exposure(trades: DataFrame, bars: DataFrame) -> DataFrame:
 def trade_slippage(trades: DataFrame, messages: DataFrame) -> DataFrame:
     """Each trade's entry price against the newest bar of that day that the feed had delivered by then.
 
-    Messages and trades are laid on one timeline, along which the best quote so far is carried.
+    Messages and trades are laid on one timeline, along which the best quote so far is carried. A repeated
+    message cannot change that, and neither can one of a day without trades, so those are only roughly left out.
     """
     quotes = dated_messages(messages.where("close > 0")).selectExpr(
         "symbol",
@@ -132,12 +134,12 @@ def trade_slippage(trades: DataFrame, messages: DataFrame) -> DataFrame:
         "id",
         "entry_price AS price",
     )
-    traded_days = entries.select("symbol", "date").distinct()
-    quotes = skew_safe_join(quotes, traded_days, ["symbol", "date"], "left_semi").distinct()
+    timeline = KeyFilter.of(entries, "symbol, date").near(quotes).unionByName(entries, allowMissingColumns=True)
     quoted = with_running(
-        quotes.unionByName(entries, allowMissingColumns=True),
+        timeline,
         within=["symbol", "date"],
         order=["moment", "is_trade", "id"],
+        n_slices=tasks_for(timeline),
         quote=("max", "CASE WHEN NOT is_trade THEN struct(ts, moment, id, price) END"),
     )
     return quoted.where("is_trade AND quote IS NOT NULL").selectExpr(
