@@ -13,7 +13,7 @@ from tickerloom.operators.config import RISK_FEATURES, active_config
 from tickerloom.operators.indicators import with_indicators
 from tickerloom.operators.risk import ATR_PERCENT
 from tickerloom.operators.symbols import with_sector
-from tickerloom.session import parameter_frame, tasks_for
+from tickerloom.session import in_bounded_tasks, parameter_frame
 from tickerloom.sources.fundamentals import debt_ratios
 
 # 2^14 registers give distinct counts a standard error of 0.8%.
@@ -59,7 +59,7 @@ def proposed_bounds(
     """Per risk feature: its 5th and 95th percentile over all history, beside the bounds in force."""
     features = parameter_frame(bars.sparkSession, [(name,) for name in RISK_FEATURES], "feature string")
     values = (
-        with_indicators(bars.repartition(tasks_for(bars), "symbol"))
+        with_indicators(in_bounded_tasks(bars, "symbol"))
         .selectExpr(f"stack(2, 'rsi', rsi_14, 'atrp', {ATR_PERCENT}) AS (feature, value)")
         .unionByName(rolling_beta(bars).selectExpr("'beta' AS feature", "beta_1y AS value"))
         .unionByName(debt_ratios(fundamentals).selectExpr("'der' AS feature", "der AS value"))
