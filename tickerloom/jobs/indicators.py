@@ -18,7 +18,8 @@ from tickerloom.sources.warehouse import Warehouse
 def populate_indicators(warehouse: Warehouse, as_of: date | None = None, with_macd: bool = False) -> None:
     """Store RSI, ATR, moving averages and bands for every bar, and with ``with_macd`` those columns too."""
     bars = bars_until(warehouse, as_of)
-    warehouse.upsert(INDICATORS, with_indicators(ema_macd(bars, keep=OHLCV)) if with_macd else indicators(bars))
+    rows = with_indicators(ema_macd(bars, keep=OHLCV)) if with_macd else indicators(bars)
+    warehouse.upsert(INDICATORS, rows, sized_like=bars)
 
 
 def refresh_indicators(warehouse: Warehouse, changed_bars: DataFrame) -> DataFrame:
@@ -35,11 +36,13 @@ def incremental_indicators(warehouse: Warehouse, responses: DataFrame) -> DataFr
 
 def populate_macd(warehouse: Warehouse, as_of: date | None = None) -> None:
     """Store the exponential averages and MACD lines of every bar."""
-    warehouse.upsert(INDICATORS, ema_macd(bars_until(warehouse, as_of)))
+    bars = bars_until(warehouse, as_of)
+    warehouse.upsert(INDICATORS, ema_macd(bars), sized_like=bars)
 
 
 def populate_beta(warehouse: Warehouse, as_of: date | None = None) -> DataFrame:
     """Store one-year betas, and return them with the number of return pairs behind each."""
-    betas = materialize(rolling_beta(bars_until(warehouse, as_of)))
-    warehouse.upsert(INDICATORS, betas)
+    bars = bars_until(warehouse, as_of)
+    betas = materialize(rolling_beta(bars))
+    warehouse.upsert(INDICATORS, betas, sized_like=bars)
     return betas
